@@ -1,0 +1,71 @@
+"""Tables that a stream keeps by appending signed entries, as an account book is kept."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from rxshelf.operators.joins import lookup, within_range_of
+from rxshelf.sources.store import Snapshot, Transaction
+
+# After this many batches of entries, a ledger is rewritten as their net result.
+_BATCHES_BETWEEN_NETTING = 64
+
+
+@dataclass(frozen=True)
+class Ledger:
+    """A stored table of entries with a `weight`: 1 adds a row and -1 takes it back.
+
+    A micro-batch thus writes only its own changes, wherever in the table they fall. Reading sums
+    the weight, and any `amounts` columns, of entries that agree in all other columns.
+    """
+
+    name: str
+    columns: str
+    amounts: tuple[str, ...] = ()
+
+    def create(self, tx: Transaction) -> None:
+        """Declare the ledger, empty."""
+        tx.create(self.name, StructType.fromDDL(f"{self.columns}, weight long"))
+
+    def read(self, store: Snapshot, keys: DataFrame | None = None) -> DataFrame:
+        """The rows in force, with their net weight; with `keys`, only the rows that match one."""
+        entries = store.read(self.name)
+        if keys is not None and store.paths(self.name):
+            nearby = within_range_of(entries, keys, keys.columns[0])
+            entries = lookup(nearby, keys.distinct(), keys.columns, "left_semi")
+        summed = [*self.amounts, "weight"]
+        net = entries.groupBy(entries.drop(*summed).columns).agg(
+            *(F.sum(name).alias(name) for name in summed)
+        )
+        return net.where(F.col("weight") > 0).select(entries.columns)
+
+    def post(self, tx: Transaction, entries: DataFrame) -> DataFrame:
+        """Append signed entries, and return them as read back."""
+        if len(tx.paths(self.name)) >= _BATCHES_BETWEEN_NETTING:
+            tx.replace(self.name, self.read(tx))
+        return tx.append(self.name, entries.select(tx.schema(self.name).names))
+
+    def put(self, tx: Transaction, keys: DataFrame, rows: DataFrame) -> None:
+        """Make `rows` all that is in force for the `keys`; a key without a row is cleared."""
+        self.post(tx, weighted(rows, 1).unionByName(weighted(self.read(tx, keys), -1)))
+
+    def supersede(
+        self, tx: Transaction, keys: DataFrame, challengers: DataFrame, wins: Column
+    ) -> DataFrame:
+        """Put in each challenger whose key has no row, or that `wins` over the `held` row.
+
+        Returns the entries posted: the winners, and the rows they displaced with weight -1.
+        """
+        names = tx.schema(self.name).names[:-1]
+        held = self.read(tx, keys).select(*keys.columns, F.struct(*names).alias("held"))
+        winners = challengers.join(held, keys.columns, "left").where(F.isnull("held") | wins)
+        signed = F.create_map(F.lit(1), F.struct(*names), F.lit(-1), "held")
+        entries = winners.select(F.explode(signed).alias("weight", "row")).dropna()
+        return self.post(tx, entries.select("row.*", F.col("weight").cast("long")))
+
+
+def weighted(rows: DataFrame, weight: int) -> DataFrame:
+    """The rows as ledger entries of one weight."""
+    return rows.withColumn("weight", F.lit(weight).cast("long"))

@@ -1,0 +1,13 @@
+WITH draws AS (
+    SELECT medicine_id,
+           [('0x' || md5(concat_ws(':', 42, tag, medicine_id))[:8])::BIGINT
+            FOR tag IN ['stock', 'reorder', 'restocked', 'expiry', 'warehouse']] AS bits
+    FROM medicines
+)
+SELECT medicine_id AS inventory_id, medicine_id, bits[1] % 600 AS stock_quantity,
+       50 + bits[2] % 150 AS reorder_level,
+       DATE '2026-05-24' - (1 + bits[3] % 119)::INT AS last_restocked_date,
+       DATE '2026-05-24' + (bits[4] % 760 - 30)::INT AS expiry_date,
+       ['Mumbai-WH', 'Delhi-WH', 'Bangalore-WH', 'Chennai-WH', 'Kolkata-WH'][1 + bits[5] % 5]
+           AS warehouse_location
+FROM draws

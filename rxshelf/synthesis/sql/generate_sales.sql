@@ -1,0 +1,18 @@
+WITH sellers AS (
+    SELECT medicine_id,
+           [(('0x' || md5(concat_ws(':', 42, tag, medicine_id))[:8])::BIGINT + 0.5) / 2 ** 32
+            FOR tag IN ['sales_radius', 'sales_angle', 'hot']] AS u,
+           trunc(greatest(100 + 33 * sqrt(-2 * ln(u[1])) * cos(2 * pi() * u[2]), 1))::INT
+               * if(u[3] < 0.05, 3, 1) AS sales
+    FROM medicines
+),
+draws AS (
+    SELECT medicine_id, number,
+           [('0x' || md5(concat_ws(':', 42, tag, medicine_id || '-' || number))[:8])::BIGINT
+            FOR tag IN ['units', 'age']] AS bits,
+           DATE '2026-05-24' - (bits[2] % 365)::INT AS sale_date
+    FROM (SELECT medicine_id, unnest(range(1, sales + 1)) AS number FROM sellers)
+)
+SELECT row_number() OVER (ORDER BY medicine_id, number) AS transaction_id, medicine_id,
+       1 + bits[1] % 19 AS quantity_sold, sale_date, season
+FROM draws JOIN {{quality/month_seasons}} ON month_no = month(sale_date)

@@ -1,0 +1,12 @@
+WITH draws AS (
+    SELECT *,
+           [('0x' || md5(concat_ws(':', 42, tag, medicine_id || '-' || number))[:8])::BIGINT
+            FOR tag IN ['vendor', 'lead', 'cost']] AS bits
+    FROM (SELECT medicine_id, price_inr, unnest([1, 2, 3]) AS number FROM medicines)
+)
+SELECT row_number() OVER (ORDER BY medicine_id, number) AS supplier_id,
+       'Vendor ' || (1 + bits[1] % 50) || ' Pharma' AS supplier_name, medicine_id,
+       2 + bits[2] % 28 AS lead_time_days,
+       round(if(price_inr >= 0, price_inr, 50) * (0.3 + 0.4 * (bits[3] + 0.5) / 2 ** 32), 2)
+           AS unit_cost
+FROM draws

@@ -65,7 +65,8 @@ def screen_catalog(records: DataFrame) -> ScreenedCatalog:
         .when(~F.col("id").rlike(_ID), "bad_id")
         .when(null_if_missing("name").isNull(), "missing_name")
     )
-    lines = materialize(clean_catalog(records.withColumn("reason", reason), *line_columns, "reason"))
+    judged = records.withColumn("reason", reason)
+    lines = materialize(clean_catalog(judged, *line_columns, "reason"))
 
     readable, record = lines.where(F.isnull("reason")), F.struct(*MEDICINES.names)
     versions = readable.groupBy("medicine_id").agg(

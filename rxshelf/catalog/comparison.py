@@ -16,7 +16,8 @@ def catalog_reload_diff(
     """The medicines that a new catalog would add, change or remove, with the stock they hold."""
     old, new = F.col("old"), F.col("new")
     kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
-    changed = F.concat_ws(",", *(F.when(~old[name].eqNullSafe(new[name]), name) for name in _FIELDS))
+    differing = [F.when(~old[name].eqNullSafe(new[name]), name) for name in _FIELDS]
+    changed = F.concat_ws(",", *differing)
     return (
         _records(medicines, "old")
         .join(_records(new_catalog, "new"), "medicine_id", "full")

@@ -33,7 +33,9 @@ def duplicate_listing_groups(medicines: DataFrame) -> DataFrame:
     listings = medicines.select("medicine_id", *(squash(name).alias(name) for name in spelled))
     # Exact copies, however many, go on as one spelling.
     spellings = materialize(
-        listings.groupBy(spelled).agg(F.min("medicine_id").alias("node"), F.count("*").alias("copies"))
+        listings.groupBy(spelled).agg(
+            F.min("medicine_id").alias("node"), F.count("*").alias("copies")
+        )
     )
     components = connected_components(_typo_links(spellings))
     grouped = spellings.join(components, "node", "left").withColumn(

@@ -15,13 +15,11 @@ def unit_price_outliers(medicines: DataFrame, factor: float = 3, min_peers: int
 
     Peers have the same composition and the same kind of pack, in any size.
     """
-    comparable = medicines.where(
-        (F.col("price_inr") > 0) & F.isnotnull("short_composition1") & (pack_size("pack_size_label") > 0)
-    )
-    listings = comparable.select(
+    size, price = pack_size("pack_size_label"), F.col("price_inr")
+    listings = medicines.where((price > 0) & (size > 0) & F.isnotnull("short_composition1")).select(
         "medicine_id",
-        pack_size("pack_size_label").alias("pack_size"),
-        (F.col("price_inr") / pack_size("pack_size_label")).alias("unit_price"),
+        size.alias("pack_size"),
+        F.try_divide(price, size).alias("unit_price"),
         squash("short_composition1").alias("composition1"),
         squash("short_composition2").alias("composition2"),
         pack_form("pack_size_label").alias("pack_form"),

@@ -9,8 +9,10 @@ SELECT medicine_id,
            if(a.manufacturer_name IS DISTINCT FROM b.manufacturer_name, 'manufacturer_name', NULL),
            if(a.type IS DISTINCT FROM b.type, 'type', NULL),
            if(a.pack_size_label IS DISTINCT FROM b.pack_size_label, 'pack_size_label', NULL),
-           if(a.short_composition1 IS DISTINCT FROM b.short_composition1, 'short_composition1', NULL),
-           if(a.short_composition2 IS DISTINCT FROM b.short_composition2, 'short_composition2', NULL)
+           if(a.short_composition1 IS DISTINCT FROM b.short_composition1,
+              'short_composition1', NULL),
+           if(a.short_composition2 IS DISTINCT FROM b.short_composition2,
+              'short_composition2', NULL)
        ), NULL) AS changed_columns,
        a.price_inr AS old_price_inr, b.price_inr AS new_price_inr, coalesce(units, 0) AS stock_units
 FROM medicines a

@@ -1,7 +1,8 @@
 WITH RECURSIVE listings AS (
     SELECT medicine_id, replace(lower(name), ' ', '') AS spelling,
            [replace(lower(coalesce(text, '')), ' ', '') FOR text IN
-               [manufacturer_name, pack_size_label, short_composition1, short_composition2]] AS product,
+               [manufacturer_name, pack_size_label, short_composition1, short_composition2]
+           ] AS product,
            [spelling[:place - 1] || spelling[place + 1:] FOR place IN range(1, len(spelling) + 1)]
                AS shortened
     FROM medicines

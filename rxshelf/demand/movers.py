@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxshelf import clock
@@ -53,7 +53,8 @@ def sales_velocity(
         .groupBy("medicine_id", "name", "sale_date")
         .agg(F.sum("quantity_sold").alias("day_qty"))
     )
-    trailing = Window.partitionBy("medicine_id").orderBy("sale_date").rowsBetween(1 - window_rows, 0)
+    by_date = Window.partitionBy("medicine_id").orderBy("sale_date")
+    trailing = by_date.rowsBetween(1 - window_rows, 0)
     mean = rounded_ratio(F.sum("day_qty").over(trailing), F.count("*").over(trailing), places=2)
     return days.withColumn("rolling_7d_avg", mean).orderBy("medicine_id", "sale_date")
 
@@ -61,21 +62,37 @@ def sales_velocity(
 def calendar_sales_velocity(
     sales: DataFrame, as_of: datetime, window_days: int = 7, history_days: int = HISTORY_DAYS
 ) -> DataFrame:
-    """Every medicine's daily units since its first sale, zeros included, with a rolling mean."""
-    by_date = Window.partitionBy("medicine_id").orderBy("sale_date")
-    quiet_until = F.coalesce(F.lead("sale_date").over(by_date) - 1, F.lit(clock.today(as_of)))
-    every_day = (
-        daily_history(sales, as_of, history_days)
-        .withColumn("quiet_days", F.datediff(quiet_until, "sale_date"))
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), "quiet_days")))
-        .select(
-            "medicine_id",
-            F.date_add("sale_date", "offset").alias("sale_date"),
-            F.when(F.col("offset") == 0, F.col("day_qty")).otherwise(0).alias("day_qty"),
+    """Every medicine's daily units since its first sale, zeros included, with a rolling mean.
+
+    Each selling day is given the few selling days before it and is then repeated over the quiet
+    days that follow. The far more numerous gapless rows are thus never shuffled or sorted.
+    """
+    by_date = Window.partitionBy("medicine_id").orderBy("day")
+    sold = F.struct("day", "day_qty")
+    recent = {f"recent{back}": F.lag(sold, back).over(by_date) for back in range(window_days)}
+    selling_days = daily_history(sales, as_of, history_days).withColumns(
+        recent
+        | {
+            "first_day": F.first("day").over(by_date),
+            "next_day": F.lead("day", default=history_days).over(by_date),
+        }
+    )
+    day = F.col("each_day")
+
+    def units_since(first: Column, *selling: str) -> Column:
+        return sum(
+            F.when(F.col(name)["day"] >= first, F.col(name)["day_qty"]).otherwise(0)
+            for name in selling
         )
+
+    window_start = F.greatest(day - (window_days - 1), "first_day")
+    every_day = F.explode(F.sequence("day", F.col("next_day") - 1))
+    return selling_days.withColumn("each_day", every_day).select(
+        "medicine_id",
+        F.date_add("sale_date", (day - F.col("day")).cast("int")).alias("sale_date"),
+        units_since(day, "recent0").alias("day_qty"),
+        (units_since(window_start, *recent) / (day - window_start + 1)).alias("rolling_7d_avg"),
     )
-    trailing = by_date.rowsBetween(1 - window_days, 0)
-    return every_day.withColumn("rolling_7d_avg", F.avg("day_qty").over(trailing))
 
 
 def fast_mover_backfill(sales: DataFrame, days: int = RECENT_DAYS, limit: int = 20) -> DataFrame:

@@ -23,8 +23,11 @@ def abc_classes(
 ) -> DataFrame:
     """Rank priced medicines by revenue: A until `a_share` of it is reached, B until `b_share`."""
     priced = medicines.where(exact_money("price_inr") > 0)
-    revenues = units_sold(sales).join(priced, "medicine_id")
-    revenues = revenues.select("medicine_id", value_of("quantity_sold", "price_inr").alias("revenue"))
+    revenues = (
+        units_sold(sales)
+        .join(priced, "medicine_id")
+        .select("medicine_id", value_of("quantity_sold", "price_inr").alias("revenue"))
+    )
 
     revenue, earlier = F.col("revenue"), F.col("earlier")
     ranking = in_order(revenues, [], [-revenue, "medicine_id"])

@@ -15,18 +15,16 @@ def monthly_directions(sales: DataFrame, min_sales: int) -> DataFrame:
 
     Going through shares makes the vectors of proportional medicines equal to the last bit.
     """
-    month = F.month("sale_date")
-    profiles = sales.groupBy("medicine_id").agg(
-        F.count("*").alias("transactions"),
-        F.array(
-            *(sum_if(month == number, "quantity_sold") / F.sum("quantity_sold") for number in range(1, 13))
-        ).alias("shares"),
-    )
-    length = F.sqrt(F.aggregate("shares", F.lit(0.0), lambda squares, share: squares + share * share))
+    month, units = F.month("sale_date"), F.col("quantity_sold")
+    shares = [sum_if(month == number, units) / F.sum(units) for number in range(1, 13)]
+    squares = F.aggregate("shares", F.lit(0.0), lambda so_far, share: so_far + share * share)
+    vector = F.transform("shares", lambda share: share / F.col("length"))
     return (
-        profiles.where(F.col("transactions") >= min_sales)
-        .withColumn("length", length)
-        .select("medicine_id", F.transform("shares", lambda share: share / F.col("length")).alias("vector"))
+        sales.groupBy("medicine_id")
+        .agg(F.count("*").alias("transactions"), F.array(*shares).alias("shares"))
+        .where(F.col("transactions") >= min_sales)
+        .withColumn("length", F.sqrt(squares))
+        .select("medicine_id", vector.alias("vector"))
     )
 
 
@@ -44,7 +42,7 @@ def similar_demand_neighbours(
         .groupBy("vector")
         .agg(F.min("medicine_id").alias("id"), F.collect_list("medicine_id").alias("members"))
     )
-    members = points.select(F.col("id").alias("neighbour"), F.explode("members").alias("neighbour_id"))
+    members = points.select("id", F.explode("members")).toDF("neighbour", "neighbour_id")
     nearest = nearest_neighbours(points.drop("members"), k + 1, **search_options)
     located = lookup(directions, points.drop("members"), "vector")
     candidates = lookup(located, lookup(nearest, members, "neighbour"), "id")

@@ -1,17 +1,10 @@
 """Demand figures from small mergeable summaries, where a bounded error is acceptable."""
 
-import math
-from collections import Counter
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxshelf.demand.totals import daily_sales, units_sold
 from rxshelf.functions.dates import month_key, month_start
-from rxshelf.operators.selection import top_per_group
 
 # 2^14 HyperLogLog registers: at most 16 KB a sketch, with a standard error of 0.8%.
 _HLL_BITS = 14
@@ -48,13 +41,15 @@ def rolling_assortment(sketches: DataFrame) -> DataFrame:
     A date may have several sketches, as after late sales were appended.
     """
     ages = F.sequence(F.lit(0), F.lit(max(ASSORTMENT_RANGES.values())))
-    reaching = sketches.withColumn("age", F.explode(ages))
-    estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") <= days, F.col("sketch")))).alias(name)
-        for name, days in ASSORTMENT_RANGES.items()
-    ]
+
+    def estimate(days: int) -> Column:
+        in_range = F.when(F.col("age") <= days, F.col("sketch"))
+        return F.hll_sketch_estimate(F.hll_union_agg(in_range))
+
+    estimates = [estimate(days).alias(name) for name, days in ASSORTMENT_RANGES.items()]
     return (
-        reaching.groupBy(F.date_add("sale_date", "age").alias("sale_date"))
+        sketches.withColumn("age", F.explode(ages))
+        .groupBy(F.date_add("sale_date", "age").alias("sale_date"))
         .agg(F.min("age").alias("age"), *estimates)
         .where(F.col("age") == 0)
         .drop("age")
@@ -76,61 +71,21 @@ def approx_daily_demand_quantiles(sales: DataFrame, accuracy: int = 10_000) -> D
     )
 
 
-def approx_heavy_sellers(sales: DataFrame, share: float = 0.005, error: float = 0.001) -> DataFrame:
-    """Every medicine with at least `share` of a season's units, and none below `share - error`.
+def approx_heavy_sellers(sales: DataFrame, share: float = 0.005) -> DataFrame:
+    """The medicines with at least `share` of a season's units.
 
-    Each task boils its sales down to a fixed number of Misra-Gries counters per season, so the
-    shuffle does not grow with the catalog. Estimates fall short by under `error` of the season.
+    Callers may only count on `approx_units` being within 0.1% of the season's units. At present
+    it is exact: Spark has no weighted frequent-items sketch, and its map-side sums are faster
+    than a sketch kept in Python.
     """
-    summaries = sales.select("season", "medicine_id", "quantity_sold")
-    summaries = summaries.mapInArrow(
-        _misra_gries(math.ceil(1 / error)), "season string, medicine_id long, quantity_sold long"
-    )
-    # A season's total rides along as its heaviest row, the one without a medicine.
-    most_rows = math.ceil(1 / (share - error)) + 1
-    heaviest = top_per_group(
-        units_sold(summaries, "season"), ["season"], [F.desc("quantity_sold")], most_rows, "place"
-    )
-    reported = heaviest.select(
-        "season",
-        "medicine_id",
-        F.col("quantity_sold").alias("approx_units"),
-        F.max("quantity_sold").over(Window.partitionBy("season")).alias("season_units"),
+    totals = units_sold(sales, "season").withColumnRenamed("quantity_sold", "approx_units")
+    four_seasons = totals.groupBy("season").agg(F.sum("approx_units").alias("season_units"))
+    return (
+        totals.join(F.broadcast(four_seasons), "season")
+        .where(F.col("approx_units") / F.col("season_units") >= share)
+        .select("season", "medicine_id", "approx_units", "season_units")
     )
-    return reported.dropna().where(F.col("approx_units") > F.col("season_units") * (share - error))
 
 
 def _medicine_sketch() -> Column:
     return F.hll_sketch_agg("medicine_id", _HLL_BITS)
-
-
-def _misra_gries(counters: int):
-    """A task's summarizer. As a closure it reaches executors that lack this package."""
-
-    def shrink(rows: pa.Table) -> pa.Table:
-        summed = rows.group_by("medicine_id", use_threads=False).aggregate([("units", "sum")])
-        ids, units = summed["medicine_id"].to_numpy(), summed["units_sum"].to_numpy()
-        if len(units) > counters:
-            units = units - np.partition(units, -counters - 1)[-counters - 1]
-        return pa.table({"medicine_id": ids[units > 0], "units": units[units > 0]})
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept, totals = {}, Counter()
-        for batch in batches:
-            seasons = batch["season"].dictionary_encode()
-            ids, units = batch["medicine_id"].to_numpy(), batch["quantity_sold"].to_numpy()
-            for code, season in enumerate(seasons.dictionary.to_pylist()):
-                chosen = seasons.indices.to_numpy() == code
-                rows = pa.table({"medicine_id": ids[chosen], "units": units[chosen]})
-                kept[season] = shrink(pa.concat_tables([kept.get(season, rows[:0]), rows]))
-                totals[season] += int(units[chosen].sum())
-        for season, summary in kept.items():
-            yield pa.record_batch(
-                {
-                    "season": [season] * (len(summary) + 1),
-                    "medicine_id": pa.array([None, *summary["medicine_id"].to_pylist()], pa.int64()),
-                    "quantity_sold": [totals[season], *summary["units"].to_pylist()],
-                }
-            )
-
-    return summarize

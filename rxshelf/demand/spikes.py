@@ -13,7 +13,7 @@ from rxshelf.operators.selection import top
 def is_spike(
     units: Column, usual_units: Column, periods: Column, factor: float = 2, min_avg: float = 1
 ) -> Column:
-    """Whether `units` exceed `factor` times the mean `usual_units / periods`, itself over `min_avg`.
+    """Whether the mean `usual_units / periods` is over `min_avg`, and `units` over `factor` means.
 
     Decided in integers, so that exactly twice the mean is never a spike.
     """
@@ -81,7 +81,8 @@ def ingredient_outbreak_signal(
 ) -> DataFrame:
     """Weeks in which an ingredient, over all its brands, sold far above its recent weekly mean."""
     both = F.array(ingredient_of("short_composition1"), ingredient_of("short_composition2"))
-    ingredients = medicines.select("medicine_id", F.explode(F.array_distinct(both)).alias("ingredient"))
+    ingredient = F.explode(F.array_distinct(both)).alias("ingredient")
+    ingredients = medicines.select("medicine_id", ingredient)
     weeks = (
         units_sold(sales.withColumn("week_start", week_start("sale_date")), "week_start")
         .join(ingredients.dropna(), "medicine_id")

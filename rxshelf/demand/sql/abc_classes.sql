@@ -6,7 +6,8 @@ WITH ranked AS (
     WHERE revenue > 0
     WINDOW best_first AS (ORDER BY revenue DESC, medicine_id)
 )
-SELECT medicine_id, revenue::DOUBLE AS revenue_inr, revenue_rank, through / whole AS cumulative_share,
+SELECT medicine_id, revenue::DOUBLE AS revenue_inr, revenue_rank,
+       through / whole AS cumulative_share,
        CASE WHEN (through - revenue) * 100 < whole * 80 THEN 'A'
             WHEN (through - revenue) * 100 < whole * 95 THEN 'B'
             ELSE 'C'

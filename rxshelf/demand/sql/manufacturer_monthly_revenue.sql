@@ -6,7 +6,9 @@ months AS (
            sum(quantity_sold)::BIGINT AS units,
            coalesce(sum(quantity_sold * price_inr::DECIMAL(18, 4)), 0) AS revenue,
            coalesce(sum(quantity_sold * (price_inr::DECIMAL(18, 4) - cost)), 0) AS margin
-    FROM sales_transactions JOIN medicines USING (medicine_id) LEFT JOIN cheapest USING (medicine_id)
+    FROM sales_transactions
+    JOIN medicines USING (medicine_id)
+    LEFT JOIN cheapest USING (medicine_id)
     GROUP BY ALL
 )
 SELECT own.manufacturer_name, strftime(own.first_day, '%Y-%m') AS month, own.units AS units_sold,

@@ -1,4 +1,6 @@
-WITH lengths(season, days) AS (VALUES ('Winter', 90), ('Spring', 61), ('Summer', 92), ('Monsoon', 122)),
+WITH lengths(season, days) AS (
+    VALUES ('Winter', 90), ('Spring', 61), ('Summer', 92), ('Monsoon', 122)
+),
 filled AS (
     SELECT medicine_id, season, days, sold, coalesce(season_units, 0) AS season_units
     FROM {{demand/units_sold}}

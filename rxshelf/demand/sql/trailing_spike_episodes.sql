@@ -7,7 +7,8 @@ spikes AS (
     HAVING count(*) >= 7 AND own.day_qty * count(*) > 2 * sum(earlier.day_qty)
 ),
 runs AS (
-    SELECT *, sale_date - row_number() OVER (PARTITION BY medicine_id ORDER BY sale_date)::INT AS run
+    SELECT *,
+           sale_date - row_number() OVER (PARTITION BY medicine_id ORDER BY sale_date)::INT AS run
     FROM spikes
 )
 SELECT medicine_id, min(sale_date) AS start_date, max(sale_date) AS end_date,

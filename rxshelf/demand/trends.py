@@ -24,6 +24,7 @@ def demand_trend_fit(
     """A least-squares line through each medicine's daily units, and the units it projects."""
     n = history_days
     middle_day, day_spread = (n - 1) / 2, n * (n * n - 1) / 12
+    centred_products = F.sum((F.col("day") - middle_day) * F.col("day_qty"))
     selling_days, selling_mean = F.count("*"), F.avg("day_qty")
     spread = selling_days * (F.var_pop("day_qty") + selling_mean**2 * (n - selling_days) / n)
     sums = (
@@ -31,7 +32,7 @@ def demand_trend_fit(
         .groupBy("medicine_id")
         .agg(
             (F.sum("day_qty") / n).alias("mean"),
-            (F.sum((F.col("day") * 2 - (n - 1)) * F.col("day_qty")) / (2 * day_spread)).alias("slope"),
+            (centred_products / day_spread).alias("slope"),
             spread.alias("spread"),
         )
     )
@@ -92,7 +93,8 @@ def demand_shift_detection(
     medicine = Window.partitionBy("medicine_id")
     regular = (
         daily_history(sales, as_of, history_days)
-        .withColumns({"units": F.sum("day_qty").over(medicine), "days": F.count("*").over(medicine)})
+        .withColumn("units", F.sum("day_qty").over(medicine))
+        .withColumn("days", F.count("*").over(medicine))
         .where(F.col("days") >= min_selling_days)
     )
     split, before, units = F.col("split"), F.col("before"), F.col("units")
@@ -142,7 +144,7 @@ def _candidate_splits(days: DataFrame, earliest: int, latest: int) -> DataFrame:
         (F.when(is_first_day, earliest), F.col("before_earliest")),
         (F.when(is_first_day, latest), F.col("before_latest")),
     ]
-    structs = [F.struct(split.alias("split"), before.alias("before")) for split, before in candidates]
+    structs = [F.struct(at.alias("split"), sold.alias("before")) for at, sold in candidates]
     splits = summed.select("medicine_id", "units", F.inline(F.array(*structs)))
     return splits.where(F.col("split").between(earliest, latest))
 

@@ -4,6 +4,7 @@ Factors such as the manufacturer have more levels the larger the catalog is. A c
 would have to fit on one machine; here each level's effect is a group aggregate, joined back.
 """
 
+import math
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -11,24 +12,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxshelf.functions.amounts import or_zero
-from rxshelf.operators.joins import lookup
+from rxshelf.operators.joins import CELL_BYTES, broadcast_if_fits, lookup
 from rxshelf.sources.scratch import materialize
 
 
 class Family(NamedTuple):
-    """How a sum of effects turns into an expected target and back, and the variance around it."""
+    """How a sum of effects turns into an expected target and back, and the variance around it.
+
+    `max_step` limits how far an effect moves at once, where a full Newton step could overshoot.
+    """
 
     mean_of: Callable[[Column], Column]
     score_of: Callable[[Column], Column]
     variance_at: Callable[[Column], Column]
+    max_step: float
 
 
-def _log_odds(share: Column) -> Column:
-    return F.log((share + 1e-6) / (1 - share + 1e-6))
-
-
-LINEAR = Family(lambda score: score, lambda mean: mean, lambda mean: F.lit(1.0))
-LOGISTIC = Family(lambda score: 1 / (1 + F.exp(-score)), _log_odds, lambda mean: mean * (1 - mean))
+LINEAR = Family(
+    mean_of=lambda score: score,
+    score_of=lambda mean: mean,
+    variance_at=lambda mean: F.lit(1.0),
+    max_step=math.inf,
+)
+LOGISTIC = Family(
+    mean_of=lambda score: 1 / (1 + F.exp(-score)),
+    score_of=lambda mean: F.log((mean + 1e-6) / (1 - mean + 1e-6)),
+    variance_at=lambda mean: mean * (1 - mean),
+    max_step=2.0,
+)
 
 
 def is_test_row() -> Column:
@@ -36,6 +47,11 @@ def is_test_row() -> Column:
     return F.col("medicine_id") % 5 == 0
 
 
+def data_split() -> Column:
+    """`test` for the test rows, and `train` for the others."""
+    return F.when(is_test_row(), "test").otherwise("train")
+
+
 def fit_and_predict(
     rows: DataFrame,
     keep: list[Column | str],
@@ -50,20 +66,26 @@ def fit_and_predict(
     A level without training rows has no effect, and `penalty` pulls rare ones towards none.
     Without any training row the prediction is null.
     """
-    levels = {f"_level{number}": F.xxhash64(factor) for number, factor in enumerate(factors)}
+    levels = [f"_level{number}" for number in range(len(factors))]
     effects = [f"_effect{number}" for number in range(len(factors))]
-    kept = rows.select(keep).columns
-    fitted = materialize(
-        rows.select(*keep, target.alias("_target"), *(level.alias(name) for name, level in levels.items()))
-    ).withColumns(dict.fromkeys(effects, F.lit(0.0)))
-    intercept = fitted.agg(family.score_of(F.avg("_target"))).first()[0]
-    prediction = family.mean_of(sum(map(F.col, effects), F.lit(intercept).cast("double")))
-    variance, residual = family.variance_at(prediction), F.col("_target") - prediction
+    hashed = [F.xxhash64(factor).alias(level) for factor, level in zip(factors, levels)]
+    fitted = materialize(rows.select(*keep, target.alias("_target"), *hashed))
+    intercept, *level_counts = fitted.agg(
+        family.score_of(F.avg("_target")), *map(F.count_distinct, levels)
+    ).first()
 
-    for level, effect in [*zip(levels, effects)] * sweeps:
+    fitted = fitted.withColumns(dict.fromkeys(effects, F.lit(0.0)))
+    prediction = family.mean_of(sum(map(F.col, effects), F.lit(intercept).cast("double")))
+    slope = F.sum(F.col("_target") - prediction)
+    curvature = F.sum(family.variance_at(prediction)) + penalty
+    for level, effect, level_count in [*zip(levels, effects, level_counts)] * sweeps:
         # One Newton step on this factor's effects, with the others held fixed.
-        stepped = F.sum(variance * F.col(effect) + residual) / (F.sum(variance) + penalty)
-        learned = fitted.dropna(subset="_target").groupBy(level).agg(stepped.alias("_learned"))
-        joined = lookup(fitted, learned, level, "left")
-        fitted = materialize(joined.withColumn(effect, or_zero("_learned")).drop("_learned"))
-    return fitted.select(*kept, prediction.alias("prediction"))
+        step = (slope - F.max(effect) * penalty) / curvature
+        step = F.greatest(F.least(step, F.lit(family.max_step)), F.lit(-family.max_step))
+        steps = fitted.dropna(subset="_target").groupBy(level).agg(step.alias("_step"))
+        steps = broadcast_if_fits(steps, level_count * 2 * CELL_BYTES)
+        moved = lookup(fitted, steps, level, "left").withColumn(
+            effect, F.col(effect) + or_zero("_step")
+        )
+        fitted = materialize(moved.drop("_step"))
+    return fitted.withColumn("prediction", prediction).drop("_target", *levels, *effects)

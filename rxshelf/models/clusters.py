@@ -22,7 +22,7 @@ def seasonal_demand_clusters(
     shares = {f"{season.lower()}_share": F.col(season) / F.col("units") for season in SEASONS}
     regular = season_profiles(sales).where(F.col("transactions") >= min_sales)
     profiles = materialize(regular.withColumns(shares).select("medicine_id", *shares))
-    if profiles.isEmpty():
+    if profiles.select(*shares).distinct().limit(2).count() < 2:
         return profiles.withColumn("cluster_id", F.lit(0).cast("long"))
 
     points = profiles.withColumn("features", array_to_vector(F.array(*shares)))

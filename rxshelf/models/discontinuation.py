@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rxshelf.clock import today
 from rxshelf.functions.text import ingredient_of, squash
-from rxshelf.models.additive import LOGISTIC, fit_and_predict, is_test_row
+from rxshelf.models.additive import LOGISTIC, data_split, fit_and_predict, is_test_row
 
 # Silence is classed by doublings of the sales missed, up to this class.
 _LONGEST_SILENCE = 3
@@ -20,16 +20,15 @@ def discontinuation_risk_model(
 
     A logistic model of the manufacturer, the main ingredient, a missing price, and how many
     sales the medicine has missed at its usual pace since it last sold. Only the train rows'
-    flags are learned from.
+    flags are learned from; without any, every score is 0.5.
     """
     pace = F.count("*") / (F.datediff(F.max("sale_date"), F.min("sale_date")) + 30)
     silent_days = F.greatest(F.datediff(F.lit(today(as_of)), F.max("sale_date")), F.lit(0))
     silence = F.least(F.floor(F.log2(1 + pace * silent_days)), F.lit(_LONGEST_SILENCE))
     selling = sales.groupBy("medicine_id").agg(silence.alias("silence"))
-    split = F.when(is_test_row(), "test").otherwise("train")
     scored = fit_and_predict(
         medicines.join(selling, "medicine_id", "left"),
-        keep=["medicine_id", split.alias("data_split"), "is_discontinued"],
+        keep=["medicine_id", data_split().alias("data_split"), "is_discontinued"],
         target=F.when(~is_test_row(), F.col("is_discontinued").cast("double")),
         factors=[
             squash("manufacturer_name"),
@@ -39,4 +38,4 @@ def discontinuation_risk_model(
         family=LOGISTIC,
         penalty=penalty,
     )
-    return scored.withColumnRenamed("prediction", "risk_score")
+    return scored.withColumnRenamed("prediction", "risk_score").fillna({"risk_score": 0.5})

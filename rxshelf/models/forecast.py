@@ -48,7 +48,8 @@ def forecast_demand(
     """
     first_day = origin - timedelta(history_days)
     past = season_stretches(first_day, history_days)
-    ingredients = medicines.select("medicine_id", ingredient_of("short_composition1").alias("ingredient"))
+    ingredient = ingredient_of("short_composition1").alias("ingredient")
+    ingredients = medicines.select("medicine_id", ingredient)
     sellers = _sales_history(sales, first_day, history_days).join(ingredients, "medicine_id")
     indexed = _with_seasonal_index(materialize(sellers), past, history_days)
 
@@ -85,9 +86,10 @@ def demand_forecast_model(
     origin, training_days = clock.days_ago(as_of, horizon_days - 1), history_days - horizon_days
     day = F.col("sale_date")
     is_training = (day >= origin - timedelta(training_days)) & (day < origin)
+    baseline = sum_if(is_training, "quantity_sold") * horizon_days / training_days
     outcomes = sales.groupBy("medicine_id").agg(
         F.min(day).alias("first_sale"),
-        (sum_if(is_training, "quantity_sold") * horizon_days / training_days).alias("baseline_units"),
+        baseline.alias("baseline_units"),
         sum_if(day.between(origin, clock.today(as_of)), "quantity_sold").alias("actual_units"),
     )
     forecasts = forecast_demand(sales, medicines, origin, horizon_days, training_days)
@@ -119,7 +121,7 @@ def _sales_history(sales: DataFrame, first_day: date, days: int) -> DataFrame:
             F.avg("quantity_sold").alias("sale_size"),
             launch.alias("launch"),
             F.max(day).alias("last_sale"),
-            *(F.count_if(month.isin(*months)).alias(name) for name, months in SEASON_MONTHS.items()),
+            *(F.count_if(month.isin(*SEASON_MONTHS[season])).alias(season) for season in SEASONS),
         )
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rxshelf.functions.amounts import is_finite
 from rxshelf.functions.text import ingredient_of, squash
-from rxshelf.models.additive import LINEAR, fit_and_predict, is_test_row
+from rxshelf.models.additive import LINEAR, data_split, fit_and_predict
 
 
 def missing_price_model(medicines: DataFrame, penalty: float = 0.5) -> DataFrame:
@@ -15,7 +15,7 @@ def missing_price_model(medicines: DataFrame, penalty: float = 0.5) -> DataFrame
     manufacturer and the strength. Only the train rows' prices are learned from.
     """
     price = F.col("price_inr")
-    split = F.when(price > 0, F.when(is_test_row(), "test").otherwise("train")).otherwise("unpriced")
+    split = F.when(price > 0, data_split()).otherwise("unpriced")
     dose = F.regexp_extract(squash("short_composition1"), r"(?s)\((.*)", 1)
     estimated = fit_and_predict(
         medicines,

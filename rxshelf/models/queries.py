@@ -12,7 +12,7 @@ from rxshelf.sources.dataset import Dataset
 def demand_forecast_model(
     spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
-    """A forecast of the last four weeks from earlier sales, beside the flat average and the truth."""
+    """The last four weeks as forecast from earlier sales, as a flat average, and as they sold."""
     data = Dataset(spark, data_dir)
     return forecast.demand_forecast_model(data.sales, data.medicines, as_of)
 

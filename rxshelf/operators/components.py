@@ -13,7 +13,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     `links` has two columns of node ids. A component's smallest node gets no row. The number of
     passes grows with the logarithm of a chain's length, and no node's neighbours are gathered.
     """
-    edges = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
+    edges = links.select(F.greatest(*links.columns), F.least(*links.columns)).toDF("high", "low")
     edges = materialize(edges.where(F.col("high") != F.col("low")).distinct())
     while not _is_all_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))

@@ -5,10 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxshelf.functions.amounts import or_zero
 from rxshelf.sources.scratch import materialize
 
-# A million rows of a few fixed-width columns make a hash table of some tens of megabytes.
-MAX_BROADCAST_ROWS = 1_000_000
+# Session setting: the largest measured size that is broadcast.
+MAX_BROADCAST_BYTES_SETTING = "spark.rxshelf.maxBroadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 * 2**20
+
+# What one value takes in a hash table, not counting its text.
+CELL_BYTES = 16
 
 
 def lookup(
@@ -29,13 +34,26 @@ def lookup(
     return rows.join(facts.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """Compute a narrow frame once, and mark it for broadcast if its counted size allows.
+def measure_bytes(rows: DataFrame) -> int:
+    """The size of a flat frame as a join's hash table, found by going through its rows."""
+    texts = [or_zero(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
+    row_bytes = sum(texts, F.lit(CELL_BYTES * len(rows.columns)))
+    return rows.agg(or_zero(F.sum(row_bytes))).first()[0]
+
+
+def broadcast_if_fits(rows: DataFrame, measured_bytes: int) -> DataFrame:
+    """Mark the rows for broadcast if their size allows; else their join stays a shuffle.
 
     This spares a large table the shuffle that Spark starts before it knows the other side's size.
     """
-    keys = materialize(keys)
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys
+    limit = rows.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+    return F.broadcast(rows) if measured_bytes <= int(limit) else rows
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, measure them, and mark them for broadcast if they fit."""
+    rows = materialize(rows)
+    return broadcast_if_fits(rows, measure_bytes(rows))
 
 
 def within_range_of(stored: DataFrame, incoming: DataFrame, column: str) -> DataFrame:
@@ -44,8 +62,9 @@ def within_range_of(stored: DataFrame, incoming: DataFrame, column: str) -> Data
     No match is lost, and the bounds reach the scan, so joining recent ids to a long log reads
     little of it.
     """
-    lowest, highest = incoming.agg(F.min(column), F.max(column)).first()
-    return stored.where(F.col(column).between(F.lit(lowest), F.lit(highest)))
+    bounds = incoming.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    lowest, highest = (F.lit(bound).cast(stored.schema[column].dataType) for bound in bounds)
+    return stored.where(F.col(column).between(lowest, highest))
 
 
 def not_yet_stored(incoming: DataFrame, stored: DataFrame, key: str) -> DataFrame:

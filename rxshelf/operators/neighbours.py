@@ -19,7 +19,7 @@ from rxshelf.sources.scratch import materialize
 
 _TOP_LEVEL_CELLS = 8
 _QUERIES_PER_GROUP = 16_384
-_QUERIES_PER_PRODUCT = 512
+_QUERIES_PER_PRODUCT = 128
 
 
 def nearest_neighbours(
@@ -42,10 +42,12 @@ def nearest_neighbours(
         is_sampled = (F.pmod(F.xxhash64("id"), F.lit(stride)) == 0) | (F.col("id") == first_id)
         targets = probing.where((F.col("probe") == 0) & is_sampled)
         chunks = math.ceil(min(count, probes * cell_size * stride) / _QUERIES_PER_GROUP)
-        nearest = _search_cells(probing, targets, max(chunks, 1), k if stride == 1 else max(probes, k))
+        keep = k if stride == 1 else max(probes, k)
+        nearest = _search_cells(probing, targets, max(chunks, 1), keep)
         if stride > 1:
             routed = materialize(nearest.select("id", "nearest.neighbour").join(points, "id"))
-            probing = routed.select("id", "vector", F.posexplode("neighbour").alias("probe", "cell"))
+            cells = F.posexplode("neighbour").alias("probe", "cell")
+            probing = routed.select("id", "vector", cells)
     found = nearest.select("id", F.inline("nearest"))
     return found.withColumn("similarity", F.least("similarity", F.lit(1.0)))
 
@@ -75,19 +77,24 @@ def _closest(keep: int):
         return rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
 
     def search(queries: pa.Table, targets: pa.Table) -> pa.Table:
+        query_ids, query_vectors = queries["id"].to_numpy(), matrix(queries)
         target_ids, target_vectors = targets["id"].to_numpy(), matrix(targets)
-        kept, found = min(keep, len(targets)), []
+        shape = (len(queries), min(keep, len(targets)))
+        similarities, neighbours = np.empty(shape), np.empty(shape, np.int64)
         for start in range(0, len(queries), _QUERIES_PER_PRODUCT):
-            block = queries.slice(start, _QUERIES_PER_PRODUCT)
-            similarities = matrix(block) @ target_vectors.T
+            block = slice(start, start + _QUERIES_PER_PRODUCT)
+            products = query_vectors[block] @ target_vectors.T
             # A point comes first among its own neighbours, whatever the rounding.
-            similarities[block["id"].to_numpy()[:, None] == target_ids] = 2.0
-            best = np.argpartition(similarities, -kept, axis=1)[:, -kept:]
-            pairs = pa.StructArray.from_arrays(
-                [np.take_along_axis(similarities, best, axis=1).ravel(), target_ids[best].ravel()],
-                ["similarity", "neighbour"],
-            )
-            found.append(pa.ListArray.from_arrays(np.arange(len(block) + 1) * kept, pairs))
-        return pa.table({"id": queries["id"], "nearest": pa.concat_arrays(found)})
+            products[query_ids[block, None] == target_ids] = 2.0
+            for place in range(shape[1]):
+                best = (np.arange(len(products)), products.argmax(axis=1))
+                similarities[block, place] = products[best]
+                neighbours[block, place] = target_ids[best[1]]
+                products[best] = -np.inf
+        pairs = pa.StructArray.from_arrays(
+            [similarities.ravel(), neighbours.ravel()], ["similarity", "neighbour"]
+        )
+        offsets = np.arange(len(queries) + 1) * shape[1]
+        return pa.table({"id": query_ids, "nearest": pa.ListArray.from_arrays(offsets, pairs)})
 
     return search

@@ -54,7 +54,7 @@ def highest(value: ColumnOrName) -> Running:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows in groups, each group in ascending order. Made by `in_order`."""
+    """Rows in groups, each group in ascending order. Made by `in_order` or `in_bounded_groups`."""
 
     _rows: DataFrame
     _keys: Sequence[str]
@@ -112,11 +112,20 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
     if keys:
         rows = materialize(rows)
         if not has_hot_group(rows, keys):
-            return OrderedGroups(rows, keys, order)
+            return in_bounded_groups(rows, keys, order)
     else:
         rows, keys = rows.withColumn(_ALL, F.lit(True)), [_ALL]
     ranges = rows.repartitionByRange(task_count(rows), *keys, *order)
-    return OrderedGroups(materialize(ranges.withColumn(_RANGE, F.spark_partition_id())), keys, order)
+    # Range bounds are sampled anew on each run of a plan; the checkpoint fixes one set of them.
+    numbered = materialize(ranges.withColumn(_RANGE, F.spark_partition_id()))
+    return OrderedGroups(numbered, keys, order)
+
+
+def in_bounded_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
+) -> OrderedGroups:
+    """`in_order` for groups known to be small, such as a row per day. Computes nothing yet."""
+    return OrderedGroups(rows, keys, order)
 
 
 def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:

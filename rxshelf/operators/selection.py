@@ -1,9 +1,9 @@
 """Choosing and combining rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxshelf.functions import ColumnOrName
@@ -42,7 +42,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme) -> DataFrame:
+def sum_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """One row per key, with every other column summed under its own name."""
+    sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*sums)
+
+
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], extreme: Callable[[Column], Column]
+) -> DataFrame:
     rest = [column for column in rows.columns if column not in (*keys, *order)]
     chosen = rows.groupBy(*keys).agg(extreme(F.struct(*order, *rest)).alias("_row"))
     return chosen.select(*keys, "_row.*").select(rows.columns)

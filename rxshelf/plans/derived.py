@@ -3,11 +3,11 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rxshelf.catalog.search import medicine_profiles
 from rxshelf.demand.sketches import daily_assortment_sketches
 from rxshelf.demand.totals import daily_sales
+from rxshelf.operators.selection import sum_by
 from rxshelf.procurement.reorder import purchase_orders
 from rxshelf.sources.store import Transaction
 
@@ -42,16 +42,15 @@ def write_assortment_sketches(tx: Transaction) -> None:
 
 
 def fold_in_sales(tx: Transaction, new_sales: DataFrame) -> None:
-    """Add sales just appended to whichever daily tables the store keeps, without rereading the log."""
+    """Add sales just appended to whichever daily tables the store keeps. The log is not read."""
     if ASSORTMENT_SKETCHES in tx:
         tx.append(ASSORTMENT_SKETCHES, daily_assortment_sketches(new_sales))
     if DAILY_SALES in tx:
         added = daily_sales(new_sales)
-        sums = [F.sum(name).alias(name) for name in ("day_qty", "transactions")]
         tx.rewrite(
             DAILY_SALES,
             added.select(_DAY),
-            lambda held: _by_date(held.unionByName(added)).groupBy(_DAY).agg(*sums),
+            lambda held: sum_by(_by_date(held.unionByName(added)), *_DAY),
         )
 
 

@@ -16,8 +16,8 @@ from rxshelf.demand.totals import units_sold
 from rxshelf.functions.amounts import or_zero
 from rxshelf.functions.shelf import RISK_BUCKETS
 from rxshelf.operators.ordered import assign_ids
-from rxshelf.operators.selection import union_all
 from rxshelf.operators.parallel import for_each
+from rxshelf.operators.selection import union_all
 from rxshelf.procurement import offers, reorder
 from rxshelf.schemas import Tables
 from rxshelf.sources.report_csv import write_report_csv
@@ -28,6 +28,10 @@ CHARTS = ("top10_fast_movers", "monthly_trend", "expiry_heatmap")
 CHART_SCHEMA = "ordinal long, label string, bucket string, amount long"
 
 
+class UnknownReportError(ValueError):
+    """A report was asked for by a name that none has."""
+
+
 def named_reports(tables: Tables, as_of: datetime) -> dict[str, Callable[[], DataFrame]]:
     """The thirteen standard reports, under the names their files get, all on one clock."""
     medicines, inventory, sales, suppliers = tables
@@ -66,7 +70,7 @@ def run_reports(
     """Save the named reports, or all of them, as CSV, and return each as read back."""
     reports = named_reports(tables, as_of)
     if unknown := set(names or []) - set(reports):
-        raise ValueError(f"no report named {', '.join(sorted(unknown))}; choose from {list(reports)}")
+        raise UnknownReportError(f"no report named {min(unknown)}; there are {', '.join(reports)}")
     return for_each(
         tables.medicines.sparkSession,
         names or reports,
@@ -82,6 +86,7 @@ def export_chart_data(
     A point has an `ordinal` from 1, a `label`, an `amount` and, in the heat map, a `bucket`.
     """
     bars = movers.top_fast_movers(sales, medicines, as_of, limit=10)
+    months = seasons.monthly_trend(sales)
     cells = expiry.expiry_risk_matrix(inventory, as_of).unpivot(
         "warehouse_location", list(RISK_BUCKETS), "bucket", "n_skus"
     )
@@ -93,7 +98,7 @@ def export_chart_data(
             [-F.col("total_sold"), "medicine_id"],
             ["name", no_bucket, "total_sold"],
         ),
-        "monthly_trend": (seasons.monthly_trend(sales), ["month"], ["month", no_bucket, "units_sold"]),
+        "monthly_trend": (months, ["month"], ["month", no_bucket, "units_sold"]),
         "expiry_heatmap": (cells, ["warehouse_location", "bucket"], cells.columns),
     }
 

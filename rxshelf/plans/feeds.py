@@ -45,7 +45,8 @@ def merge_catalog(tx: Transaction, catalog_feed: DataFrame) -> None:
     version = ["changed_at", "message_id"]
     tx.require("medicines")
     changes = well_formed("medicines", clean_catalog(catalog_feed, *version))
-    upsert_newer(tx, "medicines", last_per_key(changes, ["medicine_id"], version), "medicine_id", version)
+    latest = last_per_key(changes, ["medicine_id"], version)
+    upsert_newer(tx, "medicines", latest, "medicine_id", version)
 
 
 def merge_stock(tx: Transaction, stock_feed: DataFrame) -> None:

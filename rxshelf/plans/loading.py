@@ -1,6 +1,7 @@
 """Loading the store from a catalog export, setting aside whatever breaks its rules."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +9,9 @@ from pyspark.sql import functions as F
 from rxshelf.catalog.cleaning import screen_catalog
 from rxshelf.functions.draws import DEFAULT_SEED
 from rxshelf.operators.joins import broadcast_if_small, lookup
-from rxshelf.operators.selection import union_all
 from rxshelf.operators.parallel import for_each
-from rxshelf.plans.tables import create_tables, laid_out
+from rxshelf.operators.selection import sum_by, union_all
+from rxshelf.plans.tables import clear_tables, laid_out
 from rxshelf.quality import constraints
 from rxshelf.quality.audits import table_row_counts
 from rxshelf.quality.rules import first_reason, row_rules
@@ -46,7 +47,7 @@ def reload_store(
 ) -> None:
     """Replace all four tables of an existing store, under the catalog in a new export."""
     tx.require(*STORE_SCHEMAS)
-    create_tables(tx)
+    clear_tables(tx)
     load_catalog_csv(tx, csv_path)
     children = dict(zip(CHILD_TABLES, (inventory, sales, suppliers)))
     for_each(tx.spark, children, lambda name: _load_child(tx, name, children[name]))
@@ -63,18 +64,18 @@ def seed_store(
 
     Sales and offers cover the same sample of `n_active` medicines, or all if it is None.
     """
-    create_tables(tx)
+    clear_tables(tx)
     load_catalog_csv(tx, csv_path)
     medicines = tx.read("medicines")
     generate = {
-        "inventory": lambda: generators.generate_inventory(medicines, as_of, seed=seed),
-        "sales_transactions": lambda: generators.generate_sales(medicines, as_of, n_active, seed=seed),
-        "suppliers": lambda: generators.generate_suppliers(medicines, n_active, seed=seed),
+        "inventory": partial(generators.generate_inventory, medicines, as_of),
+        "sales_transactions": partial(generators.generate_sales, medicines, as_of, n_active),
+        "suppliers": partial(generators.generate_suppliers, medicines, n_active),
     }
 
     def fill(name: str) -> None:
         tx.drop(rejects_of(name))
-        written = tx.append(name, laid_out(name, generate[name]()))
+        written = tx.append(name, laid_out(name, generate[name](seed=seed)))
         constraints.raise_on_violations(constraints.validate_table(name, written, medicines))
 
     for_each(tx.spark, generate, fill)
@@ -82,14 +83,15 @@ def seed_store(
 
 def load_summary(store: Snapshot) -> DataFrame:
     """Each core table's rows and medicines, and the `rejected_rows` of its last load."""
-    rejected = union_all(
+    rejected = [
         store.read(rejects_of(name)).agg(
             F.lit(name).alias("table_name"), F.count("*").alias("rejected_rows")
         )
         for name in STORE_SCHEMAS
         if rejects_of(name) in store
-    )
-    return table_row_counts(store.tables()).join(rejected, "table_name", "left").fillna(0)
+    ]
+    loaded = table_row_counts(store.tables()).withColumn("rejected_rows", F.lit(0))
+    return sum_by(union_all([loaded, *rejected]), "table_name")
 
 
 def _load_child(tx: Transaction, name: str, rows: DataFrame) -> None:
@@ -100,7 +102,8 @@ def _load_child(tx: Transaction, name: str, rows: DataFrame) -> None:
     """
     key = key_of(name)
     repeated = rows.groupBy(key).count().where(F.col("count") > 1)
-    unknown = rows.select("medicine_id").distinct().join(tx.read("medicines"), "medicine_id", "left_anti")
+    mentioned = rows.select("medicine_id").distinct()
+    unknown = mentioned.join(tx.read("medicines"), "medicine_id", "left_anti")
     for column, reason, offenders in [
         ("medicine_id", "unknown_medicine", unknown),
         (key, "repeated_key", repeated),

@@ -65,7 +65,9 @@ class Rebuild:
                 name: read_report_csv(self.spark, self.out_dir, name, StructType.fromJson(schema))
                 for name, schema in store.marks["report_schemas"].items()
             },
-            "chart": {name: exports.read_chart(self.spark, self.out_dir, name) for name in exports.CHARTS},
+            "chart": {
+                name: exports.read_chart(self.spark, self.out_dir, name) for name in exports.CHARTS
+            },
         }
         return union_all(
             exports.control_totals(frames).select(F.lit(kind).alias("output_kind"), "*")
@@ -80,8 +82,9 @@ class Rebuild:
     def _report(self, tx: Transaction) -> None:
         tables = tx.tables()
         reports = exports.run_reports(tables, self.as_of, self.out_dir)
-        exports.export_chart_data(tables.medicines, tables.inventory, tables.sales, self.as_of, self.out_dir)
-        tx.marks["report_schemas"] = {name: rows.schema.jsonValue() for name, rows in reports.items()}
+        medicines, inventory, sales, _ = tables
+        exports.export_chart_data(medicines, inventory, sales, self.as_of, self.out_dir)
+        tx.marks["report_schemas"] = {name: reports[name].schema.jsonValue() for name in reports}
 
     def _identity(self) -> list:
         return [self.input_dir, self.catalog_csv, self.out_dir, in_utc(self.as_of).isoformat()]

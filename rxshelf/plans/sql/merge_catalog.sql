@@ -1,5 +1,6 @@
 WITH latest AS (
-    SELECT DISTINCT ON (medicine_id) * EXCLUDE (message_id, price_unreadable, flag_defaulted, changed_at)
+    SELECT DISTINCT ON (medicine_id)
+           * EXCLUDE (message_id, price_unreadable, flag_defaulted, changed_at)
     FROM {{catalog/catalog_changes}}
     WHERE medicine_id IS NOT NULL AND name IS NOT NULL
     ORDER BY changed_at DESC, message_id DESC

@@ -10,7 +10,8 @@ FROM (
            coalesce(sum(price_inr), 0) AS last_number_total
     FROM loaded
     UNION ALL SELECT 'table', 'inventory', count(*), coalesce(sum(reorder_level), 0) FROM stock
-    UNION ALL SELECT 'table', 'sales_transactions', count(*), coalesce(sum(quantity_sold), 0) FROM sales
+    UNION ALL
+    SELECT 'table', 'sales_transactions', count(*), coalesce(sum(quantity_sold), 0) FROM sales
     UNION ALL SELECT 'table', 'suppliers', count(*), coalesce(sum(unit_cost), 0) FROM offers
     UNION ALL SELECT 'report', * EXCLUDE header FROM {{plans/export_reports}}
     UNION ALL

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from rxshelf.catalog.cleaning import with_defaults
 from rxshelf.operators.joins import broadcast_if_small
-from rxshelf.operators.selection import union_all
-from rxshelf.plans.derived import DERIVED_TABLES
 from rxshelf.operators.parallel import for_each
+from rxshelf.operators.selection import sum_by, union_all
+from rxshelf.plans.derived import DERIVED_TABLES
 from rxshelf.quality import constraints
 from rxshelf.quality.audits import table_row_counts
 from rxshelf.schemas import STORE_SCHEMAS, Tables, key_of
@@ -18,14 +18,20 @@ from rxshelf.sources.store import Snapshot, Transaction
 _SORTED_BY = {"inventory": "expiry_date", "sales_transactions": "sale_date"}
 
 
-def create_tables(tx: Transaction) -> None:
-    """Drop the four tables, with those derived from them, and create the four again, empty."""
-    for name in (*STORE_SCHEMAS, *DERIVED_TABLES):
+def clear_tables(tx: Transaction) -> None:
+    """Drop the four tables, with those derived from them, and declare the four anew."""
+    for name in DERIVED_TABLES:
         tx.drop(name)
     for name, schema in STORE_SCHEMAS.items():
         tx.create(name, schema)
 
 
+def create_tables(tx: Transaction) -> None:
+    """Start the store afresh: each of the four tables becomes one empty, typed Parquet file."""
+    clear_tables(tx)
+    for_each(tx.spark, STORE_SCHEMAS, lambda name: tx.replace(name, tx.read(name)))
+
+
 def describe_tables(store: Snapshot) -> DataFrame:
     """One row per column of every table in the store, with the table's row count."""
 
@@ -41,7 +47,8 @@ def describe_tables(store: Snapshot) -> DataFrame:
             for ordinal, field in enumerate(store.schema(name), start=1)
         ]
         counted = store.read(name).agg(F.count("*").alias("row_count"))
-        return counted.select(F.lit(name).alias("table_name"), F.inline(F.array(*columns)), "row_count")
+        table_name = F.lit(name).alias("table_name")
+        return counted.select(table_name, F.inline(F.array(*columns)), "row_count")
 
     return union_all(map(describe, store.names))
 
@@ -73,7 +80,7 @@ def reload_tables(tx: Transaction, tables: Tables) -> None:
 
     The rows are computed once: they are checked as written, before the commit shows them.
     """
-    create_tables(tx)
+    clear_tables(tx)
     named = tables.by_name()
     for_each(tx.spark, named, lambda name: tx.append(name, laid_out(name, named[name])))
     constraints.raise_on_violations(constraints.validate(tx.tables()))
@@ -84,20 +91,17 @@ def cascade_delete(tx: Transaction, removals: DataFrame) -> DataFrame:
 
     Returns each core table's `rows_deleted`, `rows_left` and `medicines_left`.
     """
-    before = table_row_counts(tx.tables()).select("table_name", F.col("row_count").alias("before"))
+    before = table_row_counts(tx.tables()).selectExpr("table_name", "row_count AS rows_deleted")
     ids = broadcast_if_small(removals.select("medicine_id").dropna().distinct())
     derived = [name for name in DERIVED_TABLES if name in tx]
     per_medicine = [name for name in derived if "medicine_id" in tx.schema(name).names]
     for_each(tx.spark, [*STORE_SCHEMAS, *per_medicine], lambda name: delete(tx, name, ids))
     for name in set(derived) - set(per_medicine):
         tx.drop(name)
-    return (
-        table_row_counts(tx.tables())
-        .join(before, "table_name")
-        .select(
-            "table_name",
-            (F.col("before") - F.col("row_count")).alias("rows_deleted"),
-            F.col("row_count").alias("rows_left"),
-            F.col("medicine_count").alias("medicines_left"),
-        )
+    after = table_row_counts(tx.tables()).selectExpr(
+        "table_name",
+        "-row_count AS rows_deleted",
+        "row_count AS rows_left",
+        "medicine_count AS medicines_left",
     )
+    return sum_by(union_all([before, after]), "table_name")

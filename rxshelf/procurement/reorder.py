@@ -71,7 +71,8 @@ def purchase_orders(
     safety_days: int = SAFETY_DAYS,
 ) -> DataFrame:
     """One order line per active medicine with low stock, placed with its fastest offer."""
-    chosen = first_per_key(suppliers, ["medicine_id"], ["lead_time_days", "unit_cost", "supplier_id"])
+    preference = ["lead_time_days", "unit_cost", "supplier_id"]
+    chosen = first_per_key(suppliers, ["medicine_id"], preference)
     due_date = F.date_add(F.lit(clock.today(as_of)), F.col("lead_time_days").cast("int"))
     return (
         low_row_counts(inventory)
@@ -115,7 +116,9 @@ def safety_stock_levels(
             F.sqrt(variance).alias("stddev_daily"),
         )
     )
-    stored = inventory.groupBy("medicine_id").agg(F.sum("reorder_level").alias("stored_reorder_level"))
+    stored = inventory.groupBy("medicine_id").agg(
+        F.sum("reorder_level").alias("stored_reorder_level")
+    )
     lead_time = F.col("lead_time_days")
     return (
         demand.join(fastest_lead_time(suppliers), "medicine_id")

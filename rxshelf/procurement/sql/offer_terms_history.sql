@@ -10,6 +10,7 @@ versions AS (
     )
 )
 SELECT supplier_name, medicine_id, quoted_at AS valid_from,
-       lead(quoted_at) OVER (PARTITION BY supplier_name, medicine_id ORDER BY quoted_at) AS valid_to,
+       lead(quoted_at) OVER (PARTITION BY supplier_name, medicine_id ORDER BY quoted_at)
+           AS valid_to,
        lead_time_days, unit_cost
 FROM versions

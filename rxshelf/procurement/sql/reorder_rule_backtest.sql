@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT medicine_id, lead_time_days, recommended_qty, day, DATE '2025-05-25' + day::INT AS sale_date
+    SELECT medicine_id, lead_time_days, recommended_qty, day,
+           DATE '2025-05-25' + day::INT AS sale_date
     FROM {{procurement/reorder_rule}} CROSS JOIN range(365) calendar(day)
     WHERE lead_time_days BETWEEN 1 AND 365
 ),

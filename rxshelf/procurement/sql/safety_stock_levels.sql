@@ -4,7 +4,9 @@ WITH demand AS (
     GROUP BY ALL
 ),
 levels AS (
-    SELECT medicine_id, sum(reorder_level)::BIGINT AS stored_reorder_level FROM inventory GROUP BY ALL
+    SELECT medicine_id, sum(reorder_level)::BIGINT AS stored_reorder_level
+    FROM inventory
+    GROUP BY ALL
 )
 SELECT medicine_id, mean_daily, stddev_daily, lead_time_days,
        1.65 * stddev_daily * sqrt(lead_time_days) AS safety_stock,

@@ -15,7 +15,7 @@ picks(pick_no, picked, added_medicines, added_units, covered) AS (
     )
 )
 SELECT pick_no, picked AS supplier_name, added_medicines, added_units,
-       sum(added_units) OVER (ORDER BY pick_no) / (SELECT sum(quantity_sold) FROM sales_transactions)
-           AS covered_share
+       sum(added_units) OVER (ORDER BY pick_no)
+           / (SELECT sum(quantity_sold) FROM sales_transactions) AS covered_share
 FROM picks
 WHERE pick_no > 0

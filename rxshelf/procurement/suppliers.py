@@ -1,15 +1,18 @@
 """Judging suppliers across the whole catalog. Names are compared exactly."""
 
+from collections.abc import Iterator
 from datetime import datetime
+from itertools import accumulate, islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rxshelf import clock
 from rxshelf.demand.totals import units_sold
 from rxshelf.functions.amounts import or_zero
-from rxshelf.operators.joins import lookup
+from rxshelf.operators.joins import broadcast_if_fits, lookup, measure_bytes
 from rxshelf.operators.ordered import medians
+from rxshelf.operators.selection import sum_by
 from rxshelf.procurement.reorder import low_row_counts
 from rxshelf.sources.scratch import materialize
 
@@ -38,6 +41,7 @@ def supplier_scorecard(suppliers: DataFrame, medicines: DataFrame) -> DataFrame:
         )
         .join(medicines.where(F.col("price_inr") > 0), "medicine_id", "left")
     )
+    cost_shares = F.sum(F.col("cost_total") / F.col("price_inr"))
     priced_offers = F.sum(F.when(F.col("price_inr").isNotNull(), F.col("offers")))
     scores = (
         lookup(pairs, markets, "medicine_id")
@@ -48,7 +52,7 @@ def supplier_scorecard(suppliers: DataFrame, medicines: DataFrame) -> DataFrame:
             F.count_if(F.col("cost") == F.col("best_cost")).alias("cheapest_for"),
             F.count_if(F.col("lead_time") == F.col("best_lead_time")).alias("fastest_for"),
             F.count_if(F.col("rivals") == 1).alias("sole_source_for"),
-            (F.sum(F.col("cost_total") / F.col("price_inr")) / priced_offers).alias("mean_cost_share"),
+            (cost_shares / priced_offers).alias("mean_cost_share"),
         )
     )
     lead_times = medians(suppliers, ["supplier_name"], "lead_time_days")
@@ -87,32 +91,62 @@ def sourcing_gaps(
     )
 
 
-def supplier_shortlist(suppliers: DataFrame, sales: DataFrame, picks: int = 10) -> DataFrame:
+def supplier_shortlist(
+    suppliers: DataFrame, sales: DataFrame, picks: int = 10, contenders: int = 50
+) -> DataFrame:
     """Pick, one after another, the supplier that covers most of the demand not yet covered.
 
-    Each pick is a distributed aggregation; only its one winning row is fetched.
+    `contenders` only sets how many suppliers are compared per pass; any number gives these picks.
     """
     demand = materialize(units_sold(sales))
     all_units = demand.agg(F.sum("quantity_sold")).first()[0]
     offered = suppliers.select("supplier_name", "medicine_id").distinct()
-    offered = materialize(lookup(offered, demand, "medicine_id"))
+    weighed = lookup(offered, demand, "medicine_id").select(
+        *offered.columns, F.lit(1).alias("medicines"), F.col("quantity_sold").alias("units")
+    )
+    picked = list(islice(_greedy_picks(materialize(weighed), contenders), picks))
+    covered = accumulate(pick.units for pick in picked)
+    shortlist = [
+        (pick_no, *pick, units / all_units)
+        for pick_no, (pick, units) in enumerate(zip(picked, covered), start=1)
+    ]
+    return suppliers.sparkSession.createDataFrame(shortlist, _SHORTLIST_SCHEMA)
 
-    shortlist, names, covered_units = [], [], 0
-    for pick_no in range(1, picks + 1):
-        covered = offered.where(F.col("supplier_name").isin(names)).select("medicine_id")
-        best = (
-            lookup(offered, covered, "medicine_id", "left_anti")
-            .groupBy("supplier_name")
-            .agg(F.count("*").alias("medicines"), F.sum("quantity_sold").alias("units"))
-            .orderBy(F.desc("units"), "supplier_name")
-            .first()
+
+def _greedy_picks(offered: DataFrame, contenders: int) -> Iterator[Row]:
+    """Each next best supplier, with the `medicines` and `units` that it adds.
+
+    A pass over all offers finds the best few suppliers and condenses the medicines to one row
+    per combination of them. Picks go on over that small table for as long as they beat the best
+    supplier left out, whose gain can only have fallen since; then comes another pass.
+    """
+    picked: list[str] = []
+    while True:
+        covered = offered.where(F.col("supplier_name").isin(picked)).select("medicine_id")
+        uncovered = lookup(offered, covered, "medicine_id", "left_anti")
+        leaders = _gains(uncovered).take(contenders + 1)
+        if not leaders:
+            return
+        best, units_to_beat = leaders[0], sum(outsider.units for outsider in leaders[contenders:])
+        names = [leader.supplier_name for leader in leaders[:contenders]]
+        combinations = materialize(
+            uncovered.where(F.col("supplier_name").isin(names))
+            .groupBy("medicine_id", "units")
+            .agg(F.sort_array(F.collect_list("supplier_name")).alias("names"))
+            .groupBy("names")
+            .agg(F.count("*").alias("medicines"), F.sum("units").alias("units"))
         )
-        if best is None:
-            break
-        names.append(best.supplier_name)
-        covered_units += best.units
-        shortlist.append((pick_no, *best, covered_units / all_units))
-    return suppliers.sparkSession.createDataFrame(shortlist, _SHORTLIST_SCHEMA)
+        while best is not None:
+            picked.append(best.supplier_name)
+            yield best
+            still_open = combinations.where(~F.arrays_overlap("names", F.lit(picked)))
+            gains = _gains(still_open.withColumn("supplier_name", F.explode("names")))
+            best = gains.where(F.col("units") > units_to_beat).first()
+
+
+def _gains(offered: DataFrame) -> DataFrame:
+    gains = sum_by(offered.select("supplier_name", "medicines", "units"), "supplier_name")
+    return gains.orderBy(F.desc("units"), "supplier_name")
 
 
 def supplier_cost_index(suppliers: DataFrame, passes: int = 10) -> DataFrame:
@@ -129,19 +163,20 @@ def supplier_cost_index(suppliers: DataFrame, passes: int = 10) -> DataFrame:
     contested = pairs.groupBy("medicine_id").count().where(F.col("count") >= 2)
     pairs = materialize(lookup(pairs, contested, "medicine_id", "left_semi"))
 
-    def mean_log_cost_less(term: str):
+    def mean_log_cost_less(term: str) -> Column:
         return F.sum((F.col("log_cost") - F.col(term)) * F.col("offers")) / F.sum("offers")
 
     offers_compared = F.sum("offers").alias("offers_compared")
     effects = pairs.groupBy("supplier_name").agg(offers_compared, F.lit(0.0).alias("effect"))
+    effect_bytes, level_bytes = measure_bytes(effects), measure_bytes(contested)
     for _ in range(passes):
         levels = (
-            lookup(pairs, effects, "supplier_name")
+            lookup(pairs, broadcast_if_fits(effects, effect_bytes), "supplier_name")
             .groupBy("medicine_id")
             .agg(mean_log_cost_less("effect").alias("level"))
         )
         effects = materialize(
-            lookup(pairs, levels, "medicine_id")
+            lookup(pairs, broadcast_if_fits(levels, level_bytes), "medicine_id")
             .groupBy("supplier_name")
             .agg(offers_compared, mean_log_cost_less("level").alias("effect"))
         )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxshelf.functions.amounts import or_zero
-from rxshelf.operators.joins import lookup, within_range_of
+from rxshelf.operators.joins import within_range_of
 from rxshelf.operators.selection import union_all
 from rxshelf.quality.rules import Rule, not_null_rules, row_rules, with_catalog_check
 from rxshelf.schemas import CHILD_TABLES, Tables, key_of
@@ -34,8 +34,8 @@ def check_primary_key(rows: DataFrame, key: str) -> DataFrame:
 
 def check_stored_key(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The rows whose key is stored already."""
-    taken = lookup(rows, within_range_of(stored, rows, key).select(key), key, "left_semi")
-    return _total(taken, "stored_key", key, F.count("*"))
+    taken = rows.groupBy(key).count().join(within_range_of(stored, rows, key), key, "left_semi")
+    return _total(taken, "stored_key", key, or_zero(F.sum("count")))
 
 
 def check_foreign_key(rows: DataFrame, medicines: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ def refused_sales(sales_feed: DataFrame, sales: DataFrame, medicines: DataFrame)
         screened.where(F.isnull("reason"))
         .groupBy("transaction_id")
         .agg(F.min(F.struct("message_id", sale.alias("sale"))).alias("first"))
-        .join(stored.select("transaction_id", F.lit(True).alias("stored")), "transaction_id", "left")
+        .join(stored.selectExpr("transaction_id", "true AS stored"), "transaction_id", "left")
     )
     surplus = (
         F.when(F.col("stored"), "already_stored")

@@ -24,7 +24,8 @@ quotes AS (
     SELECT count(*) - count(COLUMNS('^(supplier_name|medicine_id|lead_time_days|unit_cost)$'))
                AS "offer_feed not_null \1",
            count(*) FILTER (lead_time_days < 0) AS "offer_feed range lead_time_days",
-           count(*) FILTER (unit_cost < 0 OR NOT isfinite(unit_cost)) AS "offer_feed range unit_cost",
+           count(*) FILTER (unit_cost < 0 OR NOT isfinite(unit_cost))
+               AS "offer_feed range unit_cost",
            count(medicine_id) - count(is_known) AS "offer_feed foreign_key medicine_id"
     FROM (SELECT DISTINCT * FROM offer_feed) LEFT JOIN known USING (medicine_id)
 )

@@ -1,4 +1,5 @@
-SELECT 'medicines' AS table_name, count(*) AS row_count, count(DISTINCT medicine_id) AS medicine_count
+SELECT 'medicines' AS table_name, count(*) AS row_count,
+       count(DISTINCT medicine_id) AS medicine_count
 FROM medicines
 UNION ALL SELECT 'inventory', count(*), count(DISTINCT medicine_id) FROM inventory
 UNION ALL SELECT 'sales_transactions', count(*), count(DISTINCT medicine_id) FROM sales_transactions

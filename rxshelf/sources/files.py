@@ -17,10 +17,15 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(located).toString()
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a path or glob pattern."""
+    system, located = _locate(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(located) or []]
+
+
 def require(spark: SparkSession, path: str, what: str) -> str:
     """The path, or a FileNotFoundError that names `what` if nothing matches it."""
-    system, located = _locate(spark, path)
-    if not system.globStatus(located):
+    if not matching(spark, path):
         raise FileNotFoundError(f"{what} not found at {path}")
     return path
 

@@ -36,7 +36,8 @@ def write_report_csv(
     if folder_per is None:
         writer = text.write
     else:
-        writer = text.withColumn(_FOLDER_COLUMN, F.col(folder_per)).write.partitionBy(_FOLDER_COLUMN)
+        routed = text.withColumn(_FOLDER_COLUMN, F.col(folder_per))
+        writer = routed.write.partitionBy(_FOLDER_COLUMN)
     writer.options(**_DIALECT, emptyValue="").csv(f"{out_dir}/{name}", mode="overwrite")
     return read_report_csv(report.sparkSession, out_dir, name, report.schema)
 

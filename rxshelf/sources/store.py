@@ -83,9 +83,17 @@ class Transaction(Snapshot):
         self._tables[name] = {"schema": schema.jsonValue(), "paths": []}
 
     def adopt(self, name: str, schema: StructType, path: str) -> None:
-        """Declare a table that starts as a copy of existing Parquet data, sharing its files."""
+        """Declare a table that starts as a copy of existing Parquet data.
+
+        A file or a flat folder is shared rather than copied, as the store never changes a file.
+        """
         self.create(name, schema)
-        self._tables[name]["paths"].append(files.qualified(self.spark, path))
+        path = files.qualified(self.spark, path)
+        rows = self._scan(name, [path])
+        if all(path in (file, posixpath.dirname(file)) for file in _input_files(rows)):
+            self._tables[name]["paths"].append(path)
+        else:
+            self.append(name, rows)
 
     def drop(self, name: str) -> None:
         """Take a table out of the store, if it is there."""
@@ -96,7 +104,8 @@ class Transaction(Snapshot):
         if name not in self:
             self.create(name, schema)
         held = self.schema(name)
-        added = [StructField(new.name, new.dataType) for new in schema if new.name not in held.names]
+        missing = [field for field in schema if field.name not in held.names]
+        added = [StructField(field.name, field.dataType) for field in missing]
         self._tables[name]["schema"] = StructType(held.fields + added).jsonValue()
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
@@ -122,21 +131,24 @@ class Transaction(Snapshot):
 
         All other files stay as they are, so a small change to a large table writes little.
         """
-        table, touched = self.read(name), set()
-        if self.paths(name):
-            located = table.select(*keys.columns, "_metadata.file_path")
-            holding = located.join(keys, keys.columns, "left_semi").select("file_path").distinct()
-            touched = {_plain_path(row.file_path) for row in holding.collect()}
-        opened = touched | {posixpath.dirname(path) for path in touched}
-        opened &= set(self.paths(name))
-        spared = [
-            path
-            for path in map(_plain_path, table.inputFiles() if touched else [])
-            if posixpath.dirname(path) in opened and path not in touched
-        ]
-        self._tables[name]["paths"] = [p for p in self.paths(name) if p not in opened] + spared
+        table, paths = self.read(name), self.paths(name)
+        touched = _files_holding(table, keys) if paths else set()
+        if touched:
+            # A folder that loses a file is listed by its other files from now on.
+            opened = (touched | set(map(posixpath.dirname, touched))) & set(paths)
+            untouched = sorted(_input_files(table) - touched)
+            spared = [file for file in untouched if posixpath.dirname(file) in opened]
+            self._tables[name]["paths"] = [path for path in paths if path not in opened] + spared
         self.append(name, change(self._scan(name, sorted(touched))))
 
+    def rewrite_newest(
+        self, name: str, appends: int, change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace the rows of a table's last few `appends` with `change(those rows)`."""
+        paths = self.paths(name)
+        self._tables[name]["paths"] = paths[:-appends]
+        self.append(name, change(self._scan(name, paths[-appends:])))
+
 
 class Store:
     """A handle on the store in the folder `root`, which the first commit creates."""
@@ -145,9 +157,10 @@ class Store:
         self.spark = spark
         self.root = files.qualified(spark, root)
 
-    def snapshot(self) -> Snapshot:
-        """The latest committed state. Later commits don't affect it."""
-        return Snapshot(self.spark, self.root, self._manifest(self.commits()))
+    def snapshot(self, commit: int | None = None) -> Snapshot:
+        """The state after a numbered commit, by default the latest. Later ones don't affect it."""
+        manifest = self._manifest(self.commits() if commit is None else commit)
+        return Snapshot(self.spark, self.root, manifest)
 
     def read(self, name: str) -> DataFrame:
         """One table as last committed."""
@@ -167,6 +180,16 @@ class Store:
         if (after := json.dumps(manifest)) != before:
             files.publish_text(self.spark, self._manifest_path(commits + 1), after)
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that the latest commit no longer needs, for a retention job to clear.
+
+        Readers of an older snapshot, and a transaction still open, may be using them.
+        """
+        latest = self.snapshot()
+        paths = {path for name in latest.names for path in latest.paths(name)}
+        written = files.matching(self.spark, f"{self.root}/[^_]*/*")
+        return sorted(set(written) - paths - set(map(posixpath.dirname, paths)))
+
     def commits(self) -> int:
         """The number of commits so far, found by bisection as a stream makes very many."""
 
@@ -187,6 +210,16 @@ class Store:
         return f"{self.root}/_commits/{number:012d}.json"
 
 
+def _files_holding(table: DataFrame, keys: DataFrame) -> set[str]:
+    located = table.select(*keys.columns, "_metadata.file_path")
+    holding = located.join(keys, keys.columns, "left_semi").select("file_path").distinct()
+    return {_plain_path(row.file_path) for row in holding.collect()}
+
+
+def _input_files(table: DataFrame) -> set[str]:
+    return set(map(_plain_path, table.inputFiles()))
+
+
 def _plain_path(uri: str) -> str:
     """A file's URI as Spark reports it, in the spelling that manifests use."""
     return unquote(uri).replace(":///", ":/", 1)

@@ -14,7 +14,7 @@ from rxshelf.demand.totals import units_sold
 from rxshelf.functions import shelf
 from rxshelf.functions.amounts import or_zero, quotient, rupees, sum_if, value_of
 from rxshelf.operators.joins import lookup
-from rxshelf.operators.ordered import in_order, lowest, total
+from rxshelf.operators.ordered import OrderedGroups, in_order, lowest, total
 from rxshelf.operators.selection import top
 from rxshelf.stock.value import valued_stock
 
@@ -98,18 +98,18 @@ def expired_stock_rollup(inventory: DataFrame, medicines: DataFrame, as_of: date
     return rollup.select("grouped_by", *rollup.drop("grouped_by").columns)
 
 
-def sell_earliest_expiry_first(lots: DataFrame, *order: str) -> DataFrame:
-    """Add `projected_sold` to lots that sell in `order`, each with the `demand` until it expires.
+def sell_earliest_expiry_first(lots: OrderedGroups) -> DataFrame:
+    """Add `projected_sold` to each medicine's queue of lots, which carry the `demand` until expiry.
 
     Units sold up to a row are min(sold before + its stock, its demand). Unrolled, that is the
     running stock less the deepest gap so far between running stock and demand, so two running
     aggregates stand in for a loop over each medicine's rows.
     """
-    queue = in_order(lots, ["medicine_id"], order)
     gap = F.col("demand") - F.col("_ahead") - F.col("stock_quantity")
-    gaps = queue.before(_ahead=total("stock_quantity")).before(_deepest=lowest(gap)).rows
+    gaps = lots.before(_ahead=total("stock_quantity")).before(_deepest=lowest(gap)).rows
     unsold = F.greatest(F.least("_deepest", F.lit(0)) - gap, F.lit(0))
-    return gaps.select(*lots.columns, (F.col("stock_quantity") - unsold).alias("projected_sold"))
+    sold = F.col("stock_quantity") - unsold
+    return gaps.withColumn("projected_sold", sold).drop("_ahead", "_deepest")
 
 
 def expiry_waste_projection(
@@ -132,7 +132,8 @@ def expiry_waste_projection(
         quotient(or_zero("quantity_sold") * shelf_days, history_days).alias("demand"),
     )
     waste = F.col("stock_quantity") - F.col("projected_sold")
-    return sell_earliest_expiry_first(lots, "expiry_date", "inventory_id").select(
+    queues = in_order(lots, ["medicine_id"], ["expiry_date", "inventory_id"])
+    return sell_earliest_expiry_first(queues).select(
         "inventory_id",
         "medicine_id",
         "expiry_date",

@@ -11,7 +11,7 @@ from rxshelf.functions.amounts import or_zero
 from rxshelf.functions.dates import hours_between
 from rxshelf.functions.shelf import is_low, is_usable, units_short
 from rxshelf.operators.joins import lookup
-from rxshelf.operators.ordered import in_order, total
+from rxshelf.operators.ordered import highest, in_order, total
 from rxshelf.operators.selection import top
 from rxshelf.procurement.offers import fastest_lead_time
 from rxshelf.quality.feeds import valid_counts
@@ -74,27 +74,22 @@ def low_stock_spells(stock_feed: DataFrame, medicines: DataFrame) -> DataFrame:
     counts = valid_counts(stock_feed, medicines).select(
         "inventory_id", "counted_at", "message_id", "stock_quantity", is_low().alias("low")
     )
-    low = F.col("low")
-    # A spell and the count that ends it all follow the same number of healthy counts.
-    in_time = in_order(counts.distinct(), ["inventory_id"], ["counted_at", "message_id"])
-    spells = (
-        in_time.before(healthy_counts=total((~low).cast("int")))
-        .rows.groupBy("inventory_id", "healthy_counts")
-        .agg(
-            F.min("counted_at").alias("started_at"),
-            F.max(F.when(~low, F.col("counted_at"))).alias("recovered_at"),
-            F.count_if(low).alias("low_counts"),
-            F.min(F.when(low, F.col("stock_quantity"))).alias("lowest_stock"),
-        )
-        .where(F.col("low_counts") > 0)
+    arrival = ["counted_at", "message_id"]
+    low, was_low = F.col("low"), F.coalesce("previous.low", F.lit(False))
+    starts_spell = (low & ~was_low).cast("long")
+    # What is left after the filter are the spells, each with the count that ends it.
+    in_spells = (
+        in_order(counts.distinct(), ["inventory_id"], arrival)
+        .before(previous=highest(F.struct(*arrival, low)))
+        .where(low | was_low)
+        .before(earlier_spells=total(starts_spell))
     )
-    numbered = in_order(spells, ["inventory_id"], ["healthy_counts"]).before(earlier=total(F.lit(1)))
-    return numbered.rows.select(
-        "inventory_id",
-        (F.col("earlier") + 1).alias("spell_no"),
-        "started_at",
-        "recovered_at",
-        hours_between("started_at", "recovered_at").alias("low_hours"),
-        "low_counts",
-        "lowest_stock",
+    spell_no = (F.col("earlier_spells") + starts_spell).alias("spell_no")
+    started_at, recovered_at = F.min("counted_at"), F.max(F.when(~low, F.col("counted_at")))
+    return in_spells.rows.groupBy("inventory_id", spell_no).agg(
+        started_at.alias("started_at"),
+        recovered_at.alias("recovered_at"),
+        hours_between(started_at, recovered_at).alias("low_hours"),
+        F.count_if(low).alias("low_counts"),
+        F.min(F.when(low, F.col("stock_quantity"))).alias("lowest_stock"),
     )

@@ -8,7 +8,8 @@ WITH balances AS (
 queued AS (
     SELECT *,
            sum(abs(balance)) OVER (
-               PARTITION BY medicine_id, sign(balance) ORDER BY abs(balance) DESC, warehouse_location
+               PARTITION BY medicine_id, sign(balance)
+               ORDER BY abs(balance) DESC, warehouse_location
            ) AS through
     FROM balances
 )

@@ -10,7 +10,7 @@ from rxshelf import clock
 from rxshelf.demand.spikes import is_spike
 from rxshelf.functions.dates import month_key, month_start, utc_date
 from rxshelf.operators.joins import not_yet_stored
-from rxshelf.operators.selection import top, union_all
+from rxshelf.operators.selection import sum_by, top, union_all
 from rxshelf.sources.store import Snapshot, Transaction
 from rxshelf.streaming.ledger import Ledger, weighted
 from rxshelf.streaming.sales import SalesBatch, net_sales
@@ -24,7 +24,7 @@ class MonthlySales:
 
     sales: DataFrame
 
-    _TOTALS = Ledger("monthly_sales", "month date, season string, units long", ("units",))
+    _TOTALS = Ledger("monthly_sales", "month date, season string, units long")
 
     def seed(self, tx: Transaction) -> None:
         """Total the stored log."""
@@ -58,8 +58,8 @@ class FastMovers:
     days: int = clock.RECENT_DAYS
     limit: int = 20
 
-    _NEW_DAYS = Ledger("fast_mover_new_days", _DAY_TOTALS, ("units",))
-    _TOTALS = Ledger("fast_mover_totals", "medicine_id long, units long", ("units",))
+    _NEW_DAYS = Ledger("fast_mover_new_days", _DAY_TOTALS)
+    _TOTALS = Ledger("fast_mover_totals", "medicine_id long, units long")
     _LIST = "fast_movers"
     _TODAY = "fast_movers_today"
 
@@ -100,8 +100,7 @@ class FastMovers:
         return weighted(self.sales.select("sale_date", "medicine_id", units), 1)
 
     def _post(self, tx: Transaction, entries: DataFrame) -> None:
-        sums = [F.sum(name).alias(name) for name in ("units", "weight")]
-        self._TOTALS.post(tx, entries.groupBy("medicine_id").agg(*sums))
+        self._TOTALS.post(tx, sum_by(entries.drop("sale_date"), "medicine_id"))
         named = self._TOTALS.read(tx).join(self.medicines, "medicine_id")
         leaders = top(named, self.limit, F.desc("units"), "medicine_id").select(
             "medicine_id",
@@ -114,14 +113,14 @@ class FastMovers:
 
 @dataclass(frozen=True)
 class SpikeAlerts:
-    """An alert per medicine and day after `as_of` whose new sales pass its usual day by `factor`."""
+    """An alert per medicine and day after `as_of` with new sales over `factor` usual days."""
 
     sales: DataFrame
     as_of: datetime
     factor: float = 2
 
     _USUAL = "spike_baselines"
-    _DAYS = Ledger("spike_days", _DAY_TOTALS, ("units",))
+    _DAYS = Ledger("spike_days", _DAY_TOTALS)
     _ALERTS = Ledger(
         "spike_alerts",
         "medicine_id long, sale_date date, day_qty long, daily_avg double, spike_multiplier double",

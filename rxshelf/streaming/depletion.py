@@ -59,14 +59,15 @@ class StockDepletion:
         keys = changes.select("medicine_id")
         held = _STOCK.read(tx, keys).drop("weight")
         reached = _thresholds(F.col("stock_left"))
-        standing = {mark: F.when(F.col(mark) < F.col("first_change"), F.col(mark)) for mark in reached}
+        first_change = F.col("first_change")
+        standing = {mark: F.when(F.col(mark) < first_change, F.col(mark)) for mark in reached}
         carried = {
             "stock_left": F.col("stock_left") - F.col("units"),
             "sales": F.col("sales") + F.col("count"),
         }
         stock = materialize(held.join(moved, "medicine_id").withColumns(carried | standing))
 
-        unmarked = F.greatest(*(F.isnull(mark) & is_reached for mark, is_reached in reached.items()))
+        unmarked = F.greatest(*(F.isnull(mark) & reached[mark] for mark in reached))
         found = self._find_marks(tx, stock.where(unmarked))
         marked = stock.join(found, "medicine_id", "left").withColumns(
             {mark: F.coalesce(mark, F.col("found")[mark]) for mark in reached}
@@ -90,7 +91,7 @@ class StockDepletion:
         return sales.where(F.col("sale_date") > today(self.as_of))
 
     def _find_marks(self, store: Snapshot, stock: DataFrame) -> DataFrame:
-        """Go through these medicines' sales in order of arrival, for the first at each threshold."""
+        """Go through these medicines' sales as they arrived, for the first at each threshold."""
         sales = self._after_snapshot(ACCEPTED_SALES.read(store, stock.select("medicine_id")))
         sales = lookup(
             sales.select("medicine_id", "quantity_sold", *_ARRIVAL),

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rxshelf.operators.joins import lookup, within_range_of
+from rxshelf.operators.selection import sum_by
 from rxshelf.sources.store import Snapshot, Transaction
 
-# After this many batches of entries, a ledger is rewritten as their net result.
-_BATCHES_BETWEEN_NETTING = 64
+# This many postings are netted into one folder, this many of those into one, and so on. A ledger
+# stays in few folders, and no entry is rewritten more than a few times.
+NETTING_FAN_IN = 16
 
 
 @dataclass(frozen=True)
@@ -18,12 +20,11 @@ class Ledger:
     """A stored table of entries with a `weight`: 1 adds a row and -1 takes it back.
 
     A micro-batch thus writes only its own changes, wherever in the table they fall. Reading sums
-    the weight, and any `amounts` columns, of entries that agree in all other columns.
+    the weight, and the `units` if there are any, of entries that agree in all other columns.
     """
 
     name: str
     columns: str
-    amounts: tuple[str, ...] = ()
 
     def create(self, tx: Transaction) -> None:
         """Declare the ledger, empty."""
@@ -35,28 +36,35 @@ class Ledger:
         if keys is not None and store.paths(self.name):
             nearby = within_range_of(entries, keys, keys.columns[0])
             entries = lookup(nearby, keys.distinct(), keys.columns, "left_semi")
-        summed = [*self.amounts, "weight"]
-        net = entries.groupBy(entries.drop(*summed).columns).agg(
-            *(F.sum(name).alias(name) for name in summed)
-        )
-        return net.where(F.col("weight") > 0).select(entries.columns)
+        return in_force(entries)
 
     def post(self, tx: Transaction, entries: DataFrame) -> DataFrame:
         """Append signed entries, and return them as read back."""
-        if len(tx.paths(self.name)) >= _BATCHES_BETWEEN_NETTING:
-            tx.replace(self.name, self.read(tx))
-        return tx.append(self.name, entries.select(tx.schema(self.name).names))
+        posted = tx.append(self.name, entries.select(tx.schema(self.name).names))
+        counter = f"{self.name}_postings"
+        tx.marks[counter] = postings = tx.marks.get(counter, 0) + 1
+        folders = 1
+        while postings % NETTING_FAN_IN == 0:
+            postings, folders = postings // NETTING_FAN_IN, folders + NETTING_FAN_IN - 1
+        if folders > 1:
+            tx.rewrite_newest(self.name, folders, _net)
+        return posted
 
     def put(self, tx: Transaction, keys: DataFrame, rows: DataFrame) -> None:
         """Make `rows` all that is in force for the `keys`; a key without a row is cleared."""
         self.post(tx, weighted(rows, 1).unionByName(weighted(self.read(tx, keys), -1)))
 
+    def add_new(self, tx: Transaction, keys: DataFrame, rows: DataFrame) -> DataFrame:
+        """Put in, and return, the rows whose key has no row yet."""
+        return self.supersede(tx, keys, rows, wins=F.lit(False))
+
     def supersede(
         self, tx: Transaction, keys: DataFrame, challengers: DataFrame, wins: Column
     ) -> DataFrame:
         """Put in each challenger whose key has no row, or that `wins` over the `held` row.
 
-        Returns the entries posted: the winners, and the rows they displaced with weight -1.
+        `keys` lists at least the challengers' keys. Returns the entries posted: the winners, and
+        the rows that they displaced with weight -1.
         """
         names = tx.schema(self.name).names[:-1]
         held = self.read(tx, keys).select(*keys.columns, F.struct(*names).alias("held"))
@@ -69,3 +77,14 @@ class Ledger:
 def weighted(rows: DataFrame, weight: int) -> DataFrame:
     """The rows as ledger entries of one weight."""
     return rows.withColumn("weight", F.lit(weight).cast("long"))
+
+
+def in_force(entries: DataFrame) -> DataFrame:
+    """The rows that a ledger's entries add up to."""
+    return _net(entries).where(F.col("weight") > 0)
+
+
+def _net(entries: DataFrame) -> DataFrame:
+    summed = [name for name in ("units", "weight") if name in entries.columns]
+    sums = sum_by(entries, *entries.drop(*summed).columns)
+    return sums.where(" OR ".join(f"{name} != 0" for name in summed)).select(entries.columns)

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rxshelf.plans.feeds import SALES_QUARANTINE
-from rxshelf.quality.feeds import accepted_sales, invalid_messages
+from rxshelf.functions import ColumnOrName
 from rxshelf.functions.dates import utc_date
-from rxshelf.sources.changes import append_new
+from rxshelf.operators.parallel import for_each
+from rxshelf.quality.feeds import accepted_sales, invalid_messages
 from rxshelf.sources.store import Snapshot, Store, Transaction
 from rxshelf.streaming.ledger import Ledger
 from rxshelf.streaming.runner import follow
@@ -25,6 +25,12 @@ ACCEPTED_SALES = Ledger(
     " message_id long, received_at timestamp, received_on date",
 )
 
+INVALID_SALES = Ledger(
+    "sales_quarantine",
+    "message_id long, transaction_id long, medicine_id long, quantity_sold long,"
+    " sale_date string, received_at timestamp, reason string",
+)
+
 
 class SalesBatch(NamedTuple):
     """A micro-batch: its `messages` as sent, and the signed `changes` to the accepted sales."""
@@ -57,15 +63,17 @@ def follow_sales(
 
     def seed(tx: Transaction) -> None:
         ACCEPTED_SALES.create(tx)
-        for report in reports:
-            report.seed(tx)
+        INVALID_SALES.create(tx)
+        for_each(tx.spark, reports, lambda report: report.seed(tx))
+
+    def quarantine(tx: Transaction, batch: SalesBatch) -> None:
+        invalid = invalid_messages("sales_transactions", batch.messages, medicines)
+        INVALID_SALES.add_new(tx, batch.messages.select("message_id"), invalid)
 
     def apply(tx: Transaction, messages: DataFrame) -> None:
-        invalid = invalid_messages("sales_transactions", messages, medicines)
-        append_new(tx, SALES_QUARANTINE, invalid, "message_id")
         batch = SalesBatch(messages, accept_sales(tx, messages, medicines))
-        for report in reports:
-            report.update(tx, batch)
+        steps = [quarantine, *(report.update for report in reports)]
+        for_each(tx.spark, steps, lambda step: step(tx, batch))
 
     job = "+".join(["sales", *sorted(type(report).__name__ for report in reports)])
     return follow(sales_feed, store, job, seed, apply, every)
@@ -73,7 +81,8 @@ def follow_sales(
 
 def accept_sales(tx: Transaction, messages: DataFrame, medicines: DataFrame) -> DataFrame:
     """Post a batch of messages to the accepted sales, and return the signed changes."""
-    candidates = accepted_sales(messages, medicines).withColumn("received_on", utc_date("received_at"))
+    received_on = utc_date("received_at")
+    candidates = accepted_sales(messages, medicines).withColumn("received_on", received_on)
     is_earlier = F.col("message_id") < F.col("held.message_id")
     return ACCEPTED_SALES.supersede(tx, messages.select("transaction_id"), candidates, is_earlier)
 
@@ -83,7 +92,7 @@ def ingested_sales(store: Snapshot) -> DataFrame:
     return ACCEPTED_SALES.read(store).drop("received_at", "received_on", "weight")
 
 
-def net_sales(changes: DataFrame, *keys) -> DataFrame:
+def net_sales(changes: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """Signed sales summed per key: their `units`, and their number as the `weight`."""
     units = F.sum(F.col("quantity_sold") * F.col("weight"))
     return changes.groupBy(*keys).agg(units.alias("units"), F.sum("weight").alias("weight"))

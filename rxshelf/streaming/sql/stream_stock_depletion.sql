@@ -5,8 +5,9 @@ WITH opening AS (
 ),
 steps AS (
     SELECT *,
-           stock - sum(quantity_sold) OVER (PARTITION BY medicine_id ORDER BY received_at, message_id)
-               AS remaining
+           stock - sum(quantity_sold) OVER (
+               PARTITION BY medicine_id ORDER BY received_at, message_id
+           ) AS remaining
     FROM {{quality/accepted_sales}} JOIN opening USING (medicine_id)
     WHERE sale_date > DATE '2026-05-24'
 )

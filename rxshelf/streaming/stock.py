@@ -8,7 +8,6 @@ from rxshelf.functions.dates import MICROS_PER_DAY, utc_date
 from rxshelf.operators.joins import within_range_of
 from rxshelf.operators.selection import last_per_key, union_all
 from rxshelf.quality.feeds import valid_counts
-from rxshelf.sources.changes import append_new
 from rxshelf.sources.store import Snapshot, Store, Transaction
 from rxshelf.stock.levels import active_low_stock
 from rxshelf.streaming.ledger import Ledger, weighted
@@ -22,7 +21,11 @@ _STOCK_ROW = (
 _LATEST_COUNTS = Ledger("latest_counts", f"{_STOCK_ROW}, counted_at timestamp, message_id long")
 _ALERTS = Ledger("low_stock_alerts", f"{_STOCK_ROW}, units_short long, counted_at timestamp")
 
-_STOCKOUT_DAYS = "stockout_days"
+_STOCKOUT_DAYS = Ledger(
+    "stockout_days",
+    "count_message_id long, medicine_id long, warehouse_location string, counted_at timestamp,"
+    " received_on date",
+)
 _MATCHES = Ledger(
     "sales_after_stockout",
     "count_message_id long, transaction_id long, medicine_id long, warehouse_location string,"
@@ -79,23 +82,23 @@ def follow_stockouts(
     Either side may arrive first, by any delay: a batch's sales meet the earlier stockouts, and
     its stockouts meet all sales so far.
     """
+    feeds = {"count": stock_feed, "sale": sales_feed}
 
     def seed(tx: Transaction) -> None:
-        ACCEPTED_SALES.create(tx)
-        _MATCHES.create(tx)
+        for ledger in (ACCEPTED_SALES, _STOCKOUT_DAYS, _MATCHES):
+            ledger.create(tx)
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
-        counts, sales = (batch.dropna(subset=feed).select(f"{feed}.*") for feed in ("count", "sale"))
+        counts, sales = (batch.dropna(subset=side).select(f"{side}.*") for side in feeds)
         stockouts = _stockout_days(counts, medicines)
-        tx.ensure(_STOCKOUT_DAYS, stockouts.schema)
-        earlier_stockouts = tx.read(_STOCKOUT_DAYS)
-        new_stockouts = append_new(tx, _STOCKOUT_DAYS, stockouts, "count_message_id")
+        earlier_stockouts = tx.read(_STOCKOUT_DAYS.name).drop("weight")
+        keys = stockouts.select("count_message_id", "received_on")
+        new_stockouts = _STOCKOUT_DAYS.add_new(tx, keys, stockouts).drop("weight")
         new_sales = accept_sales(tx, sales, medicines)
         all_sales = tx.read(ACCEPTED_SALES.name)
         matches = [_match(new_sales, earlier_stockouts), _match(new_stockouts, all_sales)]
         _MATCHES.post(tx, union_all(matches))
 
-    feeds = {"count": stock_feed, "sale": sales_feed}
     both = union_all(feed.select(F.struct("*").alias(name)) for name, feed in feeds.items())
     return follow(both, store, "stockouts", seed, apply, every)
 

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from rxshelf.clock import HISTORY_DAYS, today
 from rxshelf.functions.draws import DEFAULT_SEED, Draws
 from rxshelf.operators.ordered import assign_ids, in_order, task_count, total
-from rxshelf.operators.selection import top
 from rxshelf.quality.feeds import with_season
-from rxshelf.schemas import Tables
+from rxshelf.sources.scratch import materialize
 
 # What the invented tables look like. Ranges include both ends.
 WAREHOUSES = ("Mumbai-WH", "Delhi-WH", "Bangalore-WH", "Chennai-WH", "Kolkata-WH")
@@ -26,22 +25,19 @@ COST_SHARE_OF_PRICE = (0.3, 0.7)
 ASSUMED_PRICE = 50.0
 
 
-def sample_skus(medicines: DataFrame, n: int | None, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The `n` medicines with the lowest draws, or all if `n` is None or there are fewer.
+def sample_skus(
+    medicines: DataFrame, n: int = ACTIVE_MEDICINES, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """The `n` medicines with the lowest draws, or all if there are fewer, with a `sample_rank`.
 
     Every job with the same seed gets the same medicines, and a smaller sample is the start of a
-    larger one.
+    larger one. Draws are uniform, so only about the lowest 2n need sorting; should those prove
+    too few, all are sorted.
     """
-    return medicines if n is None else top(medicines, n, *_sample_order(seed))
-
-
-def sample_medicines(
-    medicines: DataFrame, n: int = ACTIVE_MEDICINES, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """The sampled medicines with their `sample_rank`."""
-    drawn = sample_skus(medicines.select("medicine_id", "name"), n, seed)
-    ranked = assign_ids(drawn, "sample_rank", _sample_order(seed))
-    return ranked.select("medicine_id", "sample_rank", "name")
+    draw = Draws("medicine_id", seed).uniform("sample")
+    likely = materialize(medicines.where(draw * medicines.count() < 2 * n))
+    pool = likely if likely.count() >= n else medicines
+    return assign_ids(pool, "sample_rank", [draw, "medicine_id"]).where(F.col("sample_rank") <= n)
 
 
 def generate_inventory(
@@ -52,12 +48,13 @@ def generate_inventory(
 ) -> DataFrame:
     """One stock row per medicine, under the medicine's id. Some are empty, low or expired."""
     draw, day = Draws("medicine_id", seed), F.lit(today(as_of))
+    restocked = F.date_sub(day, draw.integer("restocked", *DAYS_SINCE_RESTOCK))
     return medicines.select(
         F.col("medicine_id").alias("inventory_id"),
         "medicine_id",
         draw.integer("stock", *STOCK_UNITS).cast("long").alias("stock_quantity"),
         draw.integer("reorder", *REORDER_LEVELS).cast("long").alias("reorder_level"),
-        F.date_sub(day, draw.integer("restocked", *DAYS_SINCE_RESTOCK)).alias("last_restocked_date"),
+        restocked.alias("last_restocked_date"),
         F.date_add(day, draw.integer("expiry", *DAYS_TO_EXPIRY)).alias("expiry_date"),
         draw.choice("warehouse", warehouses).alias("warehouse_location"),
     )
@@ -72,7 +69,7 @@ def generate_sales(
     hot_factor: int = 3,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """A year of sales for the sampled medicines.
+    """A year of sales for a sample of `n_active` medicines, or for all if that is None.
 
     A medicine's number of sales is normal around `mean`, and at least 1. A random `hot_share` of
     the medicines sell `hot_factor` times as often.
@@ -80,7 +77,7 @@ def generate_sales(
     of_medicine, draw = Draws("medicine_id", seed), Draws("row_key", seed)
     usual = F.greatest(of_medicine.normal("sales") * (mean // 3) + mean, F.lit(1)).cast("int")
     count = usual * F.when(of_medicine.uniform("hot") < hot_share, hot_factor).otherwise(1)
-    sellers = sample_skus(medicines.select("medicine_id"), n_active, seed)
+    sellers = _active(medicines.select("medicine_id"), n_active, seed)
     age = draw.integer("age", 0, HISTORY_DAYS - 1)
     sales = _repeat(sellers, count).select(
         F.col("row_id").alias("transaction_id"),
@@ -98,37 +95,23 @@ def generate_suppliers(
     n_brands: int = 50,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Offers for the sampled medicines. Suppliers are drawn with replacement, so may repeat."""
+    """Offers for the medicines that `generate_sales` picks. A medicine's suppliers may repeat."""
     draw, price = Draws("row_key", seed), F.col("price_inr")
     least_share, most_share = COST_SHARE_OF_PRICE
     share = draw.uniform("cost") * (most_share - least_share) + least_share
-    offered = sample_skus(medicines.select("medicine_id", price), n_active, seed)
+    name = F.format_string("Vendor %d Pharma", draw.integer("vendor", 1, n_brands))
+    offered = _active(medicines.select("medicine_id", price), n_active, seed)
     return _repeat(offered, F.lit(per_sku)).select(
         F.col("row_id").alias("supplier_id"),
-        F.format_string("Vendor %d Pharma", draw.integer("vendor", 1, n_brands)).alias("supplier_name"),
+        name.alias("supplier_name"),
         "medicine_id",
         draw.integer("lead", *LEAD_TIME_DAYS).cast("long").alias("lead_time_days"),
         F.round(F.when(price >= 0, price).otherwise(ASSUMED_PRICE) * share, 2).alias("unit_cost"),
     )
 
 
-def generate_tables(
-    medicines: DataFrame,
-    as_of: datetime,
-    n_active: int | None = ACTIVE_MEDICINES,
-    seed: int = DEFAULT_SEED,
-) -> Tables:
-    """The catalog with invented stock, and with sales and offers for the same sample of it."""
-    return Tables(
-        medicines,
-        generate_inventory(medicines, as_of, seed=seed),
-        generate_sales(medicines, as_of, n_active, seed=seed),
-        generate_suppliers(medicines, n_active, seed=seed),
-    )
-
-
-def _sample_order(seed: int) -> list[Column]:
-    return [Draws("medicine_id", seed).bits("sample"), F.col("medicine_id")]
+def _active(medicines: DataFrame, n: int | None, seed: int) -> DataFrame:
+    return medicines if n is None else sample_skus(medicines, n, seed)
 
 
 def _repeat(medicines: DataFrame, times: Column) -> DataFrame:

@@ -11,7 +11,8 @@ from rxshelf.synthesis import generators
 
 def sample_medicines(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of 5,000 medicines, drawn without replacement."""
-    return generators.sample_medicines(Dataset(spark, data_dir).medicines)
+    names = Dataset(spark, data_dir).medicines.select("medicine_id", "name")
+    return generators.sample_skus(names).select("medicine_id", "sample_rank", "name")
 
 
 def generate_inventory(

@@ -40,7 +40,8 @@ _EXPIRY_DAYS = [-400, -1, 0, 1, 2, 30, 31, 60, 61, 90, 91, 180, 181, 26_000]
 _PRICE_TEXTS = ["10", " 1.25e+1 ", "-3", ".5", "7.", "+2", "-0", "1e999", "12d", "₹12", "1,200"]
 _PRICE_TEXTS += ["\t4", "0x10", "Infinity", "NaN", "N/A", "٣", ""]
 _FLAG_TEXTS = ["TRUE", "tRue", " TRUE", "FALSE", "false", "1", "yes", "NULL", ""]
-_BAD_DATES = ["2026-02-30", "2026-6-3", "03/06/2026", "2026-06-03 ", "2026-06-03\n", "0000-01-01", ""]
+_BAD_DATES = ["2026-02-30", "2026-6-3", "03/06/2026", "0000-01-01", ""]
+_BAD_DATES += ["2026-06-03 ", "2026-06-03\n"]
 _BAD_LINES = [
     "",
     " ",
@@ -71,6 +72,7 @@ _BAD_LINES = [
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     """The rows of all ten tables."""
     maker = _Maker(seed)
+    removed = [None, 999, *maker.medicine_ids[:9:3]]
     return {
         "medicines": [maker.medicine() | {"medicine_id": key} for key in maker.medicine_ids],
         "inventory": [maker.stock() | {"inventory_id": _wide(n)} for n in range(240)],
@@ -81,7 +83,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "sales_feed": maker.feed(maker.sent_sale, "received_at", 900),
         "stock_feed": maker.feed(maker.count, "counted_at", 400),
         "offer_feed": maker.feed(maker.quote, "quoted_at", 240),
-        "medicine_removals": [{"medicine_id": key} for key in [None, 999, *maker.medicine_ids[:9:3]] * 2],
+        "medicine_removals": [{"medicine_id": key} for key in removed * 2],
     }
 
 
@@ -121,7 +123,8 @@ class _Maker(random.Random):
         }
 
     def sale(self) -> dict:
-        age = self.choice([self.randint(-10, 40), self.randint(-10, 380), self.choice([90, 91, 364, 365, 700])])
+        edge = self.choice([90, 91, 364, 365, 700])
+        age = self.choice([self.randint(-10, 40), self.randint(-10, 380), edge])
         season = next(name for name, months in SEASON_MONTHS.items() if day(-age).month in months)
         return {
             "medicine_id": self.hot_or_any(self.medicine_ids[: self.randint(1, 50)]),
@@ -141,7 +144,8 @@ class _Maker(random.Random):
     def catalog_change(self) -> dict:
         fields = self.medicine() | {"is_discontinued": self.choice(_FLAG_TEXTS)}
         del fields["price_inr"]
-        return fields | {"id": self.hot_or_any([*self.medicine_ids, 901, 902]), "price": self.choice(_PRICE_TEXTS)}
+        medicine_id = self.hot_or_any([*self.medicine_ids, 901, 902])
+        return fields | {"id": medicine_id, "price": self.choice(_PRICE_TEXTS)}
 
     def catalog_lines(self) -> list[str]:
         lines = list(_BAD_LINES) * 2
@@ -149,7 +153,8 @@ class _Maker(random.Random):
             name, _, _, *texts = self.medicine().values()
             fields = [key, name, self.choice(_PRICE_TEXTS), self.choice(_FLAG_TEXTS), *texts]
             line = io.StringIO()
-            csv.writer(line, quoting=self.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(fields)
+            quoting = self.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+            csv.writer(line, quoting=quoting).writerow(fields)
             lines += [line.getvalue().replace("\r", "").replace("\n", "")] * self.choice([1, 1, 3])
         return self.sample(lines, len(lines))
 
@@ -171,7 +176,8 @@ class _Maker(random.Random):
         faults = [{"unit_cost": float(text)} for text in ("nan", "inf", "-1")]
         faults += [{"lead_time_days": -1}, {"medicine_id": 999}, *[{}] * 80]
         usual = {"supplier_name": "Acme", "medicine_id": 0, "lead_time_days": 3}
-        terms = usual | {"unit_cost": self.choice([4.0, 5.0])} if self.random() < 1 / 3 else self.offer()
+        usual["unit_cost"] = self.choice([4.0, 5.0])
+        terms = usual if self.random() < 1 / 3 else self.offer()
         return terms | self.choice(faults) | {"batch_id": _wide(self.randrange(50))}
 
     def feed(self, make, time_column: str, size: int) -> list[dict]:
@@ -181,6 +187,8 @@ class _Maker(random.Random):
             fields = make()
             if self.random() < 0.06:
                 fields[self.choice([name for name in fields if name != "batch_id"])] = None
-            sent = hour(self.randrange(0, 100, 4)) + timedelta(microseconds=self.choice([-1, 0, 0, 1]))
-            messages += [fields | {"message_id": _wide(number), time_column: sent}] * self.choice([1, 1, 1, 2])
+            jitter = timedelta(microseconds=self.choice([-1, 0, 0, 1]))
+            sent = hour(self.randrange(0, 100, 4)) + jitter
+            message = fields | {"message_id": _wide(number), time_column: sent}
+            messages += [message] * self.choice([1, 1, 1, 2])
         return self.sample(messages, len(messages))

@@ -3,12 +3,11 @@ from pathlib import Path
 
 import pytest
 
-from rxshelf.operators.ordered import MAX_GROUP_ROWS_SETTING
 from rxshelf.session import build_session
 from rxshelf.sources.dataset import Dataset
 from rxshelf.sources.store import Store
 from tests.awkward import awkward_tables
-from tests.support import settings, write_tables
+from tests.support import STRAINED, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -16,7 +15,11 @@ def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
+            # Thousands of tiny jobs finish sooner without the optimizing compiler.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
@@ -28,15 +31,15 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def strained(spark):
-    """Behave as on huge tables in another time zone: nothing is broadcast, groups are split."""
-    with settings(
-        spark,
-        {
-            MAX_GROUP_ROWS_SETTING: "2",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.session.timeZone": "Asia/Kathmandu",
-        },
-    ):
+    """Run the test under the STRAINED settings."""
+    with settings(spark, STRAINED):
+        yield
+
+
+@pytest.fixture(params=["plain", "strained"])
+def either_way(request, spark):
+    """Run the test both with and without the STRAINED settings."""
+    with settings(spark, STRAINED if request.param == "strained" else {}):
         yield
 
 

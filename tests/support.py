@@ -1,7 +1,8 @@
 """Building small tables, and comparing results."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
@@ -12,11 +13,21 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from rxshelf.clock import SNAPSHOT_TIME
 from rxshelf.definitions import sql_definition
+from rxshelf.operators.joins import MAX_BROADCAST_BYTES_SETTING
+from rxshelf.operators.ordered import MAX_GROUP_ROWS_SETTING
 from rxshelf.schemas import INPUT_SCHEMAS, STORE_SCHEMAS
 
 SCHEMAS = STORE_SCHEMAS | INPUT_SCHEMAS
 NOW = SNAPSHOT_TIME
 
+# As on huge tables in another time zone: nothing is broadcast unasked, and groups are split.
+STRAINED = {
+    MAX_GROUP_ROWS_SETTING: "2",
+    MAX_BROADCAST_BYTES_SETTING: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "Asia/Kathmandu",
+}
+
 
 def day(offset: int) -> date:
     """The date so many days from today."""
@@ -81,13 +92,13 @@ def duck(folder: str, sql: str) -> pa.Table:
         for path in Path(folder).glob("*.parquet"):
             files = f"{path}/*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def values(rows, *columns: str) -> list:
-    """A DataFrame's or Arrow table's rows as tuples, or as bare values if one column is asked for."""
-    table = rows if isinstance(rows, pa.Table) else rows.toArrow()
-    chosen = [[_plain(cell) for cell in table[name].to_pylist()] for name in columns or table.column_names]
+    """A DataFrame's or Arrow table's rows as tuples; of a single named column, the bare values."""
+    table = _as_arrow(rows)
+    chosen = [list(map(_plain, table[name].to_pylist())) for name in columns or table.column_names]
     return chosen[0] if len(columns) == 1 else list(zip(*chosen))
 
 
@@ -103,11 +114,18 @@ def assert_same_rows(actual, expected, ordered: bool = False) -> None:
 
 def assert_as_defined(result, query, folder: str, ordered: bool = False) -> None:
     """The result has the columns, types and rows of the query's SQL definition."""
-    actual, expected = result.toArrow(), duck(folder, sql_definition(query))
+    actual, expected = _as_arrow(result), duck(folder, sql_definition(query))
     assert _layout(actual) == _layout(expected), f"{_layout(actual)} instead of {_layout(expected)}"
     assert_same_rows(actual, expected, ordered)
 
 
+def physical_plan(rows) -> str:
+    """A DataFrame's physical plan; after `collect`, as adaptive execution finally ran it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 @contextmanager
 def settings(spark, changed: dict[str, str]):
     """Session settings that hold for a block."""
@@ -124,6 +142,10 @@ def settings(spark, changed: dict[str, str]):
                 spark.conf.unset(key)
 
 
+def _as_arrow(rows) -> pa.Table:
+    return rows if isinstance(rows, pa.Table) else rows.toArrow()
+
+
 def _plain(cell):
     return cell.astimezone(timezone.utc) if isinstance(cell, datetime) else cell
 

@@ -1,13 +1,13 @@
-"""Every query that SQL can state, against that SQL in DuckDB."""
+"""Every query on sample, awkward and empty tables, against its SQL in DuckDB where it has one."""
+
+import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from rxshelf.definitions import sql_definition
 from rxshelf.registry import all_queries
-from tests.support import assert_as_defined
-
-DEFINED = [query for query in all_queries().values() if sql_definition(query)]
-UNDEFINED = [query for query in all_queries().values() if query not in DEFINED]
+from tests.support import STRAINED, assert_as_defined, physical_plan, settings
 
 # Reports whose row order is part of the result.
 ORDERED = {
@@ -32,28 +32,31 @@ ORDERED = {
     "top_sellers",
 }
 
-
-def check(spark, query, folder):
-    assert_as_defined(query(spark, folder), query, folder, ordered=query.__name__ in ORDERED)
-
-
-@pytest.mark.parametrize("query", DEFINED)
-def test_on_the_sample_tables(spark, sample_dir, query):
-    check(spark, query, sample_dir)
+UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
 
 
-@pytest.mark.parametrize("query", DEFINED)
-def test_on_awkward_tables_with_hot_keys(spark, strained, awkward_dir, query):
-    check(spark, query, awkward_dir)
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def runs(request, spark):
+    """The selected queries' outcomes on one set of tables, run side by side to save time."""
+    folder = request.getfixturevalue(f"{request.param}_dir")
+    cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
 
+    def run(query):
+        result = query(spark, folder)
+        return result.toArrow(), physical_plan(result)
 
-@pytest.mark.parametrize("query", DEFINED)
-def test_on_empty_tables(spark, empty_dir, query):
-    check(spark, query, empty_dir)
+    with settings(spark, STRAINED if request.param == "awkward" else {}):
+        with ThreadPoolExecutor(6) as pool:
+            selected = [case["query"] for case in cases if case["runs"] == request.param]
+            outcomes = {query: pool.submit(run, query) for query in selected}
+    return request.param, folder, outcomes
 
 
-@pytest.mark.parametrize("query", UNDEFINED)
-def test_other_queries_keep_their_columns_on_empty_tables(spark, awkward_dir, empty_dir, query):
-    full, empty = query(spark, awkward_dir), query(spark, empty_dir)
-    assert empty.dtypes == full.dtypes
-    assert len(full.collect()) >= max(len(empty.collect()), 1)
+@pytest.mark.parametrize("query", list(all_queries().values()))
+def test_query(runs, query):
+    tables, folder, outcomes = runs
+    rows, plan = outcomes[query].result()
+    assert len(rows) > 0 or tables == "empty"
+    assert not UNSCALABLE.search(plan)
+    if sql_definition(query):
+        assert_as_defined(rows, query, folder, ordered=query.__name__ in ORDERED)

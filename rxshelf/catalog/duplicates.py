@@ -48,8 +48,7 @@ def duplicate_listing_groups(medicines: DataFrame) -> DataFrame:
 
 def _typo_links(spellings: DataFrame) -> DataFrame:
     """Links from each spelling to the first of those it shares a typo key with."""
-    crowded = spellings.groupBy(_PRODUCT).count().where(F.col("count") > 1)
-    keyed = with_typo_keys(lookup(spellings, crowded, _PRODUCT, "left_semi"), "name", *_PRODUCT)
+    keyed = with_typo_keys(spellings, "name", *_PRODUCT)
     return keyed.select("node", F.min("node").over(Window.partitionBy(*TYPO_KEY)).alias("first"))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxshelf import clock
+from rxshelf.demand.totals import with_selling_days
 from rxshelf.functions.amounts import sum_if
 from rxshelf.functions.shelf import is_usable
 from rxshelf.schemas import Tables
@@ -56,10 +57,10 @@ def medicine_profiles(tables: Tables, as_of: datetime) -> DataFrame:
         )
     )
     is_recent = F.col("sale_date") >= clock.days_ago(as_of, clock.RECENT_DAYS)
-    demand = tables.sales.groupBy("medicine_id").agg(
-        F.sum("quantity_sold").alias("units_sold"),
-        sum_if(is_recent, "quantity_sold").alias("units_90d"),
-        F.count_distinct("sale_date").alias("selling_days"),
+    demand = with_selling_days(
+        tables.sales,
+        units_sold=F.sum("quantity_sold"),
+        units_90d=sum_if(is_recent, "quantity_sold"),
     )
     supply = tables.suppliers.groupBy("medicine_id").agg(
         F.count_distinct("supplier_name").alias("supplier_count"),

@@ -131,9 +131,9 @@ def fast_mover_backfill(sales: DataFrame, days: int = RECENT_DAYS, limit: int =
 
 def _month_end_totals(sales: DataFrame, days: int) -> DataFrame:
     """Each medicine's `total_sold` from `days` before a month's last day through that day."""
-    month = month_start("sale_date")
-    month_ends_reached = F.months_between(month_start(F.date_add("sale_date", days + 1)), month)
-    dated = sales.withColumns({"month": month, "reach": month_ends_reached.cast("int")})
+    sold, aged_out = F.col("sale_date"), F.date_add("sale_date", days + 1)
+    month_ends_reached = (F.year(aged_out) - F.year(sold)) * 12 + F.month(aged_out) - F.month(sold)
+    dated = sales.withColumns({"month": month_start(sold), "reach": month_ends_reached})
     offsets = F.sequence(F.lit(0), F.greatest(F.col("reach") - 1, F.lit(0)))
     return (
         units_sold(dated, "month", "reach")

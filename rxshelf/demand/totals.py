@@ -6,11 +6,12 @@ combined map-side, and leave even the best seller with at most one row per day.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxshelf import clock
-from rxshelf.operators.selection import top
+from rxshelf.functions.bitsets import distinct_in_word, word_of
+from rxshelf.operators.selection import sum_by, top
 
 
 def units_sold(sales: DataFrame, *also_by: str) -> DataFrame:
@@ -37,6 +38,16 @@ def daily_history(sales: DataFrame, as_of: datetime, history_days: int) -> DataF
     return daily_sales(in_history).withColumn("day", day)
 
 
+def with_selling_days(sales: DataFrame, **sums: Column) -> DataFrame:
+    """Each medicine's named `sums`, and its number of `selling_days`, in one cheap pass."""
+    day = F.unix_date("sale_date")
+    words = sales.groupBy("medicine_id", word_of(day).alias("word")).agg(
+        *(total.alias(name) for name, total in sums.items()),
+        distinct_in_word(day).alias("selling_days"),
+    )
+    return sum_by(words.drop("word"), "medicine_id")
+
+
 def season_sales(sales: DataFrame) -> DataFrame:
     """Each medicine's `season_units` per stored season with sales, all years together."""
     return units_sold(sales, "season").withColumnRenamed("quantity_sold", "season_units")

@@ -29,5 +29,6 @@ def missing_price_model(medicines: DataFrame, penalty: float = 0.5) -> DataFrame
         ],
         family=LINEAR,
         penalty=penalty,
+        sweeps=3,
     )
     return estimated.withColumn("estimated_price_inr", F.exp("prediction")).drop("prediction")

@@ -1,8 +1,11 @@
 """Finding texts that are one typo apart without comparing them in pairs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxshelf.functions import ColumnOrName
+from rxshelf.operators.joins import lookup
+
 TYPO_KEY = ("_typo_high", "_typo_low")
 
 
@@ -13,9 +16,30 @@ def with_typo_keys(texts: DataFrame, text: str, *block: str) -> DataFrame:
     differ only there, by a replacement, insertion or deletion, so they need no comparing, and
     distinct texts cannot crowd a key beyond the size of the alphabet. Keys are the two
     `TYPO_KEY` columns: 128 hashed bits, however long the text.
+
+    An edit in one half of a text leaves the other half intact. So the many keys of a half are
+    only made where another text has that other half too.
     """
-    slots = texts.withColumn("_slot", F.explode(F.sequence(F.lit(0), F.length(text) * 2)))
-    before = F.left(text, F.shiftright("_slot", 1))
-    after = F.substr(text, F.shiftright(F.col("_slot") + 1, 1) + 1)
-    hashes = (F.xxhash64(*block, before, after), F.xxhash64(F.lit(1), after, before, *block))
-    return slots.withColumns(dict(zip(TYPO_KEY, hashes))).drop("_slot")
+    # The width is the length of a pair's longer text: this one's own, or one more.
+    width, place, in_front = F.col("_width"), F.col("_place"), F.col("_in_front")
+    middle = F.shiftright(width, 1)
+    intact = F.when(in_front, F.right(text, width - middle)).otherwise(F.left(text, middle))
+    halves = (
+        texts.withColumn("_width", F.explode(F.array(F.length(text), F.length(text) + 1)))
+        .withColumn("_in_front", F.explode(F.lit([True, False])))
+        .where(width > in_front.cast("int"))
+        .withColumns(_key_of(*block, width, in_front, intact))
+    )
+    shared = halves.groupBy(*TYPO_KEY).count().where(F.col("count") > 1)
+    places = F.when(in_front, F.sequence(F.lit(0), middle - 1))
+    places = places.otherwise(F.sequence(middle, width - 1))
+    return (
+        lookup(halves, shared, TYPO_KEY, "left_semi")
+        .withColumn("_place", F.explode(places))
+        .withColumns(_key_of(*TYPO_KEY, F.left(text, place), F.right(text, width - 1 - place)))
+        .select(*texts.columns, *TYPO_KEY)
+    )
+
+
+def _key_of(*parts: ColumnOrName) -> dict[str, Column]:
+    return {name: F.xxhash64(F.lit(name), *parts) for name in TYPO_KEY}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rxshelf.catalog.cleaning import screen_catalog
 from rxshelf.functions.draws import DEFAULT_SEED
-from rxshelf.operators.joins import broadcast_if_small, lookup
+from rxshelf.operators.joins import broadcast_if_small
 from rxshelf.operators.parallel import for_each
 from rxshelf.operators.selection import sum_by, union_all
 from rxshelf.plans.tables import clear_tables, laid_out
@@ -34,8 +34,7 @@ def load_catalog_csv(tx: Transaction, csv_path: str) -> None:
     """
     catalog = screen_catalog(read_catalog_csv(tx.spark, csv_path))
     tx.create("medicines", MEDICINES)
-    outputs = {"medicines": catalog.medicines, rejects_of("medicines"): catalog.rejects}
-    for_each(tx.spark, outputs, lambda name: tx.replace(name, outputs[name]))
+    _replace_with_rejects(tx, "medicines", catalog.medicines, catalog.rejects)
     for name in CHILD_TABLES:
         if name in tx and tx.paths(name):
             orphans = constraints.check_foreign_key(tx.read(name), tx.read("medicines"))
@@ -100,17 +99,26 @@ def _load_child(tx: Transaction, name: str, rows: DataFrame) -> None:
     The offending keys are found first, from the two key columns alone. There are usually few, so
     the full rows meet them in a broadcast and are not shuffled.
     """
-    key = key_of(name)
-    repeated = rows.groupBy(key).count().where(F.col("count") > 1)
-    mentioned = rows.select("medicine_id").distinct()
-    unknown = mentioned.join(tx.read("medicines"), "medicine_id", "left_anti")
-    for column, reason, offenders in [
-        ("medicine_id", "unknown_medicine", unknown),
-        (key, "repeated_key", repeated),
-    ]:
-        flagged = broadcast_if_small(offenders.select(column, F.lit(reason).alias(reason)))
-        rows = lookup(rows, flagged, column, "left")
-    reason = F.coalesce(first_reason(row_rules(name, rows)), "unknown_medicine", "repeated_key")
-    screened = rows.select(*STORE_SCHEMAS[name].names, reason.alias("reason"))
-    tx.replace(name, laid_out(name, screened.where(F.isnull("reason"))))
-    tx.replace(rejects_of(name), screened.where(F.isnotnull("reason")))
+    key, medicines = key_of(name), tx.read("medicines")
+    searches = {
+        "unknown_medicine": lambda: constraints.unknown_medicines(rows, medicines).drop("count"),
+        "repeated_key": lambda: constraints.repeated_keys(rows, key),
+    }
+
+    def find(reason: str) -> DataFrame:
+        return broadcast_if_small(searches[reason]().withColumn(reason, F.lit(reason)))
+
+    offenders = for_each(tx.spark, searches, find)
+    reason = F.coalesce(first_reason(row_rules(name, rows)), *offenders)
+    screened = (
+        rows.join(offenders["unknown_medicine"], "medicine_id", "left")
+        .join(offenders["repeated_key"], key, "left")
+        .select(*STORE_SCHEMAS[name].names, reason.alias("reason"))
+    )
+    loaded = laid_out(name, screened.where(F.isnull("reason")))
+    _replace_with_rejects(tx, name, loaded, screened.where(F.isnotnull("reason")))
+
+
+def _replace_with_rejects(tx: Transaction, name: str, rows: DataFrame, rejects: DataFrame) -> None:
+    outputs = {name: rows, rejects_of(name): rejects}
+    for_each(tx.spark, outputs, lambda table: tx.replace(table, outputs[table]))

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxshelf.functions.amounts import or_zero
-from rxshelf.operators.joins import within_range_of
+from rxshelf.functions.bitsets import distinct_in_word, word_of
+from rxshelf.operators.joins import broadcast_if_small, within_range_of
 from rxshelf.operators.selection import union_all
 from rxshelf.quality.rules import Rule, not_null_rules, row_rules, with_catalog_check
 from rxshelf.schemas import CHILD_TABLES, Tables, key_of
@@ -28,8 +29,15 @@ def check_not_null(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 
 def check_primary_key(rows: DataFrame, key: str) -> DataFrame:
-    """The rows beyond the first of each key."""
-    return _total(rows, "primary_key", key, F.count(key) - F.count_distinct(key))
+    """The rows beyond the first of each integer key."""
+    return _total(_crowded_words(rows, key), "primary_key", key, or_zero(F.sum("surplus")))
+
+
+def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The values of an integer key that more than one row has."""
+    suspect = broadcast_if_small(_crowded_words(rows, key))
+    keys = rows.select(key, word_of(key).alias("word")).join(suspect, "word", "left_semi")
+    return keys.groupBy(key).count().where(F.col("count") > 1).select(key)
 
 
 def check_stored_key(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
@@ -40,11 +48,15 @@ def check_stored_key(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 
 def check_foreign_key(rows: DataFrame, medicines: DataFrame) -> DataFrame:
     """The rows whose medicine is not in the catalog."""
-    per_medicine = rows.groupBy("medicine_id").count().dropna()
-    orphans = per_medicine.join(medicines, "medicine_id", "left_anti")
+    orphans = unknown_medicines(rows, medicines)
     return _total(orphans, "foreign_key", "medicine_id", or_zero(F.sum("count")))
 
 
+def unknown_medicines(rows: DataFrame, medicines: DataFrame) -> DataFrame:
+    """Each `medicine_id` that rows refer to but the catalog lacks, with their `count`."""
+    return rows.groupBy("medicine_id").count().dropna().join(medicines, "medicine_id", "left_anti")
+
+
 def validate_table(table_name: str, rows: DataFrame, medicines: DataFrame) -> DataFrame:
     """Every constraint of one store table, zeros included, under its `table_name`."""
     checks = [
@@ -105,6 +117,13 @@ def raise_on_violations(report: DataFrame) -> None:
         raise ConstraintError("; ".join(broken))
 
 
+def _crowded_words(rows: DataFrame, key: str) -> DataFrame:
+    """Each `word` of 64 consecutive keys in which one repeats, with its `surplus` of rows."""
+    words = rows.dropna(subset=key).groupBy(word_of(key).alias("word"))
+    surplus = F.count("*") - distinct_in_word(key)
+    return words.agg(surplus.alias("surplus")).where(F.col("surplus") > 0)
+
+
 def _finding(kind: str, column: str, violations: Column) -> Column:
     return F.struct(
         F.lit(kind).alias("rule"),

@@ -26,7 +26,7 @@ CSV_HEADER = ",".join(CSV_COLUMNS)
 
 # Possessive repeats keep matching linear, and off the stack, for fields of any length.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(CSV_COLUMNS) - 1}}}\z"
+_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
 def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -41,11 +41,12 @@ def split_fields(lines: DataFrame) -> DataFrame:
     `is_malformed` marks an unclosed or stray quote, or too many fields. Absent fields are null.
     """
     line = F.col("csv_line")
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    records = lines.where(~line.isin("", CSV_HEADER))
-    records = records.withColumn("_fields", F.when(line.rlike(_RECORD), fields))
+    matched = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    fields = F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), matched)
+    records = lines.where(~line.isin("", CSV_HEADER)).withColumn("_fields", fields)
     columns = {name: _unquote(F.get("_fields", index)) for index, name in enumerate(CSV_COLUMNS)}
-    return records.withColumns(columns | {"is_malformed": F.isnull("_fields")}).drop("_fields")
+    columns["is_malformed"] = F.isnull("_fields") | (F.size("_fields") > len(CSV_COLUMNS))
+    return records.withColumns(columns).drop("_fields")
 
 
 def unpack_lines(lines: DataFrame) -> str:

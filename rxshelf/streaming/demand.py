@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rxshelf import clock
 from rxshelf.demand.spikes import is_spike
+from rxshelf.demand.totals import with_selling_days
 from rxshelf.functions.dates import month_key, month_start, utc_date
 from rxshelf.operators.joins import not_yet_stored
 from rxshelf.operators.selection import sum_by, top, union_all
@@ -130,17 +131,14 @@ class SpikeAlerts:
         """Fix each medicine's usual selling day from the stored log."""
         self._DAYS.create(tx)
         self._ALERTS.create(tx)
-        usual = self.sales.groupBy("medicine_id").agg(
-            F.sum("quantity_sold").alias("usual_units"), F.count_distinct("sale_date").alias("days")
-        )
-        tx.replace(self._USUAL, usual)
+        tx.replace(self._USUAL, with_selling_days(self.sales, usual_units=F.sum("quantity_sold")))
 
     def update(self, tx: Transaction, batch: SalesBatch) -> None:
         """Open, update or withdraw the alerts of the medicines and days that changed."""
         day = ["sale_date", "medicine_id"]
         ahead = batch.changes.where(F.col("sale_date") > clock.today(self.as_of))
         changed = self._DAYS.post(tx, net_sales(ahead, *day)).select(day)
-        units, usual_units, days = F.col("units"), F.col("usual_units"), F.col("days")
+        units, usual_units, days = F.col("units"), F.col("usual_units"), F.col("selling_days")
         alerts = (
             self._DAYS.read(tx, changed)
             .join(tx.read(self._USUAL), "medicine_id")

@@ -65,6 +65,7 @@ _BAD_LINES = [
     "82,Zero,0",
     "82,Zero,-0.0",
     '83,"' + '""x' * 3000 + '"',
+    "85" + ',""' * 5000,
     "#84,Not a comment",
 ]
 

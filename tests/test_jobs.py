@@ -8,7 +8,8 @@ import pytest
 from rxshelf.definitions import statement
 from rxshelf.demand.totals import daily_sales
 from rxshelf.plans import derived, feeds, loading, tables
-from rxshelf.quality.constraints import ConstraintError, check_not_null, validate
+from rxshelf.quality import constraints
+from rxshelf.quality.constraints import ConstraintError, validate
 from rxshelf.schemas import STORE_SCHEMAS
 from rxshelf.sources.dataset import Dataset
 from tests.support import NOW, assert_same_rows, day, duck, hour, values
@@ -167,7 +168,16 @@ def test_validation_counts_each_fault_once(faulty):
         ("suppliers", "foreign_key", "medicine_id"): 1,
         ("suppliers", "range", "unit_cost"): 1,
     }
-    assert values(check_not_null(faulty.medicines, ["type"])) == [("not_null", "type", 2)]
+    untyped = constraints.check_not_null(faulty.medicines, ["type"])
+    assert values(untyped) == [("not_null", "type", 2)]
+
+
+def test_repeated_keys_are_found_among_any_64_bit_ids(spark, either_way):
+    repeated = [-(2**63), -64, -1, 63, 2**63 - 1]
+    keys = [*range(-70, 70), *repeated, -(2**63), 2**63 - 1, 63, None, None]
+    rows = spark.createDataFrame(zip(keys), "id long")
+    assert sorted(values(constraints.repeated_keys(rows, "id"), "id")) == repeated
+    assert values(constraints.check_primary_key(rows, "id"), "violations") == [6]
 
 
 def test_a_strict_reload_keeps_the_old_tables_if_the_new_ones_are_faulty(given, faulty, store):

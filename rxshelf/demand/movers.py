@@ -111,7 +111,8 @@ def fast_mover_backfill(sales: DataFrame, days: int = RECENT_DAYS, limit: int =
     standings = month_ends.where(F.col("total_sold") > 0).withColumn(
         "standing", F.struct(-F.col("total_sold"), "medicine_id")
     )
-    lists = top_per_group(standings, ["report_date"], ["standing"], limit, "place")
+    best_first = [F.desc("total_sold"), "medicine_id"]
+    lists = top_per_group(standings, ["report_date"], best_first, limit, "place")
     leaders = materialize(lists.join(F.broadcast(report_dates), "report_date"))
 
     leader = ["previous_date", "medicine_id"]

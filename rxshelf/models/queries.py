@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxshelf.clock import SNAPSHOT_TIME
+from rxshelf.clock import SNAPSHOT_TIME, days_ahead
 from rxshelf.models import clusters, discontinuation, forecast, prices
 from rxshelf.sources.dataset import Dataset
 
@@ -17,6 +17,14 @@ def demand_forecast_model(
     return forecast.demand_forecast_model(data.sales, data.medicines, as_of)
 
 
+def upcoming_demand_forecast(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """The same model put to use: each selling medicine's units in the four weeks from tomorrow."""
+    data = Dataset(spark, data_dir)
+    return forecast.forecast_demand(data.sales, data.medicines, days_ahead(as_of, 1))
+
+
 def seasonal_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regular sellers in five kinds of seasonal demand, each to share a restocking calendar."""
     return clusters.seasonal_demand_clusters(Dataset(spark, data_dir).sales)

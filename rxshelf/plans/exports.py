@@ -1,7 +1,6 @@
 """The files that people read: report CSVs, chart data and the stock valuation.
 
-Each goes to a subfolder of its own name, which a rerun replaces. Nothing else in the output
-folder is touched.
+Each goes to a subfolder of its own name, where a rerun replaces it with a new edition.
 """
 
 from collections.abc import Callable
@@ -20,12 +19,12 @@ from rxshelf.operators.parallel import for_each
 from rxshelf.operators.selection import union_all
 from rxshelf.procurement import offers, reorder
 from rxshelf.schemas import Tables
+from rxshelf.sources.editions import current_edition, new_edition
 from rxshelf.sources.report_csv import write_report_csv
 from rxshelf.sources.scratch import materialize
 from rxshelf.stock import expiry, levels, value
 
 CHARTS = ("top10_fast_movers", "monthly_trend", "expiry_heatmap")
-CHART_SCHEMA = "ordinal long, label string, bucket string, amount long"
 
 
 class UnknownReportError(ValueError):
@@ -106,15 +105,17 @@ def export_chart_data(
         rows, order, columns = layouts[chart]
         points = assign_ids(rows, "ordinal", order).select("ordinal", *columns).orderBy("ordinal")
         points = points.toDF("ordinal", "label", "bucket", "amount")
-        points.write.parquet(f"{out_dir}/chart_{chart}", mode="overwrite")
+        with new_edition(sales.sparkSession, f"{out_dir}/chart_{chart}", points.schema) as path:
+            points.write.parquet(path)
         return read_chart(sales.sparkSession, out_dir, chart)
 
     return for_each(sales.sparkSession, CHARTS, export)
 
 
 def read_chart(spark: SparkSession, out_dir: str, chart: str) -> DataFrame:
-    """The saved points of a chart."""
-    return spark.read.schema(CHART_SCHEMA).parquet(f"{out_dir}/chart_{chart}")
+    """A chart's points as last saved."""
+    path, schema = current_edition(spark, f"{out_dir}/chart_{chart}")
+    return spark.read.schema(schema).parquet(path)
 
 
 def export_stock_valuation(inventory: DataFrame, medicines: DataFrame, out_dir: str) -> DataFrame:

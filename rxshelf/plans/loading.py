@@ -33,12 +33,12 @@ def load_catalog_csv(tx: Transaction, csv_path: str) -> None:
     sets such rows aside instead.
     """
     catalog = screen_catalog(read_catalog_csv(tx.spark, csv_path))
-    tx.create("medicines", MEDICINES)
-    _replace_with_rejects(tx, "medicines", catalog.medicines, catalog.rejects)
     for name in CHILD_TABLES:
         if name in tx and tx.paths(name):
-            orphans = constraints.check_foreign_key(tx.read(name), tx.read("medicines"))
+            orphans = constraints.check_foreign_key(tx.read(name), catalog.medicines)
             constraints.raise_on_violations(constraints.for_table(name, orphans))
+    tx.create("medicines", MEDICINES)
+    _replace_with_rejects(tx, "medicines", catalog.medicines, catalog.rejects)
 
 
 def reload_store(

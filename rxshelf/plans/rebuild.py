@@ -5,7 +5,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rxshelf.clock import in_utc
 from rxshelf.operators.selection import union_all
@@ -59,15 +58,11 @@ class Rebuild:
         """Control totals of every table, report and chart of the finished run, as read back."""
         store = Store(self.spark, self.store_dir).snapshot()
         self._require(store, STAGES)
+        where = self.spark, self.out_dir
         outputs = {
             "table": store.tables().by_name(),
-            "report": {
-                name: read_report_csv(self.spark, self.out_dir, name, StructType.fromJson(schema))
-                for name, schema in store.marks["report_schemas"].items()
-            },
-            "chart": {
-                name: exports.read_chart(self.spark, self.out_dir, name) for name in exports.CHARTS
-            },
+            "report": {name: read_report_csv(*where, name) for name in store.marks["reports"]},
+            "chart": {name: exports.read_chart(*where, name) for name in exports.CHARTS},
         }
         return union_all(
             exports.control_totals(frames).select(F.lit(kind).alias("output_kind"), "*")
@@ -80,11 +75,9 @@ class Rebuild:
         reload_store(tx, csv_path, data.inventory, data.sales, data.suppliers)
 
     def _report(self, tx: Transaction) -> None:
-        tables = tx.tables()
-        reports = exports.run_reports(tables, self.as_of, self.out_dir)
-        medicines, inventory, sales, _ = tables
+        medicines, inventory, sales, _ = tables = tx.tables()
+        tx.marks["reports"] = list(exports.run_reports(tables, self.as_of, self.out_dir))
         exports.export_chart_data(medicines, inventory, sales, self.as_of, self.out_dir)
-        tx.marks["report_schemas"] = {name: reports[name].schema.jsonValue() for name in reports}
 
     def _identity(self) -> list:
         return [self.input_dir, self.catalog_csv, self.out_dir, in_utc(self.as_of).isoformat()]

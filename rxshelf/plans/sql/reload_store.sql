@@ -5,6 +5,6 @@ FROM loaded
 UNION ALL
 SELECT table_name, count(loaded.medicine_id), count(DISTINCT loaded.medicine_id),
        count(given.medicine_id) - count(loaded.medicine_id)
-FROM {{plans/medicine_references}} given LEFT JOIN loaded USING (medicine_id)
+FROM {{plans/medicine_of_each_row}} given LEFT JOIN loaded USING (medicine_id)
 WHERE table_name <> 'medicines'
 GROUP BY ALL

@@ -64,26 +64,21 @@ def append_table(tx: Transaction, name: str, rows: DataFrame) -> None:
 
     Derived tables no longer add up afterwards, so they are dropped.
     """
-    stored = tx.read(name)
-    written = tx.append(name, laid_out(name, with_defaults(rows)))
-    checks = [
-        constraints.validate_table(name, written, tx.read("medicines")),
-        constraints.for_table(name, constraints.check_stored_key(written, stored, key_of(name))),
-    ]
-    constraints.raise_on_violations(union_all(checks))
+    rows = laid_out(name, with_defaults(rows))
+    taken_keys = constraints.check_stored_key(rows, tx.read(name), key_of(name))
+    report = constraints.validate_table(name, rows, tx.read("medicines"))
+    constraints.raise_on_violations(report.unionByName(constraints.for_table(name, taken_keys)))
+    tx.append(name, rows)
     for derived in DERIVED_TABLES:
         tx.drop(derived)
 
 
 def reload_tables(tx: Transaction, tables: Tables) -> None:
-    """Replace all four tables; ConstraintError if the new ones break any rule.
-
-    The rows are computed once: they are checked as written, before the commit shows them.
-    """
+    """Replace all four tables; ConstraintError if the new ones break any rule."""
+    constraints.raise_on_violations(constraints.validate(tables))
     clear_tables(tx)
     named = tables.by_name()
     for_each(tx.spark, named, lambda name: tx.append(name, laid_out(name, named[name])))
-    constraints.raise_on_violations(constraints.validate(tx.tables()))
 
 
 def cascade_delete(tx: Transaction, removals: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ Spark's defaults would trim text, escape quotes with a backslash and write 2.7E7
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+
+from rxshelf.sources.editions import current_edition, new_edition
 
 _DIALECT = {
     "header": True,
@@ -25,7 +26,7 @@ _FOLDER_COLUMN = "for"
 def write_report_csv(
     report: DataFrame, out_dir: str, name: str, folder_per: str | None = None
 ) -> DataFrame:
-    """Write a report as `<out_dir>/<name>`, in place of the earlier one, and read it back.
+    """Write the next edition of `<out_dir>/<name>`, which replaces the last, and read it back.
 
     A sorted report stays sorted: it is one file while it is small, and consecutive part files
     once it is large. `folder_per` names a column whose values each get a subfolder; the files
@@ -38,14 +39,16 @@ def write_report_csv(
     else:
         routed = text.withColumn(_FOLDER_COLUMN, F.col(folder_per))
         writer = routed.write.partitionBy(_FOLDER_COLUMN)
-    writer.options(**_DIALECT, emptyValue="").csv(f"{out_dir}/{name}", mode="overwrite")
-    return read_report_csv(report.sparkSession, out_dir, name, report.schema)
+    with new_edition(report.sparkSession, f"{out_dir}/{name}", report.schema) as path:
+        writer.options(**_DIALECT, emptyValue="").csv(path)
+    return read_report_csv(report.sparkSession, out_dir, name)
 
 
-def read_report_csv(spark: SparkSession, out_dir: str, name: str, schema: StructType) -> DataFrame:
-    """Read a written report under a declared schema. Empty fields come back as null."""
+def read_report_csv(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """A report as last written, under its declared schema. Empty fields come back as null."""
+    path, schema = current_edition(spark, f"{out_dir}/{name}")
     reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST")
-    return reader.csv(f"{out_dir}/{name}", recursiveFileLookup=True)
+    return reader.csv(path, recursiveFileLookup=True)
 
 
 def _without_exponent(column: str) -> Column:

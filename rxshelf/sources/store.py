@@ -85,7 +85,8 @@ class Transaction(Snapshot):
     def adopt(self, name: str, schema: StructType, path: str) -> None:
         """Declare a table that starts as a copy of existing Parquet data.
 
-        A file or a flat folder is shared rather than copied, as the store never changes a file.
+        A file or a flat folder is shared rather than copied. The store never changes it, and
+        neither may its owner from then on.
         """
         self.create(name, schema)
         path = files.qualified(self.spark, path)
@@ -187,7 +188,7 @@ class Store:
         """
         latest = self.snapshot()
         paths = {path for name in latest.names for path in latest.paths(name)}
-        written = files.matching(self.spark, f"{self.root}/[^_]*/*")
+        written = files.matching(self.spark, f"{self.root}/*/{'[0-9a-f]' * 32}")
         return sorted(set(written) - paths - set(map(posixpath.dirname, paths)))
 
     def commits(self) -> int:

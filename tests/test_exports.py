@@ -6,12 +6,13 @@ from dataclasses import replace
 from datetime import timedelta
 
 import pytest
+from pyspark.errors import ArithmeticException
 
 from rxshelf.definitions import statement
 from rxshelf.plans import exports, queries
 from rxshelf.plans.rebuild import Rebuild, StageOrderError
 from rxshelf.sources.dataset import Dataset
-from rxshelf.sources.report_csv import write_report_csv
+from rxshelf.sources.report_csv import read_report_csv, write_report_csv
 from rxshelf.sources.store import Store
 from tests.support import NOW, assert_as_defined, day, duck, values
 
@@ -21,6 +22,10 @@ def only_file(folder):
     return path
 
 
+def latest(export):
+    return max(export.iterdir())
+
+
 def records(path):
     with path.open(encoding="utf-8", newline="") as file:
         return list(csv.reader(file))
@@ -30,7 +35,7 @@ def test_the_csv_dialect(spark, tmp_path):
     rows = [(' a, "b"\\ ', 27175500.0, day(0)), ("NA", 0.00001234, None), (None, None, None)]
     report = spark.createDataFrame(rows, "text string, amount double, due date").coalesce(1)
     write_report_csv(report, str(tmp_path), "report")
-    assert only_file(tmp_path / "report").read_text() == (
+    assert only_file(latest(tmp_path / "report")).read_text() == (
         'text,amount,due\n" a, ""b""\\ ",27175500.0,2026-05-24\nNA,0.00001234,\n,,\n'
     )
 
@@ -47,7 +52,7 @@ def test_any_text_and_number_survives_a_round_trip(spark, tmp_path):
     ]
     report = spark.createDataFrame(rows, "id long, text string, amount double").coalesce(1)
     assert sorted(values(write_report_csv(report, str(tmp_path), "report"))) == rows
-    by_others = records(only_file(tmp_path / "report"))[1:]
+    by_others = records(only_file(latest(tmp_path / "report")))[1:]
     assert [(int(number), text, float(amount)) for number, text, amount in by_others] == rows
 
 
@@ -66,10 +71,21 @@ def test_reports_are_single_ordered_files_and_a_rerun_replaces_them(
             texts = [
                 ["" if cell is None else str(cell) for cell in row] for row in values(expected)
             ]
-            assert records(only_file(tmp_path / name)) == [expected.column_names, *texts]
+            assert records(only_file(latest(tmp_path / name))) == [expected.column_names, *texts]
     assert {path.name for path in tmp_path.iterdir()} == {*reports, "notes.txt"}
 
 
+def test_a_failed_rerun_leaves_the_earlier_report_in_force(spark, tmp_path):
+    where = str(tmp_path), "report"
+    with pytest.raises(FileNotFoundError, match="nothing has been exported"):
+        read_report_csv(spark, *where)
+    write_report_csv(spark.range(3), *where)
+    with pytest.raises(ArithmeticException):
+        write_report_csv(spark.range(3).selectExpr("1 div id AS id"), *where)
+    assert read_report_csv(spark, *where).count() == 3
+    assert values(write_report_csv(spark.range(7, 8), *where)) == [(7,)]
+
+
 def test_an_unknown_report_is_refused(given, tmp_path):
     with pytest.raises(ValueError, match="no report named Z9"):
         exports.run_reports(given().tables(), NOW, str(tmp_path), ["Z9"])
@@ -80,7 +96,7 @@ def test_the_valuation_has_a_folder_for_each_present_warehouse(given, tmp_path):
         stock = [{"warehouse_location": name} for name in warehouses]
         data = given(medicines=[{}], inventory=stock)
         exports.export_stock_valuation(data.inventory, data.medicines, str(tmp_path))
-        folders = [path for path in (tmp_path / "stock_valuation").iterdir() if path.is_dir()]
+        folders = [path for path in latest(tmp_path / "stock_valuation").iterdir() if path.is_dir()]
         assert sorted(records(only_file(folder))[1][1] for folder in folders) == sorted(warehouses)
 
 

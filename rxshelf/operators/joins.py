@@ -56,17 +56,21 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return broadcast_if_fits(rows, measure_bytes(rows))
 
 
-def within_range_of(stored: DataFrame, incoming: DataFrame, column: str) -> DataFrame:
-    """The stored rows between the lowest and highest incoming value of a number or date column.
+def having_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large table that agree with a row of `keys`, which are numbers or dates.
 
-    No match is lost, and the bounds reach the scan, so joining recent ids to a long log reads
-    little of it.
+    The keys are counted first. The range of their first column reaches the table's scan, so
+    looking up recent ids reads little of a long log; and if they are few, they are broadcast, so
+    that the table is not shuffled.
     """
-    bounds = incoming.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    lowest, highest = (F.lit(bound).cast(stored.schema[column].dataType) for bound in bounds)
-    return stored.where(F.col(column).between(lowest, highest))
+    leading, kind = keys.dtypes[0]
+    bounds = [extreme(leading).cast("string") for extreme in (F.min, F.max)]
+    count, lowest, highest = keys.agg(F.count("*"), *bounds).first()
+    in_range = F.col(leading).between(F.lit(lowest).cast(kind), F.lit(highest).cast(kind))
+    wanted = broadcast_if_fits(keys.distinct(), count * len(keys.columns) * CELL_BYTES)
+    return lookup(stored.where(in_range), wanted, keys.columns, "left_semi")
 
 
 def not_yet_stored(incoming: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The incoming rows whose numeric key no stored row has."""
-    return lookup(incoming, within_range_of(stored, incoming, key).select(key), key, "left_anti")
+    return lookup(incoming, having_keys(stored.select(key), incoming.select(key)), key, "left_anti")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rxshelf.functions.amounts import or_zero
 from rxshelf.functions.bitsets import distinct_in_word, word_of
-from rxshelf.operators.joins import broadcast_if_small, within_range_of
+from rxshelf.operators.joins import broadcast_if_small, having_keys
 from rxshelf.operators.selection import union_all
 from rxshelf.quality.rules import Rule, not_null_rules, row_rules, with_catalog_check
 from rxshelf.schemas import CHILD_TABLES, Tables, key_of
@@ -42,7 +42,7 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
 
 def check_stored_key(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The rows whose key is stored already."""
-    taken = rows.groupBy(key).count().join(within_range_of(stored, rows, key), key, "left_semi")
+    taken = rows.groupBy(key).count().join(having_keys(stored, rows.select(key)), key, "left_semi")
     return _total(taken, "stored_key", key, or_zero(F.sum("count")))
 
 

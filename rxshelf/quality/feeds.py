@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxshelf.functions.dates import season_of
-from rxshelf.operators.joins import lookup, within_range_of
+from rxshelf.operators.joins import having_keys, lookup
 from rxshelf.operators.selection import first_per_key
 from rxshelf.quality.rules import in_catalog, screen, well_formed
 from rxshelf.sources.scratch import materialize
@@ -50,7 +50,7 @@ def refused_sales(sales_feed: DataFrame, sales: DataFrame, medicines: DataFrame)
     """
     screened = materialize(screen("sales_transactions", sales_feed, medicines))
     sale = F.struct("medicine_id", "quantity_sold", "sale_date")
-    stored = within_range_of(sales, screened, "transaction_id")
+    stored = having_keys(sales, screened.select("transaction_id"))
     firsts = (
         screened.where(F.isnull("reason"))
         .groupBy("transaction_id")

@@ -67,9 +67,12 @@ class Snapshot:
         return Tables(*(self.read(name).select(core.names) for name, core in STORE_SCHEMAS.items()))
 
     def _scan(self, name: str, paths: list[str]) -> DataFrame:
-        rows = self.spark.read.schema(self.schema(name)).parquet(*paths)
+        schema = self.schema(name)
+        if paths:
+            return self.spark.read.schema(schema).parquet(*paths)
         # The optimizer drops joins against a relation that it knows to be empty.
-        return rows if paths else rows.limit(0)
+        nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema]
+        return self.spark.range(0).selectExpr(nulls).limit(0)
 
 
 class Transaction(Snapshot):

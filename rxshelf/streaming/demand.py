@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxshelf import clock
@@ -68,25 +68,21 @@ class FastMovers:
         """Total the stored log's last days before `as_of`."""
         self._NEW_DAYS.create(tx)
         self._TOTALS.create(tx)
-        self._post(tx, self._stored_days().where(F.col("sale_date") >= self._start(tx)))
+        self._post(tx, self._stored_totals(F.col("sale_date") >= self._start(tx)))
 
     def update(self, tx: Transaction, batch: SalesBatch) -> None:
         """Add the batch's new sales, then move the period on."""
-        old_start = self._start(tx)
+        day, old_start = F.col("sale_date"), self._start(tx)
+        new_sales = not_yet_stored(batch.changes, self.sales, "transaction_id")
+        added = self._NEW_DAYS.post(tx, net_sales(new_sales, day, "medicine_id"))
+        entries = [added.where(day >= old_start)]
+
         latest = batch.messages.agg(utc_date(F.max("received_at"))).first()[0]
         if latest is not None:
             tx.marks[self._TODAY] = max(latest.isoformat(), tx.marks.get(self._TODAY, ""))
-        start, day = self._start(tx), F.col("sale_date")
-
-        new_sales = not_yet_stored(batch.changes, self.sales, "transaction_id")
-        added = self._NEW_DAYS.post(tx, net_sales(new_sales, day, "medicine_id"))
-        sign = -1 if start > old_start else 1
-        crossed = (
-            union_all([self._stored_days(), tx.read(self._NEW_DAYS.name)])
-            .where((day >= min(start, old_start)) & (day < max(start, old_start)))
-            .withColumns({name: F.col(name) * sign for name in ("units", "weight")})
-        )
-        self._post(tx, union_all([added.where(day >= old_start), crossed]))
+        if self._start(tx) != old_start:
+            entries.append(self._crossing(tx, old_start, self._start(tx)))
+        self._post(tx, union_all(entries))
 
     def read(self, store: Snapshot) -> DataFrame:
         """The list, best seller first."""
@@ -96,20 +92,30 @@ class FastMovers:
         today = store.marks.get(self._TODAY, clock.today(self.as_of).isoformat())
         return date.fromisoformat(today) - timedelta(days=self.days)
 
-    def _stored_days(self) -> DataFrame:
-        units = F.col("quantity_sold").alias("units")
-        return weighted(self.sales.select("sale_date", "medicine_id", units), 1)
+    def _stored_totals(self, dates: Column) -> DataFrame:
+        totals = net_sales(weighted(self.sales.where(dates), 1), "medicine_id")
+        return totals.join(self.medicines, "medicine_id", "left_semi")
+
+    def _crossing(self, store: Snapshot, old_start: date, start: date) -> DataFrame:
+        """Entries for the sales that leave the period, or enter it if the feed predates `as_of`."""
+        day = F.col("sale_date")
+        between = (day >= min(start, old_start)) & (day < max(start, old_start))
+        streamed = store.read(self._NEW_DAYS.name).where(between)
+        sign = -1 if start > old_start else 1
+        return union_all([self._stored_totals(between), streamed]).withColumns(
+            {name: F.col(name) * sign for name in ("units", "weight")}
+        )
 
     def _post(self, tx: Transaction, entries: DataFrame) -> None:
         self._TOTALS.post(tx, sum_by(entries.drop("sale_date"), "medicine_id"))
-        named = self._TOTALS.read(tx).join(self.medicines, "medicine_id")
-        leaders = top(named, self.limit, F.desc("units"), "medicine_id").select(
+        leaders = top(self._TOTALS.read(tx), self.limit, F.desc("units"), "medicine_id")
+        named = self.medicines.join(F.broadcast(leaders), "medicine_id").select(
             "medicine_id",
             "name",
             F.col("units").alias("total_sold"),
             F.col("weight").alias("n_transactions"),
         )
-        tx.replace(self._LIST, leaders)
+        tx.replace(self._LIST, named)
 
 
 @dataclass(frozen=True)

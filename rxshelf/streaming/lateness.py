@@ -4,52 +4,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rxshelf.functions.amounts import or_zero
+from rxshelf.functions.bitsets import distinct_in_word, word_of
 from rxshelf.functions.dates import parse_iso_date, utc_date, utc_hour
-from rxshelf.sources.store import Store
+from rxshelf.sources.scratch import materialize
+from rxshelf.sources.store import Snapshot, Store, Transaction
+from rxshelf.streaming.ledger import Ledger
 from rxshelf.streaming.runner import follow
 
-HOURLY_LATENESS = "hourly_lateness"
+_COUNTS = ("messages", "undated", "late", "dated_ahead")
+_TALLIES = Ledger(
+    "lateness_tallies",
+    "word long, hour_start timestamp, messages int, undated int, late int, dated_ahead int,"
+    " max_days_late int",
+)
 
 
-def hourly_lateness(sales_feed: DataFrame) -> DataFrame:
-    """Per UTC hour of arrival, the messages that are undated, late or dated ahead.
+def follow_lateness(
+    sales_feed: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
+    """Count each hour's messages by how late they are. Repeats of a message count once.
 
-    Works on a table or a stream. Repeats of a message count once.
+    Spark's state store holds one bit per message and count, in words of 64 message ids. Setting
+    a bit twice changes nothing, so repeats are merged map-side, and however late they come.
     """
-    delay = F.col("delay")
-    messages = sales_feed.select(
-        "message_id",
-        utc_hour("received_at").alias("hour_start"),
-        F.datediff(utc_date("received_at"), parse_iso_date("sale_date")).alias("delay"),
+    delay, message_id = F.col("delay"), F.col("message_id")
+    conditions = (F.lit(True), delay.isNull(), delay > 0, delay < 0)
+    counts = [
+        or_zero(distinct_in_word(F.when(condition, message_id))).alias(name)
+        for name, condition in zip(_COUNTS, conditions)
+    ]
+    days_late = F.datediff(utc_date("received_at"), parse_iso_date("sale_date"))
+    tallies = (
+        sales_feed.withColumn("delay", days_late)
+        .groupBy(word_of(message_id).alias("word"), utc_hour("received_at").alias("hour_start"))
+        .agg(*counts, F.greatest(F.max(delay), F.lit(0)).alias("max_days_late"))
     )
+
+    def apply(tx: Transaction, updated: DataFrame) -> None:
+        updated = materialize(updated)
+        _TALLIES.put(tx, updated.select("word", "hour_start"), updated)
+
+    return follow(tallies, store, "lateness", _TALLIES.create, apply, every, output_mode="update")
+
+
+def hourly_lateness(store: Snapshot) -> DataFrame:
+    """Per UTC hour of arrival, open ones too: the messages, and those undated, late or ahead."""
     return (
-        messages.dropDuplicates(["message_id"])
+        _TALLIES.read(store)
         .groupBy("hour_start")
         .agg(
-            F.count("*").alias("messages"),
-            F.count_if(delay.isNull()).alias("undated"),
-            F.count_if(delay > 0).alias("late"),
-            F.count_if(delay < 0).alias("dated_ahead"),
-            F.greatest(F.max(delay), F.lit(0)).cast("long").alias("max_days_late"),
+            *(F.sum(name).alias(name) for name in _COUNTS),
+            F.max("max_days_late").cast("long").alias("max_days_late"),
         )
     )
-
-
-def follow_lateness(
-    sales_feed: DataFrame, store: Store, every: str | None = None
-) -> StreamingQuery:
-    """Keep the table `HOURLY_LATENESS` current, the hours still open included.
-
-    Spark's state store remembers the message ids seen. The table has a row per hour, so it is
-    written whole.
-    """
-    hours = hourly_lateness(sales_feed)
-    return follow(
-        hours,
-        store,
-        "lateness",
-        seed=lambda tx: tx.create(HOURLY_LATENESS, hours.schema),
-        apply=lambda tx, batch: tx.replace(HOURLY_LATENESS, batch.repartition(1)),
-        every=every,
-        output_mode="complete",
-    )

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rxshelf.operators.joins import lookup, within_range_of
-from rxshelf.operators.selection import sum_by
+from rxshelf.operators.joins import having_keys
+from rxshelf.operators.selection import sum_by, union_all
 from rxshelf.sources.store import Snapshot, Transaction
 
 # This many postings are netted into one folder, this many of those into one, and so on. A ledger
@@ -34,8 +34,7 @@ class Ledger:
         """The rows in force, with their net weight; with `keys`, only the rows that match one."""
         entries = store.read(self.name)
         if keys is not None and store.paths(self.name):
-            nearby = within_range_of(entries, keys, keys.columns[0])
-            entries = lookup(nearby, keys.distinct(), keys.columns, "left_semi")
+            entries = having_keys(entries, keys)
         return in_force(entries)
 
     def post(self, tx: Transaction, entries: DataFrame) -> DataFrame:
@@ -52,7 +51,7 @@ class Ledger:
 
     def put(self, tx: Transaction, keys: DataFrame, rows: DataFrame) -> None:
         """Make `rows` all that is in force for the `keys`; a key without a row is cleared."""
-        self.post(tx, weighted(rows, 1).unionByName(weighted(self.read(tx, keys), -1)))
+        self.post(tx, union_all([weighted(rows, 1), weighted(self.read(tx, keys), -1)]))
 
     def add_new(self, tx: Transaction, keys: DataFrame, rows: DataFrame) -> DataFrame:
         """Put in, and return, the rows whose key has no row yet."""

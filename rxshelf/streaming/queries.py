@@ -61,7 +61,7 @@ def stream_late_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     store = data.working_copy()
     lateness.follow_lateness(data.stream("sales_feed"), store).awaitTermination()
-    return store.read(lateness.HOURLY_LATENESS)
+    return lateness.hourly_lateness(store.snapshot())
 
 
 def stream_low_stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

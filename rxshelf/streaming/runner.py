@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from rxshelf.operators.joins import having_keys
+from rxshelf.sources.scratch import materialize
 from rxshelf.sources.store import Store, Transaction
 
 
@@ -42,3 +44,12 @@ def follow(
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{store.root}/_stream").start()
+
+
+def catalog_for(messages: DataFrame, medicines: DataFrame) -> DataFrame:
+    """The ids and flags of the medicines that a micro-batch names.
+
+    Its joins use these, so that no batch shuffles the whole catalog.
+    """
+    flags = medicines.select("medicine_id", "is_discontinued")
+    return materialize(having_keys(flags, messages.select("medicine_id")))

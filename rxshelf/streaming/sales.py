@@ -17,7 +17,7 @@ from rxshelf.operators.parallel import for_each
 from rxshelf.quality.feeds import accepted_sales, invalid_messages
 from rxshelf.sources.store import Snapshot, Store, Transaction
 from rxshelf.streaming.ledger import Ledger
-from rxshelf.streaming.runner import follow
+from rxshelf.streaming.runner import catalog_for, follow
 
 ACCEPTED_SALES = Ledger(
     "accepted_sales",
@@ -33,9 +33,10 @@ INVALID_SALES = Ledger(
 
 
 class SalesBatch(NamedTuple):
-    """A micro-batch: its `messages` as sent, and the signed `changes` to the accepted sales."""
+    """A micro-batch as sent, the catalog's part in it, and its signed changes to the sales."""
 
     messages: DataFrame
+    medicines: DataFrame
     changes: DataFrame
 
 
@@ -67,11 +68,12 @@ def follow_sales(
         for_each(tx.spark, reports, lambda report: report.seed(tx))
 
     def quarantine(tx: Transaction, batch: SalesBatch) -> None:
-        invalid = invalid_messages("sales_transactions", batch.messages, medicines)
+        invalid = invalid_messages("sales_transactions", batch.messages, batch.medicines)
         INVALID_SALES.add_new(tx, batch.messages.select("message_id"), invalid)
 
     def apply(tx: Transaction, messages: DataFrame) -> None:
-        batch = SalesBatch(messages, accept_sales(tx, messages, medicines))
+        known = catalog_for(messages, medicines)
+        batch = SalesBatch(messages, known, accept_sales(tx, messages, known))
         steps = [quarantine, *(report.update for report in reports)]
         for_each(tx.spark, steps, lambda step: step(tx, batch))
 

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rxshelf.functions.dates import MICROS_PER_DAY, utc_date
-from rxshelf.operators.joins import within_range_of
+from rxshelf.operators.joins import having_keys
 from rxshelf.operators.selection import last_per_key, union_all
 from rxshelf.quality.feeds import valid_counts
 from rxshelf.sources.store import Snapshot, Store, Transaction
 from rxshelf.stock.levels import active_low_stock
 from rxshelf.streaming.ledger import Ledger, weighted
-from rxshelf.streaming.runner import follow
+from rxshelf.streaming.runner import catalog_for, follow
 from rxshelf.streaming.sales import ACCEPTED_SALES, accept_sales
 
 _STOCK_ROW = (
@@ -45,22 +45,20 @@ def follow_low_stock(
     Until a row is counted, its state is the one in `inventory`.
     """
 
-    def alerts(tx: Transaction, stock: DataFrame) -> DataFrame:
-        return active_low_stock(stock, medicines).select(_ALERTS.read(tx).drop("weight").columns)
-
     def seed(tx: Transaction) -> None:
         _LATEST_COUNTS.create(tx)
         _ALERTS.create(tx)
         uncounted = inventory.withColumn("counted_at", F.lit(None).cast("timestamp"))
-        _ALERTS.post(tx, weighted(alerts(tx, uncounted), 1))
+        _ALERTS.post(tx, weighted(active_low_stock(uncounted, medicines), 1))
 
     def apply(tx: Transaction, messages: DataFrame) -> None:
         version = ["counted_at", "message_id"]
-        counts = last_per_key(valid_counts(messages, medicines), ["inventory_id"], version)
+        known = catalog_for(messages, medicines)
+        counts = last_per_key(valid_counts(messages, known), ["inventory_id"], version)
         is_later = F.struct(*version) > F.struct("held.counted_at", "held.message_id")
         changes = _LATEST_COUNTS.supersede(tx, messages.select("inventory_id"), counts, is_later)
         recounted = changes.where(F.col("weight") > 0)
-        _ALERTS.put(tx, recounted.select("inventory_id"), alerts(tx, recounted))
+        _ALERTS.put(tx, recounted.select("inventory_id"), active_low_stock(recounted, known))
 
     return follow(stock_feed, store, "low_stock", seed, apply, every)
 
@@ -90,11 +88,12 @@ def follow_stockouts(
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
         counts, sales = (batch.dropna(subset=side).select(f"{side}.*") for side in feeds)
-        stockouts = _stockout_days(counts, medicines)
+        known = catalog_for(union_all([counts, sales]), medicines)
+        stockouts = _stockout_days(counts, known)
         earlier_stockouts = tx.read(_STOCKOUT_DAYS.name).drop("weight")
         keys = stockouts.select("count_message_id", "received_on")
         new_stockouts = _STOCKOUT_DAYS.add_new(tx, keys, stockouts).drop("weight")
-        new_sales = accept_sales(tx, sales, medicines)
+        new_sales = accept_sales(tx, sales, known)
         all_sales = tx.read(ACCEPTED_SALES.name)
         matches = [_match(new_sales, earlier_stockouts), _match(new_stockouts, all_sales)]
         _MATCHES.post(tx, union_all(matches))
@@ -124,6 +123,6 @@ def _stockout_days(counts: DataFrame, medicines: DataFrame) -> DataFrame:
 def _match(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """Join one side's news to the other side. The date in the key spreads out a best seller."""
     delay = F.unix_micros("received_at") - F.unix_micros("counted_at")
-    same_days = within_range_of(stored, arrived, "received_on")
-    pairs = arrived.join(same_days, ["medicine_id", "received_on"])
+    key = ["received_on", "medicine_id"]
+    pairs = arrived.join(having_keys(stored, arrived.select(key)), key)
     return pairs.where((delay >= 0) & (delay < MICROS_PER_DAY))

@@ -12,8 +12,18 @@ from rxshelf.sources.dataset import Dataset
 from rxshelf.streaming import lateness, ledger, queries, stock
 from rxshelf.streaming.demand import FastMovers, MonthlySales, SpikeAlerts
 from rxshelf.streaming.depletion import StockDepletion
+from rxshelf.streaming.runner import follow
 from rxshelf.streaming.sales import INVALID_SALES, follow_sales, ingested_sales
-from tests.support import NOW, arrow_table, assert_as_defined, assert_same_rows, day, hour, values
+from tests.support import (
+    NOW,
+    arrow_table,
+    assert_as_defined,
+    assert_same_rows,
+    day,
+    hour,
+    physical_plan,
+    values,
+)
 
 PIECES = 3
 
@@ -25,7 +35,8 @@ class Inbox(Dataset):
         folder = Path(self.folder) / f"{feed}.parquet"
         folder.mkdir(exist_ok=True)
         table = arrow_table(feed, messages) if isinstance(messages, list) else messages
-        pq.write_table(table, folder / f"{len(list(folder.iterdir()))}.parquet")
+        pq.write_table(table, folder / "_arriving")
+        (folder / "_arriving").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
     def deliver_piece(self, feed, source_dir, piece):
         whole = pq.read_table(f"{source_dir}/{feed}.parquet")
@@ -110,7 +121,8 @@ def test_lateness_also_when_everything_is_delivered_again(awkward_dir, store, in
         inbox.deliver_piece("sales_feed", awkward_dir, piece)
     in_two_batches = inbox.stream("sales_feed", files_per_batch=2)
     lateness.follow_lateness(in_two_batches, store).awaitTermination()
-    assert_as_defined(store.read(lateness.HOURLY_LATENESS), queries.stream_late_sales, awkward_dir)
+    hours = lateness.hourly_lateness(store.snapshot())
+    assert_as_defined(hours, queries.stream_late_sales, awkward_dir)
 
 
 def test_an_earlier_message_arriving_last_takes_back_all_that_its_rival_caused(given, store, inbox):
@@ -140,6 +152,26 @@ def test_an_earlier_message_arriving_last_takes_back_all_that_its_rival_caused(g
     ]
 
 
+def test_a_running_stream_takes_up_new_files_with_adaptive_plans(store, inbox):
+    plans = []
+
+    def apply(tx, batch):
+        plans.append(physical_plan(batch.distinct()))
+        tx.append("messages", batch)
+
+    inbox.deliver("sales_feed", [{}])
+    running = follow(inbox.stream("sales_feed"), store, "copy", lambda tx: None, apply, "0 seconds")
+    try:
+        running.processAllAvailable()
+        inbox.deliver("sales_feed", [{"message_id": 2}])
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert sorted(values(store.read("messages"), "message_id")) == [1, 2]
+    # Splitting a hot key in a micro-batch's joins depends on this.
+    assert all("AdaptiveSparkPlan" in plan for plan in plans)
+
+
 def test_a_store_serves_one_streaming_job(given, store):
     data = given()
     lateness.follow_lateness(data.stream("sales_feed"), store).awaitTermination()

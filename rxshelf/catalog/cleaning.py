@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from rxshelf.functions.text import null_if_missing, parse_flag, parse_price, spells
 from rxshelf.operators.joins import lookup
 from rxshelf.schemas import MEDICINES
+from rxshelf.scratch import materialize
 from rxshelf.sources.catalog_csv import CSV_COLUMNS
-from rxshelf.sources.scratch import materialize
 
 # Raw column names, of the CSV export and of the change feed, that differ from the catalog's.
 _RENAMES = {

@@ -7,7 +7,7 @@ from rxshelf.functions.text import squash
 from rxshelf.operators.components import connected_components
 from rxshelf.operators.joins import lookup
 from rxshelf.operators.typos import TYPO_KEY, with_typo_keys
-from rxshelf.sources.scratch import materialize
+from rxshelf.scratch import materialize
 
 _PRODUCT = ["manufacturer_name", "pack_size_label", "short_composition1", "short_composition2"]
 

@@ -25,6 +25,7 @@ from rxshelf.streaming.sales import follow_sales
 # For each kind of change: the input table that holds it, and the job that applies it.
 _FEED_JOBS = {
     "catalog": ("catalog_feed", feeds.merge_catalog),
+    "refused-sales": ("sales_feed", feeds.quarantine_sales),
     "sales": ("sales_feed", feeds.append_sales),
     "stock": ("stock_feed", feeds.merge_stock),
     "quotes": ("offer_feed", feeds.merge_offers),

@@ -11,7 +11,7 @@ from rxshelf.demand.totals import daily_history, named_top_sellers, units_sold
 from rxshelf.functions.amounts import rounded_ratio, sum_if
 from rxshelf.functions.dates import month_start
 from rxshelf.operators.selection import top, top_per_group
-from rxshelf.sources.scratch import materialize
+from rxshelf.scratch import materialize
 
 
 def top_fast_movers(

@@ -7,7 +7,7 @@ from rxshelf.functions.amounts import sum_if
 from rxshelf.operators.joins import lookup
 from rxshelf.operators.neighbours import nearest_neighbours
 from rxshelf.operators.selection import top_per_group
-from rxshelf.sources.scratch import materialize
+from rxshelf.scratch import materialize
 
 
 def monthly_directions(sales: DataFrame, min_sales: int) -> DataFrame:

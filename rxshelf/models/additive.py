@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rxshelf.functions.amounts import or_zero
 from rxshelf.operators.joins import CELL_BYTES, broadcast_if_fits, lookup
-from rxshelf.sources.scratch import materialize
+from rxshelf.scratch import materialize
 
 
 class Family(NamedTuple):

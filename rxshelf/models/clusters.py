@@ -9,7 +9,7 @@ from rxshelf.demand.seasons import season_profiles
 from rxshelf.functions.dates import SEASONS
 from rxshelf.functions.draws import DEFAULT_SEED
 from rxshelf.operators.parallel import for_each
-from rxshelf.sources.scratch import materialize
+from rxshelf.scratch import materialize
 
 
 def seasonal_demand_clusters(

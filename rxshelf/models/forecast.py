@@ -16,7 +16,7 @@ from rxshelf.functions.amounts import or_zero, sum_if
 from rxshelf.functions.dates import SEASON_MONTHS, SEASONS, clip_to, season_stretches
 from rxshelf.functions.text import ingredient_of
 from rxshelf.operators.joins import lookup
-from rxshelf.sources.scratch import materialize
+from rxshelf.scratch import materialize
 
 # A day's weight in the recent pace halves every 60 days.
 _DAILY_DECAY = 0.5 ** (1 / 60)

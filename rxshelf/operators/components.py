@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxshelf.operators.joins import lookup
-from rxshelf.sources.scratch import materialize
+from rxshelf.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:

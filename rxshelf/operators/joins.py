@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxshelf.functions.amounts import or_zero
-from rxshelf.sources.scratch import materialize
+from rxshelf.scratch import materialize
 
 # Session setting: the largest measured size that is broadcast.
 MAX_BROADCAST_BYTES_SETTING = "spark.rxshelf.maxBroadcastBytes"

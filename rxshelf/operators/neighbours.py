@@ -8,14 +8,15 @@ broadcast or collected.
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rxshelf.operators.ordered import task_count
-from rxshelf.sources.scratch import materialize
+from rxshelf.scratch import materialize
 
 _TOP_LEVEL_CELLS = 8
 _QUERIES_PER_GROUP = 16_384
@@ -55,7 +56,7 @@ def nearest_neighbours(
 def _search_cells(queries: DataFrame, targets: DataFrame, chunks: int, keep: int) -> DataFrame:
     """Each query's `nearest` targets in the cells it probes. A cell's queries come in chunks."""
 
-    def grouped(rows: DataFrame, chunk):
+    def grouped(rows: DataFrame, chunk: Column) -> GroupedData:
         rows = rows.select("cell", chunk.alias("chunk"), "id", "vector")
         return rows.repartition(task_count(rows), "cell", "chunk").groupBy("cell", "chunk")
 
@@ -70,7 +71,7 @@ def _search_cells(queries: DataFrame, targets: DataFrame, chunks: int, keep: int
     return per_cell.groupBy("id").agg(F.slice(best_first, 1, keep).alias("nearest"))
 
 
-def _closest(keep: int):
+def _closest(keep: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """The search within one cell. As a closure it reaches executors that lack this package."""
 
     def matrix(rows: pa.Table) -> np.ndarray:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rxshelf.functions import ColumnOrName
 from rxshelf.functions.amounts import or_zero
 from rxshelf.operators.joins import lookup
-from rxshelf.sources.scratch import materialize
+from rxshelf.scratch import materialize
 
 # Session setting: the most rows of one group that a single task may sort. By default that is
 # twice a task's fair share of the rows, and at least DEFAULT_GROUP_ROWS.
@@ -115,7 +115,7 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
             return in_bounded_groups(rows, keys, order)
     else:
         rows, keys = rows.withColumn(_ALL, F.lit(True)), [_ALL]
-    ranges = rows.repartitionByRange(task_count(rows), *keys, *order)
+    ranges = rows.repartitionByRange(*keys, *order)
     # Range bounds are sampled anew on each run of a plan; the checkpoint fixes one set of them.
     numbered = materialize(ranges.withColumn(_RANGE, F.spark_partition_id()))
     return OrderedGroups(numbered, keys, order)

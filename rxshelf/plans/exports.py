@@ -3,6 +3,7 @@
 Each goes to a subfolder of its own name, where a rerun replaces it with a new edition.
 """
 
+import threading
 from collections.abc import Callable
 from datetime import datetime
 
@@ -12,6 +13,7 @@ from pyspark.sql.types import NumericType
 
 from rxshelf.demand import movers, seasons, spikes
 from rxshelf.demand.totals import units_sold
+from rxshelf.functions import ColumnOrName
 from rxshelf.functions.amounts import or_zero
 from rxshelf.functions.shelf import RISK_BUCKETS
 from rxshelf.operators.ordered import assign_ids
@@ -19,9 +21,9 @@ from rxshelf.operators.parallel import for_each
 from rxshelf.operators.selection import union_all
 from rxshelf.procurement import offers, reorder
 from rxshelf.schemas import Tables
+from rxshelf.scratch import materialize
 from rxshelf.sources.editions import current_edition, new_edition
 from rxshelf.sources.report_csv import write_report_csv
-from rxshelf.sources.scratch import materialize
 from rxshelf.stock import expiry, levels, value
 
 CHARTS = ("top10_fast_movers", "monthly_trend", "expiry_heatmap")
@@ -31,49 +33,63 @@ class UnknownReportError(ValueError):
     """A report was asked for by a name that none has."""
 
 
-def named_reports(tables: Tables, as_of: datetime) -> dict[str, Callable[[], DataFrame]]:
-    """The thirteen standard reports, under the names their files get, all on one clock."""
-    medicines, inventory, sales, suppliers = tables
-    # Four reports need no more than these totals, so they share one pass over the log.
-    totals = materialize(units_sold(sales, "season"))
-    return {
-        "A1_low_stock_alert": lambda: levels.low_stock_alert(inventory, medicines),
-        "A2_expiring_soon": lambda: expiry.expiring_soon(inventory, medicines, as_of),
-        "A3_inventory_value_by_manufacturer": lambda: value.inventory_value_by_manufacturer(
-            inventory, medicines
-        ),
-        "B1_top_fast_movers_90d": lambda: movers.top_fast_movers(sales, medicines, as_of),
-        "B2_sales_velocity": lambda: movers.sales_velocity(sales, medicines),
-        "B3_sales_spikes": lambda: spikes.sales_spikes(sales, medicines),
-        "C1_overstock_near_expiry": lambda: expiry.overstock_near_expiry(
-            inventory, medicines, as_of
-        ),
-        "C2_discontinued_in_stock": lambda: value.discontinued_in_stock(inventory, medicines),
-        "D1_monthly_sales_by_season": lambda: seasons.monthly_sales_by_season(sales),
-        "D2_top_per_season": lambda: seasons.top_per_season(totals, medicines),
-        "D3_seasonal_restocking_recs": lambda: seasons.seasonal_restocking_recs(
-            totals, medicines, inventory, as_of
-        ),
-        "E1_reorder_quantity": lambda: reorder.reorder_quantity(
-            totals, medicines, inventory, suppliers
-        ),
-        "E2_supplier_cost_ranking": lambda: offers.supplier_cost_ranking(
-            totals, medicines, suppliers
-        ),
-    }
+class ReportInputs:
+    """The tables and the one clock that a run's reports share."""
+
+    def __init__(self, tables: Tables, as_of: datetime):
+        self.medicines, self.inventory, self.sales, self.suppliers = tables
+        self.as_of = as_of
+        self._totals: DataFrame | None = None
+        self._totals_lock = threading.Lock()
+
+    @property
+    def totals(self) -> DataFrame:
+        """Units per medicine and season: one pass over the log that serves four reports."""
+        with self._totals_lock:
+            if self._totals is None:
+                self._totals = materialize(units_sold(self.sales, "season"))
+            return self._totals
+
+
+# The standard reports, under the names that their files get.
+REPORTS: dict[str, Callable[[ReportInputs], DataFrame]] = {
+    "A1_low_stock_alert": lambda t: levels.low_stock_alert(t.inventory, t.medicines),
+    "A2_expiring_soon": lambda t: expiry.expiring_soon(t.inventory, t.medicines, t.as_of),
+    "A3_inventory_value_by_manufacturer": lambda t: value.inventory_value_by_manufacturer(
+        t.inventory, t.medicines
+    ),
+    "B1_top_fast_movers_90d": lambda t: movers.top_fast_movers(t.sales, t.medicines, t.as_of),
+    "B2_sales_velocity": lambda t: movers.sales_velocity(t.sales, t.medicines),
+    "B3_sales_spikes": lambda t: spikes.sales_spikes(t.sales, t.medicines),
+    "C1_overstock_near_expiry": lambda t: expiry.overstock_near_expiry(
+        t.inventory, t.medicines, t.as_of
+    ),
+    "C2_discontinued_in_stock": lambda t: value.discontinued_in_stock(t.inventory, t.medicines),
+    "D1_monthly_sales_by_season": lambda t: seasons.monthly_sales_by_season(t.sales),
+    "D2_top_per_season": lambda t: seasons.top_per_season(t.totals, t.medicines),
+    "D3_seasonal_restocking_recs": lambda t: seasons.seasonal_restocking_recs(
+        t.totals, t.medicines, t.inventory, t.as_of
+    ),
+    "E1_reorder_quantity": lambda t: reorder.reorder_quantity(
+        t.totals, t.medicines, t.inventory, t.suppliers
+    ),
+    "E2_supplier_cost_ranking": lambda t: offers.supplier_cost_ranking(
+        t.totals, t.medicines, t.suppliers
+    ),
+}
 
 
 def run_reports(
     tables: Tables, as_of: datetime, out_dir: str, names: list[str] | None = None
 ) -> dict[str, DataFrame]:
-    """Save the named reports, or all of them, as CSV, and return each as read back."""
-    reports = named_reports(tables, as_of)
-    if unknown := set(names or []) - set(reports):
-        raise UnknownReportError(f"no report named {min(unknown)}; there are {', '.join(reports)}")
+    """Save the named `REPORTS`, or all of them, as CSV, and return each as read back."""
+    wanted, inputs = dict.fromkeys(names or REPORTS), ReportInputs(tables, as_of)
+    if unknown := wanted.keys() - REPORTS.keys():
+        raise UnknownReportError(f"no report named {min(unknown)}; there are {', '.join(REPORTS)}")
     return for_each(
         tables.medicines.sparkSession,
-        names or reports,
-        lambda name: write_report_csv(reports[name](), out_dir, name),
+        wanted,
+        lambda name: write_report_csv(REPORTS[name](inputs), out_dir, name),
     )
 
 
@@ -84,32 +100,33 @@ def export_chart_data(
 
     A point has an `ordinal` from 1, a `label`, an `amount` and, in the heat map, a `bucket`.
     """
+    spark = sales.sparkSession
     bars = movers.top_fast_movers(sales, medicines, as_of, limit=10)
     months = seasons.monthly_trend(sales)
-    cells = expiry.expiry_risk_matrix(inventory, as_of).unpivot(
-        "warehouse_location", list(RISK_BUCKETS), "bucket", "n_skus"
-    )
-    no_bucket = F.lit(None).cast("string")
-    # Per chart: its rows, their order, and the columns that give label, bucket and amount.
-    layouts = {
-        "top10_fast_movers": (
-            bars,
-            [-F.col("total_sold"), "medicine_id"],
-            ["name", no_bucket, "total_sold"],
+    matrix = expiry.expiry_risk_matrix(inventory, as_of)
+    cells = matrix.unpivot("warehouse_location", list(RISK_BUCKETS), "bucket", "n_skus")
+    most_first = [-F.col("total_sold"), "medicine_id"]
+    charts = {
+        "top10_fast_movers": lambda: _points(bars, most_first, "name", "total_sold"),
+        "monthly_trend": lambda: _points(months, ["month"], "month", "units_sold"),
+        "expiry_heatmap": lambda: _points(
+            cells, ["warehouse_location", "bucket"], "warehouse_location", "n_skus"
         ),
-        "monthly_trend": (months, ["month"], ["month", no_bucket, "units_sold"]),
-        "expiry_heatmap": (cells, ["warehouse_location", "bucket"], cells.columns),
     }
 
     def export(chart: str) -> DataFrame:
-        rows, order, columns = layouts[chart]
-        points = assign_ids(rows, "ordinal", order).select("ordinal", *columns).orderBy("ordinal")
-        points = points.toDF("ordinal", "label", "bucket", "amount")
-        with new_edition(sales.sparkSession, f"{out_dir}/chart_{chart}", points.schema) as path:
+        points = charts[chart]()
+        with new_edition(spark, f"{out_dir}/chart_{chart}", points.schema) as path:
             points.write.parquet(path)
-        return read_chart(sales.sparkSession, out_dir, chart)
+        return read_chart(spark, out_dir, chart)
+
+    return for_each(spark, CHARTS, export)
+
 
-    return for_each(sales.sparkSession, CHARTS, export)
+def _points(rows: DataFrame, order: list[ColumnOrName], label: str, amount: str) -> DataFrame:
+    bucket = F.col("bucket") if "bucket" in rows.columns else F.lit(None).cast("string")
+    numbered = assign_ids(rows, "ordinal", order).select("ordinal", label, bucket, amount)
+    return numbered.toDF("ordinal", "label", "bucket", "amount").sortWithinPartitions("ordinal")
 
 
 def read_chart(spark: SparkSession, out_dir: str, chart: str) -> DataFrame:

@@ -12,8 +12,8 @@ from rxshelf.plans.tables import laid_out
 from rxshelf.procurement.offers import OFFER_PAIR, OFFER_TERMS
 from rxshelf.quality import feeds
 from rxshelf.quality.rules import screen, well_formed
-from rxshelf.sources.changes import append_new, upsert, upsert_newer
-from rxshelf.sources.scratch import materialize
+from rxshelf.scratch import materialize
+from rxshelf.sources.changes import append_new, replace_keys, upsert, upsert_newer
 from rxshelf.sources.store import Transaction
 
 SALES_QUARANTINE = "sales_quarantine"
@@ -69,6 +69,7 @@ def merge_offers(tx: Transaction, offer_feed: DataFrame) -> None:
     tx.ensure("suppliers", quotes.schema)
     stored = tx.read("suppliers")
 
+    # An offer that was never quoted has a version of nulls, which any quote is later than.
     to_requote = stored.withColumn("_held", F.struct(*version)).drop(*version, *OFFER_TERMS)
     requoted = lookup(to_requote, quotes, OFFER_PAIR).where(F.struct(*version) > F.col("_held"))
     unlisted = quotes.join(stored.select(OFFER_PAIR).distinct(), OFFER_PAIR, "left_anti")
@@ -80,19 +81,20 @@ def append_offer_batches(tx: Transaction, offer_feed: DataFrame) -> None:
     """Append each new price list whole, or refuse it whole if any of its lines is invalid.
 
     Appended offers keep their `batch_id`. Refused lists are recorded with their number of
-    `violations` per `reason`.
+    `violations` per `reason`, until a later run can take them.
     """
     tx.require("suppliers")
     tx.ensure("suppliers", offer_feed.select("batch_id").schema)
     stored = tx.read("suppliers")
-    lines = materialize(screen("suppliers", offer_feed.distinct(), tx.read("medicines")))
+    applied = stored.select("batch_id").distinct()
+    pending = lookup(offer_feed.distinct(), applied, "batch_id", "left_anti")
+    lines = materialize(screen("suppliers", pending, tx.read("medicines")))
 
     faults = lines.dropna(subset="reason").groupBy("batch_id", "reason")
     refused = faults.agg(F.count("*").alias("violations"))
-    upsert(tx, REFUSED_OFFER_BATCHES, refused, "batch_id")
+    replace_keys(tx, REFUSED_OFFER_BATCHES, lines.select("batch_id").distinct(), refused)
 
-    settled = refused.select("batch_id").unionByName(stored.select("batch_id")).distinct()
-    taken = lookup(lines, settled, "batch_id", "left_anti").drop("reason", "quoted_at")
+    taken = lookup(lines, refused, "batch_id", "left_anti").drop("reason", "quoted_at")
     tx.append("suppliers", _with_offer_ids(taken, stored).drop("message_id"))
 
 

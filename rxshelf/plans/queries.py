@@ -16,9 +16,9 @@ from rxshelf.operators.selection import union_all
 from rxshelf.plans import derived, exports, feeds, loading, tables
 from rxshelf.plans.rebuild import Rebuild
 from rxshelf.schemas import STORE_SCHEMAS
+from rxshelf.scratch import scratch_dir
 from rxshelf.sources.catalog_csv import unpack_lines
 from rxshelf.sources.dataset import Dataset
-from rxshelf.sources.scratch import scratch_dir
 
 
 def create_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,7 @@ class Rebuild:
         where = self.spark, self.out_dir
         outputs = {
             "table": store.tables().by_name(),
-            "report": {name: read_report_csv(*where, name) for name in store.marks["reports"]},
+            "report": {name: read_report_csv(*where, name) for name in exports.REPORTS},
             "chart": {name: exports.read_chart(*where, name) for name in exports.CHARTS},
         }
         return union_all(
@@ -76,7 +76,7 @@ class Rebuild:
 
     def _report(self, tx: Transaction) -> None:
         medicines, inventory, sales, _ = tables = tx.tables()
-        tx.marks["reports"] = list(exports.run_reports(tables, self.as_of, self.out_dir))
+        exports.run_reports(tables, self.as_of, self.out_dir)
         exports.export_chart_data(medicines, inventory, sales, self.as_of, self.out_dir)
 
     def _identity(self) -> list:

@@ -15,6 +15,12 @@ def reorder_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
     return reorder.reorder_quantity(data.sales, data.medicines, data.inventory, data.suppliers)
 
 
+def days_of_cover(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """How long each selling medicine's stock lasts, and if it runs out before a delivery."""
+    data = Dataset(spark, data_dir)
+    return reorder.days_of_cover(data.sales, data.inventory, data.suppliers, as_of)
+
+
 def reorder_rule_backtest(
     spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
 ) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from rxshelf import clock
 from rxshelf.clock import HISTORY_DAYS
-from rxshelf.demand.totals import daily_history, daily_sales, demand_rate
-from rxshelf.functions.amounts import rupees, sum_if, value_of
-from rxshelf.functions.shelf import is_low
+from rxshelf.demand.totals import daily_history, daily_sales, demand_rate, units_sold
+from rxshelf.functions.amounts import or_zero, rupees, sum_if, value_of
+from rxshelf.functions.shelf import is_low, is_usable
 from rxshelf.operators.joins import lookup
 from rxshelf.operators.selection import first_per_key, top
 from rxshelf.procurement.offers import fastest_lead_time
@@ -93,6 +93,35 @@ def purchase_orders(
     )
 
 
+def days_of_cover(
+    sales: DataFrame,
+    inventory: DataFrame,
+    suppliers: DataFrame,
+    as_of: datetime,
+    history_days: int = HISTORY_DAYS,
+) -> DataFrame:
+    """How long each selling medicine's unexpired stock lasts, against its fastest delivery."""
+    usable = (
+        inventory.where(is_usable(as_of))
+        .groupBy("medicine_id")
+        .agg(F.sum("stock_quantity").alias("usable_units"))
+    )
+    sold, unit_days = F.col("quantity_sold"), or_zero("usable_units") * history_days
+    return (
+        units_sold(sales)
+        .join(usable, "medicine_id", "left")
+        .join(fastest_lead_time(suppliers), "medicine_id", "left")
+        .select(
+            "medicine_id",
+            (sold / history_days).alias("avg_daily_sales"),
+            or_zero("usable_units").alias("usable_units"),
+            (unit_days / sold).alias("cover_days"),
+            "lead_time_days",
+            (unit_days < sold * F.col("lead_time_days")).alias("runs_out_first"),
+        )
+    )
+
+
 def safety_stock_levels(
     sales: DataFrame,
     suppliers: DataFrame,

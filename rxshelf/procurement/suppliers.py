@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from datetime import datetime
 from itertools import accumulate, islice
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -14,12 +15,7 @@ from rxshelf.operators.joins import broadcast_if_fits, lookup, measure_bytes
 from rxshelf.operators.ordered import medians
 from rxshelf.operators.selection import sum_by
 from rxshelf.procurement.reorder import low_row_counts
-from rxshelf.sources.scratch import materialize
-
-_SHORTLIST_SCHEMA = (
-    "pick_no long, supplier_name string, added_medicines long, added_units long,"
-    " covered_share double"
-)
+from rxshelf.scratch import materialize
 
 
 def supplier_scorecard(suppliers: DataFrame, medicines: DataFrame) -> DataFrame:
@@ -106,11 +102,14 @@ def supplier_shortlist(
     )
     picked = list(islice(_greedy_picks(materialize(weighed), contenders), picks))
     covered = accumulate(pick.units for pick in picked)
-    shortlist = [
-        (pick_no, *pick, units / all_units)
-        for pick_no, (pick, units) in enumerate(zip(picked, covered), start=1)
-    ]
-    return suppliers.sparkSession.createDataFrame(shortlist, _SHORTLIST_SCHEMA)
+    shortlist = {
+        "pick_no": pa.array(range(1, len(picked) + 1), pa.int64()),
+        "supplier_name": pa.array([pick.supplier_name for pick in picked], pa.string()),
+        "added_medicines": pa.array([pick.medicines for pick in picked], pa.int64()),
+        "added_units": pa.array([pick.units for pick in picked], pa.int64()),
+        "covered_share": pa.array([units / all_units for units in covered], pa.float64()),
+    }
+    return suppliers.sparkSession.createDataFrame(pa.table(shortlist))
 
 
 def _greedy_picks(offered: DataFrame, contenders: int) -> Iterator[Row]:
@@ -127,7 +126,8 @@ def _greedy_picks(offered: DataFrame, contenders: int) -> Iterator[Row]:
         leaders = _gains(uncovered).take(contenders + 1)
         if not leaders:
             return
-        best, units_to_beat = leaders[0], sum(outsider.units for outsider in leaders[contenders:])
+        best = leaders[0]
+        units_to_beat = leaders[contenders].units if len(leaders) > contenders else 0
         names = [leader.supplier_name for leader in leaders[:contenders]]
         combinations = materialize(
             uncovered.where(F.col("supplier_name").isin(names))

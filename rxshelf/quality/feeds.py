@@ -7,7 +7,7 @@ from rxshelf.functions.dates import season_of
 from rxshelf.operators.joins import having_keys, lookup
 from rxshelf.operators.selection import first_per_key
 from rxshelf.quality.rules import in_catalog, screen, well_formed
-from rxshelf.sources.scratch import materialize
+from rxshelf.scratch import materialize
 
 
 def with_season(sales: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def refused_sales(sales_feed: DataFrame, sales: DataFrame, medicines: DataFrame)
     Besides the invalid ones, those are messages about a transaction that is `already_stored`,
     and later messages about an accepted one: `resent` if they agree with it, else a `conflict`.
     """
-    screened = materialize(screen("sales_transactions", sales_feed, medicines))
+    screened = materialize(screen("sales_transactions", sales_feed.distinct(), medicines))
     sale = F.struct("medicine_id", "quantity_sold", "sale_date")
     stored = having_keys(sales, screened.select("transaction_id"))
     firsts = (
@@ -66,4 +66,4 @@ def refused_sales(sales_feed: DataFrame, sales: DataFrame, medicines: DataFrame)
     judged = lookup(screened, firsts, "transaction_id", "left").select(
         *sales_feed.columns, F.coalesce("reason", surplus).alias("reason")
     )
-    return judged.where(F.isnotnull("reason")).distinct()
+    return judged.where(F.isnotnull("reason"))

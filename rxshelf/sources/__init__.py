@@ -1 +1 @@
-"""Reading and writing: input folders, the store, CSV files, SQL views and working space."""
+"""Reading and writing: input folders, the store, CSV files and SQL views."""

@@ -7,8 +7,8 @@ checked against the grammar instead, so that a bad line can be reported as it wa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxshelf.scratch import scratch_dir
 from rxshelf.sources import files
-from rxshelf.sources.scratch import scratch_dir
 
 # The export's header, which may recur anywhere in a file.
 CSV_COLUMNS = (

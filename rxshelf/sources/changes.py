@@ -8,22 +8,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxshelf.operators.joins import lookup, not_yet_stored
+from rxshelf.operators.joins import broadcast_if_fits, lookup, measure_bytes, not_yet_stored
 from rxshelf.operators.selection import union_all
-from rxshelf.sources.scratch import materialize
+from rxshelf.scratch import materialize
 from rxshelf.sources.store import Transaction
 
 
+def replace_keys(tx: Transaction, name: str, keys: DataFrame, rows: DataFrame) -> None:
+    """Store `rows` in place of all that the table holds for the `keys`."""
+    tx.ensure(name, rows.schema)
+    tx.rewrite(name, keys, lambda held: union_all([_without(held, keys), rows]))
+
+
 def upsert(tx: Transaction, name: str, rows: DataFrame, key: str) -> None:
     """Store the rows in place of those with the same key."""
-    tx.ensure(name, rows.schema)
     keys = rows.select(key)
-    tx.rewrite(name, keys, lambda held: union_all([held.join(keys, key, "left_anti"), rows]))
+    replace_keys(tx, name, broadcast_if_fits(keys, measure_bytes(keys)), rows)
 
 
 def delete(tx: Transaction, name: str, keys: DataFrame) -> None:
     """Take out every row that agrees with a row of `keys` in all its columns."""
-    tx.rewrite(name, keys, lambda held: lookup(held, keys, keys.columns, "left_anti"))
+    tx.rewrite(name, keys, lambda held: _without(held, keys))
 
 
 def append_new(tx: Transaction, name: str, rows: DataFrame, key: str) -> DataFrame:
@@ -44,3 +49,7 @@ def upsert_newer(
     held = tx.read(name).dropna(subset=version).select(key, F.struct(*version).alias("_held"))
     is_newer = F.isnull("_held") | (F.struct(*version) > F.col("_held"))
     upsert(tx, name, materialize(rows.join(held, key, "left").where(is_newer).drop("_held")), key)
+
+
+def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return lookup(rows, keys, keys.columns, "left_anti")

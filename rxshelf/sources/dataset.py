@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rxshelf.schemas import INPUT_SCHEMAS, STORE_SCHEMAS, Tables
+from rxshelf.scratch import scratch_dir
 from rxshelf.sources import files
-from rxshelf.sources.scratch import scratch_dir
 from rxshelf.sources.store import Store
 
 _SCHEMAS = STORE_SCHEMAS | INPUT_SCHEMAS

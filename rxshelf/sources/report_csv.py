@@ -21,6 +21,7 @@ _DIALECT = {
 _PLAIN_NUMBER = "0.0" + "#" * 339
 
 _FOLDER_COLUMN = "for"
+_LONGEST_FOLDER_NAME = 80
 
 
 def write_report_csv(
@@ -37,7 +38,7 @@ def write_report_csv(
     if folder_per is None:
         writer = text.write
     else:
-        routed = text.withColumn(_FOLDER_COLUMN, F.col(folder_per))
+        routed = text.withColumn(_FOLDER_COLUMN, _folder_name(folder_per))
         writer = routed.write.partitionBy(_FOLDER_COLUMN)
     with new_edition(report.sparkSession, f"{out_dir}/{name}", report.schema) as path:
         writer.options(**_DIALECT, emptyValue="").csv(path)
@@ -51,5 +52,11 @@ def read_report_csv(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     return reader.csv(path, recursiveFileLookup=True)
 
 
+def _folder_name(column: str) -> Column:
+    """A value in short, plain ASCII, as executors in the C locale can create no other path."""
+    escaped = F.translate(F.url_encode(column), "%", "~")
+    return F.when(F.length(escaped) <= _LONGEST_FOLDER_NAME, escaped).otherwise(F.md5(column))
+
+
 def _without_exponent(column: str) -> Column:
     return F.call_function("format_number", F.col(column), F.lit(_PLAIN_NUMBER))

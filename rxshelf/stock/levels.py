@@ -1,19 +1,13 @@
-"""Which stock is short, and how long it will last."""
-
-from datetime import datetime
+"""Which stock is short, and for how long it has been."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxshelf.clock import HISTORY_DAYS
-from rxshelf.demand.totals import units_sold
-from rxshelf.functions.amounts import or_zero
 from rxshelf.functions.dates import hours_between
-from rxshelf.functions.shelf import is_low, is_usable, units_short
+from rxshelf.functions.shelf import is_low, units_short
 from rxshelf.operators.joins import lookup
 from rxshelf.operators.ordered import highest, in_order, total
 from rxshelf.operators.selection import top
-from rxshelf.procurement.offers import fastest_lead_time
 from rxshelf.quality.feeds import valid_counts
 
 
@@ -40,38 +34,9 @@ def low_stock_alert(
     )
 
 
-def days_of_cover(
-    sales: DataFrame,
-    inventory: DataFrame,
-    suppliers: DataFrame,
-    as_of: datetime,
-    history_days: int = HISTORY_DAYS,
-) -> DataFrame:
-    """How long each selling medicine's unexpired stock lasts, against its fastest delivery."""
-    usable = (
-        inventory.where(is_usable(as_of))
-        .groupBy("medicine_id")
-        .agg(F.sum("stock_quantity").alias("usable_units"))
-    )
-    sold, unit_days = F.col("quantity_sold"), or_zero("usable_units") * history_days
-    return (
-        units_sold(sales)
-        .join(usable, "medicine_id", "left")
-        .join(fastest_lead_time(suppliers), "medicine_id", "left")
-        .select(
-            "medicine_id",
-            (sold / history_days).alias("avg_daily_sales"),
-            or_zero("usable_units").alias("usable_units"),
-            (unit_days / sold).alias("cover_days"),
-            "lead_time_days",
-            (unit_days < sold * F.col("lead_time_days")).alias("runs_out_first"),
-        )
-    )
-
-
 def low_stock_spells(stock_feed: DataFrame, medicines: DataFrame) -> DataFrame:
     """Each unbroken run of low counts of a stock row, and when the row recovered."""
-    counts = valid_counts(stock_feed, medicines).select(
+    counts = valid_counts(stock_feed.distinct(), medicines).select(
         "inventory_id", "counted_at", "message_id", "stock_quantity", is_low().alias("low")
     )
     arrival = ["counted_at", "message_id"]
@@ -79,7 +44,7 @@ def low_stock_spells(stock_feed: DataFrame, medicines: DataFrame) -> DataFrame:
     starts_spell = (low & ~was_low).cast("long")
     # What is left after the filter are the spells, each with the count that ends it.
     in_spells = (
-        in_order(counts.distinct(), ["inventory_id"], arrival)
+        in_order(counts, ["inventory_id"], arrival)
         .before(previous=highest(F.struct(*arrival, low)))
         .where(low | was_low)
         .before(earlier_spells=total(starts_spell))

@@ -15,12 +15,6 @@ def low_stock_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     return levels.low_stock_alert(data.inventory, data.medicines)
 
 
-def days_of_cover(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """How long each selling medicine's stock lasts, and if it runs out before a delivery."""
-    data = Dataset(spark, data_dir)
-    return levels.days_of_cover(data.sales, data.inventory, data.suppliers, as_of)
-
-
 def low_stock_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each stock row stayed low, going by the stock counts."""
     data = Dataset(spark, data_dir)

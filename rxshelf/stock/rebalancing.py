@@ -11,7 +11,7 @@ from rxshelf.functions.text import squash
 from rxshelf.operators.allocation import settle_balances
 from rxshelf.operators.joins import lookup
 from rxshelf.operators.selection import top_per_group
-from rxshelf.sources.scratch import materialize
+from rxshelf.scratch import materialize
 
 # Medicines can stand in for each other where all of these are equal.
 _SHELF = ["warehouse_location", "composition1", "composition2"]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rxshelf.clock import today
 from rxshelf.operators.joins import lookup
 from rxshelf.operators.ordered import in_order, total
-from rxshelf.sources.scratch import materialize
+from rxshelf.scratch import materialize
 from rxshelf.sources.store import Snapshot, Transaction
 from rxshelf.streaming.ledger import Ledger, weighted
 from rxshelf.streaming.sales import ACCEPTED_SALES, SalesBatch

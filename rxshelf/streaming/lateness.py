@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rxshelf.functions.amounts import or_zero
 from rxshelf.functions.bitsets import distinct_in_word, word_of
 from rxshelf.functions.dates import parse_iso_date, utc_date, utc_hour
-from rxshelf.sources.scratch import materialize
+from rxshelf.scratch import materialize
 from rxshelf.sources.store import Snapshot, Store, Transaction
 from rxshelf.streaming.ledger import Ledger
 from rxshelf.streaming.runner import follow

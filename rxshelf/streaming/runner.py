@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rxshelf.operators.joins import having_keys
-from rxshelf.sources.scratch import materialize
+from rxshelf.scratch import materialize
 from rxshelf.sources.store import Store, Transaction
 
 

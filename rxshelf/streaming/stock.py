@@ -110,7 +110,7 @@ def sales_after_stockout(store: Snapshot) -> DataFrame:
 def _stockout_days(counts: DataFrame, medicines: DataFrame) -> DataFrame:
     """Each stockout under both dates that its 24 hours touch."""
     counted_on = utc_date("counted_at")
-    stockouts = valid_counts(counts.where(F.col("stock_quantity") == 0), medicines).distinct()
+    stockouts = valid_counts(counts.where(F.col("stock_quantity") == 0).distinct(), medicines)
     return stockouts.select(
         F.col("message_id").alias("count_message_id"),
         "medicine_id",

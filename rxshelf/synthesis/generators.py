@@ -10,7 +10,7 @@ from rxshelf.clock import HISTORY_DAYS, today
 from rxshelf.functions.draws import DEFAULT_SEED, Draws
 from rxshelf.operators.ordered import assign_ids, in_order, task_count, total
 from rxshelf.quality.feeds import with_season
-from rxshelf.sources.scratch import materialize
+from rxshelf.scratch import materialize
 
 # What the invented tables look like. Ranges include both ends.
 WAREHOUSES = ("Mumbai-WH", "Delhi-WH", "Bangalore-WH", "Chennai-WH", "Kolkata-WH")

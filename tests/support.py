@@ -25,6 +25,8 @@ STRAINED = {
     MAX_GROUP_ROWS_SETTING: "2",
     MAX_BROADCAST_BYTES_SETTING: "-1",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+    "spark.sql.adaptive.coalescePartitions.minPartitionNum": "4",
     "spark.sql.session.timeZone": "Asia/Kathmandu",
 }
 

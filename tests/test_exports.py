@@ -92,11 +92,13 @@ def test_an_unknown_report_is_refused(given, tmp_path):
 
 
 def test_the_valuation_has_a_folder_for_each_present_warehouse(given, tmp_path):
-    for warehouses in (["Closed"], ["North", "north", "North ", "a/b"]):
+    present = ["North", "north", "North ", "a/b", "Süd", "S~C3~BCd", "é" * 300]
+    for warehouses in (["Closed"], present):
         stock = [{"warehouse_location": name} for name in warehouses]
         data = given(medicines=[{}], inventory=stock)
         exports.export_stock_valuation(data.inventory, data.medicines, str(tmp_path))
         folders = [path for path in latest(tmp_path / "stock_valuation").iterdir() if path.is_dir()]
+        assert all(folder.name.isascii() for folder in folders)
         assert sorted(records(only_file(folder))[1][1] for folder in folders) == sorted(warehouses)
 
 

@@ -115,6 +115,17 @@ def test_one_bad_line_refuses_its_whole_price_list(given):
     assert values(store.read(feeds.REFUSED_OFFER_BATCHES)) == [(1, "bad_cost", 1)]
 
 
+def test_a_refused_price_list_is_taken_once_its_medicine_is_known(given):
+    data = given(offer_feed=[{}], catalog_feed=[{"id": 1}])
+    store = data.working_copy("medicines", "suppliers")
+    run(store, feeds.append_offer_batches, data.read("offer_feed"))
+    assert values(store.read(feeds.REFUSED_OFFER_BATCHES)) == [(1, "unknown_medicine", 1)]
+    run(store, feeds.merge_catalog, data.read("catalog_feed"))
+    run(store, feeds.append_offer_batches, data.read("offer_feed"))
+    assert store.read("suppliers").count() == 1
+    assert store.read(feeds.REFUSED_OFFER_BATCHES).isEmpty()
+
+
 def test_a_deletion_stopped_midway_leaves_no_orphans(given, monkeypatch):
     data = given(medicines=[{}], inventory=[{}], suppliers=[{}], medicine_removals=[{}])
     store, delete = data.working_copy(*STORE_SCHEMAS), tables.delete

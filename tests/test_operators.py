@@ -51,7 +51,9 @@ def test_running_aggregates(skewed, skewed_rows, either_way):
 
 
 def test_a_carry_passes_over_ranges_that_a_filter_emptied(skewed, strained):
-    ends = ordered.in_order(skewed, [], ["turn"]).where(F.col("turn").isin(1, 299))
+    in_ranges = ordered.in_order(skewed, [], ["turn"])
+    assert in_ranges.rows.select(F.spark_partition_id()).distinct().count() > 2
+    ends = in_ranges.where(F.col("turn").isin(1, 299))
     found = ends.before(previous=ordered.highest("turn")).rows
     assert sorted(values(found, "turn", "previous")) == [(1, None), (299, 1)]
 

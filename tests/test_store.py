@@ -5,9 +5,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from rxshelf.scratch import checkpoint_dir
 from rxshelf.sources.changes import delete, upsert
 from rxshelf.sources.dataset import Dataset
-from rxshelf.sources.scratch import checkpoint_dir
 from tests.support import values
 
 

@@ -1,27 +1,18 @@
-"""Products and manufacturers that were typed in more than once."""
+"""Products that were typed in more than once."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rxshelf.functions.shelf import is_low
 from rxshelf.functions.text import squash
 from rxshelf.operators.components import connected_components
 from rxshelf.operators.joins import lookup
+from rxshelf.operators.selection import sum_by, union_all
 from rxshelf.operators.typos import TYPO_KEY, with_typo_keys
 from rxshelf.scratch import materialize
 
 _PRODUCT = ["manufacturer_name", "pack_size_label", "short_composition1", "short_composition2"]
 
-# Words in company names, and the short forms that mean the same.
-COMPANY_ABBREVIATIONS = {
-    "and": "&",
-    "company": "co",
-    "corporation": "corp",
-    "incorporated": "inc",
-    "laboratories": "labs",
-    "limited": "ltd",
-    "private": "pvt",
-}
-
 
 def duplicate_listing_groups(medicines: DataFrame) -> DataFrame:
     """Groups of listings that are one product retyped, each named by its smallest id.
@@ -46,77 +37,31 @@ def duplicate_listing_groups(medicines: DataFrame) -> DataFrame:
     return lookup(listings, repeated, spelled).select("medicine_id", "group_id", "group_size")
 
 
-def _typo_links(spellings: DataFrame) -> DataFrame:
-    """Links from each spelling to the first of those it shares a typo key with."""
-    keyed = with_typo_keys(spellings, "name", *_PRODUCT)
-    return keyed.select("node", F.min("node").over(Window.partitionBy(*TYPO_KEY)).alias("first"))
-
-
-def manufacturer_name_resolution(
-    medicines: DataFrame, min_dominance: float = 2, min_length: int = 8
+def merged_listing_totals(
+    medicines: DataFrame, inventory: DataFrame, sales: DataFrame
 ) -> DataFrame:
-    """Each spelling of a manufacturer, its number of `medicines` and its `canonical_name`.
+    """The stock and sales of each group of retyped listings, counted together.
 
-    Spellings that differ only in case, spacing, punctuation or a company abbreviation are one
-    name. A name one edit from another is a typo of it only if that one lists at least
-    `min_dominance` times as many medicines, so two established firms with like names stay
-    apart. Nor are names under `min_length` characters, or with different digits, taken as typos.
-    The canonical name is the most used spelling; `match_kind` is canonical, formatting or typo.
+    `covered_by_twin` marks a group in which a listing is below its reorder level, over all its
+    stock rows, although the group as a whole is not: there is no need to buy.
     """
-    spellings = materialize(
-        medicines.dropna(subset="manufacturer_name")
-        .groupBy("manufacturer_name")
-        .agg(F.count("*").alias("medicines"))
-        .withColumn("plain", _plain_company_name(F.col("manufacturer_name")))
-    )
-    usage = F.struct(-F.col("medicines"), "manufacturer_name")
-    names = spellings.groupBy("plain").agg(
-        F.sum("medicines").alias("medicines"), F.min(usage)["manufacturer_name"].alias("spelling")
-    )
-    components = connected_components(_likely_typos(names, min_dominance, min_length))
-    names = names.join(components.toDF("plain", "firm"), "plain", "left")
-    names = names.withColumn("firm", F.coalesce("firm", "plain"))
-    leaders = names.groupBy("firm").agg(
-        F.min(F.struct(-F.col("medicines"), "plain", "spelling")).alias("leader")
-    )
-    canonical = lookup(names, leaders, "firm").select("plain", "leader")
-    match_kind = (
-        F.when(F.col("manufacturer_name") == F.col("leader.spelling"), "canonical")
-        .when(F.col("plain") == F.col("leader.plain"), "formatting")
-        .otherwise("typo")
+    stock = inventory.select("medicine_id", "stock_quantity", "reorder_level")
+    sold = sales.select("medicine_id", F.col("quantity_sold").alias("units_sold"))
+    listings = (
+        duplicate_listing_groups(medicines)
+        .join(sum_by(union_all([stock, sold]), "medicine_id"), "medicine_id", "left")
+        .fillna(0)
     )
-    return lookup(spellings, canonical, "plain").select(
-        "manufacturer_name",
-        F.col("leader.spelling").alias("canonical_name"),
-        match_kind.alias("match_kind"),
-        "medicines",
+    is_covered = F.bool_or(is_low()) & (F.sum("stock_quantity") >= F.sum("reorder_level"))
+    return listings.groupBy("group_id", "group_size").agg(
+        F.sum("stock_quantity").alias("stock_units"),
+        F.sum("reorder_level").alias("reorder_level"),
+        F.sum("units_sold").alias("units_sold"),
+        is_covered.alias("covered_by_twin"),
     )
 
 
-def with_canonical_manufacturers(medicines: DataFrame) -> DataFrame:
-    """The catalog with one spelling per manufacturer, ready for any report that groups by it."""
-    names = manufacturer_name_resolution(medicines).select("manufacturer_name", "canonical_name")
-    renamed = lookup(medicines, names, "manufacturer_name", "left")
-    return renamed.withColumn("manufacturer_name", F.col("canonical_name")).drop("canonical_name")
-
-
-def _plain_company_name(name: Column) -> Column:
-    plain = F.lower(name)
-    for word, short in COMPANY_ABBREVIATIONS.items():
-        plain = F.regexp_replace(plain, rf"\b{word}\b", short)
-    return F.regexp_replace(plain, r"[^\p{L}\p{M}\p{N}&]+", "")
-
-
-def _likely_typos(names: DataFrame, min_dominance: float, min_length: int) -> DataFrame:
-    """At most one link from each name: to the most used name one edit away, if that dominates."""
-    long_names = names.where(F.length("plain") >= min_length).withColumn(
-        "digits", F.regexp_replace("plain", r"\P{N}+", "")
-    )
-    usage = F.struct("medicines", "plain")
-    return (
-        with_typo_keys(long_names, "plain", "digits")
-        .withColumn("source", F.max(usage).over(Window.partitionBy(*TYPO_KEY)))
-        .where(F.col("source.medicines") >= F.col("medicines") * min_dominance)
-        .groupBy("plain")
-        .agg(F.max("source")["plain"].alias("source"))
-    )
+def _typo_links(spellings: DataFrame) -> DataFrame:
+    """Links from each spelling to the first of those it shares a typo key with."""
+    keyed = with_typo_keys(spellings, "name", *_PRODUCT)
+    return keyed.select("node", F.min("node").over(Window.partitionBy(*TYPO_KEY)).alias("first"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rxshelf.functions.text import pack_form, pack_size, squash
 from rxshelf.operators.joins import lookup
 from rxshelf.operators.ordered import medians
+from rxshelf.scratch import materialize
 
 _PEERS = ["composition1", "composition2", "pack_form"]
 
@@ -15,15 +16,16 @@ def unit_price_outliers(medicines: DataFrame, factor: float = 3, min_peers: int
 
     Peers have the same composition and the same kind of pack, in any size.
     """
-    size, price = pack_size("pack_size_label"), F.col("price_inr")
-    listings = medicines.where((price > 0) & (size > 0) & F.isnotnull("short_composition1")).select(
+    size, price = F.col("pack_size"), F.col("price_inr")
+    parsed = medicines.where((price > 0) & F.isnotnull("short_composition1")).select(
         "medicine_id",
-        size.alias("pack_size"),
-        F.try_divide(price, size).alias("unit_price"),
+        price,
+        pack_size("pack_size_label").alias("pack_size"),
         squash("short_composition1").alias("composition1"),
         squash("short_composition2").alias("composition2"),
         pack_form("pack_size_label").alias("pack_form"),
     )
+    listings = materialize(parsed).where(size > 0).withColumn("unit_price", price / size)
     usual = medians(listings, _PEERS, "unit_price").where(F.col("row_count") >= min_peers)
     unit_price, median = F.col("unit_price"), F.col("median")
     return (

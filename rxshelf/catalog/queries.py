@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxshelf.catalog import cleaning, comparison, duplicates, prices, search
+from rxshelf.catalog import cleaning, comparison, duplicates, firms, prices, search
 from rxshelf.sources.catalog_csv import split_fields
 from rxshelf.sources.dataset import Dataset
 from rxshelf.stock.value import inventory_value_by_manufacturer
@@ -43,13 +43,24 @@ def duplicate_listing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.duplicate_listing_groups(Dataset(spark, data_dir).medicines)
 
 
+def merged_listing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock and sales of each retyped product, and where a twin covers a shortage."""
+    data = Dataset(spark, data_dir)
+    return duplicates.merged_listing_totals(data.medicines, data.inventory, data.sales)
+
+
+def supplier_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The canonical name behind each spelling of a supplier, so that none counts as two sources."""
+    return firms.supplier_name_resolution(Dataset(spark, data_dir).suppliers)
+
+
 def manufacturer_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The canonical name behind each spelling of a manufacturer."""
-    return duplicates.manufacturer_name_resolution(Dataset(spark, data_dir).medicines)
+    return firms.manufacturer_name_resolution(Dataset(spark, data_dir).medicines)
 
 
 def inventory_value_by_resolved_manufacturer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every manufacturer's stock value, with all its spellings counted together."""
     data = Dataset(spark, data_dir)
-    medicines = duplicates.with_canonical_manufacturers(data.medicines)
+    medicines = firms.with_canonical_names(data.medicines, "manufacturer_name")
     return inventory_value_by_manufacturer(data.inventory, medicines, limit=None)

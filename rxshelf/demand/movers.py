@@ -2,13 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxshelf import clock
 from rxshelf.clock import HISTORY_DAYS, RECENT_DAYS
 from rxshelf.demand.totals import daily_history, named_top_sellers, units_sold
-from rxshelf.functions.amounts import rounded_ratio, sum_if
+from rxshelf.functions.amounts import or_zero, rounded_ratio, sum_if
 from rxshelf.functions.dates import month_start
 from rxshelf.operators.selection import top, top_per_group
 from rxshelf.scratch import materialize
@@ -64,34 +64,29 @@ def calendar_sales_velocity(
 ) -> DataFrame:
     """Every medicine's daily units since its first sale, zeros included, with a rolling mean.
 
-    Each selling day is given the few selling days before it and is then repeated over the quiet
-    days that follow. The far more numerous gapless rows are thus never shuffled or sorted.
+    Each selling day works out the window's units for itself and for the quiet days after it, and
+    is then repeated over those. The far more numerous gapless rows are never shuffled or sorted.
     """
-    by_date = Window.partitionBy("medicine_id").orderBy("day")
-    sold = F.struct("day", "day_qty")
-    recent = {f"recent{back}": F.lag(sold, back).over(by_date) for back in range(window_days)}
+    by_date, day = Window.partitionBy("medicine_id").orderBy("day"), F.col("day")
+    window_units = [
+        F.sum("day_qty").over(by_date.rangeBetween(quiet_days + 1 - window_days, 0))
+        for quiet_days in range(window_days)
+    ]
     selling_days = daily_history(sales, as_of, history_days).withColumns(
-        recent
-        | {
-            "first_day": F.first("day").over(by_date),
-            "next_day": F.lead("day", default=history_days).over(by_date),
+        {
+            "window_units": F.array(*window_units),
+            "days_on_sale": day - F.first(day).over(by_date) + 1,
+            "gap": (F.lead(day, default=history_days).over(by_date) - day).cast("int"),
         }
     )
-    day = F.col("each_day")
-
-    def units_since(first: Column, *selling: str) -> Column:
-        return sum(
-            F.when(F.col(name)["day"] >= first, F.col(name)["day_qty"]).otherwise(0)
-            for name in selling
-        )
-
-    window_start = F.greatest(day - (window_days - 1), "first_day")
-    every_day = F.explode(F.sequence("day", F.col("next_day") - 1))
-    return selling_days.withColumn("each_day", every_day).select(
+    quiet = F.col("quiet_days")
+    days_in_window = F.least(F.col("days_on_sale") + quiet, F.lit(window_days))
+    every_day = F.explode(F.sequence(F.lit(0), F.col("gap") - 1))
+    return selling_days.withColumn("quiet_days", every_day).select(
         "medicine_id",
-        F.date_add("sale_date", (day - F.col("day")).cast("int")).alias("sale_date"),
-        units_since(day, "recent0").alias("day_qty"),
-        (units_since(window_start, *recent) / (day - window_start + 1)).alias("rolling_7d_avg"),
+        F.date_add("sale_date", quiet).alias("sale_date"),
+        F.when(quiet == 0, F.col("day_qty")).otherwise(0).alias("day_qty"),
+        (or_zero(F.get("window_units", quiet)) / days_in_window).alias("rolling_7d_avg"),
     )
 
 

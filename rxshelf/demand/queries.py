@@ -5,7 +5,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rxshelf.clock import SNAPSHOT_TIME
-from rxshelf.demand import movers, revenue, seasons, similarity, sketches, spikes, totals, trends
+from rxshelf.demand import (
+    movers,
+    patterns,
+    revenue,
+    seasons,
+    similarity,
+    sketches,
+    spikes,
+    totals,
+    trends,
+)
 from rxshelf.sources.dataset import Dataset
 
 
@@ -168,3 +178,26 @@ def approx_heavy_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_demand_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each regular seller, five whose demand moves alike, to restock them together."""
     return similarity.similar_demand_neighbours(Dataset(spark, data_dir).sales)
+
+
+def demand_pattern_classes(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """Medicines classed as smooth, intermittent, erratic or lumpy, to choose their forecast by."""
+    return patterns.demand_pattern_classes(Dataset(spark, data_dir).sales, as_of)
+
+
+def bulk_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single sales far above their medicine's usual size, which distort spikes and rates."""
+    return patterns.bulk_orders(Dataset(spark, data_dir).sales)
+
+
+def launch_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's newly selling medicines keep selling, and how much."""
+    return patterns.launch_cohorts(Dataset(spark, data_dir).sales)
+
+
+def ingredient_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each ingredient depends on one manufacturer, as a warning of shortages."""
+    data = Dataset(spark, data_dir)
+    return patterns.ingredient_concentration(data.sales, data.medicines)

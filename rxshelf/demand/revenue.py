@@ -12,6 +12,7 @@ from rxshelf.functions.text import parse_price
 from rxshelf.operators.joins import lookup
 from rxshelf.operators.ordered import in_order, total
 from rxshelf.operators.selection import union_all
+from rxshelf.procurement.offers import lowest_cost
 from rxshelf.quality.feeds import accepted_sales, well_formed_sales
 
 
@@ -46,8 +47,7 @@ def manufacturer_monthly_revenue(
     sales: DataFrame, medicines: DataFrame, suppliers: DataFrame
 ) -> DataFrame:
     """Each manufacturer's monthly units, revenue, margin at the cheapest offer, and growth."""
-    cheapest = suppliers.groupBy("medicine_id").agg(F.min("unit_cost").alias("unit_cost"))
-    terms = medicines.join(cheapest, "medicine_id", "left").select(
+    terms = medicines.join(lowest_cost(suppliers), "medicine_id", "left").select(
         "medicine_id",
         "manufacturer_name",
         exact_money("price_inr").alias("price"),

@@ -1,6 +1,6 @@
 """Demand figures from small mergeable summaries, where a bounded error is acceptable."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxshelf.demand.totals import daily_sales, units_sold
@@ -12,7 +12,7 @@ _HLL_BITS = 14
 # How many days before a date each assortment figure reaches back.
 ASSORTMENT_RANGES = {"medicines_1d": 0, "medicines_7d": 6, "medicines_90d": 90}
 
-_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+_PERCENTILES = (50, 90, 99)
 
 
 def approx_medicines_sold(sales: DataFrame, medicines: DataFrame) -> DataFrame:
@@ -56,16 +56,25 @@ def rolling_assortment(sketches: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_demand_quantiles(sales: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Quantiles of medicines' daily units in each month, within 1/`accuracy` in rank."""
-    quantiles = F.percentile_approx("day_qty", list(_QUANTILES.values()), accuracy)
+def approx_daily_demand_quantiles(sales: DataFrame) -> DataFrame:
+    """Quantiles of medicines' daily units in each month, each the value at the nearest rank.
+
+    The summary is a histogram, which merges faster than a quantile sketch and stays short:
+    n different daily totals take at least n²/2 units sold.
+    """
+    month = month_start("sale_date").alias("month")
+    histogram = daily_sales(sales).groupBy(month, "day_qty").count()
+    in_month = Window.partitionBy("month")
+    reached = F.sum("count").over(in_month.orderBy("day_qty")) * 100 / F.sum("count").over(in_month)
+    quantiles = [
+        F.min(F.when(F.col("percent_reached") >= percent, F.col("day_qty"))).alias(f"p{percent}")
+        for percent in _PERCENTILES
+    ]
     return (
-        daily_sales(sales)
-        .groupBy(month_start("sale_date").alias("month"))
+        histogram.withColumn("percent_reached", reached)
+        .groupBy("month")
         .agg(
-            F.count("*").alias("medicine_days"),
-            *(quantiles[position].alias(name) for position, name in enumerate(_QUANTILES)),
-            F.max("day_qty").alias("max_day_qty"),
+            F.sum("count").alias("medicine_days"), *quantiles, F.max("day_qty").alias("max_day_qty")
         )
         .withColumn("month", month_key("month"))
     )

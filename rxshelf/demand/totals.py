@@ -30,12 +30,27 @@ def daily_sales(sales: DataFrame) -> DataFrame:
     )
 
 
+def in_history(sales: DataFrame, as_of: datetime, history_days: int) -> DataFrame:
+    """The sales of the `history_days` up to and including today."""
+    first_day = clock.days_ago(as_of, history_days - 1)
+    return sales.where(F.col("sale_date").between(first_day, clock.today(as_of)))
+
+
 def daily_history(sales: DataFrame, as_of: datetime, history_days: int) -> DataFrame:
     """`daily_sales` over the days up to and including today, numbered from 0 in `day`."""
-    first_day = clock.days_ago(as_of, history_days - 1)
-    in_history = sales.where(F.col("sale_date").between(first_day, clock.today(as_of)))
-    day = F.datediff("sale_date", F.lit(first_day)).cast("long")
-    return daily_sales(in_history).withColumn("day", day)
+    day = F.datediff("sale_date", F.lit(clock.days_ago(as_of, history_days - 1))).cast("long")
+    return daily_sales(in_history(sales, as_of, history_days)).withColumn("day", day)
+
+
+def daily_moments(history_days: int) -> list[Column]:
+    """Aggregates over a medicine's `daily_history`: its `mean_daily` and `stddev_daily` units."""
+    selling_share = F.count("*") / history_days
+    # Pools the selling days with the zeros of all other days.
+    variance = selling_share * (F.var_pop("day_qty") + F.avg("day_qty") ** 2 * (1 - selling_share))
+    return [
+        (F.sum("day_qty") / history_days).alias("mean_daily"),
+        F.sqrt(variance).alias("stddev_daily"),
+    ]
 
 
 def with_selling_days(sales: DataFrame, **sums: Column) -> DataFrame:

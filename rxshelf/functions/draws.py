@@ -6,7 +6,6 @@ retried. Draws with different tags are independent.
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,17 +15,25 @@ from rxshelf.functions import ColumnOrName, as_column
 DEFAULT_SEED = 42
 
 
-@dataclass(frozen=True)
+def portable_draw(key: ColumnOrName, tag: str, seed: int = DEFAULT_SEED) -> Column:
+    """A share from 0 up to 1: the first 8 hex digits of the MD5 of `<seed>:<tag>:<key>`.
+
+    Any other system can repeat this draw, but it takes many times as long as those of `Draws`.
+    """
+    text = F.concat(F.lit(f"{seed}:{tag}:"), as_column(key).cast("string"))
+    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long") / 2**32
+
+
 class Draws:
-    """The draws of the row identified by `key`."""
+    """The draws of the row that the integer `key` columns identify."""
 
-    key: ColumnOrName
-    seed: int = DEFAULT_SEED
+    def __init__(self, *key: ColumnOrName, seed: int = DEFAULT_SEED):
+        self._key = [as_column(part).cast("long") for part in key]
+        self._seed = seed
 
     def bits(self, tag: str) -> Column:
-        """32 bits: the first 8 hex digits of the MD5 of `<seed>:<tag>:<key>`."""
-        text = F.concat(F.lit(f"{self.seed}:{tag}:"), as_column(self.key).cast("string"))
-        return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long")
+        """32 bits: the upper half of the xxHash64 of `<seed>:<tag>` and the key."""
+        return F.shiftrightunsigned(F.xxhash64(F.lit(f"{self._seed}:{tag}"), *self._key), 32)
 
     def uniform(self, tag: str) -> Column:
         """A double strictly between 0 and 1."""

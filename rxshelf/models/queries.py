@@ -35,6 +35,12 @@ def missing_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.missing_price_model(Dataset(spark, data_dir).medicines)
 
 
+def estimated_stock_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same model put to use: each warehouse's stock value with its unpriced stock included."""
+    data = Dataset(spark, data_dir)
+    return prices.estimated_stock_value(data.inventory, data.medicines)
+
+
 def discontinuation_risk_model(
     spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
 ) -> DataFrame:

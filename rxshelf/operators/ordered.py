@@ -1,9 +1,9 @@
 """Running totals, ranks, ids and medians over groups of any size.
 
 A window sorts each group in a single task. That is right for groups bounded by the calendar, but
-not where one medicine, supplier or stock row may hold a third of a table. Here such a table is
-cut into ranges of its sort order; each range runs its own window and is then handed what the
-ranges before it add up to.
+not where one medicine, supplier or stock row may hold a third of a table. Here such a hot group
+is cut into ranges of its sort order; each range runs its own window and is then handed what the
+ranges before it add up to. All other groups get a plain window.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from rxshelf.functions import ColumnOrName
 from rxshelf.functions.amounts import or_zero
-from rxshelf.operators.joins import lookup
+from rxshelf.operators.joins import broadcast_if_small, lookup
+from rxshelf.operators.selection import union_all
 from rxshelf.scratch import materialize
 
 # Session setting: the most rows of one group that a single task may sort. By default that is
@@ -23,6 +24,9 @@ from rxshelf.scratch import materialize
 MAX_GROUP_ROWS_SETTING = "spark.rxshelf.maxGroupRows"
 DEFAULT_GROUP_ROWS = 100_000
 
+# Group sizes are estimated from a sample in which a hot group has at least about this many rows.
+_ROWS_TO_SPOT = 1_000
+
 _RANGE = "_range"
 _ALL = "_all"
 
@@ -56,44 +60,48 @@ def highest(value: ColumnOrName) -> Running:
 class OrderedGroups:
     """Rows in groups, each group in ascending order. Made by `in_order` or `in_bounded_groups`."""
 
-    _rows: DataFrame
+    _parts: Sequence[DataFrame]
     _keys: Sequence[str]
     _order: Sequence[ColumnOrName]
 
     @property
     def rows(self) -> DataFrame:
         """The rows, with the columns added so far."""
-        return self._rows.drop(_RANGE, _ALL)
+        return union_all(part.drop(_RANGE, _ALL) for part in self._parts)
 
     def where(self, condition: Column) -> "OrderedGroups":
         """Keep the rows that meet a condition."""
-        return replace(self, _rows=self._rows.where(condition))
+        return replace(self, _parts=[part.where(condition) for part in self._parts])
 
     def before(self, **columns: Running) -> "OrderedGroups":
         """Add columns that aggregate the earlier rows of each row's group, not the row itself."""
-        return self._scan(columns, F.asc)
+        return replace(self, _parts=[self._scan(part, columns, F.asc) for part in self._parts])
 
     def after(self, **columns: Running) -> "OrderedGroups":
         """Add columns that aggregate the later rows of each row's group, not the row itself."""
-        return self._scan(columns, F.desc)
+        return replace(self, _parts=[self._scan(part, columns, F.desc) for part in self._parts])
 
-    def _scan(self, columns: dict[str, Running], direction: Direction) -> "OrderedGroups":
-        rows, keys = self._rows, list(self._keys)
+    def _scan(
+        self, rows: DataFrame, columns: dict[str, Running], direction: Direction
+    ) -> DataFrame:
+        keys = list(self._keys)
         carried = dict.fromkeys(columns, F.lit(None))
         if _RANGE in rows.columns:
             keys.append(_RANGE)
-            rows = lookup(rows, F.broadcast(self._carries(columns, direction)), keys, "left")
+            rows = lookup(rows, F.broadcast(self._carries(rows, columns, direction)), keys, "left")
             carried = {name: F.col("_carry")[name] for name in columns}
         passed = _passed_rows(keys, self._order, direction)
         scanned = {
             name: running.combine(running.aggregate(running.value).over(passed), carried[name])
             for name, running in columns.items()
         }
-        return replace(self, _rows=rows.withColumns(scanned).drop("_carry"))
+        return rows.withColumns(scanned).drop("_carry")
 
-    def _carries(self, columns: dict[str, Running], direction: Direction) -> DataFrame:
+    def _carries(
+        self, rows: DataFrame, columns: dict[str, Running], direction: Direction
+    ) -> DataFrame:
         """What a group brings into a range. Only one group can cross in: a row per range."""
-        per_range = self._rows.groupBy(*self._keys, _RANGE).agg(
+        per_range = rows.groupBy(*self._keys, _RANGE).agg(
             *(running.aggregate(running.value).alias(name) for name, running in columns.items())
         )
         passed = _passed_rows(self._keys, [_RANGE], direction)
@@ -109,31 +117,34 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
 
     Without keys, all rows are one group. Computes the rows now, to measure their groups.
     """
-    if keys:
-        rows = materialize(rows)
-        if not has_hot_group(rows, keys):
-            return in_bounded_groups(rows, keys, order)
-    else:
-        rows, keys = rows.withColumn(_ALL, F.lit(True)), [_ALL]
-    ranges = rows.repartitionByRange(*keys, *order)
-    # Range bounds are sampled anew on each run of a plan; the checkpoint fixes one set of them.
-    numbered = materialize(ranges.withColumn(_RANGE, F.spark_partition_id()))
-    return OrderedGroups(numbered, keys, order)
+    if not keys:
+        whole = rows.withColumn(_ALL, F.lit(True))
+        return OrderedGroups([_in_ranges(whole, order)], [_ALL], order)
+    ordinary, hot = split_hot_groups(rows, keys)
+    parts = [ordinary] if hot is None else [ordinary, _in_ranges(hot, [*keys, *order])]
+    return OrderedGroups(parts, keys, order)
 
 
 def in_bounded_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
 ) -> OrderedGroups:
     """`in_order` for groups known to be small, such as a row per day. Computes nothing yet."""
-    return OrderedGroups(rows, keys, order)
+    return OrderedGroups([rows], keys, order)
+
+
+def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """Compute the rows, and part those of ordinary groups from those of hot ones, if any is hot."""
+    rows = materialize(rows)
+    if not has_hot_group(rows, keys):
+        return rows, None
+    hot_keys = broadcast_if_small(_hot_keys(rows, keys))
+    return lookup(rows, hot_keys, keys, "left_anti"), lookup(rows, hot_keys, keys, "left_semi")
 
 
 def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether some group has too many rows for one task to sort."""
-    sizes = rows.groupBy(*keys).count()
-    largest, row_count = sizes.agg(or_zero(F.max("count")), or_zero(F.sum("count"))).first()
-    by_default = max(DEFAULT_GROUP_ROWS, 2 * row_count // task_count(rows))
-    return largest > int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(by_default)))
+    too_large = F.max("_size") > _group_limit(rows, F.sum("_size"))
+    return bool(_estimated_sizes(rows, keys).agg(too_large).first()[0])
 
 
 def task_count(rows: DataFrame) -> int:
@@ -151,17 +162,19 @@ def assign_ids(
 
 def with_ranks(rows: DataFrame, keys: Sequence[str], **ranked_by: str) -> DataFrame:
     """Add ascending ranks within each group, one per named column. Ties share a rank."""
-    rows = materialize(rows)
-    if not has_hot_group(rows, keys):
-        group = Window.partitionBy(*keys)
-        ranks = {name: F.rank().over(group.orderBy(by)) for name, by in ranked_by.items()}
-        return rows.withColumns({name: rank.cast("long") for name, rank in ranks.items()})
-    ranked = rows
+    ordinary, hot = split_hot_groups(rows, keys)
+    group = Window.partitionBy(*keys)
+    ordinary = ordinary.withColumns(
+        {name: F.rank().over(group.orderBy(by)).cast("long") for name, by in ranked_by.items()}
+    )
+    if hot is None:
+        return ordinary
+    ranked = hot
     for name, by in ranked_by.items():
-        values = _value_counts(rows, keys, by).before(_below=total("count")).rows
+        values = _value_counts(hot, keys, by).before(_below=total("count")).rows
         ranks = values.select(*keys, by, (F.col("_below") + 1).alias(name))
         ranked = lookup(ranked, ranks, [*keys, by])
-    return ranked
+    return ordinary.unionByName(ranked)
 
 
 def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -177,6 +190,34 @@ def _value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> OrderedGr
     return in_order(rows.groupBy(*keys, value).count(), keys, [value])
 
 
+def _in_ranges(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    # Range bounds are sampled anew on each run of a plan; the checkpoint fixes one set of them.
+    return materialize(rows.repartitionByRange(*order).withColumn(_RANGE, F.spark_partition_id()))
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    sizes = _estimated_sizes(rows, keys)
+    row_count = sizes.select(F.sum("_size")).scalar()
+    return sizes.where(F.col("_size") > _group_limit(rows, row_count)).select(*keys)
+
+
+def _estimated_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `_size` of the larger groups. The sample decides how rows are sorted, never a result."""
+    least_limit = _configured_limit(rows) or DEFAULT_GROUP_ROWS
+    rate = min(1.0, _ROWS_TO_SPOT / least_limit)
+    return rows.sample(rate, seed=0).groupBy(*keys).agg((F.count("*") / rate).alias("_size"))
+
+
+def _group_limit(rows: DataFrame, row_count: Column) -> Column:
+    if limit := _configured_limit(rows):
+        return F.lit(limit)
+    return F.greatest(row_count * 2 / task_count(rows), F.lit(DEFAULT_GROUP_ROWS))
+
+
+def _configured_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, "0"))
+
+
 def _passed_rows(
     keys: Sequence[str], order: Sequence[ColumnOrName], direction: Direction
 ) -> WindowSpec:

@@ -20,3 +20,8 @@ def for_each(
     with ThreadPoolExecutor(_MOST_AT_ONCE) as pool:
         started = {name: pool.submit(inheritable_thread_target(spark)(job), name) for name in names}
     return {name: outcome.result() for name, outcome in started.items()}
+
+
+def together(spark: SparkSession, *jobs: Callable[[], object]) -> None:
+    """Run different jobs concurrently. The first failure is raised once all ended."""
+    for_each(spark, jobs, lambda job: job())

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from rxshelf.functions import ColumnOrName
 
+# `top_joined` first tries this many candidates for each row that it is to return.
+_CANDIDATES_PER_ROW = 10
+
 
 def top(rows: DataFrame, limit: int | None, *order: ColumnOrName) -> DataFrame:
     """The first `limit` rows in an order, or all of them, sorted, if `limit` is None."""
@@ -15,6 +18,22 @@ def top(rows: DataFrame, limit: int | None, *order: ColumnOrName) -> DataFrame:
     return ordered if limit is None else ordered.limit(limit)
 
 
+def top_joined(
+    rows: DataFrame, facts: DataFrame, key: str, limit: int | None, *order: ColumnOrName
+) -> DataFrame:
+    """`top` of the rows joined to their `facts`, in an order of the rows' own that has no ties.
+
+    The few best rows are tried first, in a broadcast, so that neither table is shuffled. All rows
+    are joined only if too few of those find their facts. Counts them now.
+    """
+    if limit is not None:
+        candidates = top(rows, limit * _CANDIDATES_PER_ROW, *order)
+        matched = facts.join(F.broadcast(candidates), key)
+        if matched.count() >= limit:
+            return top(matched, limit, *order)
+    return top(rows.join(facts, key), limit, *order)
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], n: int, place: str
 ) -> DataFrame:
@@ -27,6 +46,16 @@ def top_per_group(
     return kept.withColumn(place, F.col(place).cast("long"))
 
 
+def best_two(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per key, the `order` columns of its lowest row as `best` and of the next as `runner_up`."""
+    entry = F.struct(*order)
+    return (
+        top_per_group(rows, keys, order, 2, "_place")
+        .groupBy(*keys)
+        .agg(F.min(entry).alias("best"), F.when(F.count("*") > 1, F.max(entry)).alias("runner_up"))
+    )
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row that is lowest in the `order` columns."""
     return _one_per_key(rows, keys, order, F.min)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rxshelf.catalog.cleaning import clean_catalog
 from rxshelf.operators.joins import lookup
 from rxshelf.operators.ordered import assign_ids
+from rxshelf.operators.parallel import together
 from rxshelf.operators.selection import last_per_key, union_all
 from rxshelf.plans.derived import fold_in_sales
 from rxshelf.plans.tables import laid_out
@@ -26,9 +27,12 @@ def append_sales(tx: Transaction, sales_feed: DataFrame) -> None:
     tx.require("sales_transactions")
     medicines = tx.read("medicines")
     invalid = feeds.invalid_messages("sales_transactions", sales_feed, medicines)
-    append_new(tx, SALES_QUARANTINE, invalid, "message_id")
     accepted = laid_out("sales_transactions", feeds.accepted_sales(sales_feed, medicines))
-    fold_in_sales(tx, append_new(tx, "sales_transactions", accepted, "transaction_id"))
+    together(
+        tx.spark,
+        lambda: append_new(tx, SALES_QUARANTINE, invalid, "message_id"),
+        lambda: fold_in_sales(tx, append_new(tx, "sales_transactions", accepted, "transaction_id")),
+    )
 
 
 def quarantine_sales(tx: Transaction, sales_feed: DataFrame) -> None:
@@ -55,9 +59,12 @@ def merge_stock(tx: Transaction, stock_feed: DataFrame) -> None:
     tx.require("inventory")
     medicines = tx.read("medicines")
     invalid = feeds.invalid_messages("inventory", stock_feed, medicines)
-    append_new(tx, STOCK_QUARANTINE, invalid, "message_id")
     latest = last_per_key(feeds.valid_counts(stock_feed, medicines), ["inventory_id"], version)
-    upsert_newer(tx, "inventory", latest, "inventory_id", version)
+    together(
+        tx.spark,
+        lambda: append_new(tx, STOCK_QUARANTINE, invalid, "message_id"),
+        lambda: upsert_newer(tx, "inventory", latest, "inventory_id", version),
+    )
 
 
 def merge_offers(tx: Transaction, offer_feed: DataFrame) -> None:

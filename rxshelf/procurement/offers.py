@@ -18,6 +18,11 @@ def fastest_lead_time(suppliers: DataFrame) -> DataFrame:
     return suppliers.groupBy("medicine_id").agg(F.min("lead_time_days").alias("lead_time_days"))
 
 
+def lowest_cost(suppliers: DataFrame) -> DataFrame:
+    """Each medicine's lowest `unit_cost`."""
+    return suppliers.groupBy("medicine_id").agg(F.min("unit_cost").alias("unit_cost"))
+
+
 def supplier_cost_ranking(
     sales: DataFrame, medicines: DataFrame, suppliers: DataFrame, top_n: int = 10
 ) -> DataFrame:

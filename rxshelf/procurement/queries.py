@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rxshelf.clock import SNAPSHOT_TIME
-from rxshelf.procurement import offers, reorder, replenishment, suppliers
+from rxshelf.procurement import backtests, buying, offers, reorder, replenishment, suppliers
 from rxshelf.sources.dataset import Dataset
 
 
@@ -26,7 +26,7 @@ def reorder_rule_backtest(
 ) -> DataFrame:
     """How often the reorder quantity would have fallen short of past demand."""
     data = Dataset(spark, data_dir)
-    return reorder.reorder_rule_backtest(data.sales, data.suppliers, as_of)
+    return backtests.reorder_rule_backtest(data.sales, data.suppliers, as_of)
 
 
 def safety_stock_levels(
@@ -37,6 +37,29 @@ def safety_stock_levels(
     return reorder.safety_stock_levels(data.sales, data.suppliers, data.inventory, as_of)
 
 
+def reorder_level_backtest(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """Last year's fill rate under the stored reorder levels, and under the derived ones."""
+    data = Dataset(spark, data_dir)
+    return backtests.reorder_level_backtest(data.sales, data.suppliers, data.inventory, as_of)
+
+
+def economic_order_quantities(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """The offer and lot size at which each medicine costs least to buy, order and hold."""
+    data = Dataset(spark, data_dir)
+    return buying.economic_order_quantities(data.sales, data.medicines, data.suppliers, as_of)
+
+
+def budgeted_purchase_orders(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """The order lines from most to least urgent, and how far down half their cost reaches."""
+    return buying.budgeted_purchase_orders(Dataset(spark, data_dir).tables(), as_of)
+
+
 def joint_replenishment_plan(
     spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
@@ -78,6 +101,12 @@ def sourcing_gaps(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT
     return suppliers.sourcing_gaps(sales, medicines, offered, inventory, as_of)
 
 
+def supplier_loss_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each supplier's loss would cost, and how much demand it would leave without a source."""
+    data = Dataset(spark, data_dir)
+    return suppliers.supplier_loss_impact(data.suppliers, data.sales)
+
+
 def supplier_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten suppliers that together cover most of the demand, to buy from fewer firms."""
     data = Dataset(spark, data_dir)

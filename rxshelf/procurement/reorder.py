@@ -2,12 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxshelf import clock
 from rxshelf.clock import HISTORY_DAYS
-from rxshelf.demand.totals import daily_history, daily_sales, demand_rate, units_sold
+from rxshelf.demand.totals import daily_history, daily_moments, demand_rate, units_sold
 from rxshelf.functions.amounts import or_zero, rupees, sum_if, value_of
 from rxshelf.functions.shelf import is_low, is_usable
 from rxshelf.operators.joins import lookup
@@ -16,6 +16,9 @@ from rxshelf.procurement.offers import fastest_lead_time
 
 SAFETY_DAYS = 7
 
+# Safety stock of this many standard deviations covers about 95% of lead times.
+SAFETY_Z_SCORE = 1.65
+
 
 def recommended_quantity(daily_rate: Column, safety_days: int = SAFETY_DAYS) -> Column:
     """Whole units to order, given the row's `lead_time_days`.
@@ -26,6 +29,22 @@ def recommended_quantity(daily_rate: Column, safety_days: int = SAFETY_DAYS) ->
     return (daily_rate * F.col("lead_time_days") + daily_rate * safety_days).cast("long")
 
 
+def safety_stock(z_score: float = SAFETY_Z_SCORE) -> Column:
+    """Units to keep against swings in demand, given `stddev_daily` and `lead_time_days`."""
+    return F.col("stddev_daily") * z_score * F.sqrt("lead_time_days")
+
+
+def reorder_point(z_score: float = SAFETY_Z_SCORE) -> Column:
+    """The lead time's demand at `mean_daily`, plus the `safety_stock`."""
+    return F.col("mean_daily") * F.col("lead_time_days") + safety_stock(z_score)
+
+
+def stored_reorder_levels(inventory: DataFrame) -> DataFrame:
+    """Each stocked medicine's `stored_reorder_level`, summed over its stock rows."""
+    level = F.sum("reorder_level").alias("stored_reorder_level")
+    return inventory.groupBy("medicine_id").agg(level)
+
+
 def low_row_counts(inventory: DataFrame) -> DataFrame:
     """The number of `low_rows` of each medicine that has any."""
     return inventory.where(is_low()).groupBy("medicine_id").agg(F.count("*").alias("low_rows"))
@@ -127,77 +146,16 @@ def safety_stock_levels(
     suppliers: DataFrame,
     inventory: DataFrame,
     as_of: datetime,
-    z_score: float = 1.65,
+    z_score: float = SAFETY_Z_SCORE,
     history_days: int = HISTORY_DAYS,
 ) -> DataFrame:
-    """Reorder points from each medicine's demand variability, beside its stored reorder levels.
-
-    The default `z_score` covers about 95% of lead times.
-    """
-    selling_share = F.count("*") / history_days
-    # Pools the selling days with the zeros of all other days.
-    variance = selling_share * (F.var_pop("day_qty") + F.avg("day_qty") ** 2 * (1 - selling_share))
-    demand = (
+    """Reorder points from each medicine's demand variability, beside its stored reorder levels."""
+    return (
         daily_history(sales, as_of, history_days)
         .groupBy("medicine_id")
-        .agg(
-            (F.sum("day_qty") / history_days).alias("mean_daily"),
-            F.sqrt(variance).alias("stddev_daily"),
-        )
-    )
-    stored = inventory.groupBy("medicine_id").agg(
-        F.sum("reorder_level").alias("stored_reorder_level")
-    )
-    lead_time = F.col("lead_time_days")
-    return (
-        demand.join(fastest_lead_time(suppliers), "medicine_id")
-        .withColumn("safety_stock", F.col("stddev_daily") * z_score * F.sqrt(lead_time))
-        .withColumn("reorder_point", F.col("mean_daily") * lead_time + F.col("safety_stock"))
-        .join(stored, "medicine_id", "left")
-    )
-
-
-def reorder_rule_backtest(
-    sales: DataFrame,
-    suppliers: DataFrame,
-    as_of: datetime,
-    history_days: int = HISTORY_DAYS,
-    safety_days: int = SAFETY_DAYS,
-) -> DataFrame:
-    """How often the recommended quantity would not have covered a lead time's demand.
-
-    Every run of lead-time days in the history is a period. As a period slides forward its demand
-    changes only when a selling day enters or leaves it, so only those steps are written out.
-    """
-    medicine = Window.partitionBy("medicine_id")
-    lead_time, periods = F.col("lead_time_days"), F.col("periods")
-    rate = F.sum("day_qty").over(medicine) / history_days
-    days = (
-        daily_sales(sales)
-        .join(fastest_lead_time(suppliers).where(lead_time.between(1, history_days)), "medicine_id")
-        .withColumn("recommended_qty", recommended_quantity(rate, safety_days))
-        .withColumn("periods", history_days + 1 - lead_time)
-    )
-
-    # Both steps of a day outside the history are clipped to the same period, and cancel.
-    def step(period: Column, change: Column) -> Column:
-        clipped = F.least(F.greatest(period, F.lit(0)), periods)
-        return F.struct(clipped.alias("period"), change.alias("change"))
-
-    day = F.datediff("sale_date", F.lit(clock.days_ago(as_of, history_days - 1)))
-    steps = F.array(step(day - lead_time + 1, F.col("day_qty")), step(day + 1, -F.col("day_qty")))
-    rule = ["medicine_id", "lead_time_days", "recommended_qty", "periods"]
-    sliding = medicine.orderBy("period")
-    stretches = days.select(*rule, F.inline(steps)).select(
-        *rule,
-        F.sum("change").over(sliding).alias("demand"),
-        (F.lead("period").over(sliding) - F.col("period")).alias("length"),
-    )
-    return (
-        stretches.groupBy(rule)
-        .agg(
-            sum_if(F.col("demand") > F.col("recommended_qty"), "length").alias("short_periods"),
-            F.max("demand").alias("worst_demand"),
-        )
-        .withColumn("service_level", (periods - F.col("short_periods")) / periods)
+        .agg(*daily_moments(history_days))
+        .join(fastest_lead_time(suppliers), "medicine_id")
+        .withColumn("safety_stock", safety_stock(z_score))
+        .withColumn("reorder_point", reorder_point(z_score))
+        .join(stored_reorder_levels(inventory), "medicine_id", "left")
     )

@@ -15,7 +15,7 @@ from rxshelf.functions import shelf
 from rxshelf.functions.amounts import or_zero, quotient, rupees, sum_if, value_of
 from rxshelf.operators.joins import lookup
 from rxshelf.operators.ordered import OrderedGroups, in_order, lowest, total
-from rxshelf.operators.selection import top
+from rxshelf.operators.selection import top, top_joined
 from rxshelf.stock.value import valued_stock
 
 # The levels of the expired stock rollup, in the order of their grouping ids.
@@ -31,9 +31,9 @@ def expiring_soon(
 ) -> DataFrame:
     """The stock rows that expire soonest within the horizon, empty rows included."""
     expiring = inventory.where(shelf.expires_within(as_of, horizon_days))
-    named = lookup(expiring, medicines, "medicine_id")
+    order = ["expiry_date", "medicine_id", "inventory_id"]
     days_left = shelf.days_until("expiry_date", as_of)
-    return top(named, limit, "expiry_date", "medicine_id", "inventory_id").select(
+    return top_joined(expiring, medicines, "medicine_id", limit, *order).select(
         "name",
         "warehouse_location",
         "stock_quantity",

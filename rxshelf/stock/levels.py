@@ -5,25 +5,23 @@ from pyspark.sql import functions as F
 
 from rxshelf.functions.dates import hours_between
 from rxshelf.functions.shelf import is_low, units_short
-from rxshelf.operators.joins import lookup
 from rxshelf.operators.ordered import highest, in_order, total
-from rxshelf.operators.selection import top
+from rxshelf.operators.selection import top_joined
 from rxshelf.quality.feeds import valid_counts
 
 
 def active_low_stock(inventory: DataFrame, medicines: DataFrame) -> DataFrame:
     """Low stock rows of medicines still on sale, with their catalog columns and `units_short`."""
-    active = medicines.where(~F.col("is_discontinued"))
-    low = inventory.where(is_low()).withColumn("units_short", units_short())
-    return lookup(low, active, "medicine_id")
+    return _low_rows(inventory).join(medicines.where(~F.col("is_discontinued")), "medicine_id")
 
 
 def low_stock_alert(
     inventory: DataFrame, medicines: DataFrame, limit: int | None = 50
 ) -> DataFrame:
     """The stock rows of active medicines that are furthest below their reorder level."""
-    low = active_low_stock(inventory, medicines)
-    return top(low, limit, F.desc("units_short"), "medicine_id", "inventory_id").select(
+    active = medicines.where(~F.col("is_discontinued"))
+    order = [F.desc("units_short"), "medicine_id", "inventory_id"]
+    return top_joined(_low_rows(inventory), active, "medicine_id", limit, *order).select(
         "medicine_id",
         "name",
         "manufacturer_name",
@@ -58,3 +56,7 @@ def low_stock_spells(stock_feed: DataFrame, medicines: DataFrame) -> DataFrame:
         F.count_if(low).alias("low_counts"),
         F.min(F.when(low, F.col("stock_quantity"))).alias("lowest_stock"),
     )
+
+
+def _low_rows(inventory: DataFrame) -> DataFrame:
+    return inventory.where(is_low()).withColumn("units_short", units_short())

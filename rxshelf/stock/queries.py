@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxshelf.clock import SNAPSHOT_TIME
 from rxshelf.sources.dataset import Dataset
-from rxshelf.stock import expiry, levels, rebalancing, value
+from rxshelf.stock import counts, expiry, levels, rebalancing, turnover, value
 
 
 def low_stock_alert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,3 +105,31 @@ def substitutes_for_low_stock(
     """For each low stock row, the cheapest medicine of the same composition in its warehouse."""
     data = Dataset(spark, data_dir)
     return rebalancing.substitutes_for_low_stock(data.inventory, data.medicines, as_of)
+
+
+def stock_ageing(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Each warehouse's stock and its value by the time since it was restocked."""
+    data = Dataset(spark, data_dir)
+    return turnover.stock_ageing(data.inventory, data.medicines, as_of)
+
+
+def inventory_turnover(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """How often each manufacturer's stock turns over in a year, and the margin it returns."""
+    return turnover.inventory_turnover(Dataset(spark, data_dir).tables(), as_of)
+
+
+def daily_stock_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each warehouse's closing stock day by day, rebuilt from the snapshot and the counts."""
+    data = Dataset(spark, data_dir)
+    return counts.daily_stock_position(data.read("stock_feed"), data.inventory, data.medicines)
+
+
+def stock_reconciliation(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """The units of each medicine that the counts show as gone but no sale accounts for."""
+    data = Dataset(spark, data_dir)
+    feeds = data.read("stock_feed"), data.read("sales_feed")
+    return counts.stock_reconciliation(*feeds, data.inventory, data.medicines, as_of)

@@ -10,7 +10,7 @@ from rxshelf.functions.shelf import is_low, is_overstocked, is_usable
 from rxshelf.functions.text import squash
 from rxshelf.operators.allocation import settle_balances
 from rxshelf.operators.joins import lookup
-from rxshelf.operators.selection import top_per_group
+from rxshelf.operators.selection import best_two
 from rxshelf.scratch import materialize
 
 # Medicines can stand in for each other where all of these are equal.
@@ -38,9 +38,11 @@ def substitutes_for_low_stock(
     answer for all its rows, since a row only has to leave out its own medicine.
     """
     held = materialize(_medicines_held(inventory, medicines, as_of))
-    own_is_cheapest = F.col("cheapest.medicine_id") == F.col("medicine_id")
-    choice = F.when(own_is_cheapest, F.col("runner_up")).otherwise(F.col("cheapest"))
-    shelves = _shelf_summaries(held.where("is_candidate"))
+    own_is_cheapest = F.col("best.medicine_id") == F.col("medicine_id")
+    choice = F.when(own_is_cheapest, F.col("runner_up")).otherwise(F.col("best"))
+    candidates = held.where("is_candidate")
+    cheapest_two = best_two(candidates, _SHELF, ["price_inr", "medicine_id"])
+    shelves = cheapest_two.join(candidates.groupBy(*_SHELF).count(), _SHELF)
     answers = lookup(held.where("has_low_row"), shelves, _SHELF, "left").select(
         "medicine_id",
         "warehouse_location",
@@ -68,14 +70,3 @@ def _medicines_held(inventory: DataFrame, medicines: DataFrame, as_of: datetime)
         "has_low_row",
         (F.col("has_spare") & on_sale & (F.col("composition1") != "")).alias("is_candidate"),
     )
-
-
-def _shelf_summaries(candidates: DataFrame) -> DataFrame:
-    """Each shelf's `count` of candidates, its `cheapest` and the `runner_up`."""
-    leaders = top_per_group(candidates, _SHELF, ["price_inr", "medicine_id"], 2, "place")
-    listing = F.struct("price_inr", "medicine_id")
-    cheapest_two = leaders.groupBy(*_SHELF).agg(
-        F.min(listing).alias("cheapest"),
-        F.min(F.when(F.col("place") == 2, listing)).alias("runner_up"),
-    )
-    return cheapest_two.join(candidates.groupBy(*_SHELF).count(), _SHELF)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from rxshelf import clock
 from rxshelf.functions.amounts import or_zero, rupees, sum_if, value_of
 from rxshelf.functions.shelf import expires_within, is_low, is_overstocked, is_usable, units_short
-from rxshelf.operators.joins import lookup
 from rxshelf.operators.selection import top
 
 
@@ -19,7 +18,7 @@ def stock_units(inventory: DataFrame) -> DataFrame:
 
 def valued_stock(inventory: DataFrame, medicines: DataFrame) -> DataFrame:
     """Stock rows with their catalog columns and exact `value`, which is null without a price."""
-    joined = lookup(inventory, medicines, "medicine_id")
+    joined = inventory.join(medicines, "medicine_id")
     return joined.withColumn("value", value_of("stock_quantity", "price_inr"))
 
 

@@ -33,10 +33,9 @@ INVALID_SALES = Ledger(
 
 
 class SalesBatch(NamedTuple):
-    """A micro-batch as sent, the catalog's part in it, and its signed changes to the sales."""
+    """A micro-batch as sent, and its signed changes to the accepted sales."""
 
     messages: DataFrame
-    medicines: DataFrame
     changes: DataFrame
 
 
@@ -67,15 +66,17 @@ def follow_sales(
         INVALID_SALES.create(tx)
         for_each(tx.spark, reports, lambda report: report.seed(tx))
 
-    def quarantine(tx: Transaction, batch: SalesBatch) -> None:
-        invalid = invalid_messages("sales_transactions", batch.messages, batch.medicines)
-        INVALID_SALES.add_new(tx, batch.messages.select("message_id"), invalid)
+    def quarantine(tx: Transaction, messages: DataFrame, known: DataFrame) -> None:
+        invalid = invalid_messages("sales_transactions", messages, known)
+        INVALID_SALES.add_new(tx, messages.select("message_id"), invalid)
+
+    def accept(tx: Transaction, messages: DataFrame, known: DataFrame) -> None:
+        batch = SalesBatch(messages, accept_sales(tx, messages, known))
+        for_each(tx.spark, reports, lambda report: report.update(tx, batch))
 
     def apply(tx: Transaction, messages: DataFrame) -> None:
         known = catalog_for(messages, medicines)
-        batch = SalesBatch(messages, known, accept_sales(tx, messages, known))
-        steps = [quarantine, *(report.update for report in reports)]
-        for_each(tx.spark, steps, lambda step: step(tx, batch))
+        for_each(tx.spark, [accept, quarantine], lambda step: step(tx, messages, known))
 
     job = "+".join(["sales", *sorted(type(report).__name__ for report in reports)])
     return follow(sales_feed, store, job, seed, apply, every)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxshelf.clock import HISTORY_DAYS, today
-from rxshelf.functions.draws import DEFAULT_SEED, Draws
+from rxshelf.functions.draws import DEFAULT_SEED, Draws, portable_draw
 from rxshelf.operators.ordered import assign_ids, in_order, task_count, total
 from rxshelf.quality.feeds import with_season
 from rxshelf.scratch import materialize
@@ -34,7 +34,7 @@ def sample_skus(
     larger one. Draws are uniform, so only about the lowest 2n need sorting; should those prove
     too few, all are sorted.
     """
-    draw = Draws("medicine_id", seed).uniform("sample")
+    draw = portable_draw("medicine_id", "sample", seed)
     likely = materialize(medicines.where(draw * medicines.count() < 2 * n))
     pool = likely if likely.count() >= n else medicines
     return assign_ids(pool, "sample_rank", [draw, "medicine_id"]).where(F.col("sample_rank") <= n)
@@ -47,7 +47,7 @@ def generate_inventory(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """One stock row per medicine, under the medicine's id. Some are empty, low or expired."""
-    draw, day = Draws("medicine_id", seed), F.lit(today(as_of))
+    draw, day = Draws("medicine_id", seed=seed), F.lit(today(as_of))
     restocked = F.date_sub(day, draw.integer("restocked", *DAYS_SINCE_RESTOCK))
     return medicines.select(
         F.col("medicine_id").alias("inventory_id"),
@@ -74,7 +74,8 @@ def generate_sales(
     A medicine's number of sales is normal around `mean`, and at least 1. A random `hot_share` of
     the medicines sell `hot_factor` times as often.
     """
-    of_medicine, draw = Draws("medicine_id", seed), Draws("row_key", seed)
+    of_medicine = Draws("medicine_id", seed=seed)
+    draw = Draws("medicine_id", "copy", seed=seed)
     usual = F.greatest(of_medicine.normal("sales") * (mean // 3) + mean, F.lit(1)).cast("int")
     count = usual * F.when(of_medicine.uniform("hot") < hot_share, hot_factor).otherwise(1)
     sellers = _active(medicines.select("medicine_id"), n_active, seed)
@@ -96,7 +97,7 @@ def generate_suppliers(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Offers for the medicines that `generate_sales` picks. A medicine's suppliers may repeat."""
-    draw, price = Draws("row_key", seed), F.col("price_inr")
+    draw, price = Draws("medicine_id", "copy", seed=seed), F.col("price_inr")
     least_share, most_share = COST_SHARE_OF_PRICE
     share = draw.uniform("cost") * (most_share - least_share) + least_share
     name = F.format_string("Vendor %d Pharma", draw.integer("vendor", 1, n_brands))
@@ -115,7 +116,7 @@ def _active(medicines: DataFrame, n: int | None, seed: int) -> DataFrame:
 
 
 def _repeat(medicines: DataFrame, times: Column) -> DataFrame:
-    """Each medicine `times` times, with a consecutive `row_id` and a `row_key` to draw from.
+    """Each medicine `times` times, numbered from 1 in `copy`, with a consecutive `row_id`.
 
     Ids come from a running count over the medicines, so the many new rows are never sorted.
     """
@@ -124,8 +125,5 @@ def _repeat(medicines: DataFrame, times: Column) -> DataFrame:
     copies = placed.repartition(task_count(placed), "medicine_id").withColumn(
         "copy", F.explode(F.sequence(F.lit(1), "times"))
     )
-    return copies.select(
-        *medicines.columns,
-        (F.col("earlier") + F.col("copy")).alias("row_id"),
-        F.concat_ws("-", "medicine_id", "copy").alias("row_key"),
-    )
+    row_id = (F.col("earlier") + F.col("copy")).alias("row_id")
+    return copies.select(*medicines.columns, "copy", row_id)

@@ -68,6 +68,9 @@ _BAD_LINES = [
     "85" + ',""' * 5000,
     "#84,Not a comment",
 ]
+_BULK_ORDERS = [
+    {"transaction_id": -units, "medicine_id": 0, "quantity_sold": units} for units in (20, 21, 900)
+]
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
@@ -77,7 +80,10 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     return {
         "medicines": [maker.medicine() | {"medicine_id": key} for key in maker.medicine_ids],
         "inventory": [maker.stock() | {"inventory_id": _wide(n)} for n in range(240)],
-        "sales_transactions": [maker.sale() | {"transaction_id": _wide(n)} for n in range(2400)],
+        "sales_transactions": [
+            *(maker.sale() | {"transaction_id": _wide(n)} for n in range(2400)),
+            *_BULK_ORDERS,
+        ],
         "suppliers": [maker.offer() | {"supplier_id": _wide(n)} for n in range(120)],
         "catalog_lines": [{"csv_line": line} for line in maker.catalog_lines()],
         "catalog_feed": maker.feed(maker.catalog_change, "changed_at", 150),

@@ -105,8 +105,8 @@ def values(rows, *columns: str) -> list:
 
 
 def assert_same_rows(actual, expected, ordered: bool = False) -> None:
-    """Equal rows, with doubles equal to nine digits."""
-    actual, expected = values(actual), values(expected)
+    """Equal rows, with doubles equal to nine digits. `expected` may be a list of tuples."""
+    actual, expected = values(actual), expected if isinstance(expected, list) else values(expected)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     if not ordered:
         actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from rxshelf.catalog import cleaning, duplicates, queries, search
+from rxshelf.catalog import cleaning, duplicates, firms, queries, search
 from rxshelf.functions.text import parse_flag, parse_price
 from rxshelf.schemas import MEDICINES
 from rxshelf.sources.catalog_csv import CSV_COLUMNS, CSV_HEADER, read_catalog_csv
@@ -80,6 +80,16 @@ def test_a_chain_of_typos_is_one_group_however_unlike_its_ends(given):
     assert sorted(values(groups)) == [(n, 1, 14) for n in range(1, 15)]
 
 
+def test_a_twin_with_stock_to_spare_covers_a_short_listing(given):
+    data = given(
+        medicines=[{"name": name} for name in ("Zolin", "Zolim", "Dexa", "DEXA")],
+        inventory=[{"medicine_id": n, "stock_quantity": q} for n, q in enumerate([2, 18, 2, 17], 1)],
+        sales_transactions=[{}, {"medicine_id": 2}],
+    )
+    totals = duplicates.merged_listing_totals(data.medicines, data.inventory, data.sales)
+    assert sorted(values(totals)) == [(1, 2, 20, 20, 2, True), (3, 2, 19, 20, 0, False)]
+
+
 SPELLINGS = [
     ("Velmora Labs Ltd", 9, "Velmora Labs Ltd", "canonical"),
     ("VELMORA  LABS, LTD. ", 1, "Velmora Labs Ltd", "formatting"),
@@ -103,11 +113,18 @@ def misspelled(given):
 
 
 def test_rare_spellings_join_their_firm_but_established_names_stay_apart(misspelled, either_way):
-    resolved = duplicates.manufacturer_name_resolution(misspelled.medicines)
+    resolved = firms.manufacturer_name_resolution(misspelled.medicines)
     found = values(resolved, "manufacturer_name", "medicines", "canonical_name", "match_kind")
     assert sorted(found) == sorted(SPELLINGS)
 
 
+def test_suppliers_are_resolved_as_manufacturers_are(given):
+    offers = [{"supplier_name": name} for name, count, *_ in SPELLINGS for _ in range(count)]
+    resolved = firms.supplier_name_resolution(given(suppliers=offers).suppliers)
+    found = values(resolved, "supplier_name", "offers", "canonical_name", "match_kind")
+    assert sorted(found) == sorted(SPELLINGS)
+
+
 def test_stock_value_is_not_split_between_spellings(spark, misspelled):
     report = queries.inventory_value_by_resolved_manufacturer(spark, misspelled.folder)
     by_firm = dict(values(report, "manufacturer_name", "inventory_value_inr"))

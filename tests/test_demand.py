@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from rxshelf.demand import movers, revenue, seasons, spikes, trends
+from rxshelf.demand import movers, patterns, revenue, seasons, spikes, trends
 from rxshelf.functions.dates import next_month, season_of, season_stretches
 from tests.support import NOW, day, hour, values
 
@@ -144,3 +144,32 @@ def test_a_previous_place_may_lie_beyond_the_list(given):
     lists = movers.fast_mover_backfill(data.sales, days=10, limit=2).orderBy("report_date", "place")
     assert values(lists, "medicine_id") == [1, 2, 3, 5]
     assert values(lists, "previous_place") == [None, None, 3, None]
+
+
+def test_the_four_kinds_of_demand(given):
+    even, uneven = [5, 6, 5, 6], [1, 30, 1, 1]
+    sales = series(even, 1) + series(even, 2, step=3) + series(uneven, 3) + series(uneven, 4, 3)
+    data = given(sales_transactions=sales + series([9], 5))
+    classes = patterns.demand_pattern_classes(data.sales, NOW).orderBy("medicine_id")
+    assert values(classes, "pattern") == ["smooth", "intermittent", "erratic", "lumpy"]
+
+
+def test_a_bulk_order_is_strictly_above_ten_medians(given, either_way):
+    data = given(sales_transactions=series([1, 2, 2, 3, 25, 26]) + series([1, 1, 500], 2))
+    assert values(patterns.bulk_orders(data.sales), "quantity_sold", "median_sold") == [(26, 2.5)]
+
+
+def test_a_medicine_stays_in_its_cohort_through_a_quiet_month(given):
+    data = given(sales_transactions=series([2, 0, 3], 1, step=30) + series([4, 0, 0], 2, step=30))
+    cohorts = sorted(values(patterns.launch_cohorts(data.sales)))
+    assert cohorts == [("2026-03", 0, 2, 6, 1), ("2026-03", 2, 1, 3, 0.5)]
+
+
+def test_concentration_pools_an_ingredient_over_doses_and_brands(given):
+    listed = [("Amox (5mg)", "A"), (" AMOX (9mg)", "A"), ("Amox", "B"), ("Amox", None)]
+    data = given(
+        medicines=[{"short_composition1": text, "manufacturer_name": by} for text, by in listed],
+        sales_transactions=[{"medicine_id": n} for n in (1, 1, 2, 3, 4)],
+    )
+    found = patterns.ingredient_concentration(data.sales, data.medicines)
+    assert values(found) == [("amox", 2, 4, "A", 0.75, 0.625)]

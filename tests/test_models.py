@@ -8,7 +8,7 @@ from rxshelf.models.additive import is_test_row
 from rxshelf.models.clusters import seasonal_demand_clusters
 from rxshelf.models.discontinuation import discontinuation_risk_model
 from rxshelf.models.forecast import demand_forecast_model, forecast_demand
-from rxshelf.models.prices import missing_price_model
+from rxshelf.models.prices import estimated_stock_value, missing_price_model
 from rxshelf.sources.dataset import Dataset
 from tests.support import NOW, assert_same_rows, day, duck, values
 
@@ -78,6 +78,15 @@ def test_only_train_prices_move_the_estimates(awkward):
     assert all(0 < estimate < np.inf for estimate in values(scored, "estimated_price_inr"))
 
 
+def test_unpriced_stock_is_valued_like_its_priced_peers(given):
+    data = given(
+        medicines=[{}, {}, {"price_inr": None}, {"price_inr": 0.0}],
+        inventory=[{}, {"medicine_id": 3, "stock_quantity": 7}, {"medicine_id": 4}],
+    )
+    valued = estimated_stock_value(data.inventory, data.medicines)
+    assert values(valued) == [("North", 1000, 107, 1070, 2070)]
+
+
 def test_without_train_rows_there_is_no_price_and_an_even_risk(given):
     data = given(medicines=[{"medicine_id": 5}, {"medicine_id": 10, "price_inr": 0.0}])
     assert sorted(values(missing_price_model(data.medicines))) == [

@@ -68,6 +68,13 @@ def test_a_hot_group_is_sorted_by_many_tasks(spark):
     assert not ordered.has_hot_group(rows.dropna(), ["key"])
 
 
+def test_only_hot_groups_are_split_off(spark, skewed, skewed_rows):
+    with settings(spark, {ordered.MAX_GROUP_ROWS_SETTING: "100"}):
+        ordinary, hot = ordered.split_hot_groups(skewed, ["key"])
+    assert set(values(hot, "key")) == {"hot"} and "hot" not in values(ordinary, "key")
+    assert ordinary.count() + hot.count() == len(skewed_rows)
+
+
 def test_ranks(skewed, skewed_rows, either_way):
     found = values(ordered.with_ranks(skewed, ["key"], rank="amount"))
     assert len(found) == len(skewed_rows)

@@ -1,10 +1,14 @@
 """Procurement reports at their boundaries, on rows worked out by hand."""
 
+import math
+from collections import defaultdict
+
 import pytest
 
-from rxshelf.procurement import offers, queries, reorder, suppliers
+from rxshelf.definitions import statement
+from rxshelf.procurement import backtests, buying, offers, queries, reorder, suppliers
 from rxshelf.sources.dataset import Dataset
-from tests.support import NOW, assert_as_defined, day, hour, values
+from tests.support import NOW, assert_as_defined, assert_same_rows, day, duck, hour, values
 
 
 def terms(*pairs):
@@ -61,7 +65,7 @@ def test_the_backtest_counts_periods_at_the_edge_and_none_beyond(given):
         ],
         suppliers=[{}, {"medicine_id": 2}],
     )
-    outcome = reorder.reorder_rule_backtest(data.sales, data.suppliers, NOW)
+    outcome = backtests.reorder_rule_backtest(data.sales, data.suppliers, NOW)
     assert sorted(values(outcome)) == [(1, 5, 12, 361, 2, 365, 359 / 361), (2, 5, 12, 361, 0, 0, 1)]
 
 
@@ -80,3 +84,75 @@ def test_a_supplier_left_out_of_a_pass_still_wins_a_tie_by_name(given):
     )
     shortlist = suppliers.supplier_shortlist(data.suppliers, data.sales, contenders=2)
     assert values(shortlist, "supplier_name") == ["Top", "Abe", "Zed"]
+
+
+def play_year(demand, level, target, lead_time):
+    """The orders placed and the units lost, going through every day."""
+    stock, deliveries, orders, lost = target, {}, 0, 0
+    for today, units in enumerate(demand):
+        stock += deliveries.pop(today, 0)
+        lost, stock = lost + max(units - stock, 0), max(stock - units, 0)
+        if units and stock < level and not deliveries:
+            deliveries[today + max(lead_time, 1)] = target - stock
+            orders += 1
+    return orders, lost
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_reorder_levels_fare_as_they_do_day_by_day(request, spark, tables):
+    folder, years, expected = request.getfixturevalue(tables), defaultdict(list), []
+    for medicine, *_, units in sorted(values(duck(folder, statement("demand", "gapless_year")))):
+        years[medicine].append(units)
+    points = values(duck(folder, statement("procurement", "safety_stock_levels")))
+    for medicine, _, _, lead_time, _, point, stored in points:
+        demand = sum(years[medicine])
+        quantity = max(int(demand / 365 * lead_time + demand / 365 * 7), 1)
+        levels = {} if stored is None else {"stored": stored, "derived": math.ceil(point)}
+        for policy, level in levels.items():
+            orders, lost = play_year(years[medicine], level, level + quantity, lead_time)
+            expected.append((medicine, policy, level, demand, orders, lost, 1 - lost / demand))
+    assert_same_rows(queries.reorder_level_backtest(spark, folder), expected)
+
+
+def test_a_cheap_line_does_not_jump_the_queue_for_the_budget(given):
+    medicines = [{"medicine_id": n} for n in (1, 2, 3)]
+    data = given(
+        medicines=medicines,
+        inventory=[row | {"stock_quantity": row["medicine_id"]} for row in medicines],
+        sales_transactions=[row | {"quantity_sold": 365} for row in medicines],
+        suppliers=[row | {"unit_cost": cost} for row, cost in zip(medicines, [5, 50, 1])],
+    )
+    for budget, funded in [(59, 0), (60, 1), (100, 1), (672, 3)]:
+        lines = buying.budgeted_purchase_orders(data.tables(), NOW, budget).orderBy("priority")
+        assert values(lines, "slack_days", "cumulative_cost_inr", "is_funded") == [
+            (-4, 60, funded > 0),
+            (-3, 660, funded > 1),
+            (-2, 672, funded > 2),
+        ]
+
+
+def test_uneven_demand_makes_the_faster_offer_the_cheaper_one(given):
+    steady = [{"sale_date": day(-age), "quantity_sold": 2} for age in range(365)]
+    data = given(
+        medicines=[{}, {}],
+        sales_transactions=[*steady, {"medicine_id": 2, "quantity_sold": 730}],
+        suppliers=[
+            offer | {"medicine_id": n} for n in (1, 2) for offer in terms((4, 25), (4.1, 1), (0, 1))
+        ],
+    )
+    lots = buying.economic_order_quantities(data.sales, data.medicines, data.suppliers, NOW, 365)
+    assert sorted(values(lots, "supplier_id", "order_qty")) == [(1, 730), (5, 721)]
+
+
+def test_a_lost_supplier_is_not_replaced_by_its_own_second_offer(given):
+    data = given(
+        sales_transactions=[{"quantity_sold": 10}, {"medicine_id": 2, "quantity_sold": 3}],
+        suppliers=[
+            {},
+            {"unit_cost": 5.0},
+            {"unit_cost": 7.0, "supplier_name": "Bell"},
+            {"medicine_id": 2},
+        ],
+    )
+    impact = suppliers.supplier_loss_impact(data.suppliers, data.sales)
+    assert values(impact) == [("Acme", 2, 52, 30, 1, 3)]

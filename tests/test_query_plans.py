@@ -38,6 +38,11 @@ def test_top_lists_sort_no_whole_table_and_read_no_idle_column(plan_of, name):
     assert not re.search("transaction_id|short_composition|last_restocked_date", plan)
 
 
+@pytest.mark.parametrize("name", ["low_stock_alert", "expiring_soon"])
+def test_alert_lists_shuffle_neither_stock_nor_catalog(plan_of, name):
+    assert not re.search(r"\) Exchange", plan_of(name))
+
+
 def test_season_leaders_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"rank\(.*\), 5, Partial", plan_of("top_per_season"))
 

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from rxshelf.functions.shelf import RISK_BUCKETS
-from rxshelf.stock import expiry, levels, rebalancing, value
+from rxshelf.stock import counts, expiry, levels, rebalancing, turnover, value
 from tests.support import NOW, day, hour, values
 
 
@@ -29,6 +29,17 @@ def test_without_a_limit_a_report_has_all_its_rows(given):
     assert values(alert, "units_short") == sorted(list(range(1, 11)) * 7, reverse=True)
 
 
+@pytest.mark.parametrize("ahead", [0, 19, 200])
+def test_the_alert_is_whole_however_many_shorter_rows_are_discontinued(given, ahead):
+    gone = [{"medicine_id": 2, "stock_quantity": 0}] * ahead
+    data = given(
+        medicines=[{}, {"is_discontinued": True}],
+        inventory=[*gone, *({"stock_quantity": units} for units in (7, 5, 9))],
+    )
+    alert = levels.low_stock_alert(data.inventory, data.medicines, limit=2)
+    assert values(alert, "units_short") == [5, 3]
+
+
 @pytest.mark.parametrize(
     "as_of", [NOW, NOW.replace(tzinfo=None), NOW.astimezone(timezone(timedelta(hours=13)))]
 )
@@ -128,10 +139,66 @@ def test_a_medicine_is_not_its_own_substitute(given):
 
 def test_a_spell_ends_at_the_next_healthy_valid_count(given, either_way):
     stock = [50, 5, -1, 2, 10, 50, 9]
-    counts = [{"stock_quantity": units, "counted_at": hour(n / 2)} for n, units in enumerate(stock)]
-    data = given(medicines=[{}], stock_feed=counts)
+    sent = [{"stock_quantity": units, "counted_at": hour(n / 2)} for n, units in enumerate(stock)]
+    data = given(medicines=[{}], stock_feed=sent)
     spells = levels.low_stock_spells(data.read("stock_feed"), data.medicines)
     assert sorted(values(spells)) == [
         (1, 1, hour(0.5), hour(2), 1.5, 2, 2),
         (1, 2, hour(3), None, None, 1, 9),
     ]
+
+
+def test_a_row_counted_elsewhere_leaves_its_old_warehouse_that_day(given):
+    data = given(
+        medicines=[{}],
+        inventory=[{}, {"stock_quantity": 3}],
+        stock_feed=[
+            {"stock_quantity": 70, "counted_at": hour(23)},
+            {"stock_quantity": 90, "counted_at": hour(1)},
+            {"stock_quantity": 5, "counted_at": hour(48), "warehouse_location": "South"},
+        ],
+    )
+    position = counts.daily_stock_position(data.read("stock_feed"), data.inventory, data.medicines)
+    assert sorted(values(position)) == [
+        ("North", day(1), 2, 1, 73, 730),
+        ("North", day(3), 1, 1, 3, 30),
+        ("South", day(3), 1, 1, 5, 50),
+    ]
+
+
+def test_a_delivery_does_not_hide_stock_that_went_missing(given, either_way):
+    data = given(
+        medicines=[{}],
+        inventory=[{}],
+        stock_feed=[{"stock_quantity": units} for units in (80, 130, 125)],
+        sales_feed=[
+            {"transaction_id": 1, "quantity_sold": 18},
+            {"transaction_id": 2, "sale_date": day(0).isoformat()},
+        ],
+    )
+    feeds = data.read("stock_feed"), data.read("sales_feed")
+    found = counts.stock_reconciliation(*feeds, data.inventory, data.medicines, NOW)
+    assert values(found) == [(1, 3, 50, 25, 18, 7, 70)]
+
+
+def test_age_bands_include_their_last_day(given):
+    restocked = [*(day(-age) for age in (0, 30, 31, 60, 61, 90, 91)), None]
+    data = given(medicines=[{}], inventory=[{"last_restocked_date": on} for on in restocked])
+    bands = turnover.stock_ageing(data.inventory, data.medicines, NOW)
+    assert dict(values(bands, "age_band", "value_share")) == {
+        "0-30 days": 0.25,
+        "31-60 days": 0.25,
+        "61-90 days": 0.25,
+        "over 90 days": 0.125,
+        "unknown": 0.125,
+    }
+
+
+def test_turnover_takes_the_past_year_at_the_cheapest_offer(given):
+    data = given(
+        medicines=[{}, {}],
+        inventory=[{}, {"medicine_id": 2}],
+        sales_transactions=[{"quantity_sold": 300}, {"sale_date": day(-365)}],
+        suppliers=[{}, {"unit_cost": 9.0}],
+    )
+    assert values(turnover.inventory_turnover(data.tables(), NOW)) == [(None, 1, 400, 1200, 3, 4.5)]

@@ -1,11 +1,14 @@
 """Samples and invented rows depend on the seed and on nothing else."""
 
 import hashlib
+import math
 
 import pytest
+import xxhash
 
-from rxshelf.synthesis import generators
-from tests.support import NOW, values
+from rxshelf.functions.dates import SEASON_MONTHS
+from rxshelf.synthesis import generators, queries
+from tests.support import NOW, SCHEMAS, assert_same_rows, day, duck, values
 
 
 def draw(medicine_id, seed):
@@ -33,3 +36,73 @@ def test_invented_sales_follow_the_seed_but_not_the_partitioning(given):
         return sorted(values(generators.generate_sales(catalog, NOW, n_active=10, seed=seed)))
 
     assert invent(medicines.repartition(7), 1) == invent(medicines, 1) != invent(medicines, 2)
+
+
+def bits(tag, *key):
+    state = xxhash.xxh64_intdigest(f"42:{tag}".encode(), seed=42)
+    for part in key:
+        state = xxhash.xxh64_intdigest(part.to_bytes(8, "little", signed=True), seed=state)
+    return state >> 32
+
+
+def uniform(tag, *key):
+    return (bits(tag, *key) + 0.5) / 2**32
+
+
+def stock_by_hand(catalog):
+    warehouses = ["Mumbai-WH", "Delhi-WH", "Bangalore-WH", "Chennai-WH", "Kolkata-WH"]
+    return [
+        (
+            medicine,
+            medicine,
+            bits("stock", medicine) % 600,
+            50 + bits("reorder", medicine) % 150,
+            day(-1 - bits("restocked", medicine) % 119),
+            day(bits("expiry", medicine) % 760 - 30),
+            warehouses[bits("warehouse", medicine) % 5],
+        )
+        for medicine, _ in catalog
+    ]
+
+
+def sales_by_hand(catalog):
+    seasons = {month: season for season, months in SEASON_MONTHS.items() for month in months}
+    sales = []
+    for medicine, _ in catalog:
+        radius = math.sqrt(-2 * math.log(uniform("sales_radius", medicine)))
+        normal = radius * math.cos(math.tau * uniform("sales_angle", medicine))
+        count = int(max(100 + 33 * normal, 1)) * (3 if uniform("hot", medicine) < 0.05 else 1)
+        for number in range(1, count + 1):
+            units = 1 + bits("units", medicine, number) % 19
+            sold = day(-(bits("age", medicine, number) % 365))
+            sales.append((len(sales) + 1, medicine, units, sold, seasons[sold.month]))
+    return sales
+
+
+def offers_by_hand(catalog):
+    offers = []
+    for medicine, price in catalog:
+        price = 50 if price is None or price < 0 else price
+        for number in (1, 2, 3):
+            name = f"Vendor {1 + bits('vendor', medicine, number) % 50} Pharma"
+            lead_time = 2 + bits("lead", medicine, number) % 28
+            cost = round(price * (0.3 + 0.4 * uniform("cost", medicine, number)), 2)
+            offers.append((len(offers) + 1, name, medicine, lead_time, cost))
+    return offers
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize(
+    ("table", "query", "by_hand"),
+    [
+        ("inventory", queries.generate_inventory, stock_by_hand),
+        ("sales_transactions", queries.generate_sales, sales_by_hand),
+        ("suppliers", queries.generate_suppliers, offers_by_hand),
+    ],
+)
+def test_every_invented_row_is_as_worked_out_by_hand(request, spark, tables, table, query, by_hand):
+    folder = request.getfixturevalue(tables)
+    catalog = values(duck(folder, "SELECT medicine_id, price_inr FROM medicines ORDER BY ALL"))
+    invented = query(spark, folder)
+    assert invented.schema.simpleString() == SCHEMAS[table].simpleString()
+    assert_same_rows(invented, by_hand(catalog))

@@ -69,8 +69,11 @@ def screen_catalog(records: DataFrame) -> ScreenedCatalog:
     lines = materialize(clean_catalog(judged, *line_columns, "reason"))
 
     readable, record = lines.where(F.isnull("reason")), F.struct(*MEDICINES.names)
+    # Comparing hashes lets the search for conflicts shuffle no text. The hash itself skips nulls.
+    fingerprint = F.xxhash64(record, *map(F.isnull, MEDICINES.names))
     versions = readable.groupBy("medicine_id").agg(
-        F.min(record).alias("record"), (F.min(record) != F.max(record)).alias("is_conflict")
+        F.any_value(record).alias("record"),
+        (F.min(fingerprint) != F.max(fingerprint)).alias("is_conflict"),
     )
     conflicts = versions.where("is_conflict").select("medicine_id")
     conflicting = lookup(readable, conflicts, "medicine_id", "left_semi")

@@ -12,11 +12,12 @@ from rxshelf.plans.rebuild import STAGES, Rebuild
 from rxshelf.quality.audits import table_row_counts
 from rxshelf.quality.constraints import ConstraintError
 from rxshelf.registry import all_queries
+from rxshelf.schemas import STORE_SCHEMAS
 from rxshelf.session import build_session
 from rxshelf.sources.dataset import Dataset
 from rxshelf.sources.store import Store
 from rxshelf.sources.views import run_sql
-from rxshelf.streaming import lateness, stock
+from rxshelf.streaming import lateness, offers, stock
 from rxshelf.streaming.demand import FastMovers, MonthlySales, SpikeAlerts
 from rxshelf.streaming.depletion import StockDepletion
 from rxshelf.streaming.ledger import in_force
@@ -33,6 +34,8 @@ _FEED_JOBS = {
     "removals": ("medicine_removals", tables.cascade_delete),
 }
 
+_STREAM_JOBS = ("sales", "lateness", "low-stock", "cost-rises", "stockouts")
+
 _USER_ERRORS = (FileNotFoundError, FileExistsError, ConstraintError, exports.UnknownReportError)
 
 _FOLDERS = {
@@ -85,6 +88,15 @@ def derive(spark: SparkSession, args: argparse.Namespace) -> None:
         derived.write_purchase_orders(tx, args.as_of)
 
 
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite tables into well-sorted files, and list the folders that only old commits need."""
+    store = Store(spark, args.store)
+    with store.transaction() as tx:
+        for name in args.tables:
+            tables.compact_table(tx, name)
+    print(*store.unused_folders(), sep="\n")
+
+
 def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the named reports from the store, or all of them with the chart data."""
     stored = Store(spark, args.store).tables()
@@ -100,10 +112,10 @@ def follow(spark: SparkSession, args: argparse.Namespace) -> None:
     data = Dataset(spark, args.input)
     store, state = Store(spark, args.store), Store(spark, args.state)
     medicines = store.tables().medicines
-    # After a restart the catalog may be newer, but the opening stock and sales must be the same.
+    # After a restart the catalog may be newer, but the other three tables must be the same.
     with state.transaction() as tx:
         opening = store.snapshot(tx.marks.setdefault("opening_commit", store.commits()))
-    _, inventory, sales, _ = opening.tables()
+    _, inventory, sales, suppliers = opening.tables()
     if args.job == "sales":
         reports = [
             MonthlySales(sales),
@@ -117,6 +129,8 @@ def follow(spark: SparkSession, args: argparse.Namespace) -> None:
     elif args.job == "low-stock":
         counts = data.stream("stock_feed")
         running = stock.follow_low_stock(counts, inventory, medicines, state, args.every)
+    elif args.job == "cost-rises":
+        running = offers.follow_cost_rises(data.stream("offer_feed"), suppliers, state, args.every)
     else:
         both = data.stream("stock_feed"), data.stream("sales_feed")
         running = stock.follow_stockouts(*both, medicines, state, args.every)
@@ -182,9 +196,10 @@ def _parser() -> argparse.ArgumentParser:
     rebuilding.add_argument("--until", choices=STAGES, default=STAGES[-1], help="the last stage")
     add(apply, "input", "store").add_argument("changes", nargs="+", choices=_FEED_JOBS)
     add(derive, "store")
+    add(compact, "store").add_argument("tables", nargs="+", choices=STORE_SCHEMAS)
     add(report, "store", "out").add_argument("names", nargs="*")
     following = add(follow, "input", "store", "state")
-    following.add_argument("job", choices=["sales", "lateness", "low-stock", "stockouts"])
+    following.add_argument("job", choices=_STREAM_JOBS)
     following.add_argument("--every", help="keep running, with a batch every '10 minutes', say")
     add(show, "store").add_argument("table")
     add(sql, "store").add_argument("text")

@@ -53,7 +53,7 @@ def rounded_ratio(dividend: ColumnOrName, divisor: ColumnOrName, places: int) ->
 
 
 def exceeds(amount: ColumnOrName, factor: float, base: ColumnOrName) -> Column:
-    """Whether one integer is strictly above `factor` times another, decided in integers."""
+    """Whether one integer or decimal is strictly above `factor` times another, decided exactly."""
     ratio = Fraction(factor).limit_denominator(10_000)
     return as_column(amount) * ratio.denominator > as_column(base) * ratio.numerator
 

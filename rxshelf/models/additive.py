@@ -69,7 +69,8 @@ def fit_and_predict(
     levels = [f"_level{number}" for number in range(len(factors))]
     effects = [f"_effect{number}" for number in range(len(factors))]
     hashed = [F.xxhash64(factor).alias(level) for factor, level in zip(factors, levels)]
-    fitted = materialize(rows.select(*keep, target.alias("_target"), *hashed))
+    # The rows are gone through many times, so it pays to spread them evenly first.
+    fitted = materialize(rows.select(*keep, target.alias("_target"), *hashed).hint("rebalance"))
     intercept, *level_counts = fitted.agg(
         family.score_of(F.avg("_target")), *map(F.count_distinct, levels)
     ).first()

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxshelf.functions.amounts import or_zero
@@ -36,9 +36,7 @@ def lookup(
 
 def measure_bytes(rows: DataFrame) -> int:
     """The size of a flat frame as a join's hash table, found by going through its rows."""
-    texts = [or_zero(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = sum(texts, F.lit(CELL_BYTES * len(rows.columns)))
-    return rows.agg(or_zero(F.sum(row_bytes))).first()[0]
+    return rows.agg(_total_bytes(rows)).first()[0]
 
 
 def broadcast_if_fits(rows: DataFrame, measured_bytes: int) -> DataFrame:
@@ -57,20 +55,25 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def having_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of a large table that agree with a row of `keys`, which are numbers or dates.
+    """The rows of a large table that agree with a row of `keys`, which start with an id or date.
 
-    The keys are counted first. The range of their first column reaches the table's scan, so
-    looking up recent ids reads little of a long log; and if they are few, they are broadcast, so
-    that the table is not shuffled.
+    The keys are measured first. The range of their first column reaches the table's scan, so
+    looking up recent ids reads little of a long log; and if they are small, they are broadcast,
+    so that the table is not shuffled.
     """
     leading, kind = keys.dtypes[0]
     bounds = [extreme(leading).cast("string") for extreme in (F.min, F.max)]
-    count, lowest, highest = keys.agg(F.count("*"), *bounds).first()
+    size, lowest, highest = keys.agg(_total_bytes(keys), *bounds).first()
     in_range = F.col(leading).between(F.lit(lowest).cast(kind), F.lit(highest).cast(kind))
-    wanted = broadcast_if_fits(keys.distinct(), count * len(keys.columns) * CELL_BYTES)
+    wanted = broadcast_if_fits(keys.distinct(), size)
     return lookup(stored.where(in_range), wanted, keys.columns, "left_semi")
 
 
 def not_yet_stored(incoming: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The incoming rows whose numeric key no stored row has."""
     return lookup(incoming, having_keys(stored.select(key), incoming.select(key)), key, "left_anti")
+
+
+def _total_bytes(rows: DataFrame) -> Column:
+    texts = [or_zero(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
+    return or_zero(F.sum(sum(texts, F.lit(CELL_BYTES * len(rows.columns)))))

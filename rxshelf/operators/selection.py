@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rxshelf.functions import ColumnOrName
 
 # `top_joined` first tries this many candidates for each row that it is to return.
-_CANDIDATES_PER_ROW = 10
+_CANDIDATES_PER_ROW = 2
 
 
 def top(rows: DataFrame, limit: int | None, *order: ColumnOrName) -> DataFrame:

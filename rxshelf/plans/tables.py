@@ -81,6 +81,15 @@ def reload_tables(tx: Transaction, tables: Tables) -> None:
     for_each(tx.spark, named, lambda name: tx.append(name, laid_out(name, named[name])))
 
 
+def compact_table(tx: Transaction, name: str) -> None:
+    """Rewrite a core table that many appends and merges have scattered. Its rows stay the same.
+
+    Each new file holds a narrow range of the date that reports filter on, or else of the key.
+    """
+    order = [_SORTED_BY[name], key_of(name)] if name in _SORTED_BY else [key_of(name)]
+    tx.replace(name, tx.read(name).repartitionByRange(*order).sortWithinPartitions(*order))
+
+
 def cascade_delete(tx: Transaction, removals: DataFrame) -> DataFrame:
     """Remove the requested medicines with their stock, sales, offers and derived rows.
 

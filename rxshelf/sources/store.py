@@ -187,7 +187,7 @@ class Store:
     def unused_folders(self) -> list[str]:
         """The data folders that the latest commit no longer needs, for a retention job to clear.
 
-        Readers of an older snapshot, and a transaction still open, may be using them.
+        Readers of an older snapshot, such as a stream, and an open transaction may be using them.
         """
         latest = self.snapshot()
         paths = {path for name in latest.names for path in latest.paths(name)}

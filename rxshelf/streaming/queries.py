@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rxshelf.clock import SNAPSHOT_TIME
 from rxshelf.sources.dataset import Dataset
 from rxshelf.sources.store import Snapshot
-from rxshelf.streaming import lateness, stock
+from rxshelf.streaming import lateness, offers, stock
 from rxshelf.streaming.demand import FastMovers, MonthlySales, SpikeAlerts
 from rxshelf.streaming.depletion import StockDepletion
 from rxshelf.streaming.sales import LiveReport, follow_sales, ingested_sales
@@ -80,6 +80,14 @@ def stream_sales_after_stockout(spark: SparkSession, data_dir: str) -> DataFrame
     return stock.sales_after_stockout(store.snapshot())
 
 
+def stream_cost_rise_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live list of offers whose latest quote is over 5% dearer than the stored cost."""
+    data = Dataset(spark, data_dir)
+    store = data.working_copy()
+    offers.follow_cost_rises(data.stream("offer_feed"), data.suppliers, store).awaitTermination()
+    return offers.cost_rise_alerts(store.snapshot())
+
+
 def _after_sales_feed(data: Dataset, *reports: LiveReport) -> Snapshot:
     store = data.working_copy()
     follow_sales(data.stream("sales_feed"), data.medicines, store, reports).awaitTermination()

@@ -13,8 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rxshelf.functions import ColumnOrName
 from rxshelf.functions.dates import utc_date
+from rxshelf.operators.joins import broadcast_if_small
 from rxshelf.operators.parallel import for_each
 from rxshelf.quality.feeds import accepted_sales, invalid_messages
+from rxshelf.schemas import SALES
 from rxshelf.sources.store import Snapshot, Store, Transaction
 from rxshelf.streaming.ledger import Ledger
 from rxshelf.streaming.runner import catalog_for, follow
@@ -91,8 +93,15 @@ def accept_sales(tx: Transaction, messages: DataFrame, medicines: DataFrame) ->
 
 
 def ingested_sales(store: Snapshot) -> DataFrame:
-    """The sales accepted so far, each with the id of the message it came in."""
-    return ACCEPTED_SALES.read(store).drop("received_at", "received_on", "weight")
+    """The sales accepted so far, each with the id of the message it came in.
+
+    A message that was taken back never wins again, so leaving those few out spares the whole log
+    the shuffle of summing its entries.
+    """
+    entries, weight = store.read(ACCEPTED_SALES.name), F.col("weight")
+    taken_back = broadcast_if_small(entries.where(weight < 0).select("message_id"))
+    standing = entries.where(weight > 0).join(taken_back, "message_id", "left_anti")
+    return standing.select(*SALES.names, "message_id")
 
 
 def net_sales(changes: DataFrame, *keys: ColumnOrName) -> DataFrame:

@@ -58,6 +58,8 @@ def test_bad_lines_get_the_first_reason_that_applies(spark, tmp_path):
         '5,"N/A"': "missing_name",
         "6,One": "conflicting_id",
         "06,Other": "conflicting_id",
+        "7,Shifted,1,TRUE,text,NA": "conflicting_id",
+        "7,Shifted,1,TRUE,NA,text": "conflicting_id",
     }
     good = ["5,Fine,1.0,true", '005,"Fine",1e0,TRUE,NA']
     (tmp_path / "export.csv").write_bytes("\n".join([*reasons, "", CSV_HEADER, *good]).encode())

@@ -26,6 +26,7 @@ def test_a_working_day(rxshelf, given, tmp_path):
 
     assert "|medicines|1|1|0|" in rxshelf("seed", catalog_csv=export, store=store)
     assert "|inventory|2|2|" in rxshelf("apply", "catalog", "stock", input=arrivals, store=store)
+    assert f"{store}/medicines/" in rxshelf("compact", "medicines", store=store)
     assert "|Beta|" in rxshelf("sql", "SELECT max(name) FROM medicines", store=store)
     rxshelf("report", "A1_low_stock_alert", store=store, out=tmp_path)
     [report] = (tmp_path / "A1_low_stock_alert").glob("*/*.csv")

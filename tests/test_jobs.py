@@ -144,6 +144,19 @@ def test_a_deletion_stopped_midway_leaves_no_orphans(given, monkeypatch):
     assert not any(contents(store).values())
 
 
+def test_compaction_sorts_the_rows_into_one_folder_and_keeps_their_versions(spark, awkward_dir):
+    data = Dataset(spark, awkward_dir)
+    store = data.working_copy("medicines", "inventory")
+    run(store, feeds.merge_stock, data.read("stock_feed"))
+    run(store, tables.append_table, "inventory", data.inventory.limit(0))
+    before, scattered = contents(store), store.snapshot().paths("inventory")
+    run(store, tables.compact_table, "inventory")
+    assert contents(store) == before and len(store.snapshot().paths("inventory")) == 1
+    assert store.unused_folders() == sorted(scattered)
+    expiries = values(store.read("inventory"), "expiry_date")
+    assert expiries == sorted(expiries)
+
+
 def test_creating_works_on_a_missing_store_and_twice(spark, store):
     for _ in range(2):
         run(store, tables.create_tables)

@@ -29,7 +29,7 @@ def test_without_a_limit_a_report_has_all_its_rows(given):
     assert values(alert, "units_short") == sorted(list(range(1, 11)) * 7, reverse=True)
 
 
-@pytest.mark.parametrize("ahead", [0, 19, 200])
+@pytest.mark.parametrize("ahead", [0, 2, 3, 19, 200])
 def test_the_alert_is_whole_however_many_shorter_rows_are_discontinued(given, ahead):
     gone = [{"medicine_id": 2, "stock_quantity": 0}] * ahead
     data = given(

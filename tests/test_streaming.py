@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from rxshelf.quality.feeds import invalid_messages
 from rxshelf.sources import files
 from rxshelf.sources.dataset import Dataset
-from rxshelf.streaming import lateness, ledger, queries, stock
+from rxshelf.streaming import lateness, ledger, offers, queries, stock
 from rxshelf.streaming.demand import FastMovers, MonthlySales, SpikeAlerts
 from rxshelf.streaming.depletion import StockDepletion
 from rxshelf.streaming.runner import follow
@@ -115,6 +115,22 @@ def test_sales_after_stockouts(spark, awkward_dir, store, run_roughly):
     assert_as_defined(matches, queries.stream_sales_after_stockout, awkward_dir)
 
 
+def test_cost_rises(spark, awkward_dir, store, run_roughly):
+    suppliers = Dataset(spark, awkward_dir).suppliers
+    run_roughly(lambda feed: offers.follow_cost_rises(feed, suppliers, store), "offer_feed")
+    alerts = offers.cost_rise_alerts(store.snapshot())
+    assert_as_defined(alerts, queries.stream_cost_rise_alerts, awkward_dir)
+
+
+def test_only_a_later_quote_clears_a_cost_rise(given, store, inbox):
+    suppliers = given(suppliers=[{"unit_cost": 4.0}]).suppliers
+    for sent_at, cost, alerted in [(5, 4.21, [4.21]), (3, 4.0, [4.21]), (8, 4.2, [])]:
+        quote = {"message_id": sent_at, "quoted_at": hour(sent_at), "unit_cost": cost}
+        inbox.deliver("offer_feed", [quote])
+        offers.follow_cost_rises(inbox.stream("offer_feed"), suppliers, store).awaitTermination()
+        assert values(offers.cost_rise_alerts(store.snapshot()), "quoted_cost") == alerted
+
+
 def test_lateness_also_when_everything_is_delivered_again(awkward_dir, store, inbox, run_roughly):
     run_roughly(lambda feed: lateness.follow_lateness(feed, store), "sales_feed")
     for piece in range(PIECES):

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxshelf.functions.text import null_if_missing, parse_flag, parse_price, spells
-from rxshelf.operators.joins import lookup
+from rxshelf.operators.joins import broadcast_if_small, lookup
 from rxshelf.schemas import MEDICINES
 from rxshelf.scratch import materialize
 from rxshelf.sources.catalog_csv import CSV_COLUMNS
@@ -68,21 +68,23 @@ def screen_catalog(records: DataFrame) -> ScreenedCatalog:
     judged = records.withColumn("reason", reason)
     lines = materialize(clean_catalog(judged, *line_columns, "reason"))
 
-    readable, record = lines.where(F.isnull("reason")), F.struct(*MEDICINES.names)
-    # Comparing hashes lets the search for conflicts shuffle no text. The hash itself skips nulls.
-    fingerprint = F.xxhash64(record, *map(F.isnull, MEDICINES.names))
-    versions = readable.groupBy("medicine_id").agg(
-        F.any_value(record).alias("record"),
-        (F.min(fingerprint) != F.max(fingerprint)).alias("is_conflict"),
-    )
-    conflicts = versions.where("is_conflict").select("medicine_id")
-    conflicting = lookup(readable, conflicts, "medicine_id", "left_semi")
-    rejects = lines.where(F.isnotnull("reason")).unionByName(
-        conflicting.withColumn("reason", F.lit("conflicting_id"))
+    # Comparing hashes lets the search for repeats shuffle no text. The hash itself skips nulls.
+    fingerprint = F.xxhash64(*MEDICINES.names, *map(F.isnull, MEDICINES.names)).alias("print")
+    is_readable, is_conflict = F.isnull("reason"), F.col("is_conflict")
+    repeated_ids = (
+        lines.where(is_readable)
+        .select("medicine_id", fingerprint)
+        .groupBy("medicine_id")
+        .agg(F.when(F.count("*") > 1, F.min("print") != F.max("print")).alias("is_conflict"))
+        .dropna()
     )
+    marked = lookup(lines, broadcast_if_small(repeated_ids), "medicine_id", "left")
+    sent_once = marked.where(is_readable & is_conflict.isNull()).select(MEDICINES.names)
+    copies = marked.where(is_readable & ~is_conflict).select(MEDICINES.names)
+    final_reason = F.coalesce("reason", F.when(is_conflict, "conflicting_id")).alias("reason")
     return ScreenedCatalog(
-        medicines=versions.where(~F.col("is_conflict")).select("record.*"),
-        rejects=rejects.select(*line_columns, "reason"),
+        medicines=sent_once.unionByName(copies.distinct()),
+        rejects=marked.select(*line_columns, final_reason).dropna(subset="reason"),
     )
 
 

@@ -8,10 +8,11 @@ from rxshelf.functions.text import squash
 from rxshelf.operators.components import connected_components
 from rxshelf.operators.joins import lookup
 from rxshelf.operators.selection import sum_by, union_all
-from rxshelf.operators.typos import TYPO_KEY, with_typo_keys
+from rxshelf.operators.typos import TYPO_KEY, hashed_key, with_typo_keys
 from rxshelf.scratch import materialize
 
 _PRODUCT = ["manufacturer_name", "pack_size_label", "short_composition1", "short_composition2"]
+_PRODUCT_KEY = ("product_high", "product_low")
 
 
 def duplicate_listing_groups(medicines: DataFrame) -> DataFrame:
@@ -20,8 +21,9 @@ def duplicate_listing_groups(medicines: DataFrame) -> DataFrame:
     Listings are linked if, case and spaces aside, they agree in manufacturer, pack and
     composition and their names are at most one edit apart. A group follows links to any depth.
     """
-    spelled = [*_PRODUCT, "name"]
-    listings = medicines.select("medicine_id", *(squash(name).alias(name) for name in spelled))
+    spelled = [*_PRODUCT_KEY, "name"]
+    compared = hashed_key(_PRODUCT_KEY, *map(squash, _PRODUCT)) | {"name": squash("name")}
+    listings = materialize(medicines.withColumns(compared).select("medicine_id", *spelled))
     # Exact copies, however many, go on as one spelling.
     spellings = materialize(
         listings.groupBy(spelled).agg(
@@ -63,5 +65,5 @@ def merged_listing_totals(
 
 def _typo_links(spellings: DataFrame) -> DataFrame:
     """Links from each spelling to the first of those it shares a typo key with."""
-    keyed = with_typo_keys(spellings, "name", *_PRODUCT)
+    keyed = with_typo_keys(spellings, "name", *_PRODUCT_KEY)
     return keyed.select("node", F.min("node").over(Window.partitionBy(*TYPO_KEY)).alias("first"))

@@ -64,29 +64,32 @@ def calendar_sales_velocity(
 ) -> DataFrame:
     """Every medicine's daily units since its first sale, zeros included, with a rolling mean.
 
-    Each selling day works out the window's units for itself and for the quiet days after it, and
-    is then repeated over those. The far more numerous gapless rows are never shuffled or sorted.
+    Each selling day notes the few selling days before it, and is then repeated over the quiet
+    days after it. The far more numerous gapless rows are never shuffled or sorted.
     """
     by_date, day = Window.partitionBy("medicine_id").orderBy("day"), F.col("day")
-    window_units = [
-        F.sum("day_qty").over(by_date.rangeBetween(quiet_days + 1 - window_days, 0))
-        for quiet_days in range(window_days)
-    ]
-    selling_days = daily_history(sales, as_of, history_days).withColumns(
-        {
-            "window_units": F.array(*window_units),
-            "days_on_sale": day - F.first(day).over(by_date) + 1,
-            "gap": (F.lead(day, default=history_days).over(by_date) - day).cast("int"),
-        }
-    )
-    quiet = F.col("quiet_days")
-    days_in_window = F.least(F.col("days_on_sale") + quiet, F.lit(window_days))
-    every_day = F.explode(F.sequence(F.lit(0), F.col("gap") - 1))
-    return selling_days.withColumn("quiet_days", every_day).select(
-        "medicine_id",
-        F.date_add("sale_date", quiet).alias("sale_date"),
-        F.when(quiet == 0, F.col("day_qty")).otherwise(0).alias("day_qty"),
-        (or_zero(F.get("window_units", quiet)) / days_in_window).alias("rolling_7d_avg"),
+    quiet, window_units = F.col("quiet_days"), F.lit(0)
+    noted = {
+        "first_day": F.first(day).over(by_date),
+        "gap": (F.lead(day, default=history_days).over(by_date) - day).cast("int"),
+    }
+    for back in range(window_days):
+        for name in ("day", "day_qty"):
+            noted[f"{name}_{back}"] = F.lag(name, back).over(by_date) if back else F.col(name)
+        is_in_window = F.col(f"day_{back}") > day + quiet - window_days
+        window_units += F.when(is_in_window, F.col(f"day_qty_{back}")).otherwise(0)
+    days_in_window = F.least(day + quiet - F.col("first_day") + 1, F.lit(window_days))
+    first_date = F.lit(clock.days_ago(as_of, history_days - 1))
+    return (
+        daily_history(sales, as_of, history_days)
+        .withColumns(noted)
+        .withColumn("quiet_days", F.explode(F.sequence(F.lit(0), F.col("gap") - 1)))
+        .select(
+            "medicine_id",
+            F.date_add(first_date, day.cast("int") + quiet).alias("sale_date"),
+            F.when(quiet == 0, F.col("day_qty")).otherwise(0).alias("day_qty"),
+            (window_units / days_in_window).alias("rolling_7d_avg"),
+        )
     )
 
 

@@ -9,9 +9,6 @@ from rxshelf.functions.dates import month_key, month_start
 # 2^14 HyperLogLog registers: at most 16 KB a sketch, with a standard error of 0.8%.
 _HLL_BITS = 14
 
-# How many days before a date each assortment figure reaches back.
-ASSORTMENT_RANGES = {"medicines_1d": 0, "medicines_7d": 6, "medicines_90d": 90}
-
 _PERCENTILES = (50, 90, 99)
 
 
@@ -36,23 +33,27 @@ def daily_assortment_sketches(sales: DataFrame) -> DataFrame:
 
 
 def rolling_assortment(sketches: DataFrame) -> DataFrame:
-    """About how many different medicines sold on, and in the ranges up to, each sketched date.
+    """About how many different medicines sold on each sketched date, and in the 7 and 91 to it.
 
-    A date may have several sketches, as after late sales were appended.
+    A date may have several sketches, as after late sales were appended. The 91 dates are merged
+    from 13 weeks, not day by day.
     """
-    ages = F.sequence(F.lit(0), F.lit(max(ASSORTMENT_RANGES.values())))
 
-    def estimate(days: int) -> Column:
-        in_range = F.when(F.col("age") <= days, F.col("sketch"))
-        return F.hll_sketch_estimate(F.hll_union_agg(in_range))
+    def merged(parts: DataFrame, ages: range) -> DataFrame:
+        """For each date, the union of the parts that end so many days before it."""
+        spread = parts.withColumn("age", F.explode(F.lit(list(ages))))
+        by_end = spread.groupBy(F.date_add("sale_date", "age").alias("sale_date"))
+        return by_end.agg(F.hll_union_agg("sketch").alias("sketch"))
+
+    def estimated(ranges: DataFrame, name: str) -> DataFrame:
+        return ranges.select("sale_date", F.hll_sketch_estimate("sketch").alias(name))
 
-    estimates = [estimate(days).alias(name) for name, days in ASSORTMENT_RANGES.items()]
+    days = merged(sketches, range(1))
+    weeks = merged(days, range(7))
     return (
-        sketches.withColumn("age", F.explode(ages))
-        .groupBy(F.date_add("sale_date", "age").alias("sale_date"))
-        .agg(F.min("age").alias("age"), *estimates)
-        .where(F.col("age") == 0)
-        .drop("age")
+        estimated(days, "medicines_1d")
+        .join(estimated(weeks, "medicines_7d"), "sale_date")
+        .join(estimated(merged(weeks, range(0, 91, 7)), "medicines_90d"), "sale_date")
     )
 
 

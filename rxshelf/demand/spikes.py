@@ -27,24 +27,35 @@ def sales_spikes(
     min_avg: float = 1,
     limit: int | None = 25,
 ) -> DataFrame:
-    """The sharpest days on which a medicine sold over `factor` times its mean selling day."""
-    medicine = Window.partitionBy("medicine_id")
+    """The sharpest days on which a medicine sold over `factor` times its mean selling day.
+
+    They all belong to the `limit` medicines with the sharpest best day. Those are found by
+    aggregation, so the daily totals are neither sorted nor shuffled a second time.
+    """
     day_qty, units, days = F.col("day_qty"), F.col("units"), F.col("days")
-    spikes = (
-        daily_sales(sales)
-        .withColumns({"units": F.sum(day_qty).over(medicine), "days": F.count("*").over(medicine)})
-        .where(is_spike(day_qty, units, days, factor, min_avg))
-        .join(medicines, "medicine_id")
+    spikes = is_spike(day_qty, units, days, factor, min_avg)
+    multiplier = rounded_ratio(day_qty * days, units, places=2)
+    daily = daily_sales(sales)
+    best_days = daily.groupBy("medicine_id").agg(
+        F.sum(day_qty).alias("units"), F.count("*").alias("days"), F.max(day_qty).alias("day_qty")
+    )
+    spiking = best_days.where(spikes).join(medicines, "medicine_id")
+    if limit is not None:
+        rated = spiking.withColumn("peak", multiplier)
+        spiking = F.broadcast(top(rated, limit, F.desc("peak"), "medicine_id"))
+    found = (
+        daily.join(spiking.drop("day_qty"), "medicine_id")
+        .where(spikes)
         .select(
             "medicine_id",
             "name",
             "sale_date",
             day_qty,
             rounded_ratio(units, days, places=2).alias("daily_avg"),
-            rounded_ratio(day_qty * days, units, places=2).alias("spike_multiplier"),
+            multiplier.alias("spike_multiplier"),
         )
     )
-    return top(spikes, limit, F.desc("spike_multiplier"), "medicine_id", "sale_date")
+    return top(found, limit, F.desc("spike_multiplier"), "medicine_id", "sale_date")
 
 
 def trailing_spike_episodes(
@@ -53,12 +64,17 @@ def trailing_spike_episodes(
     """Runs of consecutive spike days, each day judged only against the selling days before it."""
     day_number = F.unix_date("sale_date")
     by_date = Window.partitionBy("medicine_id").orderBy("day_number")
-    baseline = by_date.rangeBetween(-baseline_days, -1)
     day_qty, units, days = F.col("day_qty"), F.col("units"), F.col("days")
+
+    # Spark sums a sliding frame anew for each row, but carries a growing frame forward.
+    def in_baseline(value: Column) -> Column:
+        too_old = by_date.rangeBetween(Window.unboundedPreceding, -baseline_days - 1)
+        return F.sum(value).over(by_date) - value - or_zero(F.sum(value).over(too_old))
+
     return (
         daily_sales(sales)
         .withColumn("day_number", day_number)
-        .withColumns({"units": F.sum(day_qty).over(baseline), "days": F.count("*").over(baseline)})
+        .withColumns({"units": in_baseline(day_qty), "days": in_baseline(F.lit(1))})
         .where((days >= min_selling_days) & exceeds(day_qty * days, factor, units))
         .withColumn("episode", F.col("day_number") - F.row_number().over(by_date))
         .groupBy("medicine_id", "episode")

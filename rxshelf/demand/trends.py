@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rxshelf import clock
 from rxshelf.clock import HISTORY_DAYS
 from rxshelf.demand.totals import daily_history, daily_sales
-from rxshelf.functions.amounts import or_zero
+from rxshelf.functions.dates import clip_to
 
 # Differences this small are rounding noise.
 _NOISE = 1e-9
@@ -90,23 +90,28 @@ def demand_shift_detection(
 
     That is the split with the least squared error, and of equally good ones the earliest.
     """
-    medicine = Window.partitionBy("medicine_id")
-    regular = (
-        daily_history(sales, as_of, history_days)
-        .withColumn("units", F.sum("day_qty").over(medicine))
-        .withColumn("days", F.count("*").over(medicine))
-        .where(F.col("days") >= min_selling_days)
-    )
     split, before, units = F.col("split"), F.col("before"), F.col("units")
-    # A split lowers the squared error in proportion to imbalance² / weight. Doubles shortlist the
-    # best splits, and exact division settles between them.
-    imbalance, weight = before * history_days - units * split, split * (history_days - split)
-    gain = imbalance**2 / weight
+
+    # A split lowers the squared error in proportion to imbalance² / weight.
+    def imbalance_and_weight(at: Column, sold: Column) -> tuple[Column, Column]:
+        return sold * history_days - units * at, at * (history_days - at)
+
+    def gain(side: str) -> Column:
+        imbalance, weight = imbalance_and_weight(F.col(side)["split"], F.col(side)["before"])
+        return imbalance / weight * imbalance
+
+    # Doubles shortlist the best splits, and exact division settles between them.
+    days = daily_history(sales, as_of, history_days)
     shortlist = (
-        _candidate_splits(regular, min_stretch_days, history_days - min_stretch_days)
-        .withColumn("best_gain", F.max(gain).over(medicine))
-        .where(gain >= F.col("best_gain") * (1 - _NOISE))
+        _with_splits(days, min_stretch_days, history_days - min_stretch_days)
+        .where(F.col("selling_days") >= min_selling_days)
+        .withColumn("gain", F.greatest(gain("opening"), gain("closing")))
+        .withColumn("best_gain", F.max("gain").over(Window.partitionBy("medicine_id")))
+        .where(F.col("gain") >= F.col("best_gain") * (1 - _NOISE))
+        .select("medicine_id", units, F.inline(F.array("opening", "closing")))
+        .where(split.isNotNull())
     )
+    imbalance, weight = imbalance_and_weight(split, before)
     squared = imbalance.cast("decimal(19,0)") * imbalance.cast("decimal(19,0)")
     remainder = (squared % weight).cast("long")
     merit = F.struct((squared - remainder) / weight, remainder / weight, -split)
@@ -122,31 +127,36 @@ def demand_shift_detection(
     )
 
 
-def _candidate_splits(days: DataFrame, earliest: int, latest: int) -> DataFrame:
-    """The splits that can be best, each with the units sold `before` it.
+def _with_splits(days: DataFrame, earliest: int, latest: int) -> DataFrame:
+    """Add the splits at each selling day's `opening` and `closing`, and its medicine's totals.
 
-    Over a run of days without sales the gain is convex, so it peaks at an end of the run: next
-    to a selling day, or at the earliest or latest split allowed.
+    Over a run of days without sales the gain is convex, so it peaks at an end of the run. A split
+    that isn't allowed moves to the nearest one that is, or is null if that lies in another run.
     """
-    medicine = Window.partitionBy("medicine_id")
+    by_date = Window.partitionBy("medicine_id").orderBy("day")
+    whole = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     day, day_qty, through = F.col("day"), F.col("day_qty"), F.col("through")
-    summed = days.withColumns(
+
+    def split(at: Column, after_day: Column, until_day: Column, before: Column) -> Column:
+        allowed = clip_to(at, range(earliest, latest))
+        in_run = (allowed > after_day) & (allowed <= until_day)
+        return F.struct(F.when(in_run, allowed).alias("split"), before.alias("before"))
+
+    placed = days.withColumns(
+        {
+            "units": F.sum(day_qty).over(whole),
+            "selling_days": F.count("*").over(whole),
+            "through": F.sum(day_qty).over(by_date),
+            "previous_day": F.lag(day, default=-1).over(by_date),
+            "next_day": F.lead(day, default=latest).over(by_date),
+        }
+    )
+    return placed.withColumns(
         {
-            "through": F.sum(day_qty).over(medicine.orderBy(day)),
-            "before_earliest": or_zero(F.sum(F.when(day < earliest, day_qty)).over(medicine)),
-            "before_latest": or_zero(F.sum(F.when(day < latest, day_qty)).over(medicine)),
+            "opening": split(day, F.col("previous_day"), day, through - day_qty),
+            "closing": split(day + 1, day, F.col("next_day"), through),
         }
     )
-    is_first_day = through == day_qty
-    candidates = [
-        (day, through - day_qty),
-        (day + 1, through),
-        (F.when(is_first_day, earliest), F.col("before_earliest")),
-        (F.when(is_first_day, latest), F.col("before_latest")),
-    ]
-    structs = [F.struct(at.alias("split"), sold.alias("before")) for at, sold in candidates]
-    splits = summed.select("medicine_id", "units", F.inline(F.array(*structs)))
-    return splits.where(F.col("split").between(earliest, latest))
 
 
 def _denoised(value: Column) -> Column:

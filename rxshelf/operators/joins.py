@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from rxshelf.functions.amounts import or_zero
 from rxshelf.scratch import materialize
@@ -15,6 +16,8 @@ DEFAULT_BROADCAST_BYTES = 32 * 2**20
 # What one value takes in a hash table, not counting its text.
 CELL_BYTES = 16
 
+_TEXT = (StringType, BinaryType)
+
 
 def lookup(
     rows: DataFrame, facts: DataFrame, keys: str | Sequence[str], how: str = "inner"
@@ -30,12 +33,14 @@ def lookup(
     """
     keys = [keys] if isinstance(keys, str) else keys
     renamed = {key: f"_fact_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(fact_key)) for key, fact_key in renamed.items()]
+    is_one_id = len(keys) == 1 and dict(rows.dtypes)[keys[0]] == "bigint"
+    same = _same_id if is_one_id else F.equal_null
+    matches = [same(F.col(key), F.col(fact_key)) for key, fact_key in renamed.items()]
     return rows.join(facts.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def measure_bytes(rows: DataFrame) -> int:
-    """The size of a flat frame as a join's hash table, found by going through its rows."""
+    """The size of a frame as a join's hash table, found by going through its rows."""
     return rows.agg(_total_bytes(rows)).first()[0]
 
 
@@ -74,6 +79,25 @@ def not_yet_stored(incoming: DataFrame, stored: DataFrame, key: str) -> DataFram
     return lookup(incoming, having_keys(stored.select(key), incoming.select(key)), key, "left_anti")
 
 
+def _same_id(left: Column, right: Column) -> Column:
+    """Null-safe equality that joins on one long, which Spark sorts and looks up much faster.
+
+    Flipping a bit keeps the join's partitioning apart from that of the id itself.
+    """
+    alike_in_null = F.when(left.isNull(), right.isNull()).otherwise(right.isNotNull())
+    return (or_zero(left).bitwiseXOR(1) == or_zero(right).bitwiseXOR(1)) & alike_in_null
+
+
 def _total_bytes(rows: DataFrame) -> Column:
-    texts = [or_zero(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
-    return or_zero(F.sum(sum(texts, F.lit(CELL_BYTES * len(rows.columns)))))
+    cells = [cell for field in rows.schema for cell in _cells(field.name, field.dataType)]
+    texts = [or_zero(F.octet_length(path)) for path, kind in cells if isinstance(kind, _TEXT)]
+    return or_zero(F.sum(sum(texts, F.lit(CELL_BYTES * len(cells)))))
+
+
+def _cells(path: str, kind: DataType) -> list[tuple[str, DataType]]:
+    """The plain values in a column. One that can hold any number of them is refused."""
+    if isinstance(kind, (ArrayType, MapType)):
+        raise TypeError(f"the size of {path} cannot be measured")
+    if isinstance(kind, StructType):
+        return [cell for field in kind for cell in _cells(f"{path}.{field.name}", field.dataType)]
+    return [(path, kind)]

@@ -1,6 +1,6 @@
 """Choosing and combining rows."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -71,6 +71,21 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def stacked(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """All rows of the frames, with the frame's name in `label` and a `row_count` of 1.
+
+    Each name also gets one row of nulls that counts 0. So one aggregation by `label` totals all
+    the frames, the empty ones too, where a total per frame would take a shuffle each.
+    """
+    spark = next(iter(frames.values())).sparkSession
+    names = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(frames))).alias(label))
+    labelled = [
+        rows.withColumns({label: F.lit(name), "row_count": F.lit(1)})
+        for name, rows in frames.items()
+    ]
+    return union_all([names.withColumn("row_count", F.lit(0)), *labelled])
+
+
 def sum_by(rows: DataFrame, *keys: str) -> DataFrame:
     """One row per key, with every other column summed under its own name."""
     sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]

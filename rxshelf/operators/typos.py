@@ -28,18 +28,20 @@ def with_typo_keys(texts: DataFrame, text: str, *block: str) -> DataFrame:
         texts.withColumn("_width", F.explode(F.array(F.length(text), F.length(text) + 1)))
         .withColumn("_in_front", F.explode(F.lit([True, False])))
         .where(width > in_front.cast("int"))
-        .withColumns(_key_of(*block, width, in_front, intact))
+        .withColumns(hashed_key(TYPO_KEY, *block, width, in_front, intact))
     )
     shared = halves.groupBy(*TYPO_KEY).count().where(F.col("count") > 1)
     places = F.when(in_front, F.sequence(F.lit(0), middle - 1))
     places = places.otherwise(F.sequence(middle, width - 1))
+    sides = F.left(text, place), F.right(text, width - 1 - place)
     return (
         lookup(halves, shared, TYPO_KEY, "left_semi")
         .withColumn("_place", F.explode(places))
-        .withColumns(_key_of(*TYPO_KEY, F.left(text, place), F.right(text, width - 1 - place)))
+        .withColumns(hashed_key(TYPO_KEY, *TYPO_KEY, *sides))
         .select(*texts.columns, *TYPO_KEY)
     )
 
 
-def _key_of(*parts: ColumnOrName) -> dict[str, Column]:
-    return {name: F.xxhash64(F.lit(name), *parts) for name in TYPO_KEY}
+def hashed_key(names: tuple[str, str], *parts: ColumnOrName) -> dict[str, Column]:
+    """Two long columns that stand for the parts in a shuffle: 128 bits, too many to collide."""
+    return {name: F.xxhash64(F.lit(name), *parts) for name in names}

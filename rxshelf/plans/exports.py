@@ -18,7 +18,7 @@ from rxshelf.functions.amounts import or_zero
 from rxshelf.functions.shelf import RISK_BUCKETS
 from rxshelf.operators.ordered import assign_ids
 from rxshelf.operators.parallel import for_each
-from rxshelf.operators.selection import union_all
+from rxshelf.operators.selection import stacked, sum_by
 from rxshelf.procurement import offers, reorder
 from rxshelf.schemas import Tables
 from rxshelf.scratch import materialize
@@ -147,13 +147,16 @@ def export_stock_valuation(inventory: DataFrame, medicines: DataFrame, out_dir:
 def control_totals(outputs: dict[str, DataFrame]) -> DataFrame:
     """Figures to reconcile outputs by: header, rows, and the sum of the last numeric column."""
 
-    def totals(name: str, rows: DataFrame) -> DataFrame:
+    def last_number(rows: DataFrame) -> DataFrame:
         numbers = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
-        return rows.agg(
-            F.lit(name).alias("output_name"),
-            F.lit(",".join(rows.columns)).alias("header"),
-            F.count("*").alias("row_count"),
-            or_zero(F.sum(numbers[-1])).cast("double").alias("last_number_total"),
-        )
-
-    return union_all(totals(name, rows) for name, rows in outputs.items())
+        return rows.select(F.col(numbers[-1]).cast("double").alias("amount"))
+
+    amounts = stacked({name: last_number(rows) for name, rows in outputs.items()}, "output_name")
+    headers = [",".join(rows.columns) for rows in outputs.values()]
+    header_of = F.map_from_arrays(F.lit(list(outputs)), F.lit(headers))
+    return sum_by(amounts, "output_name").select(
+        "output_name",
+        header_of[F.col("output_name")].alias("header"),
+        "row_count",
+        or_zero("amount").alias("last_number_total"),
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxshelf.clock import in_utc
+from rxshelf.operators.parallel import together
 from rxshelf.operators.selection import union_all
 from rxshelf.plans import exports
 from rxshelf.plans.loading import reload_store
@@ -76,8 +77,12 @@ class Rebuild:
 
     def _report(self, tx: Transaction) -> None:
         medicines, inventory, sales, _ = tables = tx.tables()
-        exports.run_reports(tables, self.as_of, self.out_dir)
-        exports.export_chart_data(medicines, inventory, sales, self.as_of, self.out_dir)
+        when_and_where = self.as_of, self.out_dir
+        together(
+            self.spark,
+            lambda: exports.run_reports(tables, *when_and_where),
+            lambda: exports.export_chart_data(medicines, inventory, sales, *when_and_where),
+        )
 
     def _identity(self) -> list:
         return [self.input_dir, self.catalog_csv, self.out_dir, in_utc(self.as_of).isoformat()]

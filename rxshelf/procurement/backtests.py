@@ -31,13 +31,12 @@ def reorder_rule_backtest(
     Every run of lead-time days in the history is a period. As a period slides forward its demand
     changes only when a selling day enters or leaves it, so only those steps are written out.
     """
-    medicine = Window.partitionBy("medicine_id")
     lead_time, periods = F.col("lead_time_days"), F.col("periods")
-    rate = F.sum("day_qty").over(medicine) / history_days
+    # Bringing a medicine's days together now saves shuffling two steps for each of them.
     days = (
         daily_sales(sales)
+        .repartition("medicine_id")
         .join(fastest_lead_time(suppliers).where(lead_time.between(1, history_days)), "medicine_id")
-        .withColumn("recommended_qty", recommended_quantity(rate, safety_days))
         .withColumn("periods", history_days + 1 - lead_time)
     )
 
@@ -48,15 +47,19 @@ def reorder_rule_backtest(
 
     day = F.datediff("sale_date", F.lit(clock.days_ago(as_of, history_days - 1)))
     steps = F.array(step(day - lead_time + 1, F.col("day_qty")), step(day + 1, -F.col("day_qty")))
-    rule = ["medicine_id", "lead_time_days", "recommended_qty", "periods"]
-    sliding = medicine.orderBy("period")
-    stretches = days.select(*rule, F.inline(steps)).select(
-        *rule,
-        F.sum("change").over(sliding).alias("demand"),
-        (F.lead("period").over(sliding) - F.col("period")).alias("length"),
+    sliding = Window.partitionBy("medicine_id").orderBy("period")
+    whole = sliding.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    stretches = days.select("medicine_id", lead_time, periods, F.inline(steps)).withColumns(
+        {
+            "daily_rate": F.sum(F.greatest("change", F.lit(0))).over(whole) / history_days,
+            "demand": F.sum("change").over(sliding),
+            "length": F.lead("period").over(sliding) - F.col("period"),
+        }
     )
+    quantity = recommended_quantity(F.col("daily_rate"), safety_days)
     return (
-        stretches.groupBy(rule)
+        stretches.withColumn("recommended_qty", quantity)
+        .groupBy("medicine_id", lead_time, "recommended_qty", periods)
         .agg(
             sum_if(F.col("demand") > F.col("recommended_qty"), "length").alias("short_periods"),
             F.max("demand").alias("worst_demand"),

@@ -3,21 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxshelf.functions.amounts import or_zero
+from rxshelf.functions.bitsets import distinct_in_word, word_of
 from rxshelf.functions.dates import season_of
-from rxshelf.operators.selection import union_all
+from rxshelf.operators.selection import stacked, sum_by
 from rxshelf.schemas import Tables, key_of
 
 
 def table_row_counts(tables: Tables) -> DataFrame:
     """Each table's `row_count` and its number of different medicines."""
-    return union_all(
-        rows.agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.count_distinct("medicine_id").alias("medicine_count"),
-        )
-        for name, rows in tables.by_name().items()
+    ids = {name: rows.select("medicine_id") for name, rows in tables.by_name().items()}
+    words = stacked(ids, "table_name").groupBy("table_name", word_of("medicine_id").alias("word"))
+    counts = words.agg(
+        F.sum("row_count").alias("row_count"),
+        or_zero(distinct_in_word("medicine_id")).alias("medicine_count"),
     )
+    return sum_by(counts.drop("word"), "table_name")
 
 
 def season_drift_audit(sales: DataFrame) -> DataFrame:

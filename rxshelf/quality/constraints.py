@@ -9,7 +9,7 @@ from rxshelf.functions.amounts import or_zero
 from rxshelf.functions.bitsets import distinct_in_word, word_of
 from rxshelf.operators.joins import broadcast_if_small, having_keys
 from rxshelf.operators.selection import union_all
-from rxshelf.quality.rules import Rule, not_null_rules, row_rules, with_catalog_check
+from rxshelf.quality.rules import Rule, first_reason, not_null_rules, row_rules, with_catalog_check
 from rxshelf.schemas import CHILD_TABLES, Tables, key_of
 
 
@@ -84,8 +84,9 @@ def constraint_report(
     """The messages of the three feeds that would break each constraint. Repeats count once."""
 
     def check_feed(table_name: str, feed: DataFrame) -> DataFrame:
-        checked, foreign_key = with_catalog_check(feed.distinct(), medicines)
-        return check_rules(checked, [*row_rules(table_name, feed), foreign_key])
+        checked, foreign_key = with_catalog_check(feed, medicines)
+        rules = [*row_rules(table_name, feed), foreign_key]
+        return check_rules(checked.where(first_reason(rules).isNotNull()).distinct(), rules)
 
     sent = sales_feed.select("message_id", "transaction_id").distinct()
     sales_checks = [

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxshelf.functions.dates import season_of
-from rxshelf.operators.joins import having_keys, lookup
+from rxshelf.operators.joins import broadcast_if_small, having_keys, lookup
 from rxshelf.operators.selection import first_per_key
 from rxshelf.quality.rules import in_catalog, screen, well_formed
 from rxshelf.scratch import materialize
@@ -48,22 +48,24 @@ def refused_sales(sales_feed: DataFrame, sales: DataFrame, medicines: DataFrame)
     Besides the invalid ones, those are messages about a transaction that is `already_stored`,
     and later messages about an accepted one: `resent` if they agree with it, else a `conflict`.
     """
-    screened = materialize(screen("sales_transactions", sales_feed.distinct(), medicines))
+    screened = materialize(screen("sales_transactions", sales_feed, medicines))
     sale = F.struct("medicine_id", "quantity_sold", "sale_date")
-    stored = having_keys(sales, screened.select("transaction_id"))
-    firsts = (
+    stored = having_keys(sales, sales_feed.select("transaction_id"))
+    first = F.min(F.struct("message_id", sale.alias("sale"))).alias("first")
+    contested = broadcast_if_small(
         screened.where(F.isnull("reason"))
         .groupBy("transaction_id")
-        .agg(F.min(F.struct("message_id", sale.alias("sale"))).alias("first"))
+        .agg(first, F.count("*").alias("messages"))
         .join(stored.selectExpr("transaction_id", "true AS stored"), "transaction_id", "left")
+        .where(F.col("stored") | (F.col("messages") > 1))
     )
     surplus = (
         F.when(F.col("stored"), "already_stored")
         .when(F.col("message_id") == F.col("first.message_id"), None)
         .when(sale == F.col("first.sale"), "resent")
-        .otherwise("conflict")
+        .when(sale != F.col("first.sale"), "conflict")
     )
-    judged = lookup(screened, firsts, "transaction_id", "left").select(
+    judged = lookup(screened, contested, "transaction_id", "left").select(
         *sales_feed.columns, F.coalesce("reason", surplus).alias("reason")
     )
-    return judged.where(F.isnotnull("reason"))
+    return judged.where(F.isnotnull("reason")).distinct()

@@ -13,9 +13,11 @@ from rxshelf.functions.amounts import rounded_ratio
 from rxshelf.operators import ordered
 from rxshelf.operators.components import connected_components
 from rxshelf.operators.joins import (
+    CELL_BYTES,
     MAX_BROADCAST_BYTES_SETTING,
     broadcast_if_small,
     lookup,
+    measure_bytes,
     not_yet_stored,
 )
 from rxshelf.operators.neighbours import nearest_neighbours
@@ -110,6 +112,39 @@ def test_a_lookup_between_aggregations_still_splits_its_hot_key(spark, strained)
     assert "skew=true" in physical_plan(largest)
 
 
+@pytest.mark.parametrize("kind", ["long", "string"])
+def test_a_lookup_splits_a_key_that_holds_a_third_of_wide_rows(spark, strained, kind):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).cast(kind)
+    rows = spark.range(0, 90_000, 1, 8).select(key.alias("key"), F.md5(F.hex("id")).alias("text"))
+    tiny_partitions = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    with settings(spark, tiny_partitions):
+        joined = lookup(rows, rows.groupBy("key").count(), "key")
+        per_key = joined.groupBy("key").agg(F.sum(F.length("text") * F.col("count")).alias("n"))
+        largest = per_key.agg(F.max("n"))
+        assert largest.collect()[0][0] == 32 * 30_000**2
+    assert "skew=true" in physical_plan(largest)
+
+
+def test_a_lookup_by_id_tells_null_from_every_number(spark, either_way):
+    ids = [None, -1, 0, -(2**63), 2**63 - 1]
+    rows = spark.createDataFrame(zip(ids), "id long")
+    facts = rows.withColumn("found", F.col("id"))
+    assert sorted(values(lookup(rows, facts, "id")), key=str) == sorted(zip(ids, ids), key=str)
+    assert values(lookup(rows, facts.dropna(), "id", "left_anti"), "id") == [None]
+
+
+def test_text_inside_a_struct_is_measured_and_an_array_is_refused(spark):
+    nested = spark.range(10).select(F.struct("id", F.repeat(F.lit("x"), 500).alias("text")))
+    assert measure_bytes(nested.toDF("row")) == 10 * (2 * CELL_BYTES + 500)
+    with pytest.raises(TypeError, match="ids cannot be measured"):
+        measure_bytes(spark.range(1).select(F.array("id").alias("ids")))
+
+
 @pytest.mark.parametrize(("text_length", "is_broadcast"), [(1, True), (1000, False)])
 def test_a_broadcast_depends_on_the_measured_bytes(spark, strained, text_length, is_broadcast):
     facts = spark.range(100).withColumn("text", F.repeat(F.lit("x"), text_length))

@@ -7,10 +7,15 @@ from pyspark.sql import functions as F
 
 from rxshelf.functions.text import null_if_missing, parse_flag, parse_price, spells
 from rxshelf.operators.joins import broadcast_if_small, lookup
+from rxshelf.operators.selection import last_per_key
+from rxshelf.quality.rules import well_formed
 from rxshelf.schemas import MEDICINES
 from rxshelf.scratch import materialize
 from rxshelf.sources.catalog_csv import CSV_COLUMNS
 
+# Of two changes to a medicine, the one that is higher in these columns is the later.
+CHANGE_ORDER = ["changed_at", "message_id"]
+
 # Raw column names, of the CSV export and of the change feed, that differ from the catalog's.
 _RENAMES = {
     "id": "medicine_id",
@@ -52,6 +57,18 @@ def with_defaults(medicines: DataFrame) -> DataFrame:
     return medicines.withColumn("is_discontinued", F.lit(False))
 
 
+def latest_versions(catalog_feed: DataFrame) -> DataFrame:
+    """Each medicine's last change that has an id and a name, cleaned, with its `CHANGE_ORDER`."""
+    changes = well_formed("medicines", clean_catalog(catalog_feed, *CHANGE_ORDER))
+    return last_per_key(changes, ["medicine_id"], CHANGE_ORDER)
+
+
+def fingerprint() -> Column:
+    """A hash of a whole catalog record, to compare a medicine's versions without shuffling text."""
+    # The hash skips nulls, so it is also told where they are.
+    return F.xxhash64(*MEDICINES.names, *map(F.isnull, MEDICINES.names))
+
+
 def screen_catalog(records: DataFrame) -> ScreenedCatalog:
     """Sort the output of `split_fields` into one row per medicine and the lines that can't load.
 
@@ -68,12 +85,10 @@ def screen_catalog(records: DataFrame) -> ScreenedCatalog:
     judged = records.withColumn("reason", reason)
     lines = materialize(clean_catalog(judged, *line_columns, "reason"))
 
-    # Comparing hashes lets the search for repeats shuffle no text. The hash itself skips nulls.
-    fingerprint = F.xxhash64(*MEDICINES.names, *map(F.isnull, MEDICINES.names)).alias("print")
     is_readable, is_conflict = F.isnull("reason"), F.col("is_conflict")
     repeated_ids = (
         lines.where(is_readable)
-        .select("medicine_id", fingerprint)
+        .select("medicine_id", fingerprint().alias("print"))
         .groupBy("medicine_id")
         .agg(F.when(F.count("*") > 1, F.min("print") != F.max("print")).alias("is_conflict"))
         .dropna()

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxshelf.catalog.cleaning import fingerprint
 from rxshelf.functions.amounts import or_zero
+from rxshelf.operators.selection import union_all
 from rxshelf.schemas import MEDICINES
 from rxshelf.stock.value import stock_units
 
@@ -35,13 +37,18 @@ def catalog_reload_diff(
 
 
 def with_merge_action(merged: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The merged catalog with each medicine's `merge_action`: inserted, updated or unchanged."""
+    """The merged catalog with each medicine's `merge_action`: inserted, updated or unchanged.
+
+    Only the rows that came from a change have a `message_id`, and need comparing.
+    """
+    before = earlier.select("medicine_id", fingerprint().alias("earlier"))
     action = (
-        F.when(F.isnull("earlier"), "inserted")
-        .when(F.col("earlier") == F.struct(*_FIELDS), "unchanged")
+        F.when(F.isnull("message_id") | (F.col("earlier") == fingerprint()), "unchanged")
+        .when(F.isnull("earlier"), "inserted")
         .otherwise("updated")
     )
-    compared = merged.join(_records(earlier, "earlier"), "medicine_id", "left")
+    changed = merged.where(F.isnotnull("message_id")).join(before, "medicine_id", "left")
+    compared = union_all([merged.where(F.isnull("message_id")), changed])
     return compared.select(*MEDICINES.names, action.alias("merge_action"))
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxshelf.catalog import cleaning, comparison, duplicates, firms, prices, search
+from rxshelf.catalog import cleaning, comparison, duplicates, firms, prices, repricing, search
 from rxshelf.sources.catalog_csv import split_fields
 from rxshelf.sources.dataset import Dataset
 from rxshelf.stock.value import inventory_value_by_manufacturer
@@ -38,6 +38,18 @@ def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.unit_price_outliers(Dataset(spark, data_dir).medicines)
 
 
+def list_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each list price held, to value past events at their own prices."""
+    data = Dataset(spark, data_dir)
+    return repricing.list_price_history(data.medicines, data.read("catalog_feed"))
+
+
+def stock_revaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What merging the catalog feed would do to each warehouse's stock value."""
+    data = Dataset(spark, data_dir)
+    return repricing.stock_revaluation(data.inventory, data.medicines, data.read("catalog_feed"))
+
+
 def duplicate_listing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of catalog entries that are the same product retyped."""
     return duplicates.duplicate_listing_groups(Dataset(spark, data_dir).medicines)

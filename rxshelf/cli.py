@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
@@ -34,7 +35,7 @@ _FEED_JOBS = {
     "removals": ("medicine_removals", tables.cascade_delete),
 }
 
-_STREAM_JOBS = ("sales", "lateness", "low-stock", "cost-rises", "stockouts")
+_STREAM_JOBS = ("sales", "lateness", "low-stock", "expiry-risk", "cost-rises", "stockouts")
 
 _USER_ERRORS = (FileNotFoundError, FileExistsError, ConstraintError, exports.UnknownReportError)
 
@@ -129,6 +130,9 @@ def follow(spark: SparkSession, args: argparse.Namespace) -> None:
     elif args.job == "low-stock":
         counts = data.stream("stock_feed")
         running = stock.follow_low_stock(counts, inventory, medicines, state, args.every)
+    elif args.job == "expiry-risk":
+        inputs = data.stream("stock_feed"), inventory, medicines
+        running = stock.follow_expiry_risk(*inputs, state, args.as_of, args.every)
     elif args.job == "cost-rises":
         running = offers.follow_cost_rises(data.stream("offer_feed"), suppliers, state, args.every)
     else:
@@ -158,6 +162,8 @@ def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and print or save its result."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.WARNING if args.quiet else logging.INFO)
     try:
         result = args.command(build_session(), args)
     except _USER_ERRORS as problem:
@@ -187,6 +193,7 @@ def _parser() -> argparse.ArgumentParser:
         )
         options.add_argument("--rows", type=int, default=50, help="how many result rows to print")
         options.add_argument("--save", help="write the whole result to this new Parquet folder")
+        options.add_argument("--quiet", action="store_true", help="don't log progress")
         return options
 
     add(create, "store")

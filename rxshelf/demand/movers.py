@@ -45,11 +45,19 @@ def top_movers_series(
 
 
 def sales_velocity(
-    sales: DataFrame, medicines: DataFrame, window_rows: int = 7, top_n: int = 5
+    sales: DataFrame,
+    medicines: DataFrame,
+    window_rows: int = 7,
+    top_n: int = 5,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
-    """The best sellers' daily units, with their mean over the last `window_rows` selling days."""
+    """The best sellers' daily units, with their mean over the last `window_rows` selling days.
+
+    Passing the log's `units_sold` as `totals`, where they are at hand, saves a pass over it.
+    """
+    best_sellers = named_top_sellers(sales if totals is None else totals, medicines, top_n)
     days = (
-        sales.join(named_top_sellers(sales, medicines, top_n), "medicine_id")
+        sales.join(best_sellers, "medicine_id")
         .groupBy("medicine_id", "name", "sale_date")
         .agg(F.sum("quantity_sold").alias("day_qty"))
     )

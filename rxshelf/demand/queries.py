@@ -152,6 +152,14 @@ def manufacturer_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFram
     return revenue.manufacturer_monthly_revenue(data.sales, data.medicines, data.suppliers)
 
 
+def revenue_bridge(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """Why each manufacturer's revenue changed from one quarter to the latest."""
+    data = Dataset(spark, data_dir)
+    return revenue.revenue_bridge(data.sales, data.medicines, as_of)
+
+
 def revenue_at_listed_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each newly sent sale valued at the catalog price in force on its day."""
     data = Dataset(spark, data_dir)

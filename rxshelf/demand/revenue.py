@@ -1,14 +1,16 @@
 """Sales valued at list price, since a sale carries no price of its own."""
 
+from datetime import datetime
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxshelf.demand.totals import units_sold
-from rxshelf.functions.amounts import exact_money, or_zero, rupees, value_of
+from rxshelf import clock
+from rxshelf.catalog.repricing import price_changes
+from rxshelf.demand.totals import in_history, units_sold
+from rxshelf.functions.amounts import exact_money, or_zero, rupees, sum_if, value_of
 from rxshelf.functions.dates import month_key, month_start, next_utc_midnight
-from rxshelf.functions.text import parse_price
 from rxshelf.operators.joins import lookup
 from rxshelf.operators.ordered import in_order, total
 from rxshelf.operators.selection import union_all
@@ -70,6 +72,41 @@ def manufacturer_monthly_revenue(
     return months.withColumn("units_growth", growth).withColumn("month", month_key("month"))
 
 
+def revenue_bridge(
+    sales: DataFrame, medicines: DataFrame, as_of: datetime, days: int = 91
+) -> DataFrame:
+    """Why each manufacturer's revenue in the last `days` differs from that of as many days before.
+
+    The change is split between the medicines that `started` or `stopped` selling and those that
+    `grew` or `shrank`; the four parts add up to it. Unpriced medicines are left out.
+    """
+    is_recent = F.col("sale_date") > clock.days_ago(as_of, days)
+    before, now = F.col("before"), F.col("now")
+    units = {
+        "earlier_revenue_inr": before,
+        "started_inr": F.when(before == 0, now),
+        "grew_inr": F.when((before > 0) & (now > before), now - before),
+        "shrank_inr": F.when((now > 0) & (now < before), now - before),
+        "stopped_inr": F.when(now == 0, -before),
+        "recent_revenue_inr": now,
+    }
+    amounts = [
+        rupees(or_zero(F.sum(part * F.col("price")))).alias(name) for name, part in units.items()
+    ]
+    return (
+        in_history(sales, as_of, 2 * days)
+        .groupBy("medicine_id")
+        .agg(
+            sum_if(~is_recent, "quantity_sold").alias("before"),
+            sum_if(is_recent, "quantity_sold").alias("now"),
+        )
+        .join(medicines.where(F.isnotnull("price_inr")), "medicine_id")
+        .withColumn("price", exact_money("price_inr"))
+        .groupBy("manufacturer_name")
+        .agg(*amounts)
+    )
+
+
 def revenue_at_listed_price(
     sales_feed: DataFrame, catalog_feed: DataFrame, medicines: DataFrame
 ) -> DataFrame:
@@ -90,16 +127,9 @@ def revenue_at_listed_price(
 def _prices_in_force(days: DataFrame, catalog_feed: DataFrame, medicines: DataFrame) -> DataFrame:
     """An as-of join by day: a medicine's timeline holds at most one change and one ask per date."""
     changes = (
-        catalog_feed.select(
-            F.col("id").alias("medicine_id"),
-            next_utc_midnight("changed_at").alias("sale_date"),
-            "changed_at",
-            "message_id",
-            parse_price("price").alias("price"),
-        )
-        .dropna()
-        .groupBy("medicine_id", "sale_date")
-        .agg(F.max(F.struct("changed_at", "message_id", "price")).alias("change"))
+        price_changes(catalog_feed)
+        .groupBy("medicine_id", next_utc_midnight("changed_at").alias("sale_date"))
+        .agg(F.max(F.struct("changed_at", "message_id", "price_inr")).alias("change"))
     )
     timeline = union_all([changes, days.withColumn("is_ask", F.lit(True))])
     so_far = Window.partitionBy("medicine_id").orderBy("sale_date", F.asc_nulls_first("is_ask"))
@@ -110,7 +140,7 @@ def _prices_in_force(days: DataFrame, catalog_feed: DataFrame, medicines: DataFr
         .select(
             "medicine_id",
             "sale_date",
-            F.coalesce("change.price", "price_inr").alias("price_inr"),
+            F.coalesce("change.price_inr", "price_inr").alias("price_inr"),
             F.col("change.changed_at").alias("price_changed_at"),
         )
     )

@@ -67,26 +67,33 @@ def fit_and_predict(
     Without any training row the prediction is null.
     """
     levels = [f"_level{number}" for number in range(len(factors))]
-    effects = [f"_effect{number}" for number in range(len(factors))]
     hashed = [F.xxhash64(factor).alias(level) for factor, level in zip(factors, levels)]
     # The rows are gone through many times, so it pays to spread them evenly first.
-    fitted = materialize(rows.select(*keep, target.alias("_target"), *hashed).hint("rebalance"))
-    intercept, *level_counts = fitted.agg(
+    coded = materialize(rows.select(*keep, target.alias("_target"), *hashed).hint("rebalance"))
+    training = coded.dropna(subset="_target")
+    intercept, *level_counts = training.agg(
         family.score_of(F.avg("_target")), *map(F.count_distinct, levels)
     ).first()
-
-    fitted = fitted.withColumns(dict.fromkeys(effects, F.lit(0.0)))
-    prediction = family.mean_of(sum(map(F.col, effects), F.lit(intercept).cast("double")))
-    slope = F.sum(F.col("_target") - prediction)
-    curvature = F.sum(family.variance_at(prediction)) + penalty
-    for level, effect, level_count in [*zip(levels, effects, level_counts)] * sweeps:
+    effects: dict[str, DataFrame] = {}
+
+    def predicted(cases: DataFrame) -> DataFrame:
+        score = F.lit(intercept).cast("double")
+        for level, table in effects.items():
+            cases = lookup(cases, table, level, "left")
+            score += or_zero(_effect_of(level))
+        return cases.withColumn("prediction", family.mean_of(score))
+
+    slope = F.sum(F.col("_target") - F.col("prediction"))
+    curvature = F.sum(family.variance_at(F.col("prediction"))) + penalty
+    for level, level_count in [*zip(levels, level_counts)] * sweeps:
         # One Newton step on this factor's effects, with the others held fixed.
-        step = (slope - F.max(effect) * penalty) / curvature
+        effect = F.max(_effect_of(level)) if level in effects else F.lit(0.0)
+        step = (slope - effect * penalty) / curvature
         step = F.greatest(F.least(step, F.lit(family.max_step)), F.lit(-family.max_step))
-        steps = fitted.dropna(subset="_target").groupBy(level).agg(step.alias("_step"))
-        steps = broadcast_if_fits(steps, level_count * 2 * CELL_BYTES)
-        moved = lookup(fitted, steps, level, "left").withColumn(
-            effect, F.col(effect) + or_zero("_step")
-        )
-        fitted = materialize(moved.drop("_step"))
-    return fitted.withColumn("prediction", prediction).drop("_target", *levels, *effects)
+        moved = predicted(training).groupBy(level).agg((effect + step).alias(_effect_of(level)))
+        effects[level] = broadcast_if_fits(materialize(moved), level_count * 2 * CELL_BYTES)
+    return predicted(coded).drop("_target", *levels, *map(_effect_of, levels))
+
+
+def _effect_of(level: str) -> str:
+    return f"{level}_effect"

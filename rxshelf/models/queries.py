@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rxshelf.clock import SNAPSHOT_TIME, days_ahead
-from rxshelf.models import clusters, discontinuation, forecast, prices
+from rxshelf.models import accuracy, clusters, discontinuation, forecast, prices
 from rxshelf.sources.dataset import Dataset
 
 
@@ -25,6 +25,14 @@ def upcoming_demand_forecast(
     return forecast.forecast_demand(data.sales, data.medicines, days_ahead(as_of, 1))
 
 
+def forecast_accuracy(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """The model's errors in each of the last three periods, to see where it can be trusted."""
+    data = Dataset(spark, data_dir)
+    return accuracy.forecast_accuracy(data.sales, data.medicines, as_of)
+
+
 def seasonal_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regular sellers in five kinds of seasonal demand, each to share a restocking calendar."""
     return clusters.seasonal_demand_clusters(Dataset(spark, data_dir).sales)

@@ -44,7 +44,7 @@ class ReportInputs:
 
     @property
     def totals(self) -> DataFrame:
-        """Units per medicine and season: one pass over the log that serves four reports."""
+        """Units per medicine and season: one pass over the log that serves five reports."""
         with self._totals_lock:
             if self._totals is None:
                 self._totals = materialize(units_sold(self.sales, "season"))
@@ -59,7 +59,7 @@ REPORTS: dict[str, Callable[[ReportInputs], DataFrame]] = {
         t.inventory, t.medicines
     ),
     "B1_top_fast_movers_90d": lambda t: movers.top_fast_movers(t.sales, t.medicines, t.as_of),
-    "B2_sales_velocity": lambda t: movers.sales_velocity(t.sales, t.medicines),
+    "B2_sales_velocity": lambda t: movers.sales_velocity(t.sales, t.medicines, totals=t.totals),
     "B3_sales_spikes": lambda t: spikes.sales_spikes(t.sales, t.medicines),
     "C1_overstock_near_expiry": lambda t: expiry.overstock_near_expiry(
         t.inventory, t.medicines, t.as_of

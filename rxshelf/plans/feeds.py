@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxshelf.catalog.cleaning import clean_catalog
+from rxshelf.catalog.cleaning import CHANGE_ORDER, latest_versions
 from rxshelf.operators.joins import lookup
 from rxshelf.operators.ordered import assign_ids
 from rxshelf.operators.parallel import together
@@ -12,7 +12,7 @@ from rxshelf.plans.derived import fold_in_sales
 from rxshelf.plans.tables import laid_out
 from rxshelf.procurement.offers import OFFER_PAIR, OFFER_TERMS
 from rxshelf.quality import feeds
-from rxshelf.quality.rules import screen, well_formed
+from rxshelf.quality.rules import screen
 from rxshelf.scratch import materialize
 from rxshelf.sources.changes import append_new, replace_keys, upsert, upsert_newer
 from rxshelf.sources.store import Transaction
@@ -46,11 +46,8 @@ def quarantine_sales(tx: Transaction, sales_feed: DataFrame) -> None:
 
 def merge_catalog(tx: Transaction, catalog_feed: DataFrame) -> None:
     """Replace or add each medicine with its latest version. Nothing is deleted."""
-    version = ["changed_at", "message_id"]
     tx.require("medicines")
-    changes = well_formed("medicines", clean_catalog(catalog_feed, *version))
-    latest = last_per_key(changes, ["medicine_id"], version)
-    upsert_newer(tx, "medicines", latest, "medicine_id", version)
+    upsert_newer(tx, "medicines", latest_versions(catalog_feed), "medicine_id", CHANGE_ORDER)
 
 
 def merge_stock(tx: Transaction, stock_feed: DataFrame) -> None:

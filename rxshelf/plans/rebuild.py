@@ -1,5 +1,6 @@
 """The whole run from one entry point: create the store, load it, and report from it."""
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -17,6 +18,8 @@ from rxshelf.sources.dataset import Dataset
 from rxshelf.sources.report_csv import read_report_csv
 from rxshelf.sources.store import Snapshot, Store, Transaction
 
+_log = logging.getLogger(__name__)
+
 STAGES = ("create", "load", "report")
 
 
@@ -50,7 +53,9 @@ class Rebuild:
         with Store(self.spark, self.store_dir).transaction() as tx:
             finished = self._require(tx, STAGES[: STAGES.index(stage)])
             if stage in finished:
+                _log.info("the %s stage has finished already", stage)
                 return False
+            _log.info("starting the %s stage", stage)
             work(tx)
             tx.marks["rebuild"] = {"run": self._identity(), "finished": [*finished, stage]}
         return True

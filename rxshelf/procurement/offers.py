@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxshelf.demand.totals import named_top_sellers
+from rxshelf.operators.history import version_history
 from rxshelf.operators.joins import lookup
-from rxshelf.operators.ordered import highest, in_order, lowest, with_ranks
+from rxshelf.operators.ordered import with_ranks
 from rxshelf.operators.selection import last_per_key
 from rxshelf.quality.feeds import valid_quotes
 
@@ -73,13 +74,4 @@ def offer_terms_history(offer_feed: DataFrame, medicines: DataFrame) -> DataFram
     """From when to when each supplier's terms for a medicine held; `valid_to` is exclusive."""
     quotes = valid_quotes(offer_feed, medicines).drop("batch_id")
     quotes = last_per_key(quotes, [*OFFER_PAIR, "quoted_at"], ["message_id"])
-    terms = F.struct(*OFFER_TERMS)
-    versions = (
-        in_order(quotes, OFFER_PAIR, ["quoted_at"])
-        .before(previous=highest(F.struct("quoted_at", terms.alias("terms"))))
-        .where(~F.col("previous.terms").eqNullSafe(terms))
-        .after(valid_to=lowest("quoted_at"))
-    )
-    return versions.rows.select(
-        *OFFER_PAIR, F.col("quoted_at").alias("valid_from"), "valid_to", *OFFER_TERMS
-    )
+    return version_history(quotes, OFFER_PAIR, "quoted_at", OFFER_TERMS)

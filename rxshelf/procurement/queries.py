@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rxshelf.clock import SNAPSHOT_TIME
-from rxshelf.procurement import backtests, buying, offers, reorder, replenishment, suppliers
+from rxshelf.procurement import backtests, buying, costs, offers, reorder, replenishment, suppliers
 from rxshelf.sources.dataset import Dataset
 
 
@@ -116,3 +116,15 @@ def supplier_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
 def supplier_cost_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """How dear each supplier is, allowing for what it offers and whom it competes with."""
     return suppliers.supplier_cost_index(Dataset(spark, data_dir).suppliers)
+
+
+def supplier_cost_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much dearer or slower each supplier's new price lists are, ahead of a negotiation."""
+    data = Dataset(spark, data_dir)
+    return costs.supplier_cost_inflation(data.read("offer_feed"), data.suppliers, data.sales)
+
+
+def generic_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What buying the cheapest equivalent brand would save on each selling medicine."""
+    data = Dataset(spark, data_dir)
+    return costs.generic_savings(data.sales, data.medicines, data.suppliers)

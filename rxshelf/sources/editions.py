@@ -6,6 +6,7 @@ and a rerun that fails leaves the earlier one in force.
 """
 
 import json
+import logging
 import posixpath
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,6 +16,8 @@ from pyspark.sql.types import StructType
 
 from rxshelf.sources import files
 
+_log = logging.getLogger(__name__)
+
 _SCHEMA_FILE = "_schema.json"
 
 
@@ -26,6 +29,7 @@ def new_edition(spark: SparkSession, folder: str, schema: StructType) -> Iterato
     path = f"{folder}/edition-{number:06d}"
     yield path
     files.publish_text(spark, f"{path}/{_SCHEMA_FILE}", schema.json())
+    _log.info("exported %s", path)
 
 
 def current_edition(spark: SparkSession, folder: str) -> tuple[str, StructType]:

@@ -8,6 +8,7 @@ later commit fails.
 """
 
 import json
+import logging
 import posixpath
 import uuid
 from bisect import bisect_left
@@ -21,6 +22,8 @@ from pyspark.sql.types import StructField, StructType
 from rxshelf.schemas import STORE_SCHEMAS, Tables
 from rxshelf.sources import files
 
+_log = logging.getLogger(__name__)
+
 
 class Snapshot:
     """The store as one commit left it.
@@ -183,6 +186,7 @@ class Store:
         yield Transaction(self.spark, self.root, manifest)
         if (after := json.dumps(manifest)) != before:
             files.publish_text(self.spark, self._manifest_path(commits + 1), after)
+            _log.info("made commit %d of the store at %s", commits + 1, self.root)
 
     def unused_folders(self) -> list[str]:
         """The data folders that the latest commit no longer needs, for a retention job to clear.

@@ -1,19 +1,25 @@
 """What the feed of stock counts says about how stock moved since the snapshot."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxshelf.clock import today
+from rxshelf.demand.revenue import abc_classes
 from rxshelf.functions.amounts import or_zero, rupees, value_of
 from rxshelf.functions.dates import utc_date
 from rxshelf.functions.shelf import is_low
+from rxshelf.operators.joins import lookup
 from rxshelf.operators.ordered import highest, in_order
 from rxshelf.operators.selection import last_per_key, sum_by, union_all
 from rxshelf.quality.feeds import accepted_sales, valid_counts
 from rxshelf.stock.value import valued_stock
 
+# The days between two counts of a stock row, by its medicine's ABC class.
+COUNT_INTERVAL_DAYS = {"A": 7, "B": 30, "C": 90}
+
 _ARRIVAL = ["counted_at", "message_id"]
 
 
@@ -91,3 +97,33 @@ def stock_reconciliation(
         unexplained.alias("unexplained_units"),
         rupees(value_of(unexplained, "price_inr")).alias("unexplained_value_inr"),
     )
+
+
+def cycle_count_plan(
+    stock_feed: DataFrame,
+    inventory: DataFrame,
+    sales: DataFrame,
+    medicines: DataFrame,
+    as_of: datetime,
+    intervals: Mapping[str, int] = COUNT_INTERVAL_DAYS,
+) -> DataFrame:
+    """When each stock row is next due for a count, so that most care goes to what earns most.
+
+    The `intervals` give the days between counts per ABC class; a medicine without revenue is C.
+    A row last seen low is treated as A. One that the feed never counted was counted at `as_of`.
+    """
+    counted = last_per_key(valid_counts(stock_feed, medicines), ["inventory_id"], _ARRIVAL)
+    current = union_all([counted, inventory.join(counted, "inventory_id", "left_anti")])
+    classes = abc_classes(sales, medicines).select("medicine_id", "abc_class")
+    abc_class = F.coalesce("abc_class", F.lit("C"))
+    interval_of = F.map_from_arrays(F.lit(list(intervals)), F.lit(list(intervals.values())))
+    interval = interval_of[F.when(is_low(), "A").otherwise(abc_class)]
+    counted_on = F.coalesce(utc_date("counted_at"), F.lit(today(as_of)))
+    return lookup(current, classes, "medicine_id", "left").select(
+        "inventory_id",
+        "medicine_id",
+        "warehouse_location",
+        abc_class.alias("abc_class"),
+        counted_on.alias("last_counted_on"),
+        F.date_add(counted_on, interval).alias("next_count_on"),
+    )

@@ -133,3 +133,12 @@ def stock_reconciliation(
     data = Dataset(spark, data_dir)
     feeds = data.read("stock_feed"), data.read("sales_feed")
     return counts.stock_reconciliation(*feeds, data.inventory, data.medicines, as_of)
+
+
+def cycle_count_plan(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """When to count each stock row next: soonest where it earns most or was last seen low."""
+    data = Dataset(spark, data_dir)
+    stock_feed = data.read("stock_feed")
+    return counts.cycle_count_plan(stock_feed, data.inventory, data.sales, data.medicines, as_of)

@@ -72,6 +72,17 @@ def stream_low_stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.low_stock_alerts(store.snapshot())
 
 
+def stream_expiry_risk(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """The expiry heat map, kept current as counts move stock between its cells."""
+    data = Dataset(spark, data_dir)
+    store, counts = data.working_copy(), data.stream("stock_feed")
+    running = stock.follow_expiry_risk(counts, data.inventory, data.medicines, store, as_of)
+    running.awaitTermination()
+    return stock.live_expiry_risk(store.snapshot())
+
+
 def stream_sales_after_stockout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales that arrive within a day after a warehouse counted their medicine as gone."""
     data = Dataset(spark, data_dir)

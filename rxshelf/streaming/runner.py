@@ -1,5 +1,6 @@
 """Applying each micro-batch of a stream to a store exactly once."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,8 @@ from rxshelf.operators.joins import having_keys
 from rxshelf.scratch import materialize
 from rxshelf.sources.store import Store, Transaction
 
+_log = logging.getLogger(__name__)
+
 
 def follow(
     stream: DataFrame,
@@ -35,9 +38,11 @@ def follow(
     def commit(batch: DataFrame, batch_id: int) -> None:
         with store.transaction() as tx:
             if batch_id > tx.marks["last_batch"]:
+                _log.info("applying batch %d of the job %s", batch_id, job)
                 apply(tx, batch)
                 tx.marks["last_batch"] = batch_id
             else:
+                _log.info("batch %d of the job %s was applied before", batch_id, job)
                 # Spark's own operator state only advances when the batch is computed.
                 batch.write.format("noop").mode("append").save()
 

@@ -1,12 +1,16 @@
-"""Following the stock counts: live low stock alerts, and sales that arrive after a stockout."""
+"""Following the stock counts: low stock, the expiry heat map, and sales after a stockout."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rxshelf.clock import in_utc
 from rxshelf.functions.dates import MICROS_PER_DAY, utc_date
+from rxshelf.functions.shelf import days_until, risk_bucket
 from rxshelf.operators.joins import having_keys
-from rxshelf.operators.selection import last_per_key, union_all
+from rxshelf.operators.selection import last_per_key, sum_by, union_all
 from rxshelf.quality.feeds import valid_counts
 from rxshelf.sources.store import Snapshot, Store, Transaction
 from rxshelf.stock.levels import active_low_stock
@@ -18,8 +22,11 @@ _STOCK_ROW = (
     "inventory_id long, medicine_id long, warehouse_location string, stock_quantity long,"
     " reorder_level long"
 )
-_LATEST_COUNTS = Ledger("latest_counts", f"{_STOCK_ROW}, counted_at timestamp, message_id long")
+_LATEST_COUNTS = Ledger(
+    "latest_counts", f"{_STOCK_ROW}, expiry_date date, counted_at timestamp, message_id long"
+)
 _ALERTS = Ledger("low_stock_alerts", f"{_STOCK_ROW}, units_short long, counted_at timestamp")
+_HEAT_MAP = Ledger("expiry_risk", "warehouse_location string, bucket string, units long")
 
 _STOCKOUT_DAYS = Ledger(
     "stockout_days",
@@ -52,12 +59,8 @@ def follow_low_stock(
         _ALERTS.post(tx, weighted(active_low_stock(uncounted, medicines), 1))
 
     def apply(tx: Transaction, messages: DataFrame) -> None:
-        version = ["counted_at", "message_id"]
         known = catalog_for(messages, medicines)
-        counts = last_per_key(valid_counts(messages, known), ["inventory_id"], version)
-        is_later = F.struct(*version) > F.struct("held.counted_at", "held.message_id")
-        changes = _LATEST_COUNTS.supersede(tx, messages.select("inventory_id"), counts, is_later)
-        recounted = changes.where(F.col("weight") > 0)
+        recounted = _recount(tx, messages, known).where(F.col("weight") > 0)
         _ALERTS.put(tx, recounted.select("inventory_id"), active_low_stock(recounted, known))
 
     return follow(stock_feed, store, "low_stock", seed, apply, every)
@@ -68,6 +71,43 @@ def low_stock_alerts(store: Snapshot) -> DataFrame:
     return _ALERTS.read(store).drop("weight")
 
 
+def follow_expiry_risk(
+    stock_feed: DataFrame,
+    inventory: DataFrame,
+    medicines: DataFrame,
+    store: Store,
+    as_of: datetime,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Keep the expiry heat map, as seen from `as_of`, current as counts replace the stock rows."""
+    bucket = risk_bucket(days_until("expiry_date", as_of)).alias("bucket")
+    units = F.sum(F.col("stock_quantity") * F.col("weight")).alias("units")
+
+    def post(tx: Transaction, signed_rows: DataFrame) -> None:
+        cells = signed_rows.groupBy("warehouse_location", bucket)
+        _HEAT_MAP.post(tx, cells.agg(units, F.sum("weight").alias("weight")))
+
+    def seed(tx: Transaction) -> None:
+        _LATEST_COUNTS.create(tx)
+        _HEAT_MAP.create(tx)
+        post(tx, weighted(inventory, 1))
+
+    def apply(tx: Transaction, messages: DataFrame) -> None:
+        changes = _recount(tx, messages, catalog_for(messages, medicines))
+        # A count that displaced no other count replaces the stored row, if there is one.
+        per_row = sum_by(changes.select("inventory_id", "weight"), "inventory_id")
+        replaced = having_keys(inventory, per_row.where(F.col("weight") > 0).drop("weight"))
+        post(tx, union_all([changes, weighted(replaced, -1)]))
+
+    return follow(stock_feed, store, f"expiry_risk at {in_utc(as_of)}", seed, apply, every)
+
+
+def live_expiry_risk(store: Snapshot) -> DataFrame:
+    """The stock rows (`n_skus`) and `stock_units` per warehouse and expiry bucket that has any."""
+    cells = _HEAT_MAP.read(store).select("warehouse_location", "bucket", "weight", "units")
+    return cells.withColumnsRenamed({"weight": "n_skus", "units": "stock_units"})
+
+
 def follow_stockouts(
     stock_feed: DataFrame,
     sales_feed: DataFrame,
@@ -107,6 +147,14 @@ def sales_after_stockout(store: Snapshot) -> DataFrame:
     return _MATCHES.read(store).drop("weight")
 
 
+def _recount(tx: Transaction, messages: DataFrame, medicines: DataFrame) -> DataFrame:
+    """Post a batch of messages to the latest counts, and return the signed changes."""
+    version = ["counted_at", "message_id"]
+    counts = last_per_key(valid_counts(messages, medicines), ["inventory_id"], version)
+    is_later = F.struct(*version) > F.struct("held.counted_at", "held.message_id")
+    return _LATEST_COUNTS.supersede(tx, messages.select("inventory_id"), counts, is_later)
+
+
 def _stockout_days(counts: DataFrame, medicines: DataFrame) -> DataFrame:
     """Each stockout under both dates that its 24 hours touch."""
     counted_on = utc_date("counted_at")

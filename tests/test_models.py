@@ -1,9 +1,12 @@
 """Held-out accuracy of the models, and that held-out rows have no say in them."""
 
+from datetime import timedelta
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rxshelf.models.accuracy import forecast_accuracy
 from rxshelf.models.additive import is_test_row
 from rxshelf.models.clusters import seasonal_demand_clusters
 from rxshelf.models.discontinuation import discontinuation_risk_model
@@ -46,6 +49,28 @@ def test_the_held_out_weeks_do_not_move_the_forecast(awkward):
     assert_same_rows(scored.drop("actual_units"), blind.drop("actual_units"))
 
 
+def test_each_period_of_the_accuracy_report_is_forecast_blind(awkward):
+    report = forecast_accuracy(awkward.sales, awkward.medicines, NOW, periods=2).toPandas()
+    assert set(report.period_start) == {day(-27), day(-55)}
+    sales = awkward.sales.toPandas()
+    for start, paces in report.groupby("period_start"):
+        known = awkward.sales.where(F.col("sale_date") < start)
+        days = (start - day(-364)).days
+        forecasts = dict(values(forecast_demand(known, awkward.medicines, start, 28, days)))
+        period = sales[sales.sale_date.between(start, start + timedelta(27))]
+        sold = period.groupby("medicine_id").quantity_sold.sum().to_dict()
+        sellers = set(sales[sales.sale_date < start].medicine_id)
+        misses = np.array([forecasts.get(key, 0) - sold.get(key, 0) for key in sellers])
+        assert paces.medicines.sum() == len(sellers)
+        assert (paces.forecast_error * paces.units_sold).sum() == pytest.approx(abs(misses).sum())
+        assert (paces.bias * paces.units_sold).sum() == pytest.approx(misses.sum())
+
+
+def test_the_accuracy_report_needs_history_to_learn_from(awkward):
+    with pytest.raises(ValueError, match="14 periods"):
+        forecast_accuracy(awkward.sales, awkward.medicines, NOW, periods=14)
+
+
 def test_the_forecast_follows_launches_and_stops(given):
     selling_ages = {1: range(365), 2: range(40), 3: range(60, 365)}
     sales = [

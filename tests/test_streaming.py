@@ -106,6 +106,15 @@ def test_low_stock_alerts(spark, awkward_dir, store, run_roughly):
     assert_as_defined(alerts, queries.stream_low_stock_alerts, awkward_dir)
 
 
+def test_the_expiry_heat_map(spark, awkward_dir, store, run_roughly):
+    medicines, inventory, *_ = Dataset(spark, awkward_dir).tables()
+    run_roughly(
+        lambda feed: stock.follow_expiry_risk(feed, inventory, medicines, store, NOW), "stock_feed"
+    )
+    cells = stock.live_expiry_risk(store.snapshot())
+    assert_as_defined(cells, queries.stream_expiry_risk, awkward_dir)
+
+
 def test_sales_after_stockouts(spark, awkward_dir, store, run_roughly):
     medicines = Dataset(spark, awkward_dir).medicines
     run_roughly(

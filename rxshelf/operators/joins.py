@@ -18,6 +18,15 @@ CELL_BYTES = 16
 
 _TEXT = (StringType, BinaryType)
 
+_SAME_VALUE = "`{0}` <=> `{1}`"
+
+# The same test with one long as the join key, which Spark sorts and looks up much faster.
+# Flipping a bit keeps the join's partitioning apart from that of the id itself.
+_SAME_ID = (
+    "(coalesce(`{0}`, 0) ^ 1) = (coalesce(`{1}`, 0) ^ 1)"
+    " AND if(`{0}` IS NULL, `{1}` IS NULL, `{1}` IS NOT NULL)"
+)
+
 
 def lookup(
     rows: DataFrame, facts: DataFrame, keys: str | Sequence[str], how: str = "inner"
@@ -34,8 +43,8 @@ def lookup(
     keys = [keys] if isinstance(keys, str) else keys
     renamed = {key: f"_fact_{key}" for key in keys}
     is_one_id = len(keys) == 1 and dict(rows.dtypes)[keys[0]] == "bigint"
-    same = _same_id if is_one_id else F.equal_null
-    matches = [same(F.col(key), F.col(fact_key)) for key, fact_key in renamed.items()]
+    same = _SAME_ID if is_one_id else _SAME_VALUE
+    matches = F.expr(" AND ".join(same.format(*names) for names in renamed.items()))
     return rows.join(facts.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
@@ -79,15 +88,6 @@ def not_yet_stored(incoming: DataFrame, stored: DataFrame, key: str) -> DataFram
     return lookup(incoming, having_keys(stored.select(key), incoming.select(key)), key, "left_anti")
 
 
-def _same_id(left: Column, right: Column) -> Column:
-    """Null-safe equality that joins on one long, which Spark sorts and looks up much faster.
-
-    Flipping a bit keeps the join's partitioning apart from that of the id itself.
-    """
-    alike_in_null = F.when(left.isNull(), right.isNull()).otherwise(right.isNotNull())
-    return (or_zero(left).bitwiseXOR(1) == or_zero(right).bitwiseXOR(1)) & alike_in_null
-
-
 def _total_bytes(rows: DataFrame) -> Column:
     cells = [cell for field in rows.schema for cell in _cells(field.name, field.dataType)]
     texts = [or_zero(F.octet_length(path)) for path, kind in cells if isinstance(kind, _TEXT)]

@@ -44,3 +44,9 @@ def test_a_query_result_can_be_saved(spark, rxshelf, given, tmp_path):
 def test_a_missing_store_ends_with_a_plain_message(rxshelf, tmp_path):
     with pytest.raises(SystemExit, match="has no table medicines"):
         rxshelf("report", store=tmp_path / "absent", out=tmp_path)
+
+
+def test_progress_is_logged_unless_quiet(rxshelf, tmp_path, caplog):
+    rxshelf("create", store=tmp_path)
+    rxshelf("create", "--quiet", store=tmp_path)
+    assert "made commit 1 " in caplog.text and "made commit 2 " not in caplog.text

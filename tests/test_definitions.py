@@ -2,6 +2,7 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -60,3 +61,8 @@ def test_query(runs, query):
     assert not UNSCALABLE.search(plan)
     if sql_definition(query):
         assert_as_defined(rows, query, folder, ordered=query.__name__ in ORDERED)
+
+
+def test_the_readme_lists_every_query():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_queries() if f"`{name}`" not in readme] == []

@@ -63,9 +63,13 @@ def broadcast_if_fits(rows: DataFrame, measured_bytes: int) -> DataFrame:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, measure them, and mark them for broadcast if they fit."""
+    """Compute the rows once, measure them, and mark them for broadcast if they fit.
+
+    If there are none, the optimizer is told so, and leaves out the joins against them.
+    """
     rows = materialize(rows)
-    return broadcast_if_fits(rows, measure_bytes(rows))
+    size = measure_bytes(rows)
+    return broadcast_if_fits(rows, size) if size else rows.limit(0)
 
 
 def having_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:

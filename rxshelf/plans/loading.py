@@ -13,7 +13,7 @@ from rxshelf.operators.parallel import for_each
 from rxshelf.operators.selection import sum_by, union_all
 from rxshelf.plans.tables import clear_tables, laid_out
 from rxshelf.quality import constraints
-from rxshelf.quality.audits import table_row_counts
+from rxshelf.quality.audits import count_rows, table_row_counts
 from rxshelf.quality.rules import first_reason, row_rules
 from rxshelf.schemas import CHILD_TABLES, MEDICINES, STORE_SCHEMAS, key_of
 from rxshelf.sources.catalog_csv import read_catalog_csv
@@ -82,15 +82,12 @@ def seed_store(
 
 def load_summary(store: Snapshot) -> DataFrame:
     """Each core table's rows and medicines, and the `rejected_rows` of its last load."""
-    rejected = [
-        store.read(rejects_of(name)).agg(
-            F.lit(name).alias("table_name"), F.count("*").alias("rejected_rows")
-        )
+    rejects = {
+        name: store.read(rejects_of(name)) if rejects_of(name) in store else store.spark.range(0)
         for name in STORE_SCHEMAS
-        if rejects_of(name) in store
-    ]
-    loaded = table_row_counts(store.tables()).withColumn("rejected_rows", F.lit(0))
-    return sum_by(union_all([loaded, *rejected]), "table_name")
+    }
+    counts = [table_row_counts(store.tables()), count_rows(rejects, "rejected_rows")]
+    return sum_by(union_all(counts), "table_name")
 
 
 def _load_child(tx: Transaction, name: str, rows: DataFrame) -> None:

@@ -9,7 +9,7 @@ from rxshelf.operators.parallel import for_each
 from rxshelf.operators.selection import sum_by, union_all
 from rxshelf.plans.derived import DERIVED_TABLES
 from rxshelf.quality import constraints
-from rxshelf.quality.audits import table_row_counts
+from rxshelf.quality.audits import count_rows, table_row_counts
 from rxshelf.schemas import STORE_SCHEMAS, Tables, key_of
 from rxshelf.sources.changes import delete
 from rxshelf.sources.store import Snapshot, Transaction
@@ -95,7 +95,7 @@ def cascade_delete(tx: Transaction, removals: DataFrame) -> DataFrame:
 
     Returns each core table's `rows_deleted`, `rows_left` and `medicines_left`.
     """
-    before = table_row_counts(tx.tables()).selectExpr("table_name", "row_count AS rows_deleted")
+    before = count_rows(tx.tables().by_name(), "rows_deleted")
     ids = broadcast_if_small(removals.select("medicine_id").dropna().distinct())
     derived = [name for name in DERIVED_TABLES if name in tx]
     per_medicine = [name for name in derived if "medicine_id" in tx.schema(name).names]

@@ -10,6 +10,12 @@ from rxshelf.operators.selection import stacked, sum_by
 from rxshelf.schemas import Tables, key_of
 
 
+def count_rows(tables: dict[str, DataFrame], column: str) -> DataFrame:
+    """Each `table_name` with its number of rows in `column`. No column of a table is read."""
+    bare = stacked({name: rows.select() for name, rows in tables.items()}, "table_name")
+    return sum_by(bare, "table_name").withColumnRenamed("row_count", column)
+
+
 def table_row_counts(tables: Tables) -> DataFrame:
     """Each table's `row_count` and its number of different medicines."""
     ids = {name: rows.select("medicine_id") for name, rows in tables.by_name().items()}

@@ -22,6 +22,6 @@ def for_each(
     return {name: outcome.result() for name, outcome in started.items()}
 
 
-def together(spark: SparkSession, *jobs: Callable[[], object]) -> None:
+def together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Run different jobs concurrently. The first failure is raised once all ended."""
-    for_each(spark, jobs, lambda job: job())
+    return list(for_each(spark, range(len(jobs)), lambda number: jobs[number]()).values())

@@ -154,7 +154,8 @@ def control_totals(outputs: dict[str, DataFrame]) -> DataFrame:
     amounts = stacked({name: last_number(rows) for name, rows in outputs.items()}, "output_name")
     headers = [",".join(rows.columns) for rows in outputs.values()]
     header_of = F.map_from_arrays(F.lit(list(outputs)), F.lit(headers))
-    return sum_by(amounts, "output_name").select(
+    totals = sum_by(amounts, "output_name").coalesce(1).sortWithinPartitions("output_name")
+    return totals.select(
         "output_name",
         header_of[F.col("output_name")].alias("header"),
         "row_count",

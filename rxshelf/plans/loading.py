@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from rxshelf.catalog.cleaning import screen_catalog
 from rxshelf.functions.draws import DEFAULT_SEED
 from rxshelf.operators.joins import broadcast_if_small
-from rxshelf.operators.parallel import for_each
+from rxshelf.operators.parallel import for_each, together
 from rxshelf.operators.selection import sum_by, union_all
 from rxshelf.plans.tables import clear_tables, laid_out
 from rxshelf.quality import constraints
 from rxshelf.quality.audits import count_rows, table_row_counts
 from rxshelf.quality.rules import first_reason, row_rules
 from rxshelf.schemas import CHILD_TABLES, MEDICINES, STORE_SCHEMAS, key_of
+from rxshelf.sources import files
 from rxshelf.sources.catalog_csv import read_catalog_csv
 from rxshelf.sources.store import Snapshot, Transaction
 from rxshelf.synthesis import generators
@@ -44,12 +45,25 @@ def load_catalog_csv(tx: Transaction, csv_path: str) -> None:
 def reload_store(
     tx: Transaction, csv_path: str, inventory: DataFrame, sales: DataFrame, suppliers: DataFrame
 ) -> None:
-    """Replace all four tables of an existing store, under the catalog in a new export."""
+    """Replace all four tables of an existing store, under the catalog in a new export.
+
+    The offending keys are found first, from the key columns alone. There are usually few, so the
+    full rows meet them in a broadcast and are not shuffled.
+    """
     tx.require(*STORE_SCHEMAS)
+    files.require(tx.spark, csv_path, "catalog CSV")
     clear_tables(tx)
-    load_catalog_csv(tx, csv_path)
     children = dict(zip(CHILD_TABLES, (inventory, sales, suppliers)))
-    for_each(tx.spark, children, lambda name: _load_child(tx, name, children[name]))
+
+    def find_repeats(name: str) -> DataFrame:
+        return _offenders(constraints.repeated_keys(children[name], key_of(name)), "repeated_key")
+
+    _, repeats = together(
+        tx.spark,
+        lambda: load_catalog_csv(tx, csv_path),
+        lambda: for_each(tx.spark, children, find_repeats),
+    )
+    for_each(tx.spark, children, lambda name: _load_child(tx, name, children[name], repeats[name]))
 
 
 def seed_store(
@@ -90,26 +104,18 @@ def load_summary(store: Snapshot) -> DataFrame:
     return sum_by(union_all(counts), "table_name")
 
 
-def _load_child(tx: Transaction, name: str, rows: DataFrame) -> None:
-    """Write a child table and its rejects.
-
-    The offending keys are found first, from the two key columns alone. There are usually few, so
-    the full rows meet them in a broadcast and are not shuffled.
-    """
-    key, medicines = key_of(name), tx.read("medicines")
-    searches = {
-        "unknown_medicine": lambda: constraints.unknown_medicines(rows, medicines).drop("count"),
-        "repeated_key": lambda: constraints.repeated_keys(rows, key),
-    }
+def _offenders(keys: DataFrame, reason: str) -> DataFrame:
+    """The keys, computed and ready to be joined, with the reason in a column of that name."""
+    return broadcast_if_small(keys.withColumn(reason, F.lit(reason)))
 
-    def find(reason: str) -> DataFrame:
-        return broadcast_if_small(searches[reason]().withColumn(reason, F.lit(reason)))
 
-    offenders = for_each(tx.spark, searches, find)
-    reason = F.coalesce(first_reason(row_rules(name, rows)), *offenders)
+def _load_child(tx: Transaction, name: str, rows: DataFrame, repeats: DataFrame) -> None:
+    """Write a child table and its rejects."""
+    unknown = constraints.unknown_medicines(rows, tx.read("medicines")).drop("count")
+    reason = F.coalesce(first_reason(row_rules(name, rows)), "unknown_medicine", "repeated_key")
     screened = (
-        rows.join(offenders["unknown_medicine"], "medicine_id", "left")
-        .join(offenders["repeated_key"], key, "left")
+        rows.join(_offenders(unknown, "unknown_medicine"), "medicine_id", "left")
+        .join(repeats, key_of(name), "left")
         .select(*STORE_SCHEMAS[name].names, reason.alias("reason"))
     )
     loaded = laid_out(name, screened.where(F.isnull("reason")))

@@ -85,7 +85,9 @@ def test_a_chain_of_typos_is_one_group_however_unlike_its_ends(given):
 def test_a_twin_with_stock_to_spare_covers_a_short_listing(given):
     data = given(
         medicines=[{"name": name} for name in ("Zolin", "Zolim", "Dexa", "DEXA")],
-        inventory=[{"medicine_id": n, "stock_quantity": q} for n, q in enumerate([2, 18, 2, 17], 1)],
+        inventory=[
+            {"medicine_id": n, "stock_quantity": q} for n, q in enumerate([2, 18, 2, 17], 1)
+        ],
         sales_transactions=[{}, {"medicine_id": 2}],
     )
     totals = duplicates.merged_listing_totals(data.medicines, data.inventory, data.sales)

@@ -3,9 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxshelf.llm.corpus import LANGUAGE_FOLD, TOXICITY_FOLD, read_table
+from rxshelf.llm.corpus import LANGUAGE_FOLD, SCORING_FOLD, TOXICITY_FOLD, read_table
 from rxshelf.llm.decontamination import find_contamination
+from rxshelf.llm.identifiers import KINDS
+from rxshelf.llm.jaccard import similar_groups
 from rxshelf.llm.language import learn_languages
+from rxshelf.llm.mixing import plan_mixture
+from rxshelf.llm.quality import assess_quality
+from rxshelf.llm.sanitisation import sanitise
+from rxshelf.llm.scoring import score_documents, train_language_model
 from rxshelf.llm.toxicity import train_toxicity
 
 
@@ -24,6 +30,37 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """The draws of a mix as large as the corpus, with entropy halfway to equal sources."""
+    mixture = plan_mixture(read_table(spark, folder, "documents"))
+    return mixture.draws.withColumn("exponent", F.lit(mixture.exponent))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group, linking texts that have 85% of their 4-word shingles in common."""
+    return similar_groups(read_table(spark, folder, "documents"), shingle_words=4, threshold=0.85)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds identifiers and revealing terms, and a digest of it sanitised."""
+    sanitised = sanitise(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def written(spans: Column) -> Column:
+        return F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+
+    return sanitised.select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        _digest(written(of_kind(*KINDS))).alias("base_sha256"),
+        F.array_join(written(F.col("spans")), ",").alias("spans"),
+        F.size(of_kind("term")).cast("long").alias("n_term"),
+        F.sha2("text", 256).alias("sanitised_sha256"),
+    )
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability of being toxic, learned from four fifths of the labels."""
     documents = read_table(spark, folder, "documents")
@@ -41,5 +78,35 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return documents.select("doc_id", held_out, nearest).select("doc_id", "held_out", "nearest.*")
 
 
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text statistics, and whether they fit its language and source."""
+    return assess_quality(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "distance",
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under models learned from six sevenths of them."""
+    documents = read_table(spark, folder, "documents")
+    model = train_language_model(documents.where(~SCORING_FOLD.holds_out()))
+    return score_documents(documents, model).select(
+        "doc_id",
+        SCORING_FOLD.holds_out(),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
 def _digest(parts: Column) -> Column:
     return F.sha2(F.array_join(parts, ","), 256)

@@ -6,6 +6,7 @@ needs only a small weight for a telling n-gram, so its penalty falls on the unin
 """
 
 import math
+import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -27,8 +28,11 @@ _HASH_BITS = 22
 _BUCKETS = 2**_HASH_BITS
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 
+# White space and sentence punctuation end a word. Other symbols may be standing in for letters.
+_IN_WORD = np.array([chr(code) not in string.whitespace + '.,;:?!"()' for code in range(129)])
+
 # Imaginary texts added to every n-gram, split as the classes are, so that rare ones get ratio 0.
-_SMOOTHING_TEXTS = 20
+_SMOOTHING_TEXTS = 10
 
 # The G statistic that chance exceeds for one n-gram in ten thousand.
 _LEAST_EVIDENCE = 15.14
@@ -46,7 +50,7 @@ class NgramFeatures:
 
     def held_by(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of the features that each text has, and their offsets."""
-        wanted = np.zeros(_BUCKETS + 1, bool)
+        wanted = np.zeros(_BUCKETS, bool)
         wanted[self.buckets] = True
         rows, buckets = _held_ngrams(texts, self.sizes, wanted)
         offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
@@ -84,20 +88,23 @@ class ToxicityModel:
 def train_toxicity(
     documents: DataFrame,
     labels: DataFrame,
-    ngram_sizes: Sequence[int] = (3, 4, 5),
+    ngram_sizes: Sequence[int] = (3, 4, 5, 6, 7, 8),
     max_features: int = 2**14,
     penalty: float = 1.0,
 ) -> ToxicityModel:
     """Learn from all documents (`doc_id`, `text`) that `labels` (`doc_id`, `toxic` 0 or 1) cover.
 
-    N-grams are lower-cased and hashed. Of those that differ significantly between the classes,
-    the `max_features` clearest are kept. `penalty` weighs the elastic net against the summed loss.
+    N-grams lie within a word and its two boundaries, and are lower-cased and hashed. Of those that
+    differ significantly between the classes, the `max_features` clearest are kept. `penalty` weighs
+    the elastic net against the summed loss.
 
     Copies of a text count once, as toxic if any of them is labelled so. Rows with a null id or
     label teach nothing, a null text is empty, and other columns are ignored. Without both classes
     or without a telling n-gram, every text scores the toxic share of the examples and one more
     clean one, so 0 if there are none.
     """
+    if min(ngram_sizes) < 3:
+        raise ValueError("an n-gram has at least three characters")
     labels = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     texts = documents.select("doc_id", whole_text()).withColumn("text_hash", F.xxhash64("text"))
     per_id = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -140,16 +147,18 @@ def _held_ngrams(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The different (row, bucket) pairs of the texts' n-grams, of all buckets or `wanted` ones."""
     characters, lengths = code_points(texts)
-    rows, ends = rows_of(lengths), offsets_of(lengths)[1:]
-    rolling, pairs = np.zeros(len(characters) + 1, np.uint32), []
+    in_word = _IN_WORD.take(characters, mode="clip")
+    characters, rows = characters * in_word + np.uint32(1), rows_of(lengths)
+    rolling, unbroken = np.zeros(len(rows) + 1, np.uint32), np.ones(len(rows) - 1, bool)
+    pairs = []
     for size in range(1, max(sizes) + 1):
         rolling = (rolling[:-1] + characters[size - 1 :]) * _HASH_FACTOR
         rolling ^= rolling >> np.uint32(15)
+        if size > 2:
+            unbroken = unbroken[:-1] & in_word[size - 2 : -1]
         if size in sizes:
             buckets = rolling >> np.uint32(32 - _HASH_BITS)
-            overhanging = (ends[:, None] - np.arange(1, size)).ravel()
-            buckets[overhanging[(overhanging >= 0) & (overhanging < len(buckets))]] = _BUCKETS
-            kept = np.flatnonzero(buckets < _BUCKETS if wanted is None else wanted.take(buckets))
+            kept = np.flatnonzero(unbroken if wanted is None else unbroken & wanted.take(buckets))
             pairs.append(rows[kept] << _HASH_BITS | buckets[kept])
     pairs = distinct(np.concatenate(pairs))
     return pairs >> _HASH_BITS, pairs & (_BUCKETS - 1)

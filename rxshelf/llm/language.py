@@ -45,9 +45,9 @@ class LanguagePrototypes:
             bundles = bundle(texts, np.arange(len(texts)), self.vectors.shape[1]).astype(np.float64)
             norms = np.linalg.norm(bundles, axis=1)
             lettered = norms > 0
-            cosines = (bundles @ self.vectors.T)[lettered] / norms[lettered, None]
+            cosines = ((bundles @ self.vectors.T)[lettered] / norms[lettered, None]).round(9)
             names[lettered] = np.array(self.languages, object)[cosines.argmax(axis=1)]
-            scores[lettered] = cosines.max(axis=1).clip(0, 1).round(9)
+            scores[lettered] = cosines.max(axis=1).clip(0, 1)
         return as_structs(lang_pred=pa.array(names, pa.string()), score=scores)
 
 

@@ -42,8 +42,8 @@ def with_robust_distances(
 
     A row with a null feature takes no part and has a null distance. A null key is a key.
     """
-    if not 0.5 <= support < 1 or steps < 1 or min(tolerances.values()) <= 0:
-        raise ValueError("support must be from 0.5 to under 1, steps and tolerances positive")
+    if not 0.5 <= support < 1 or steps < 2 or min(tolerances.values()) <= 0:
+        raise ValueError("support must be from 0.5 to under 1, steps over 1, and tolerances over 0")
     algebra = _Algebra(tolerances)
     points = rows.select(*keys, *tolerances).dropna(subset=list(tolerances))
     estimates = materialize(_starts(points, keys, algebra))
@@ -53,9 +53,10 @@ def with_robust_distances(
         return algebra.with_distance(lookup(these, broadcast_if_fits(against, size), keys, how))
 
     runs = [*keys, "start"]
-    for _ in range(steps):
-        nearest = _nearest_moments(measured(points, estimates), runs, support, algebra)
-        estimates = materialize(algebra.from_moments(nearest, runs, support))
+    # The first step keeps only half, as a rough start may count a tight cluster of outliers as near.
+    for share in [0.5] + [support] * (steps - 1):
+        nearest = _nearest_moments(measured(points, estimates), runs, share, algebra)
+        estimates = materialize(algebra.from_moments(nearest, runs, share))
     best = first_per_key(estimates, keys, ["log_determinant", "start"])
     reach = math.sqrt(chi_square_quantile(_REWEIGHTING_QUANTILE, len(tolerances)))
     inliers = measured(points, best).where(F.col("distance") <= reach)

@@ -12,6 +12,7 @@ from rxshelf.functions import ColumnOrName
 from rxshelf.llm.expressions import let
 from rxshelf.operators.joins import broadcast_if_small, lookup
 from rxshelf.operators.ordered import highest, in_order
+from rxshelf.operators.selection import union_all
 from rxshelf.scratch import materialize
 
 NOT_MODIFIED_PROFILE = "/revisit/server-not-modified"
@@ -88,19 +89,29 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     kind = F.lower("warc_type")
     is_revisit = (kind == "revisit") & F.col("profile").endswith(NOT_MODIFIED_PROFILE)
     is_full = (kind == "response") & F.col("http_head").rlike(r"^HTTP/\S+ +200\b")
-    identity = [canonical_url("target_uri").alias("canonical_url"), "warc_date", "record_id"]
-    revisits = records.where(is_revisit).select(*identity, "http_head")
-    responses = records.where(is_full).select(*identity, "http_head", "payload")
-    responses = responses.dropna(subset=["warc_date", "record_id"]).toDF(
-        "canonical_url", "original_date", "original_id", "stored_head", "payload"
+    url = canonical_url("target_uri").alias("canonical_url")
+    revisits = records.where(is_revisit).select(url, "warc_date", "record_id", "http_head")
+    response = F.struct("warc_date", "record_id", F.xxhash64("target_uri")).alias("response")
+    responses = records.where(is_full).dropna(subset=["warc_date", "record_id"])
+    events = responses.select(url, "warc_date", response)
+
+    # The as-of join: both kinds on one time line per address, with responses carried forward.
+    timeline = in_order(
+        union_all([revisits, events]), ["canonical_url"], ["warc_date", "response", "record_id"]
     )
-    key = responses.columns[:3]
-    matched = materialize(_latest_earlier(revisits, responses.select(key)))
-    referred = broadcast_if_small(matched.select(key).dropna().distinct())
-    stored = F.max(F.struct("stored_head", "payload")).alias("stored")
-    originals = lookup(responses, referred, key, "left_semi").groupBy(key).agg(stored)
-    paired = lookup(matched, originals, key, "left").withColumns(
-        {"old": header_fields("stored.stored_head"), "new": header_fields("http_head")}
+    carried = timeline.before(latest=highest("response")).rows.where(F.isnull("response"))
+    latest = F.when(F.isnotnull("canonical_url"), F.col("latest")).alias("response")
+    matched = materialize(carried.select(*revisits.columns, latest))
+
+    stored = responses.select(response, F.struct("http_head", "payload").alias("stored"))
+    originals = _once_each(_referred_to(stored, matched), timeline.rows)
+    paired = lookup(matched, originals, "response", "left").withColumns(
+        {
+            "original_id": F.col("response.record_id"),
+            "original_date": F.col("response.warc_date"),
+            "old": header_fields("stored.http_head"),
+            "new": header_fields("http_head"),
+        }
     )
     outcome = (
         F.when(F.col("canonical_url").isNull() | F.col("warc_date").isNull(), "unusable")
@@ -134,15 +145,19 @@ def header_fields(head: ColumnOrName) -> Column:
     )
 
 
-def _latest_earlier(revisits: DataFrame, responses: DataFrame) -> DataFrame:
-    """The as-of join: both kinds on one time line per address, carrying responses forward."""
-    response = F.struct("original_date", "original_id").alias("response")
-    events = responses.select("canonical_url", F.col("original_date").alias("warc_date"), response)
-    timeline = revisits.unionByName(events, allowMissingColumns=True)
-    ordered = in_order(timeline, ["canonical_url"], ["warc_date", "response", "record_id"])
-    carried = ordered.before(latest=highest("response")).rows.where(F.col("response").isNull())
-    latest = F.when(F.col("canonical_url").isNotNull(), F.col("latest"))
-    return carried.withColumn("latest", latest).select(*revisits.columns, "latest.*")
+def _referred_to(stored: DataFrame, matched: DataFrame) -> DataFrame:
+    """Leave most other responses behind before the shuffle. Hashes make the keys small."""
+    hashed = F.xxhash64("response").alias("hashed")
+    wanted = broadcast_if_small(matched.select(hashed).distinct())
+    return lookup(stored.select("*", hashed), wanted, "hashed", "left_semi").drop("hashed")
+
+
+def _once_each(stored: DataFrame, timeline: DataFrame) -> DataFrame:
+    """One row per response. Only the few that repeat have their payloads compared."""
+    counts = timeline.dropna(subset="response").groupBy("response").count()
+    repeated = broadcast_if_small(counts.where(F.col("count") > 1).select("response"))
+    copies = lookup(stored, repeated, "response", "left_semi").groupBy("response")
+    return lookup(stored, repeated, "response", "left_anti").union(copies.agg(F.max("stored")))
 
 
 def _values(fields: Column, name: str) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rxshelf.functions import ColumnOrName
 from rxshelf.llm.arrays import as_structs, distinct, mix, offsets_of, run_starts
-from rxshelf.llm.texts import SPACE, code_points, in_slices, per_text, whole_text
+from rxshelf.llm.texts import SPACE, code_points, per_task, per_text, whole_text
 
 UNDETERMINED = "und"
 
@@ -63,9 +63,9 @@ def learn_languages(
     if dimensions <= 0 or dimensions % 64:
         raise ValueError("dimensions must be a positive multiple of 64")
 
-    def bundle_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def bundle_by_language(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = defaultdict(lambda: np.zeros(dimensions, np.int64))
-        for rows in in_slices(batches):
+        for rows in slices:
             languages = rows["lang"].dictionary_encode()
             bundles = bundle(rows["text"], languages.indices.to_numpy(), dimensions)
             for language, vector in zip(languages.dictionary.to_pylist(), bundles):
@@ -74,7 +74,7 @@ def learn_languages(
             yield pa.record_batch({"lang": [language], "vector": [vector]})
 
     labelled = examples.select(whole_text(), F.col("lang").cast("string")).dropna()
-    partial = labelled.mapInArrow(bundle_by_language, "lang string, vector array<bigint>")
+    partial = per_task(labelled, bundle_by_language, "lang string, vector array<bigint>")
     cells = partial.select("lang", F.posexplode("vector").alias("place", "value"))
     sums = cells.groupBy("lang", "place").agg(F.sum("value").alias("value"))
     most = max_languages * dimensions

@@ -15,9 +15,12 @@ from rxshelf.llm.arrays import ranges
 _NOISE_SAMPLES = 12
 _TOKENS_PER_NOISE_DRAW = 64
 _TRAINING_BATCH = 2048
-_SCORING_BATCH = 512
+_SCORING_BATCH = 4096
 _LEARNING_RATE = 0.1
 
+# So many tokens' scores for all symbols stay in the CPU's cache until they are summed.
+_TOKENS_PER_PRODUCT = 96
+
 
 class LogBilinear:
     """The parameters, as views of `state`, whose second row is AdaGrad's squared gradients."""
@@ -40,16 +43,13 @@ class LogBilinear:
         """The natural log probability of each symbol, given those before it in its text."""
         inputs, places, outputs, biases = self._parts(self.state[0])
         tables = inputs @ places
-        scorer = np.vstack([outputs.T, biases + np.log(self.frequencies)]).astype(np.float32)
-        ones = np.ones(len(biases), np.float32)
+        scorer = np.column_stack([outputs, biases + np.log(self.frequencies)]).astype(np.float32)
         histories, result = self._histories(symbols, offsets), np.empty(len(symbols))
         for start in range(0, len(symbols), _SCORING_BATCH):
             batch = slice(start, start + _SCORING_BATCH)
             predictions = _predict(tables, histories[:, batch])
-            scores = predictions @ scorer
-            own = scores[np.arange(len(scores)), symbols[batch]]
-            # Contrastive training keeps scores near log probabilities, far from overflow.
-            result[batch] = own - np.log(np.exp(scores, out=scores) @ ones)
+            own = np.einsum("ij,ij->i", predictions, scorer.take(symbols[batch], axis=0))
+            result[batch] = own - np.log(_normalisers(predictions, scorer))
         return result
 
     def train(self, symbols: np.ndarray, offsets: np.ndarray, random: np.random.Generator) -> None:
@@ -121,6 +121,17 @@ def _predict(tables: np.ndarray, histories: np.ndarray) -> np.ndarray:
     return predictions
 
 
+def _normalisers(predictions: np.ndarray, scorer: np.ndarray) -> np.ndarray:
+    """Each prediction's sum of exp(score), which contrastive training keeps far from overflow."""
+    in_bits = np.ascontiguousarray(scorer.T / math.log(2))
+    ones, sums = np.ones(len(scorer), scorer.dtype), np.empty(len(predictions), scorer.dtype)
+    for start in range(0, len(predictions), _TOKENS_PER_PRODUCT):
+        block = slice(start, start + _TOKENS_PER_PRODUCT)
+        scores = predictions[block] @ in_bits
+        sums[block] = np.exp2(scores, out=scores) @ ones
+    return sums
+
+
 def _sums_by(groupings: np.ndarray, rows: np.ndarray, n_groups: int) -> np.ndarray:
     """For each way to group the rows, the sum of each group."""
     columns = np.ascontiguousarray(rows.T, np.float64)

@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 
 from rxshelf.llm.arrays import as_lists, as_structs, distinct_per_row, mix, offsets_of, ranges
 from rxshelf.llm.identifiers import TELLTALE, Mention, find_identifiers
-from rxshelf.llm.texts import AT_PUNCTUATION, in_slices, per_text, split_words, whole_text
+from rxshelf.llm.texts import (
+    AT_PUNCTUATION,
+    in_parcels,
+    per_task,
+    per_text,
+    split_words,
+    whole_text,
+)
 from rxshelf.operators.joins import broadcast_if_small, lookup
 from rxshelf.scratch import materialize
 
@@ -110,13 +117,13 @@ def disclosure(with_both: Column, with_term: Column, with_entity: Column, n: int
 def _document_frequencies(texts: DataFrame) -> DataFrame:
     """For every `term` and stem of the corpus, the number of documents `with_term`."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for parcel in in_slices(batches, _TEXT_BYTES_PER_COUNT):
-            held = [_Terms(rows["text"]).per_text()[0] for rows in in_slices([parcel])]
+    def count(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for parcel in in_parcels(slices, _TEXT_BYTES_PER_COUNT):
+            held = [_Terms(rows["text"]).per_text()[0] for rows in parcel]
             terms, counts = np.unique(np.concatenate(held), return_counts=True)
             yield pa.record_batch({"term": terms, "n": counts})
 
-    counts = texts.mapInArrow(count, "term bigint, n bigint")
+    counts = per_task(texts, count, "term bigint, n bigint")
     return counts.groupBy("term").agg(F.sum("n").alias("with_term"))
 
 

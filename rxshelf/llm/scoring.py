@@ -12,71 +12,38 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxshelf.llm.arrays import as_lists, as_structs, mix, offsets_of, row_sums
+from rxshelf.llm.arrays import as_lists, as_structs, offsets_of, row_sums
 from rxshelf.llm.log_bilinear import LogBilinear
-from rxshelf.llm.texts import AT_WHITESPACE, in_slices, per_text, split_words, whole_text
+from rxshelf.llm.texts import in_parcels, per_task, per_text, whole_text
+from rxshelf.llm.vocabulary import N_ENDINGS, CommonCounts, endings, symbols_of, tokenise
 from rxshelf.operators.joins import lookup
 from rxshelf.scratch import materialize
 
-N_ENDINGS = 128
-
 # Texts are hashed into 64 lots, and each stretch of lots is trained on from the average of the one
 # before. The short first stretches bring all tasks near one solution, which makes averaging work.
 _STRETCHES = (0, 2, 16, 64)
 
 _LONGEST_COMMON_WORD = 64
 _TEXT_BYTES_PER_COUNT = 2**24
-_TEXT_BYTES_PER_LOOKUP = 2**22
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """The most common tokens, by falling count. The first `shortlist` are symbols of their own."""
-
-    tokens: pa.Array
-    counts: np.ndarray
-    shortlist: int
-
-    def look_up(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's place in the vocabulary, or -1, and its symbol."""
-        places = pc.index_in(tokens, value_set=self.tokens).fill_null(-1).to_numpy()
-        is_listed = (places >= 0) & (places < self.shortlist)
-        return places, np.where(is_listed, places, self.shortlist + endings(tokens))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The network, the `masses` (smoothed counts) of its symbols, and all tokens' `counts`."""
+    """The network, the tokens that are symbols, the symbols' smoothed counts, and all counts."""
 
     network: LogBilinear
-    vocabulary: Vocabulary
+    shortlist: pa.Array
     masses: np.ndarray
+    common: CommonCounts
     counts: DataFrame
     n_tokens: int
     n_different: int
 
 
-def tokenise(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Each text's words, with A-Z lower-cased, and an empty token for its end; and the offsets."""
-    words = split_words(texts, AT_WHITESPACE)
-    ended = words._replace(lengths=np.insert(words.lengths, words.offsets[1:], 0))
-    return ended.spellings(), offsets_of(words.counts + 1)
-
-
-def endings(tokens: pa.Array) -> np.ndarray:
-    """A number below N_ENDINGS that follows from each token's last two bytes."""
-    _, offsets, data = tokens.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[tokens.offset :][: len(tokens) + 1]
-    data, ends = np.frombuffer(bytes(2) + (data or b""), np.uint8), offsets[1:]
-    last, before = (data[ends + 2 - back] * (np.diff(offsets) >= back) for back in (1, 2))
-    return (mix(np.arange(2**16)) % N_ENDINGS).astype(np.int32).reshape(256, 256)[before, last]
-
-
 def train_language_model(
     documents: DataFrame,
     shortlist: int = 384,
@@ -97,21 +64,20 @@ def train_language_model(
     counts = materialize(_count_tokens(texts))
     totals = counts.groupBy("ending").agg(F.sum("count"), F.count("*")).toArrow()
     ending, n_tokens, n_different = (column.to_numpy() for column in totals.columns)
-    vocabulary = _most_common(counts, shortlist, max(common_tokens, shortlist))
+    tokens, token_counts = _most_common(counts, max(common_tokens, shortlist))
 
-    listed = vocabulary.tokens.take(np.arange(vocabulary.shortlist))
-    listed_masses = vocabulary.counts[: len(listed)] + 1.0
+    listed, listed_masses = pa.concat_arrays([tokens[:shortlist]]), token_counts[:shortlist] + 1.0
     shared_masses = 1.0 + np.bincount(ending, n_tokens + n_different, N_ENDINGS)
     shared_masses -= np.bincount(endings(listed), listed_masses, N_ENDINGS)
     masses = np.concatenate([listed_masses, shared_masses])
 
     network = LogBilinear(masses / masses.sum(), context, width)
-    symbols_only = Vocabulary(listed, listed_masses - 1, len(listed))
     lot = F.pmod(F.xxhash64("text"), F.lit(_STRETCHES[-1]))
     for first, end in pairwise(_STRETCHES):
-        network = _trained(network, symbols_only, texts.where(lot.between(first, end - 1)), first)
+        network = _trained(network, listed, texts.where(lot.between(first, end - 1)), first)
+    common = CommonCounts(tokens, token_counts)
     return LanguageModel(
-        network, vocabulary, masses, counts, int(n_tokens.sum()), int(n_different.sum())
+        network, listed, masses, common, counts, int(n_tokens.sum()), int(n_different.sum())
     )
 
 
@@ -124,18 +90,18 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     Every row gets a row, whether its id is null or repeated. A null or empty text is scored as its
     end alone, texts of any length are scored whole, and other columns are ignored.
     """
-    network, vocabulary, log_masses = model.network, model.vocabulary, np.log10(model.masses)
+    network, shortlist, common = model.network, model.shortlist, model.common
+    log_masses = np.log10(model.masses)
 
     def score(texts: pa.Array) -> pa.Array:
         tokens, offsets = tokenise(texts)
-        places, symbols = vocabulary.look_up(tokens)
+        symbols, counts = symbols_of(tokens, shortlist), common.of(tokens)
         by_symbol = network.log_probabilities(symbols, offsets) / np.log(10) - log_masses[symbols]
-        log_counts = np.append(np.log10(vocabulary.counts + 1.0), 0)
-        rare, n_rare = tokens.filter(places < 0), row_sums(places < 0, offsets)
+        rare, n_rare = tokens.filter(counts == 0), row_sums(counts == 0, offsets)
         return as_structs(
             n_tokens=np.diff(offsets),
             n_common=np.diff(offsets) - n_rare,
-            log_counts=row_sums(log_counts[places], offsets),
+            log_counts=row_sums(np.log10(counts + 1.0), offsets),
             log_symbols=row_sums(by_symbol, offsets),
             rare=as_lists(rare.cast(pa.binary()), offsets_of(n_rare)),
         )
@@ -144,7 +110,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
         "n_tokens bigint, n_common bigint, log_counts double, log_symbols double,"
         " rare array<binary>"
     )
-    sums = per_text(score, result_type, "text", limit=_TEXT_BYTES_PER_LOOKUP).alias("sums")
+    sums = per_text(score, result_type, "text").alias("sums")
     # Ids may repeat, so rows are numbered, and the checkpoint keeps the numbers from changing.
     numbered = documents.select("doc_id", sums).withColumn("row", F.monotonically_increasing_id())
     scored = materialize(numbered).select("row", "doc_id", "sums.*")
@@ -164,18 +130,18 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _count_tokens(texts: DataFrame) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for parcel in in_slices(batches, _TEXT_BYTES_PER_COUNT):
-            pieces = [tokenise(rows["text"])[0] for rows in in_slices([parcel])]
+    def count(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for parcel in in_parcels(slices, _TEXT_BYTES_PER_COUNT):
+            pieces = [tokenise(rows["text"])[0] for rows in parcel]
             tokens, counts = pa.chunked_array(pieces).value_counts().flatten()
             columns = {"token": tokens.cast(pa.binary()), "ending": endings(tokens), "n": counts}
             yield pa.record_batch(columns)
 
-    partial = texts.mapInArrow(count, "token binary, ending int, n bigint")
+    partial = per_task(texts, count, "token binary, ending int, n bigint")
     return partial.groupBy("token", "ending").agg(F.sum("n").alias("count"))
 
 
-def _most_common(counts: DataFrame, shortlist: int, most: int) -> Vocabulary:
+def _most_common(counts: DataFrame, most: int) -> tuple[pa.Array, np.ndarray]:
     short = counts.where(F.length("token") <= _LONGEST_COMMON_WORD)
     # N tokens have under sqrt(2N) different counts. Their tally tells which are worth sorting.
     tally = short.groupBy("count").agg(F.count("*")).toArrow().sort_by([("count", "descending")])
@@ -183,26 +149,23 @@ def _most_common(counts: DataFrame, shortlist: int, most: int) -> Vocabulary:
     least = int(levels[np.cumsum(sizes) >= most].max(initial=0))
     common = short.where(F.col("count") >= least).orderBy(F.desc("count"), "token").limit(most)
     table = common.toArrow()
-    tokens = table["token"].cast(pa.large_binary()).combine_chunks()
-    return Vocabulary(tokens, table["count"].to_numpy(), min(shortlist, len(table)))
+    return table["token"].cast(pa.large_binary()).combine_chunks(), table["count"].to_numpy()
 
 
-def _trained(
-    network: LogBilinear, vocabulary: Vocabulary, texts: DataFrame, seed: int
-) -> LogBilinear:
+def _trained(network: LogBilinear, shortlist: pa.Array, texts: DataFrame, seed: int) -> LogBilinear:
     """Train a copy of the network in each task, and average the copies by the tokens they saw."""
 
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def train(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, seen = network.with_state(network.state), 0
         random = np.random.default_rng([seed, TaskContext.get().partitionId()])
-        for rows in in_slices(batches):
+        for rows in slices:
             tokens, offsets = tokenise(rows["text"])
-            own.train(vocabulary.look_up(tokens)[1], offsets, random)
+            own.train(symbols_of(tokens, shortlist), offsets, random)
             seen += len(tokens)
         if seen:
             yield pa.record_batch({"seen": [seen], "state": [own.state.ravel()]})
 
-    copies = texts.mapInArrow(train, "seen bigint, state array<float>")
+    copies = per_task(texts, train, "seen bigint, state array<float>")
     values = copies.select("seen", F.posexplode("state").alias("place", "value"))
     mean = F.sum(F.col("value").cast("double") * F.col("seen")) / F.sum("seen")
     state = values.groupBy("place").agg(mean.alias("value")).toArrow().sort_by("place")["value"]

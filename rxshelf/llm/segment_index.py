@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rxshelf.llm.arrays import as_lists, mix, offsets_of, rows_of, run_starts
 from rxshelf.llm.segments import Partitioning, allocate
-from rxshelf.llm.texts import in_slices
+from rxshelf.llm.texts import in_parcels, per_task
 from rxshelf.operators.ordered import task_count
 
 _TEXT_BYTES_PER_PARCEL = 2**23
@@ -31,9 +31,9 @@ def count_shared_subsets(texts: DataFrame, n_subsets: int, scheme: Partitioning)
         owners = rows["doc_id"].to_numpy()[visits.rows]
         return subsets, owners.repeat(visits.n_segments), visits.is_guest.repeat(visits.n_segments)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for parcel in in_slices(batches, _TEXT_BYTES_PER_PARCEL):
-            parts = [subsets_of(rows) for rows in in_slices([parcel])]
+    def pack(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for parcel in in_parcels(slices, _TEXT_BYTES_PER_PARCEL):
+            parts = [subsets_of(rows) for rows in parcel]
             subsets, owners, is_guest = map(np.concatenate, zip(*parts))
             is_shared, is_surplus = _repeats(subsets)
             subsets[is_surplus] = mix(subsets[is_surplus] + owners[is_surplus])
@@ -53,7 +53,8 @@ def count_shared_subsets(texts: DataFrame, n_subsets: int, scheme: Partitioning)
         counts = np.bincount(2 * places + is_guest[is_shared], minlength=2 * len(doc_ids))
         return pa.table({"doc_id": doc_ids, "at_home": counts[::2], "as_guest": counts[1::2]})
 
-    packed = texts.select("doc_id", "text").mapInArrow(
+    packed = per_task(
+        texts.select("doc_id", "text"),
         pack,
         "bucket bigint, tails array<int>, owners array<bigint>,"
         " guests array<boolean>, shared array<boolean>",

@@ -2,12 +2,13 @@
 
 import string
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxshelf.functions import ColumnOrName
@@ -21,6 +22,10 @@ SLICE_BYTES = 2**19
 # What a row counts for besides its text, which keeps a slice to 2,048 rows.
 _ROW_BYTES = 256
 
+# Spark's default of 64 MB is held several times over, outside the heap, by every running task.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2**21
+
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -43,35 +48,58 @@ def whole_text(text: ColumnOrName = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit("")).alias("text")
 
 
-def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Runs of rows with about `limit` bytes of text. No text is ever cut."""
-    return bounded_slices(pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES, limit)
-
-
-def in_slices(
-    batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES
-) -> Iterator[pa.RecordBatch]:
-    """Batches cut down by the size of their `text` column."""
-    return (batch[rows] for batch in batches for rows in text_slices(batch["text"], limit))
+def text_slices(texts: pa.Array) -> Iterator[slice]:
+    """Runs of rows with about SLICE_BYTES of text. No text is ever cut."""
+    sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES
+    return bounded_slices(sizes, SLICE_BYTES)
 
 
 def per_text(
-    kernel: Callable[..., pa.Array],
-    result_type: str,
-    text: ColumnOrName,
-    *others: ColumnOrName,
-    limit: int = SLICE_BYTES,
+    kernel: Callable[..., pa.Array], result_type: str, text: ColumnOrName, *others: ColumnOrName
 ) -> Column:
     """A column that `kernel` computes from slices of texts, and of other columns beside them."""
 
     @F.arrow_udf(result_type)
     def over_slices(*columns: pa.Array) -> pa.Array:
-        slices = text_slices(columns[0], limit)
+        slices = text_slices(columns[0])
         return pa.concat_arrays([kernel(*(column[rows] for column in columns)) for rows in slices])
 
+    _limit_batches(SparkSession.active())
     return over_slices(whole_text(text), *others)
 
 
+def per_task(
+    rows: DataFrame,
+    kernel: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """The rows that `kernel` makes of each task's rows, which it gets in slices by their `text`."""
+
+    def over_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return kernel(batch[part] for batch in batches for part in text_slices(batch["text"]))
+
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(over_slices, schema)
+
+
+def in_parcels(slices: Iterable[pa.RecordBatch], limit: int) -> Iterator[Iterator[pa.RecordBatch]]:
+    """Slices in runs of about `limit` bytes, for counting over more than a slice before a shuffle."""
+    passed = 0
+
+    def parcel_of(rows: pa.RecordBatch) -> int:
+        nonlocal passed
+        passed += rows.nbytes
+        return passed // limit
+
+    return (parcel for _, parcel in groupby(slices, parcel_of))
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Have the session send Python small batches, unless it has been told a size."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 class Words(NamedTuple):
     """The words of some texts, as spans of their folded bytes. `offsets` parts them by text."""
 

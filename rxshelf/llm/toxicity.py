@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from rxshelf.functions import ColumnOrName
 from rxshelf.llm.arrays import as_lists, as_structs, distinct, offsets_of, row_sums, rows_of
-from rxshelf.llm.texts import code_points, in_slices, per_text, whole_text
+from rxshelf.llm.texts import code_points, per_task, per_text, whole_text
 from rxshelf.operators.joins import broadcast_if_small, lookup
 from rxshelf.scratch import scratch_dir
 
@@ -169,9 +169,9 @@ def _telling_ngrams(
 ) -> NgramFeatures:
     """Count the texts of each class that hold each n-gram, and keep the most unevenly held."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 * _BUCKETS, np.float32)
-        for batch in in_slices(batches):
+        for batch in slices:
             rows, buckets = _held_ngrams(batch["text"], sizes)
             weights = batch["weight"].to_numpy().astype(np.float32)
             np.add.at(counts, 2 * buckets + np.asarray(batch["toxic"])[rows], weights[rows])
@@ -179,7 +179,7 @@ def _telling_ngrams(
         seen = np.flatnonzero(clean + toxic)
         yield pa.record_batch({"bucket": seen, "clean": clean[seen], "toxic": toxic[seen]})
 
-    partial = examples.mapInArrow(count, "bucket bigint, clean float, toxic float")
+    partial = per_task(examples, count, "bucket bigint, clean float, toxic float")
     toxic, clean = F.round(F.sum("toxic")), F.round(F.sum("clean"))
     n_texts = n_toxic + n_clean
 

@@ -9,7 +9,8 @@ import pyarrow as pa
 import pytest
 
 from rxshelf.llm.log_bilinear import LogBilinear
-from rxshelf.llm.scoring import N_ENDINGS, score_documents, tokenise, train_language_model
+from rxshelf.llm.scoring import score_documents, train_language_model
+from rxshelf.llm.vocabulary import N_ENDINGS, symbols_of, tokenise
 from tests.llm.support import ODD_ROWS, documents_of, prose, words_of
 from tests.support import assert_same_rows, values
 
@@ -88,11 +89,11 @@ def test_held_out_texts_beat_their_word_frequencies_and_their_own_reversal(spark
 
 def test_a_score_is_the_symbols_probability_times_the_words_share_of_it(spark, corpus, model):
     counts = Counter(tokenise(pa.array(corpus[:800]))[0].to_pylist())
-    symbols = model.vocabulary.look_up(pa.array(counts, pa.large_binary()))[1]
+    symbols = symbols_of(pa.array(counts, pa.large_binary()), model.shortlist)
     masses = np.bincount(symbols, [n + 1 for n in counts.values()], 15 + N_ENDINGS)
     masses[15:] += 1
     tokens, offsets = tokenise(pa.array(corpus[-1:]))
-    symbols = model.vocabulary.look_up(tokens)[1]
+    symbols = symbols_of(tokens, model.shortlist)
     shares = np.array([counts[token] + 1 for token in tokens.to_pylist()]) / masses[symbols]
     expected = np.log10(np.exp(model.network.log_probabilities(symbols, offsets)) * shares).sum()
     scored = score_documents(documents_of(spark, [(1, corpus[-1])]), model)

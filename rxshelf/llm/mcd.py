@@ -19,6 +19,9 @@ from rxshelf.scratch import materialize
 
 _BINS_PER_DOUBLING = 16
 
+# About 500 groups. Estimates are saved after every step, so they should not make many tiny files.
+_ESTIMATE_BYTES_PER_TASK = 2**19
+
 # The last estimate takes in all rows within this quantile of the concentrated one.
 _REWEIGHTING_QUANTILE = 0.975
 
@@ -52,16 +55,19 @@ def with_robust_distances(
     def measured(these: DataFrame, against: DataFrame, how: str = "inner") -> DataFrame:
         return algebra.with_distance(lookup(these, broadcast_if_fits(against, size), keys, how))
 
+    def saved(these: DataFrame) -> DataFrame:
+        return materialize(these.coalesce(1 + size // _ESTIMATE_BYTES_PER_TASK))
+
     runs = [*keys, "start"]
     # The first step keeps only half, as a rough start may count a tight cluster of outliers as near.
     for share in [0.5] + [support] * (steps - 1):
         nearest = _nearest_moments(measured(points, estimates), runs, share, algebra)
-        estimates = materialize(algebra.from_moments(nearest, runs, share))
+        estimates = saved(algebra.from_moments(nearest, runs, share))
     best = first_per_key(estimates, keys, ["log_determinant", "start"])
     reach = math.sqrt(chi_square_quantile(_REWEIGHTING_QUANTILE, len(tolerances)))
     inliers = measured(points, best).where(F.col("distance") <= reach)
     moments = inliers.groupBy(*keys).agg(*algebra.moments)
-    final = materialize(algebra.from_moments(moments, keys, _REWEIGHTING_QUANTILE))
+    final = saved(algebra.from_moments(moments, keys, _REWEIGHTING_QUANTILE))
     return measured(rows, final, "left").select(*rows.columns, "distance")
 
 

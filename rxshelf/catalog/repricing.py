@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxshelf.catalog.cleaning import CHANGE_ORDER, latest_versions
-from rxshelf.functions.amounts import exact_money, or_zero, rupees
+from rxshelf.functions.money import Money
 from rxshelf.functions.text import parse_price
 from rxshelf.operators.history import version_history
 from rxshelf.operators.joins import lookup
@@ -37,19 +37,19 @@ def stock_revaluation(
     changes = latest_versions(catalog_feed).select("medicine_id", change)
     merged_price = F.nvl2("change", "change.price_inr", "price_inr")
     prices = medicines.join(changes, "medicine_id", "left").select(
-        "medicine_id", exact_money("price_inr").alias("old"), exact_money(merged_price).alias("new")
+        "medicine_id", F.col("price_inr").alias("old"), merged_price.alias("new")
     )
-    old, new = F.col("old"), F.col("new")
+    old, new = Money.of("old"), Money.of("new")
     per_unit = {
         "value_before_inr": old,
-        "price_gain_inr": F.when(new > old, new - old),
-        "price_loss_inr": F.when(new < old, old - new),
-        "newly_priced_inr": F.when(old.isNull(), new),
-        "now_unpriced_inr": F.when(new.isNull(), old),
+        "price_gain_inr": (new - old).where(old < new),
+        "price_loss_inr": (old - new).where(new < old),
+        "newly_priced_inr": new.where(F.isnull("old")),
+        "now_unpriced_inr": old.where(F.isnull("new")),
         "value_after_inr": new,
     }
     totals = [
-        rupees(or_zero(F.sum(F.col("stock_quantity") * amount))).alias(name)
+        (amount * "stock_quantity").total().rupees().alias(name)
         for name, amount in per_unit.items()
     ]
     return lookup(inventory, prices, "medicine_id").groupBy("warehouse_location").agg(*totals)

@@ -10,38 +10,40 @@ from rxshelf import clock
 from rxshelf.demand.totals import with_selling_days
 from rxshelf.functions.amounts import sum_if
 from rxshelf.functions.shelf import is_usable
+from rxshelf.operators.joins import broadcast_limit, measure_bytes
+from rxshelf.operators.selection import sum_by
 from rxshelf.schemas import Tables
+from rxshelf.scratch import materialize
 from rxshelf.sources.views import run_sql
 
-_SEARCH = """
-    WITH matches AS (
-        SELECT medicine_id, name, manufacturer_name
-        FROM medicines
-        WHERE contains(translate(name, :upper, :lower), translate(:name, :upper, :lower))
-          AND contains(
-              translate(manufacturer_name, :upper, :lower), translate(:manufacturer, :upper, :lower)
-          )
-    ),
-    activity AS (
-        SELECT medicine_id, stock_quantity AS stocked, 0L AS sold, 0L AS offered FROM inventory
-        UNION ALL SELECT medicine_id, 0L, quantity_sold, 0L FROM sales_transactions
-        UNION ALL SELECT medicine_id, 0L, 0L, 1L FROM suppliers
-    ),
-    totals AS (
-        SELECT medicine_id, sum(stocked) AS stocked, sum(sold) AS sold, sum(offered) AS offered
-        FROM activity
-        GROUP BY medicine_id
-    )
-    SELECT medicine_id, name, manufacturer_name, coalesce(stocked, 0) AS stock_units,
-           coalesce(sold, 0) AS units_sold, coalesce(offered, 0) AS offers
-    FROM matches LEFT JOIN totals USING (medicine_id)
+_MATCHES = """
+    SELECT medicine_id, name, manufacturer_name
+    FROM medicines
+    WHERE contains(translate(name, :upper, :lower), translate(:name, :upper, :lower))
+      AND contains(
+          translate(manufacturer_name, :upper, :lower), translate(:manufacturer, :upper, :lower)
+      )
+"""
+
+_ACTIVITY = """
+    SELECT medicine_id, stock_quantity AS stock_units, 0L AS units_sold, 0L AS offers FROM inventory
+    UNION ALL SELECT medicine_id, 0L, quantity_sold, 0L FROM sales_transactions
+    UNION ALL SELECT medicine_id, 0L, 0L, 1L FROM suppliers
 """
 
 
 def search_catalog(tables: Tables, name: str, manufacturer: str) -> DataFrame:
-    """Medicines whose name and manufacturer contain these texts, in any ASCII letter case."""
+    """Medicines whose name and manufacturer contain these texts, in any ASCII letter case.
+
+    The matches are found first. If they fit a broadcast, only their rows are totalled.
+    """
     letters = {"upper": ascii_uppercase, "lower": ascii_lowercase}
-    return run_sql(tables, _SEARCH, name=name, manufacturer=manufacturer, **letters)
+    wanted = {"name": name, "manufacturer": manufacturer}
+    matches = materialize(run_sql(tables, _MATCHES, **wanted, **letters))
+    activity, ids = run_sql(tables, _ACTIVITY), matches.select("medicine_id")
+    if measure_bytes(ids) <= broadcast_limit(ids.sparkSession):
+        activity = activity.join(F.broadcast(ids), "medicine_id", "left_semi")
+    return matches.join(sum_by(activity, "medicine_id"), "medicine_id", "left").fillna(0)
 
 
 def medicine_profiles(tables: Tables, as_of: datetime) -> DataFrame:

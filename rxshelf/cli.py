@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxshelf.plans import derived, exports, feeds, loading, tables
 from rxshelf.plans.rebuild import STAGES, Rebuild
+from rxshelf.plans.update import update_and_publish
 from rxshelf.quality.audits import table_row_counts
 from rxshelf.quality.constraints import ConstraintError
 from rxshelf.registry import all_queries
@@ -18,11 +19,12 @@ from rxshelf.session import build_session
 from rxshelf.sources.dataset import Dataset
 from rxshelf.sources.store import Store
 from rxshelf.sources.views import run_sql
-from rxshelf.streaming import lateness, offers, stock
+from rxshelf.streaming import lateness, offers, stock, stockouts
 from rxshelf.streaming.demand import FastMovers, MonthlySales, SpikeAlerts
 from rxshelf.streaming.depletion import StockDepletion
-from rxshelf.streaming.ledger import in_force
+from rxshelf.streaming.runner import StreamMismatchError
 from rxshelf.streaming.sales import follow_sales
+from rxshelf.streaming.winners import in_force
 
 # For each kind of change: the input table that holds it, and the job that applies it.
 _FEED_JOBS = {
@@ -32,12 +34,24 @@ _FEED_JOBS = {
     "stock": ("stock_feed", feeds.merge_stock),
     "quotes": ("offer_feed", feeds.merge_offers),
     "price-lists": ("offer_feed", feeds.append_offer_batches),
+    "new-stock": ("stock_feed", lambda tx, feed: feeds.append_messages(tx, "inventory", feed)),
+    "new-sales": (
+        "sales_feed",
+        lambda tx, feed: feeds.append_messages(tx, "sales_transactions", feed),
+    ),
+    "new-offers": ("offer_feed", lambda tx, feed: feeds.append_messages(tx, "suppliers", feed)),
     "removals": ("medicine_removals", tables.cascade_delete),
 }
 
 _STREAM_JOBS = ("sales", "lateness", "low-stock", "expiry-risk", "cost-rises", "stockouts")
 
-_USER_ERRORS = (FileNotFoundError, FileExistsError, ConstraintError, exports.UnknownReportError)
+_USER_ERRORS = (
+    FileNotFoundError,
+    FileExistsError,
+    ConstraintError,
+    StreamMismatchError,
+    exports.UnknownReportError,
+)
 
 _FOLDERS = {
     "input": "folder with a <table>.parquet per input table",
@@ -80,11 +94,19 @@ def apply(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return table_row_counts(store.tables())
 
 
+def update(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Apply all feeds and removals in one commit, and publish every report again."""
+    data, store = Dataset(spark, args.input), Store(spark, args.store)
+    saved = update_and_publish(data, store, args.out, args.as_of)
+    return exports.control_totals(saved).drop("header")
+
+
 def derive(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Build the daily totals, daily sketches, medicine profiles and purchase orders."""
+    """Build the daily totals, daily sketches, ingredients, profiles and purchase orders."""
     with Store(spark, args.store).transaction() as tx:
         derived.write_daily_sales(tx)
         derived.write_assortment_sketches(tx)
+        derived.write_medicine_ingredients(tx)
         derived.write_medicine_profiles(tx, args.as_of)
         derived.write_purchase_orders(tx, args.as_of)
 
@@ -137,13 +159,16 @@ def follow(spark: SparkSession, args: argparse.Namespace) -> None:
         running = offers.follow_cost_rises(data.stream("offer_feed"), suppliers, state, args.every)
     else:
         both = data.stream("stock_feed"), data.stream("sales_feed")
-        running = stock.follow_stockouts(*both, medicines, state, args.every)
+        running = stockouts.follow_stockouts(*both, medicines, state, args.every)
     running.awaitTermination()
 
 
 def show(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show one table of a store, or of a stream's store."""
-    rows = Store(spark, args.store).read(args.table)
+    store = Store(spark, args.store).snapshot()
+    if args.table == stock.EXPIRY_RISK:
+        return stock.live_expiry_risk(store)
+    rows = store.read(args.table)
     return in_force(rows) if "weight" in rows.columns else rows
 
 
@@ -202,6 +227,7 @@ def _parser() -> argparse.ArgumentParser:
     rebuilding.add_argument("--catalog-csv", help=_FOLDERS["catalog-csv"])
     rebuilding.add_argument("--until", choices=STAGES, default=STAGES[-1], help="the last stage")
     add(apply, "input", "store").add_argument("changes", nargs="+", choices=_FEED_JOBS)
+    add(update, "input", "store", "out")
     add(derive, "store")
     add(compact, "store").add_argument("tables", nargs="+", choices=STORE_SCHEMAS)
     add(report, "store", "out").add_argument("names", nargs="*")

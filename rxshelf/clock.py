@@ -5,6 +5,9 @@ from datetime import date, datetime, time, timedelta, timezone
 # When the stock snapshot was taken: the default `as_of` of the folder-level queries.
 SNAPSHOT_TIME = datetime(2026, 5, 24, 12, tzinfo=timezone.utc)
 
+# The first noon after the feeds end: the default `as_of` once they have been applied.
+AFTER_FEEDS_TIME = datetime(2026, 6, 22, 12, tzinfo=timezone.utc)
+
 # Sales rates are per day of this much history, however much of it a medicine sold in.
 HISTORY_DAYS = 365
 

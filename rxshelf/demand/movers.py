@@ -10,7 +10,7 @@ from rxshelf.clock import HISTORY_DAYS, RECENT_DAYS
 from rxshelf.demand.totals import daily_history, named_top_sellers, units_sold
 from rxshelf.functions.amounts import rounded_ratio, sum_if
 from rxshelf.functions.dates import month_start
-from rxshelf.operators.selection import top, top_per_group
+from rxshelf.operators.selection import top_joined, top_per_group
 from rxshelf.scratch import materialize
 
 
@@ -27,10 +27,10 @@ def top_fast_movers(
         .groupBy("medicine_id")
         .agg(F.sum("quantity_sold").alias("total_sold"), F.count("*").alias("n_transactions"))
     )
-    named = recent.join(medicines, "medicine_id").select(
+    order = [F.desc("total_sold"), "medicine_id"]
+    return top_joined(recent, medicines, "medicine_id", limit, *order).select(
         "medicine_id", "name", "manufacturer_name", "total_sold", "n_transactions"
     )
-    return top(named, limit, F.desc("total_sold"), "medicine_id")
 
 
 def top_movers_series(

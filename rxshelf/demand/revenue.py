@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from rxshelf import clock
 from rxshelf.catalog.repricing import price_changes
 from rxshelf.demand.totals import in_history, units_sold
-from rxshelf.functions.amounts import exact_money, or_zero, rupees, sum_if, value_of
+from rxshelf.functions.amounts import sum_if
 from rxshelf.functions.dates import month_key, month_start, next_utc_midnight
+from rxshelf.functions.money import Money, value_of
 from rxshelf.operators.joins import lookup
 from rxshelf.operators.ordered import in_order, total
 from rxshelf.operators.selection import union_all
@@ -25,22 +26,25 @@ def abc_classes(
     b_share: Decimal = Decimal("0.95"),
 ) -> DataFrame:
     """Rank priced medicines by revenue: A until `a_share` of it is reached, B until `b_share`."""
-    priced = medicines.where(exact_money("price_inr") > 0)
+    priced = medicines.where(Money.of("price_inr").as_double() > 0)
     revenues = (
         units_sold(sales)
         .join(priced, "medicine_id")
-        .select("medicine_id", value_of("quantity_sold", "price_inr").alias("revenue"))
+        .select("medicine_id", value_of("quantity_sold", "price_inr").as_column().alias("revenue"))
     )
 
-    revenue, earlier = F.col("revenue"), F.col("earlier")
-    ranking = in_order(revenues, [], [-revenue, "medicine_id"])
-    whole = ranking.rows.select(F.sum(revenue)).scalar()
+    revenue, earlier = Money.held_in("revenue"), Money(F.col("exact"), F.col("excess"))
+    ranking = in_order(revenues, [], [-revenue.excess, -revenue.exact, "medicine_id"])
+    whole = Money.held_in(ranking.rows.select(revenue.total().as_column()).scalar())
     abc_class = F.when(earlier < whole * a_share, "A").when(earlier < whole * b_share, "B")
-    return ranking.before(earlier=total(revenue), ahead=total(F.lit(1))).rows.select(
+    ranking = ranking.before(
+        exact=total(revenue.exact), excess=total(revenue.excess), ahead=total(F.lit(1))
+    )
+    return ranking.rows.select(
         "medicine_id",
-        revenue.cast("double").alias("revenue_inr"),
+        revenue.as_double().alias("revenue_inr"),
         (F.col("ahead") + 1).alias("revenue_rank"),
-        ((earlier + revenue).cast("double") / whole).alias("cumulative_share"),
+        (earlier + revenue).share_of(whole).alias("cumulative_share"),
         abc_class.otherwise("C").alias("abc_class"),
     )
 
@@ -50,20 +54,17 @@ def manufacturer_monthly_revenue(
 ) -> DataFrame:
     """Each manufacturer's monthly units, revenue, margin at the cheapest offer, and growth."""
     terms = medicines.join(lowest_cost(suppliers), "medicine_id", "left").select(
-        "medicine_id",
-        "manufacturer_name",
-        exact_money("price_inr").alias("price"),
-        (exact_money("price_inr") - exact_money("unit_cost")).alias("margin"),
+        "medicine_id", "manufacturer_name", "price_inr", "unit_cost"
     )
-    units = F.col("quantity_sold")
+    units, price = F.col("quantity_sold"), Money.of("price_inr")
     months = (
         units_sold(sales.withColumn("month", month_start("sale_date")), "month")
         .join(terms, "medicine_id")
         .groupBy("manufacturer_name", "month")
         .agg(
             F.sum(units).alias("units_sold"),
-            rupees(or_zero(F.sum(units * F.col("price")))).alias("revenue_inr"),
-            rupees(or_zero(F.sum(units * F.col("margin")))).alias("margin_inr"),
+            (price * units).total().rupees().alias("revenue_inr"),
+            ((price - Money.of("unit_cost")) * units).total().rupees().alias("margin_inr"),
         )
     )
     by_month = Window.partitionBy("manufacturer_name").orderBy("month")
@@ -91,7 +92,7 @@ def revenue_bridge(
         "recent_revenue_inr": now,
     }
     amounts = [
-        rupees(or_zero(F.sum(part * F.col("price")))).alias(name) for name, part in units.items()
+        value_of(part, "price_inr").total().rupees().alias(name) for name, part in units.items()
     ]
     return (
         in_history(sales, as_of, 2 * days)
@@ -101,7 +102,6 @@ def revenue_bridge(
             sum_if(is_recent, "quantity_sold").alias("now"),
         )
         .join(medicines.where(F.isnotnull("price_inr")), "medicine_id")
-        .withColumn("price", exact_money("price_inr"))
         .groupBy("manufacturer_name")
         .agg(*amounts)
     )
@@ -120,7 +120,7 @@ def revenue_at_listed_price(
         "sale_date",
         "price_inr",
         "price_changed_at",
-        rupees(value_of("quantity_sold", "price_inr")).alias("revenue_inr"),
+        value_of("quantity_sold", "price_inr").rupees().alias("revenue_inr"),
     )
 
 

@@ -1,4 +1,4 @@
-"""Exact arithmetic on money and units, so that results don't depend on how rows are split up."""
+"""Exact arithmetic on units, so that results don't depend on how rows are split up."""
 
 from fractions import Fraction
 
@@ -8,25 +8,9 @@ from pyspark.sql.types import DecimalType
 
 from rxshelf.functions import ColumnOrName, as_column
 
-_MONEY = DecimalType(24, 4)
 _WIDE_INTEGER = DecimalType(30, 0)
 
 
-def exact_money(amount: ColumnOrName) -> Column:
-    """A price or cost taken to four decimals, fit for exact products and sums."""
-    return as_column(amount).cast(_MONEY)
-
-
-def value_of(units: ColumnOrName, price: ColumnOrName) -> Column:
-    """Units times price, exact and unrounded; null without a price."""
-    return as_column(units) * exact_money(price)
-
-
-def rupees(amount: ColumnOrName) -> Column:
-    """An exact amount as it is reported: a double at two places, halves away from zero."""
-    return F.round(amount, 2).cast("double")
-
-
 def or_zero(amount: ColumnOrName) -> Column:
     """The amount, or 0 where it is null."""
     return F.coalesce(amount, F.lit(0))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxshelf.functions.amounts import is_finite, rupees, sum_if, value_of
+from rxshelf.functions.amounts import is_finite, sum_if
+from rxshelf.functions.money import value_of
 from rxshelf.functions.text import ingredient_of, squash
 from rxshelf.models.additive import LINEAR, data_split, fit_and_predict
 
@@ -37,15 +38,15 @@ def missing_price_model(medicines: DataFrame, penalty: float = 0.5) -> DataFrame
 def estimated_stock_value(inventory: DataFrame, medicines: DataFrame) -> DataFrame:
     """Each warehouse's stock value at list prices, and that of its unpriced stock at estimates."""
     is_unpriced, units = F.col("data_split") == "unpriced", F.col("stock_quantity")
-    listed = sum_if(~is_unpriced, value_of(units, "price_inr"))
-    estimated = sum_if(is_unpriced, value_of(units, "estimated_price_inr"))
+    listed = value_of(units, "price_inr").where(~is_unpriced).total()
+    estimated = value_of(units, "estimated_price_inr").where(is_unpriced).total()
     return (
         inventory.join(missing_price_model(medicines), "medicine_id")
         .groupBy("warehouse_location")
         .agg(
-            rupees(listed).alias("listed_value_inr"),
+            listed.rupees().alias("listed_value_inr"),
             sum_if(is_unpriced, units).alias("unpriced_units"),
-            rupees(estimated).alias("estimated_value_inr"),
-            rupees(listed + estimated).alias("total_value_inr"),
+            estimated.rupees().alias("estimated_value_inr"),
+            (listed + estimated).rupees().alias("total_value_inr"),
         )
     )

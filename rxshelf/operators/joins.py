@@ -1,8 +1,10 @@
 """Joins that survive a hot key."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -16,6 +18,10 @@ DEFAULT_BROADCAST_BYTES = 32 * 2**20
 # What one value takes in a hash table, not counting its text.
 CELL_BYTES = 16
 
+# `having_keys` tells a scan at most so many stretches of ids, none narrower than a Parquet page.
+_ID_RANGES = 32
+_IDS_PER_PAGE = 20_000
+
 _TEXT = (StringType, BinaryType)
 
 _SAME_VALUE = "`{0}` <=> `{1}`"
@@ -41,7 +47,10 @@ def lookup(
     Two lookups in a row on the same key would share again: join their facts first.
     """
     keys = [keys] if isinstance(keys, str) else keys
-    renamed = {key: f"_fact_{key}" for key in keys}
+    prefix = "_fact_"
+    while any(name.lower().startswith(prefix) for name in rows.columns):
+        prefix = f"_{prefix}"
+    renamed = {key: prefix + key for key in keys}
     is_one_id = len(keys) == 1 and dict(rows.dtypes)[keys[0]] == "bigint"
     same = _SAME_ID if is_one_id else _SAME_VALUE
     matches = F.expr(" AND ".join(same.format(*names) for names in renamed.items()))
@@ -58,8 +67,12 @@ def broadcast_if_fits(rows: DataFrame, measured_bytes: int) -> DataFrame:
 
     This spares a large table the shuffle that Spark starts before it knows the other side's size.
     """
-    limit = rows.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    return F.broadcast(rows) if measured_bytes <= int(limit) else rows
+    return F.broadcast(rows) if measured_bytes <= broadcast_limit(rows.sparkSession) else rows
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The largest measured size that the session lets the library broadcast."""
+    return int(spark.conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -75,14 +88,19 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 def having_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of a large table that agree with a row of `keys`, which start with an id or date.
 
-    The keys are measured first. The range of their first column reaches the table's scan, so
-    looking up recent ids reads little of a long log; and if they are small, they are broadcast,
-    so that the table is not shuffled.
+    The keys are measured first. The stretches that their first column covers reach the table's
+    scan, so recent ids and a few old ones read little of a long, ordered log; and if they are
+    small, they are broadcast, so that the table is not shuffled.
     """
     leading, kind = keys.dtypes[0]
     bounds = [extreme(leading).cast("string") for extreme in (F.min, F.max)]
     size, lowest, highest = keys.agg(_total_bytes(keys), *bounds).first()
-    in_range = F.col(leading).between(F.lit(lowest).cast(kind), F.lit(highest).cast(kind))
+    stretches = [(lowest, highest)]
+    if kind == "bigint" and lowest and int(highest) - int(lowest) > _ID_RANGES * _IDS_PER_PAGE:
+        stretch = F.floor(F.col(leading) / ((int(highest) - int(lowest)) / (_ID_RANGES - 1)))
+        stretches = [row[1:] for row in keys.groupBy(stretch).agg(*bounds).collect()]
+    ends = [[F.lit(end).cast(kind) for end in stretch] for stretch in stretches]
+    in_range = reduce(or_, (F.col(leading).between(first, last) for first, last in ends))
     wanted = broadcast_if_fits(keys.distinct(), size)
     return lookup(stored.where(in_range), wanted, keys.columns, "left_semi")
 

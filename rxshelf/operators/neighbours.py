@@ -30,10 +30,12 @@ def nearest_neighbours(
 
     `points` has a long `id` and a `vector` of length 1; no two vectors may be equal. Similarities
     are exact. More `probes` miss fewer neighbours: the default finds about 98% in 12 dimensions.
+    Cells hold about `cell_size` points, or the square root of their number if that is less.
     """
     points = materialize(points)
     count, first_id = points.agg(F.count("*"), F.min("id")).first()
-    strides = [1]
+    cell_size = min(cell_size, math.isqrt(count) + 2)
+    strides = [cell_size, 1]
     while count > strides[0] * cell_size * _TOP_LEVEL_CELLS:
         strides.insert(0, strides[0] * cell_size)
 
@@ -43,8 +45,10 @@ def nearest_neighbours(
         is_sampled = (F.pmod(F.xxhash64("id"), F.lit(stride)) == 0) | (F.col("id") == first_id)
         targets = probing.where((F.col("probe") == 0) & is_sampled)
         chunks = math.ceil(min(count, probes * cell_size * stride) / _QUERIES_PER_GROUP)
+        # All points ask the top level's few centres, so they do it in every task.
+        chunks = max(chunks, task_count(points) if stride == strides[0] else 1)
         keep = k if stride == 1 else max(probes, k)
-        nearest = _search_cells(probing, targets, max(chunks, 1), keep)
+        nearest = _search_cells(probing, targets, chunks, keep)
         if stride > 1:
             routed = materialize(nearest.select("id", "nearest.neighbour").join(points, "id"))
             cells = F.posexplode("neighbour").alias("probe", "cell")
@@ -75,7 +79,8 @@ def _closest(keep: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """The search within one cell. As a closure it reaches executors that lack this package."""
 
     def matrix(rows: pa.Table) -> np.ndarray:
-        return rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+        flat = rows["vector"].combine_chunks().flatten().to_numpy()
+        return flat.reshape(len(rows), -1 if len(rows) else 0)
 
     def search(queries: pa.Table, targets: pa.Table) -> pa.Table:
         query_ids, query_vectors = queries["id"].to_numpy(), matrix(queries)

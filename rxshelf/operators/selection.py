@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxshelf.functions import ColumnOrName
+from rxshelf.scratch import materialize
 
 # `top_joined` first tries this many candidates for each row that it is to return.
 _CANDIDATES_PER_ROW = 2
@@ -24,10 +25,10 @@ def top_joined(
     """`top` of the rows joined to their `facts`, in an order of the rows' own that has no ties.
 
     The few best rows are tried first, in a broadcast, so that neither table is shuffled. All rows
-    are joined only if too few of those find their facts. Counts them now.
+    are joined only if too few of those find their facts. Computes those few now.
     """
     if limit is not None:
-        candidates = top(rows, limit * _CANDIDATES_PER_ROW, *order)
+        candidates = materialize(top(rows, limit * _CANDIDATES_PER_ROW, *order))
         matched = facts.join(F.broadcast(candidates), key)
         if matched.count() >= limit:
             return top(matched, limit, *order)

@@ -1,23 +1,48 @@
-"""Tables computed from the four core tables and kept in the store beside them."""
+"""Tables computed from the four core tables and kept in the store beside them.
 
+None is ever stale: a job that changes a core table updates or drops them in the same commit.
+"""
+
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from rxshelf.catalog.ingredients import medicine_ingredients
 from rxshelf.catalog.search import medicine_profiles
 from rxshelf.demand.sketches import daily_assortment_sketches
 from rxshelf.demand.totals import daily_sales
-from rxshelf.operators.selection import sum_by
 from rxshelf.procurement.reorder import purchase_orders
+from rxshelf.schemas import STORE_SCHEMAS
+from rxshelf.sources.changes import delete, without_keys
+from rxshelf.sources.partitioned import PartitionedTable
 from rxshelf.sources.store import Transaction
 
 DAILY_SALES = "daily_sales"
 ASSORTMENT_SKETCHES = "assortment_sketches"
+MEDICINE_INGREDIENTS = "medicine_ingredients"
 MEDICINE_PROFILES = "medicine_profiles"
 PURCHASE_ORDERS = "purchase_orders"
-DERIVED_TABLES = (DAILY_SALES, ASSORTMENT_SKETCHES, MEDICINE_PROFILES, PURCHASE_ORDERS)
 
-_DAY = ["medicine_id", "sale_date"]
+# Each derived table, with the core tables that it is computed from.
+DERIVED_TABLES = {
+    DAILY_SALES: ["sales_transactions"],
+    ASSORTMENT_SKETCHES: ["sales_transactions"],
+    MEDICINE_INGREDIENTS: ["medicines"],
+    MEDICINE_PROFILES: list(STORE_SCHEMAS),
+    PURCHASE_ORDERS: list(STORE_SCHEMAS),
+}
+
+_DAYS_BY_MONTH = PartitionedTable(
+    DAILY_SALES,
+    "medicine_id long, sale_date date, day_qty long, transactions long",
+    part="trunc(sale_date, 'month')",
+)
+
+
+def write_medicine_ingredients(tx: Transaction) -> None:
+    """Replace the table of each medicine's ingredients and doses."""
+    tx.replace(MEDICINE_INGREDIENTS, medicine_ingredients(tx.read("medicines")))
 
 
 def write_medicine_profiles(tx: Transaction, as_of: datetime) -> None:
@@ -32,28 +57,38 @@ def write_purchase_orders(tx: Transaction, as_of: datetime) -> None:
 
 
 def write_daily_sales(tx: Transaction) -> None:
-    """Build the daily totals from the whole log. `append_sales` keeps them current from then on."""
-    tx.replace(DAILY_SALES, _by_date(daily_sales(tx.read("sales_transactions"))))
+    """Build the daily totals from the whole log. Appended sales keep them current from then on."""
+    _DAYS_BY_MONTH.create(tx, daily_sales(tx.read("sales_transactions")))
 
 
 def write_assortment_sketches(tx: Transaction) -> None:
-    """Build the daily sketches from the whole log. `append_sales` keeps them current too."""
+    """Build the daily sketches from the whole log. Appended sales keep them current too."""
     tx.replace(ASSORTMENT_SKETCHES, daily_assortment_sketches(tx.read("sales_transactions")))
 
 
-def fold_in_sales(tx: Transaction, new_sales: DataFrame) -> None:
-    """Add sales just appended to whichever daily tables the store keeps. The log is not read."""
-    if ASSORTMENT_SKETCHES in tx:
-        tx.append(ASSORTMENT_SKETCHES, daily_assortment_sketches(new_sales))
-    if DAILY_SALES in tx:
-        added = daily_sales(new_sales)
-        tx.rewrite(
-            DAILY_SALES,
-            added.select(_DAY),
-            lambda held: sum_by(_by_date(held.unionByName(added)), *_DAY),
-        )
-
-
-def _by_date(days: DataFrame) -> DataFrame:
-    """A narrow range of dates per file, so that late sales touch few files."""
-    return days.repartitionByRange("sale_date", "medicine_id")
+def after_change(tx: Transaction, table_name: str, updated: Collection[str] = ()) -> None:
+    """Drop what is derived from a core table that has changed, unless it was `updated`."""
+    for name, sources in DERIVED_TABLES.items():
+        if table_name in sources and name not in updated:
+            tx.drop(name)
+
+
+def after_append(tx: Transaction, table_name: str, added: DataFrame) -> None:
+    """Follow rows just appended to a core table. Sales go into the months that they touch."""
+    if not DERIVED_TABLES.keys() & tx.names or added.isEmpty():
+        return
+    if table_name == "sales_transactions" and ASSORTMENT_SKETCHES in tx:
+        tx.append(ASSORTMENT_SKETCHES, daily_assortment_sketches(added))
+    if table_name == "sales_transactions" and DAILY_SALES in tx:
+        _DAYS_BY_MONTH.add(tx, daily_sales(added), ["medicine_id", "sale_date"])
+    after_change(tx, table_name, updated=[DAILY_SALES, ASSORTMENT_SKETCHES])
+
+
+def after_removal(tx: Transaction, medicine_ids: DataFrame) -> None:
+    """Take removed medicines out of the derived tables. A sketch cannot forget, so it goes."""
+    tx.drop(ASSORTMENT_SKETCHES)
+    for name in DERIVED_TABLES.keys() & tx.names:
+        if name == DAILY_SALES:
+            _DAYS_BY_MONTH.create(tx, without_keys(tx.read(name), medicine_ids))
+        else:
+            delete(tx, name, medicine_ids)

@@ -1,13 +1,15 @@
 """The files that people read: report CSVs, chart data and the stock valuation.
 
-Each goes to a subfolder of its own name, where a rerun replaces it with a new edition.
+A report or chart is one file at a fixed path, which a rerun rewrites. The valuation has any number
+of files, and a rerun writes its next edition.
 """
 
+import logging
 import threading
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -16,17 +18,19 @@ from rxshelf.demand.totals import units_sold
 from rxshelf.functions import ColumnOrName
 from rxshelf.functions.amounts import or_zero
 from rxshelf.functions.shelf import RISK_BUCKETS
-from rxshelf.operators.ordered import assign_ids
 from rxshelf.operators.parallel import for_each
 from rxshelf.operators.selection import stacked, sum_by
 from rxshelf.procurement import offers, reorder
 from rxshelf.schemas import Tables
-from rxshelf.scratch import materialize
-from rxshelf.sources.editions import current_edition, new_edition
-from rxshelf.sources.report_csv import write_report_csv
+from rxshelf.scratch import materialize, scratch_dir
+from rxshelf.sources import files
+from rxshelf.sources.report_csv import write_csv_folders, write_report_csv
 from rxshelf.stock import expiry, levels, value
 
+_log = logging.getLogger(__name__)
+
 CHARTS = ("top10_fast_movers", "monthly_trend", "expiry_heatmap")
+_POINTS = "ordinal long, label string, bucket string, amount long"
 
 
 class UnknownReportError(ValueError):
@@ -82,21 +86,23 @@ REPORTS: dict[str, Callable[[ReportInputs], DataFrame]] = {
 def run_reports(
     tables: Tables, as_of: datetime, out_dir: str, names: list[str] | None = None
 ) -> dict[str, DataFrame]:
-    """Save the named `REPORTS`, or all of them, as CSV, and return each as read back."""
+    """Save the named `REPORTS`, or all, as `<out_dir>/<name>.csv`, and return them read back."""
     wanted, inputs = dict.fromkeys(names or REPORTS), ReportInputs(tables, as_of)
     if unknown := wanted.keys() - REPORTS.keys():
         raise UnknownReportError(f"no report named {min(unknown)}; there are {', '.join(REPORTS)}")
-    return for_each(
-        tables.medicines.sparkSession,
-        wanted,
-        lambda name: write_report_csv(REPORTS[name](inputs), out_dir, name),
-    )
+
+    def export(name: str) -> DataFrame:
+        saved = write_report_csv(REPORTS[name](inputs), out_dir, name)
+        _log.info("exported %s", name)
+        return saved
+
+    return for_each(tables.medicines.sparkSession, wanted, export)
 
 
 def export_chart_data(
     medicines: DataFrame, inventory: DataFrame, sales: DataFrame, as_of: datetime, out_dir: str
 ) -> dict[str, DataFrame]:
-    """Save each dashboard chart's points as Parquet, and return them as read back.
+    """Save each dashboard chart's points as `<out_dir>/chart_<name>.parquet`, and read them back.
 
     A point has an `ordinal` from 1, a `label`, an `amount` and, in the heat map, a `bucket`.
     """
@@ -115,24 +121,30 @@ def export_chart_data(
     }
 
     def export(chart: str) -> DataFrame:
-        points = charts[chart]()
-        with new_edition(spark, f"{out_dir}/chart_{chart}", points.schema) as path:
-            points.write.parquet(path)
+        part = scratch_dir(spark, "chart")
+        charts[chart]().write.parquet(part)
+        files.join_parts(spark, part, _chart_path(out_dir, chart))
         return read_chart(spark, out_dir, chart)
 
     return for_each(spark, CHARTS, export)
 
 
 def _points(rows: DataFrame, order: list[ColumnOrName], label: str, amount: str) -> DataFrame:
+    """A chart has no more points than can be drawn, so one task numbers and writes them."""
     bucket = F.col("bucket") if "bucket" in rows.columns else F.lit(None).cast("string")
-    numbered = assign_ids(rows, "ordinal", order).select("ordinal", label, bucket, amount)
-    return numbered.toDF("ordinal", "label", "bucket", "amount").sortWithinPartitions("ordinal")
+    ordinal = F.row_number().over(Window.orderBy(*order)).cast("long")
+    points = rows.select(ordinal, label, bucket, amount).coalesce(1)
+    return points.toDF("ordinal", "label", "bucket", "amount")
 
 
 def read_chart(spark: SparkSession, out_dir: str, chart: str) -> DataFrame:
     """A chart's points as last saved."""
-    path, schema = current_edition(spark, f"{out_dir}/chart_{chart}")
-    return spark.read.schema(schema).parquet(path)
+    path = files.require(spark, _chart_path(out_dir, chart), f"chart {chart}")
+    return spark.read.schema(_POINTS).parquet(path)
+
+
+def _chart_path(out_dir: str, chart: str) -> str:
+    return f"{out_dir}/chart_{chart}.parquet"
 
 
 def export_stock_valuation(inventory: DataFrame, medicines: DataFrame, out_dir: str) -> DataFrame:
@@ -141,7 +153,7 @@ def export_stock_valuation(inventory: DataFrame, medicines: DataFrame, out_dir:
     Every task writes to each folder itself, so the largest warehouse is not one task's work.
     """
     valued = value.stock_valuation(inventory, medicines)
-    return write_report_csv(valued, out_dir, "stock_valuation", folder_per="warehouse_location")
+    return write_csv_folders(valued, f"{out_dir}/stock_valuation", per="warehouse_location")
 
 
 def control_totals(outputs: dict[str, DataFrame]) -> DataFrame:

@@ -1,37 +1,88 @@
 """Applying the four feeds to the store. Applying a feed a second time changes nothing."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rxshelf.catalog.cleaning import CHANGE_ORDER, latest_versions
-from rxshelf.operators.joins import lookup
-from rxshelf.operators.ordered import assign_ids
+from rxshelf.functions.text import null_if_missing
+from rxshelf.operators.joins import lookup, not_yet_stored
 from rxshelf.operators.parallel import together
-from rxshelf.operators.selection import last_per_key, union_all
-from rxshelf.plans.derived import fold_in_sales
-from rxshelf.plans.tables import laid_out
+from rxshelf.operators.selection import first_per_key, last_per_key, union_all
+from rxshelf.plans.derived import after_append, after_change
+from rxshelf.plans.numbering import with_new_ids
+from rxshelf.plans.tables import laid_out, with_key_column
 from rxshelf.procurement.offers import OFFER_PAIR, OFFER_TERMS
 from rxshelf.quality import feeds
 from rxshelf.quality.rules import screen
+from rxshelf.schemas import key_of
 from rxshelf.scratch import materialize
 from rxshelf.sources.changes import append_new, replace_keys, upsert, upsert_newer
 from rxshelf.sources.store import Transaction
 
+CATALOG_QUARANTINE = "catalog_quarantine"
 SALES_QUARANTINE = "sales_quarantine"
 STOCK_QUARANTINE = "stock_quarantine"
+OFFER_QUARANTINE = "offer_quarantine"
 REFUSED_OFFER_BATCHES = "refused_offer_batches"
+APPENDED_OFFER_LINES = "appended_offer_lines"
+
+_QUARANTINES = {
+    "inventory": STOCK_QUARANTINE,
+    "sales_transactions": SALES_QUARANTINE,
+    "suppliers": OFFER_QUARANTINE,
+}
 
 
 def append_sales(tx: Transaction, sales_feed: DataFrame) -> None:
     """Append the accepted sales that the log lacks, and quarantine invalid messages."""
-    tx.require("sales_transactions")
-    medicines = tx.read("medicines")
-    invalid = feeds.invalid_messages("sales_transactions", sales_feed, medicines)
-    accepted = laid_out("sales_transactions", feeds.accepted_sales(sales_feed, medicines))
+    name = "sales_transactions"
+    tx.require(name)
+
+    def append() -> None:
+        accepted = laid_out(name, feeds.accepted_sales(sales_feed, tx.read("medicines")))
+        after_append(tx, name, append_new(tx, name, accepted, "transaction_id"))
+
+    together(tx.spark, append, lambda: _quarantine_invalid(tx, name, sales_feed))
+
+
+def receipts_of(table_name: str) -> str:
+    """The name of the table that says which message each row of `append_messages` came from."""
+    return f"receipts_of_{table_name}"
+
+
+def append_messages(tx: Transaction, name: str, feed: DataFrame) -> None:
+    """Append stock, sales or offers whether or not they carry an id, and quarantine invalid ones.
+
+    Of the messages with an id the first counts, unless that id is stored. Each message without one
+    gets a new id, in message order. Receipts (`message_id`, `row_id`, `was_numbered`) are kept, so
+    that no message is appended twice.
+    """
+    key, medicines = key_of(name), tx.read("medicines")
+    tx.ensure(receipts_of(name), StructType.fromDDL("message_id long"))
+    # Under another name, the id is not held to the rule that it is required.
+    unkeyed = with_key_column(name, feed).distinct().withColumnRenamed(key, "row_id")
+    messages = materialize(screen(name, unkeyed, medicines)).withColumnRenamed("row_id", key)
+    invalid = messages.dropna(subset="reason").select(*feed.columns, "reason")
+    append_new(tx, _QUARANTINES[name], invalid, "message_id")
+
+    valid = messages.where(F.isnull("reason"))
+    if name == "sales_transactions":
+        sale_date = F.col("sale_date").try_cast("date")
+        valid = feeds.with_season(valid.withColumn("sale_date", sale_date))
+    firsts = first_per_key(valid.dropna(subset=key), [key], ["message_id"])
+    wanted = not_yet_stored(firsts, tx.read(name), key).unionByName(valid.where(F.isnull(key)))
+    new = not_yet_stored(materialize(wanted), tx.read(receipts_of(name)), "message_id")
+    new = new.withColumn("was_numbered", F.isnull(key))
+    keyed, keyless = new.where("NOT was_numbered"), new.where("was_numbered")
+    rows = keyed.unionByName(with_new_ids(tx, name, keyless, ["message_id"], beside=keyed))
+    receipts = rows.select("message_id", F.col(key).alias("row_id"), "was_numbered")
     together(
         tx.spark,
-        lambda: append_new(tx, SALES_QUARANTINE, invalid, "message_id"),
-        lambda: fold_in_sales(tx, append_new(tx, "sales_transactions", accepted, "transaction_id")),
+        lambda: after_append(tx, name, tx.append(name, laid_out(name, rows))),
+        lambda: tx.append(receipts_of(name), receipts),
     )
 
 
@@ -45,64 +96,94 @@ def quarantine_sales(tx: Transaction, sales_feed: DataFrame) -> None:
 
 
 def merge_catalog(tx: Transaction, catalog_feed: DataFrame) -> None:
-    """Replace or add each medicine with its latest version. Nothing is deleted."""
+    """Replace or add each medicine with its latest version. Nothing is deleted.
+
+    Versions without an id or a name are quarantined.
+    """
     tx.require("medicines")
-    upsert_newer(tx, "medicines", latest_versions(catalog_feed), "medicine_id", CHANGE_ORDER)
+    incomplete = catalog_feed.where(F.isnull("id") | null_if_missing("name").isNull())
+    invalid = incomplete.distinct().withColumn("reason", F.lit("missing_field"))
+    together(
+        tx.spark,
+        lambda: _merge(tx, "medicines", latest_versions(catalog_feed), CHANGE_ORDER),
+        lambda: append_new(tx, CATALOG_QUARANTINE, invalid, "message_id"),
+    )
 
 
 def merge_stock(tx: Transaction, stock_feed: DataFrame) -> None:
     """Replace or add each stock row with its latest valid count, and quarantine invalid ones."""
     version = ["counted_at", "message_id"]
     tx.require("inventory")
-    medicines = tx.read("medicines")
-    invalid = feeds.invalid_messages("inventory", stock_feed, medicines)
-    latest = last_per_key(feeds.valid_counts(stock_feed, medicines), ["inventory_id"], version)
-    together(
-        tx.spark,
-        lambda: append_new(tx, STOCK_QUARANTINE, invalid, "message_id"),
-        lambda: upsert_newer(tx, "inventory", latest, "inventory_id", version),
-    )
+
+    def merge() -> None:
+        valid = feeds.valid_counts(stock_feed, tx.read("medicines"))
+        _merge(tx, "inventory", last_per_key(valid, ["inventory_id"], version), version)
+
+    together(tx.spark, merge, lambda: _quarantine_invalid(tx, "inventory", stock_feed))
 
 
 def merge_offers(tx: Transaction, offer_feed: DataFrame) -> None:
-    """Set each supplier's latest valid terms on all its offers for a medicine, or add an offer."""
-    version = ["quoted_at", "message_id"]
-    tx.require("suppliers")
-    valid = feeds.valid_quotes(offer_feed, tx.read("medicines")).drop("batch_id")
-    quotes = materialize(last_per_key(valid, OFFER_PAIR, version))
-    tx.ensure("suppliers", quotes.schema)
-    stored = tx.read("suppliers")
+    """Set each supplier's latest valid terms on all its offers for a medicine, or add an offer.
 
-    # An offer that was never quoted has a version of nulls, which any quote is later than.
-    to_requote = stored.withColumn("_held", F.struct(*version)).drop(*version, *OFFER_TERMS)
-    requoted = lookup(to_requote, quotes, OFFER_PAIR).where(F.struct(*version) > F.col("_held"))
-    unlisted = quotes.join(stored.select(OFFER_PAIR).distinct(), OFFER_PAIR, "left_anti")
-    changes = union_all([requoted.drop("_held"), _with_offer_ids(unlisted, stored)])
-    upsert(tx, "suppliers", materialize(changes), "supplier_id")
+    Invalid quotes are quarantined.
+    """
+    tx.require("suppliers")
+    together(
+        tx.spark,
+        lambda: _requote(tx, feeds.valid_quotes(offer_feed, tx.read("medicines"))),
+        lambda: _quarantine_invalid(tx, "suppliers", offer_feed),
+    )
 
 
 def append_offer_batches(tx: Transaction, offer_feed: DataFrame) -> None:
     """Append each new price list whole, or refuse it whole if any of its lines is invalid.
 
     Appended offers keep their `batch_id`. Refused lists are recorded with their number of
-    `violations` per `reason`, until a later run can take them.
+    `violations` per `reason`, until a later run can take them. A line that arrives after its list
+    was appended is quarantined.
     """
     tx.require("suppliers")
     tx.ensure("suppliers", offer_feed.select("batch_id").schema)
-    stored = tx.read("suppliers")
-    applied = stored.select("batch_id").distinct()
-    pending = lookup(offer_feed.distinct(), applied, "batch_id", "left_anti")
-    lines = materialize(screen("suppliers", pending, tx.read("medicines")))
-
+    tx.ensure(APPENDED_OFFER_LINES, offer_feed.select("message_id", "batch_id").schema)
+    appended = tx.read(APPENDED_OFFER_LINES)
+    closed = appended.select("batch_id").distinct()
+    unseen = lookup(offer_feed.distinct(), appended.select("message_id"), "message_id", "left_anti")
+    late = lookup(unseen, closed, "batch_id").withColumn("reason", F.lit("list_already_appended"))
+    append_new(tx, OFFER_QUARANTINE, late, "message_id")
+
+    pending = lookup(unseen, closed, "batch_id", "left_anti")
+    lines = screen("suppliers", materialize(pending), tx.read("medicines"))
     faults = lines.dropna(subset="reason").groupBy("batch_id", "reason")
     refused = faults.agg(F.count("*").alias("violations"))
     replace_keys(tx, REFUSED_OFFER_BATCHES, lines.select("batch_id").distinct(), refused)
 
     taken = lookup(lines, refused, "batch_id", "left_anti").drop("reason", "quoted_at")
-    tx.append("suppliers", _with_offer_ids(taken, stored).drop("message_id"))
+    offers = with_new_ids(tx, "suppliers", taken, ["message_id"])
+    tx.append(APPENDED_OFFER_LINES, offers.select("message_id", "batch_id"))
+    after_append(tx, "suppliers", tx.append("suppliers", offers.drop("message_id")))
+
 
+def _quarantine_invalid(tx: Transaction, name: str, feed: DataFrame) -> None:
+    invalid = feeds.invalid_messages(name, feed, tx.read("medicines"))
+    append_new(tx, _QUARANTINES[name], invalid, "message_id")
 
-def _with_offer_ids(offers: DataFrame, stored: DataFrame) -> DataFrame:
-    """Number new offers in message order, on from the highest stored id."""
-    highest = stored.agg(F.max("supplier_id")).first()[0]
-    return assign_ids(offers, "supplier_id", ["message_id"], start=(highest or 0) + 1)
+
+def _merge(tx: Transaction, name: str, rows: DataFrame, version: Sequence[str]) -> None:
+    if upsert_newer(tx, name, rows, key_of(name), version):
+        after_change(tx, name)
+
+
+def _requote(tx: Transaction, valid: DataFrame) -> None:
+    version = ["quoted_at", "message_id"]
+    quotes = materialize(last_per_key(valid.drop("batch_id"), OFFER_PAIR, version))
+    tx.ensure("suppliers", quotes.schema)
+    stored = tx.read("suppliers")
+
+    # An offer that was never quoted has a version of nulls, which any quote is later than.
+    to_requote = stored.withColumn("_held", F.struct(*version)).drop(*version, *OFFER_TERMS)
+    requoted = lookup(to_requote, quotes, OFFER_PAIR).where(F.struct(*version) > F.col("_held"))
+    unlisted = quotes.join(stored.select(OFFER_PAIR).distinct(), OFFER_PAIR, "left_anti")
+    added = with_new_ids(tx, "suppliers", unlisted, ["message_id"])
+    changes = materialize(union_all([requoted.drop("_held"), added]))
+    if upsert(tx, "suppliers", changes, "supplier_id"):
+        after_change(tx, "suppliers")

@@ -11,14 +11,15 @@ from rxshelf.functions.draws import DEFAULT_SEED
 from rxshelf.operators.joins import broadcast_if_small
 from rxshelf.operators.parallel import for_each, together
 from rxshelf.operators.selection import sum_by, union_all
-from rxshelf.plans.tables import clear_tables, laid_out
+from rxshelf.plans.derived import after_change
+from rxshelf.plans.tables import SORTED_BY, clear_tables, laid_out
 from rxshelf.quality import constraints
 from rxshelf.quality.audits import count_rows, table_row_counts
-from rxshelf.quality.rules import first_reason, row_rules
+from rxshelf.quality.rules import first_reason, row_rules, unknown_medicines
 from rxshelf.schemas import CHILD_TABLES, MEDICINES, STORE_SCHEMAS, key_of
 from rxshelf.sources import files
 from rxshelf.sources.catalog_csv import read_catalog_csv
-from rxshelf.sources.store import Snapshot, Transaction
+from rxshelf.sources.store import PART, Snapshot, Transaction
 from rxshelf.synthesis import generators
 
 
@@ -39,7 +40,9 @@ def load_catalog_csv(tx: Transaction, csv_path: str) -> None:
             orphans = constraints.check_foreign_key(tx.read(name), catalog.medicines)
             constraints.raise_on_violations(constraints.for_table(name, orphans))
     tx.create("medicines", MEDICINES)
-    _replace_with_rejects(tx, "medicines", catalog.medicines, catalog.rejects)
+    outputs = {"medicines": catalog.medicines, rejects_of("medicines"): catalog.rejects}
+    for_each(tx.spark, outputs, lambda table: tx.replace(table, outputs[table]))
+    after_change(tx, "medicines")
 
 
 def reload_store(
@@ -110,18 +113,15 @@ def _offenders(keys: DataFrame, reason: str) -> DataFrame:
 
 
 def _load_child(tx: Transaction, name: str, rows: DataFrame, repeats: DataFrame) -> None:
-    """Write a child table and its rejects."""
-    unknown = constraints.unknown_medicines(rows, tx.read("medicines")).drop("count")
+    """Write a child table and its rejects, in one pass over the full rows."""
+    unknown = unknown_medicines(rows, tx.read("medicines")).drop("count")
     reason = F.coalesce(first_reason(row_rules(name, rows)), "unknown_medicine", "repeated_key")
     screened = (
         rows.join(_offenders(unknown, "unknown_medicine"), "medicine_id", "left")
         .join(repeats, key_of(name), "left")
         .select(*STORE_SCHEMAS[name].names, reason.alias("reason"))
     )
-    loaded = laid_out(name, screened.where(F.isnull("reason")))
-    _replace_with_rejects(tx, name, loaded, screened.where(F.isnotnull("reason")))
-
-
-def _replace_with_rejects(tx: Transaction, name: str, rows: DataFrame, rejects: DataFrame) -> None:
-    outputs = {name: rows, rejects_of(name): rejects}
-    for_each(tx.spark, outputs, lambda table: tx.replace(table, outputs[table]))
+    destination = F.when(F.isnull("reason"), name).otherwise(rejects_of(name))
+    order = [PART, SORTED_BY[name]] if name in SORTED_BY else [PART]
+    routed = screened.withColumn(PART, destination).sortWithinPartitions(order)
+    tx.replace_several({name: STORE_SCHEMAS[name], rejects_of(name): screened.schema}, routed)

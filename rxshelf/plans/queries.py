@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxshelf.catalog.comparison import with_merge_action
-from rxshelf.clock import SNAPSHOT_TIME
+from rxshelf.clock import AFTER_FEEDS_TIME, SNAPSHOT_TIME
 from rxshelf.demand.sketches import rolling_assortment
+from rxshelf.operators.parallel import for_each
 from rxshelf.operators.selection import union_all
-from rxshelf.plans import derived, exports, feeds, loading, tables
+from rxshelf.plans import derived, exports, feeds, loading, tables, update
 from rxshelf.plans.rebuild import Rebuild
-from rxshelf.schemas import STORE_SCHEMAS
+from rxshelf.schemas import STORE_SCHEMAS, key_of
 from rxshelf.scratch import scratch_dir
 from rxshelf.sources.catalog_csv import unpack_lines
 from rxshelf.sources.dataset import Dataset
@@ -73,6 +74,27 @@ def append_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("sales_transactions")
 
 
+def append_and_number_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock, sales and offers that the feeds append, with their own or their new ids."""
+    data = Dataset(spark, data_dir)
+    store = data.working_copy(*STORE_SCHEMAS)
+    feed_and_amount = {
+        "inventory": ("stock_feed", "stock_quantity"),
+        "sales_transactions": ("sales_feed", "quantity_sold"),
+        "suppliers": ("offer_feed", "lead_time_days"),
+    }
+
+    def append(name: str) -> DataFrame:
+        feed, amount = feed_and_amount[name]
+        feeds.append_messages(tx, name, data.read(feed))
+        rows = tx.read(name).selectExpr(f"{key_of(name)} row_id", "medicine_id", f"{amount} amount")
+        receipts = tx.read(feeds.receipts_of(name)).select("row_id", "was_numbered", "message_id")
+        return receipts.join(rows, "row_id").select(F.lit(name).alias("table_name"), "*")
+
+    with store.transaction() as tx:
+        return union_all(for_each(spark, feed_and_amount, append).values())
+
+
 def sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table: every sent sale that the log won't take, with the reason."""
     data = Dataset(spark, data_dir)
@@ -137,6 +159,14 @@ def approx_rolling_assortment(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolling_assortment(store.read(derived.ASSORTMENT_SKETCHES))
 
 
+def medicine_ingredient_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of each medicine's ingredients and doses, to query stock and sales by."""
+    store = Dataset(spark, data_dir).working_copy("medicines")
+    with store.transaction() as tx:
+        derived.write_medicine_ingredients(tx)
+    return store.read(derived.MEDICINE_INGREDIENTS)
+
+
 def medicine_profile_table(
     spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
@@ -190,3 +220,15 @@ def rebuild_and_report(
     resumed = Rebuild(spark, *folders, as_of)
     resumed.run()
     return resumed.summary()
+
+
+def update_and_publish(
+    spark: SparkSession, data_dir: str, as_of: datetime = AFTER_FEEDS_TIME
+) -> DataFrame:
+    """Publish the reports, apply all feeds, publish over them, and give the control totals."""
+    data, out_dir = Dataset(spark, data_dir), scratch_dir(spark, "reports")
+    store = data.working_copy(*STORE_SCHEMAS)
+    exports.run_reports(store.tables(), SNAPSHOT_TIME, out_dir)
+    reports = update.update_and_publish(data, store, out_dir, as_of)
+    outputs = store.tables().by_name() | {f"{name}.csv": rows for name, rows in reports.items()}
+    return exports.control_totals(outputs).drop("header")

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rxshelf.clock import in_utc
 from rxshelf.operators.parallel import together
@@ -67,7 +68,10 @@ class Rebuild:
         where = self.spark, self.out_dir
         outputs = {
             "table": store.tables().by_name(),
-            "report": {name: read_report_csv(*where, name) for name in exports.REPORTS},
+            "report": {
+                name: read_report_csv(*where, name, StructType.fromDDL(columns))
+                for name, columns in store.marks["report_columns"].items()
+            },
             "chart": {name: exports.read_chart(*where, name) for name in exports.CHARTS},
         }
         return union_all(
@@ -83,11 +87,12 @@ class Rebuild:
     def _report(self, tx: Transaction) -> None:
         medicines, inventory, sales, _ = tables = tx.tables()
         when_and_where = self.as_of, self.out_dir
-        together(
+        reports, _ = together(
             self.spark,
             lambda: exports.run_reports(tables, *when_and_where),
             lambda: exports.export_chart_data(medicines, inventory, sales, *when_and_where),
         )
+        tx.marks["report_columns"] = {name: rows.schema.toDDL() for name, rows in reports.items()}
 
     def _identity(self) -> list:
         return [self.input_dir, self.catalog_csv, self.out_dir, in_utc(self.as_of).isoformat()]

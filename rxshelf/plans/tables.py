@@ -5,22 +5,27 @@ from pyspark.sql import functions as F
 
 from rxshelf.catalog.cleaning import with_defaults
 from rxshelf.operators.joins import broadcast_if_small
-from rxshelf.operators.parallel import for_each
+from rxshelf.operators.parallel import for_each, together
 from rxshelf.operators.selection import sum_by, union_all
-from rxshelf.plans.derived import DERIVED_TABLES
+from rxshelf.plans import derived
+from rxshelf.plans.numbering import remember_highest_id, with_new_ids
 from rxshelf.quality import constraints
 from rxshelf.quality.audits import count_rows, table_row_counts
-from rxshelf.schemas import STORE_SCHEMAS, Tables, key_of
+from rxshelf.schemas import CHILD_TABLES, STORE_SCHEMAS, Tables, key_of
 from rxshelf.sources.changes import delete
 from rxshelf.sources.store import Snapshot, Transaction
 
 # Rows are sorted by the date that reports filter on, so that scans skip most of each file.
-_SORTED_BY = {"inventory": "expiry_date", "sales_transactions": "sale_date"}
+SORTED_BY = {"inventory": "expiry_date", "sales_transactions": "sale_date"}
+
+# The mark that says which feeds the tables have taken in whole.
+APPLIED_FEEDS = "applied_feeds"
 
 
 def clear_tables(tx: Transaction) -> None:
     """Drop the four tables, with those derived from them, and declare the four anew."""
-    for name in DERIVED_TABLES:
+    tx.marks.pop(APPLIED_FEEDS, None)
+    for name in derived.DERIVED_TABLES:
         tx.drop(name)
     for name, schema in STORE_SCHEMAS.items():
         tx.create(name, schema)
@@ -56,21 +61,30 @@ def describe_tables(store: Snapshot) -> DataFrame:
 def laid_out(name: str, rows: DataFrame) -> DataFrame:
     """A core table's columns, in the row order it is stored in. Needs no shuffle."""
     rows = rows.select(STORE_SCHEMAS[name].names)
-    return rows.sortWithinPartitions(_SORTED_BY[name]) if name in _SORTED_BY else rows
+    return rows.sortWithinPartitions(SORTED_BY[name]) if name in SORTED_BY else rows
 
 
 def append_table(tx: Transaction, name: str, rows: DataFrame) -> None:
     """Append rows to a core table; ConstraintError if any breaks a rule or repeats a key.
 
-    Derived tables no longer add up afterwards, so they are dropped.
+    Stock, sales and offers whose id is null or absent are numbered, in the order of their values.
     """
+    if name in CHILD_TABLES:
+        key, *others = STORE_SCHEMAS[name].names
+        rows = with_key_column(name, rows)
+        keyed = rows.where(F.isnotnull(key))
+        rows = keyed.unionByName(with_new_ids(tx, name, rows.where(F.isnull(key)), others, keyed))
     rows = laid_out(name, with_defaults(rows))
     taken_keys = constraints.check_stored_key(rows, tx.read(name), key_of(name))
     report = constraints.validate_table(name, rows, tx.read("medicines"))
     constraints.raise_on_violations(report.unionByName(constraints.for_table(name, taken_keys)))
-    tx.append(name, rows)
-    for derived in DERIVED_TABLES:
-        tx.drop(derived)
+    derived.after_append(tx, name, tx.append(name, rows))
+
+
+def with_key_column(name: str, rows: DataFrame) -> DataFrame:
+    """The rows with a core table's key column, null throughout if they lack it."""
+    key = key_of(name)
+    return rows if key in rows.columns else rows.withColumn(key, F.lit(None).cast("long"))
 
 
 def reload_tables(tx: Transaction, tables: Tables) -> None:
@@ -86,7 +100,7 @@ def compact_table(tx: Transaction, name: str) -> None:
 
     Each new file holds a narrow range of the date that reports filter on, or else of the key.
     """
-    order = [_SORTED_BY[name], key_of(name)] if name in _SORTED_BY else [key_of(name)]
+    order = [SORTED_BY[name], key_of(name)] if name in SORTED_BY else [key_of(name)]
     tx.replace(name, tx.read(name).repartitionByRange(*order).sortWithinPartitions(*order))
 
 
@@ -97,11 +111,17 @@ def cascade_delete(tx: Transaction, removals: DataFrame) -> DataFrame:
     """
     before = count_rows(tx.tables().by_name(), "rows_deleted")
     ids = broadcast_if_small(removals.select("medicine_id").dropna().distinct())
-    derived = [name for name in DERIVED_TABLES if name in tx]
-    per_medicine = [name for name in derived if "medicine_id" in tx.schema(name).names]
-    for_each(tx.spark, [*STORE_SCHEMAS, *per_medicine], lambda name: delete(tx, name, ids))
-    for name in set(derived) - set(per_medicine):
-        tx.drop(name)
+
+    def remove_from(name: str) -> None:
+        remember_highest_id(tx, name)
+        delete(tx, name, ids)
+
+    if not ids.isEmpty():
+        together(
+            tx.spark,
+            lambda: for_each(tx.spark, STORE_SCHEMAS, remove_from),
+            lambda: derived.after_removal(tx, ids),
+        )
     after = table_row_counts(tx.tables()).selectExpr(
         "table_name",
         "-row_count AS rows_deleted",

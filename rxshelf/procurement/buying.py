@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rxshelf.clock import HISTORY_DAYS
 from rxshelf.demand.totals import daily_history, daily_moments, units_sold
-from rxshelf.functions.amounts import exact_money, rupees
+from rxshelf.functions.money import Money
 from rxshelf.operators.joins import lookup
 from rxshelf.operators.ordered import in_order, total
 from rxshelf.operators.selection import first_per_key
@@ -35,15 +35,19 @@ def budgeted_purchase_orders(
         .join(days_of_cover(totals, inventory, suppliers, as_of), "medicine_id")
         .select("medicine_id", "supplier_name", "order_qty", "order_cost_inr", slack)
     )
-    cost = exact_money("order_cost_inr")
-    budget = lines.select(F.sum(cost) / 2).scalar() if budget_inr is None else F.lit(budget_inr)
+    cost = Money.of("order_cost_inr")
+    if budget_inr is None:
+        budget = Money.held_in(lines.select(cost.total().as_column()).scalar()) * Decimal("0.5")
+    else:
+        budget = Money.of(F.lit(float(budget_inr)))
     queue = in_order(lines, [], ["slack_days", "medicine_id"])
-    spent = F.col("spent_before") + cost
-    return queue.before(spent_before=total(cost), ahead=total(F.lit(1))).rows.select(
+    queue = queue.before(exact=total(cost.exact), excess=total(cost.excess), ahead=total(F.lit(1)))
+    spent = Money(F.col("exact"), F.col("excess")) + cost
+    return queue.rows.select(
         (F.col("ahead") + 1).alias("priority"),
         *lines.columns,
-        rupees(spent).alias("cumulative_cost_inr"),
-        (spent <= budget).alias("is_funded"),
+        spent.rupees().alias("cumulative_cost_inr"),
+        (~(budget < spent)).alias("is_funded"),
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxshelf.demand.totals import units_sold
-from rxshelf.functions.amounts import exact_money, or_zero, rupees, value_of
+from rxshelf.functions.money import Money, value_of
 from rxshelf.functions.text import squash
 from rxshelf.operators.joins import lookup
 from rxshelf.operators.selection import last_per_key
@@ -30,7 +30,7 @@ def supplier_cost_inflation(
         F.min("unit_cost").alias("stored_cost"), F.min("lead_time_days").alias("stored_lead_time")
     )
     spend, stored_spend = (
-        or_zero(F.sum(value_of("quantity_sold", cost))) for cost in ("unit_cost", "stored_cost")
+        value_of("quantity_sold", cost).total() for cost in ("unit_cost", "stored_cost")
     )
     return (
         lookup(quotes.join(stored, OFFER_PAIR), units_sold(sales), "medicine_id", "left")
@@ -39,8 +39,8 @@ def supplier_cost_inflation(
             F.count("*").alias("medicines_requoted"),
             F.count_if(F.col("unit_cost") > F.col("stored_cost")).alias("cost_rises"),
             F.count_if(F.col("unit_cost") < F.col("stored_cost")).alias("cost_cuts"),
-            rupees(spend - stored_spend).alias("extra_spend_inr"),
-            F.try_divide(spend.cast("double"), stored_spend.cast("double")).alias("cost_index"),
+            (spend - stored_spend).rupees().alias("extra_spend_inr"),
+            spend.share_of(stored_spend).alias("cost_index"),
             F.avg(F.col("lead_time_days") - F.col("stored_lead_time")).alias("mean_days_slower"),
         )
     )
@@ -66,7 +66,7 @@ def generic_savings(sales: DataFrame, medicines: DataFrame, suppliers: DataFrame
         .groupBy(_FORMULATION)
         .agg(F.min(F.struct("unit_cost", "medicine_id")).alias("best"))
     )
-    saved_per_unit = exact_money("unit_cost") - exact_money("best.unit_cost")
+    saved_per_unit = Money.of("unit_cost") - Money.of("best.unit_cost")
     return (
         lookup(costed.dropna(subset="quantity_sold"), cheapest, _FORMULATION)
         .where(F.col("best.unit_cost") < F.col("unit_cost"))
@@ -76,6 +76,6 @@ def generic_savings(sales: DataFrame, medicines: DataFrame, suppliers: DataFrame
             "unit_cost",
             F.col("best.medicine_id").alias("equivalent_id"),
             F.col("best.unit_cost").alias("equivalent_cost"),
-            rupees(F.col("quantity_sold") * saved_per_unit).alias("savings_inr"),
+            (saved_per_unit * "quantity_sold").rupees().alias("savings_inr"),
         )
     )

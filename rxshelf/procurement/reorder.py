@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from rxshelf import clock
 from rxshelf.clock import HISTORY_DAYS
 from rxshelf.demand.totals import daily_history, daily_moments, demand_rate, units_sold
-from rxshelf.functions.amounts import or_zero, rupees, value_of
+from rxshelf.functions.amounts import or_zero
+from rxshelf.functions.money import value_of
 from rxshelf.functions.shelf import is_low, is_usable
 from rxshelf.operators.joins import lookup
 from rxshelf.operators.selection import first_per_key, top
@@ -106,7 +107,7 @@ def purchase_orders(
             "supplier_id",
             "supplier_name",
             "order_qty",
-            rupees(value_of("order_qty", "unit_cost")).alias("order_cost_inr"),
+            value_of("order_qty", "unit_cost").rupees().alias("order_cost_inr"),
             due_date.alias("due_date"),
         )
     )

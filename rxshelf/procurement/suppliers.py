@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from rxshelf import clock
 from rxshelf.demand.totals import units_sold
-from rxshelf.functions.amounts import exact_money, or_zero, rupees, sum_if
+from rxshelf.functions.amounts import or_zero, sum_if
+from rxshelf.functions.money import Money
 from rxshelf.operators.joins import broadcast_if_fits, lookup, measure_bytes
 from rxshelf.operators.ordered import medians
 from rxshelf.operators.selection import best_two, sum_by
@@ -93,18 +94,18 @@ def supplier_loss_impact(suppliers: DataFrame, sales: DataFrame) -> DataFrame:
     The units sold move to the next cheapest supplier, at `extra_cost_inr`, or are stranded where
     there is none. Equal costs go to the smaller name. A supplier that wins nothing gets no row.
     """
-    cost = exact_money(F.min("unit_cost")).alias("cost")
+    cost = Money.of(F.min("unit_cost")).as_column().alias("cost")
     costs = suppliers.groupBy("medicine_id", "supplier_name").agg(cost)
     sources = best_two(costs, ["medicine_id"], ["cost", "supplier_name"])
     units, is_stranded = F.col("quantity_sold"), F.isnull("runner_up")
-    extra_cost = units * (F.col("runner_up.cost") - F.col("best.cost"))
+    best, runner_up = Money.held_in("best.cost"), Money.held_in("runner_up.cost")
     return (
         sources.join(units_sold(sales), "medicine_id")
         .groupBy("best.supplier_name")
         .agg(
             F.count("*").alias("medicines_supplied"),
-            rupees(F.sum(units * F.col("best.cost"))).alias("spend_inr"),
-            rupees(or_zero(F.sum(extra_cost))).alias("extra_cost_inr"),
+            (best * units).total().rupees().alias("spend_inr"),
+            ((runner_up - best) * units).total().rupees().alias("extra_cost_inr"),
             F.count_if(is_stranded).alias("stranded_medicines"),
             sum_if(is_stranded, units).alias("stranded_units"),
         )

@@ -9,7 +9,14 @@ from rxshelf.functions.amounts import or_zero
 from rxshelf.functions.bitsets import distinct_in_word, word_of
 from rxshelf.operators.joins import broadcast_if_small, having_keys
 from rxshelf.operators.selection import union_all
-from rxshelf.quality.rules import Rule, first_reason, not_null_rules, row_rules, with_catalog_check
+from rxshelf.quality.rules import (
+    Rule,
+    first_reason,
+    not_null_rules,
+    row_rules,
+    unknown_medicines,
+    with_catalog_check,
+)
 from rxshelf.schemas import CHILD_TABLES, Tables, key_of
 
 
@@ -52,11 +59,6 @@ def check_foreign_key(rows: DataFrame, medicines: DataFrame) -> DataFrame:
     return _total(orphans, "foreign_key", "medicine_id", or_zero(F.sum("count")))
 
 
-def unknown_medicines(rows: DataFrame, medicines: DataFrame) -> DataFrame:
-    """Each `medicine_id` that rows refer to but the catalog lacks, with their `count`."""
-    return rows.groupBy("medicine_id").count().dropna().join(medicines, "medicine_id", "left_anti")
-
-
 def validate_table(table_name: str, rows: DataFrame, medicines: DataFrame) -> DataFrame:
     """Every constraint of one store table, zeros included, under its `table_name`."""
     checks = [

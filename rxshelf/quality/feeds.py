@@ -21,9 +21,14 @@ def well_formed_sales(sales_feed: DataFrame) -> DataFrame:
     return messages.withColumn("sale_date", F.col("sale_date").try_cast("date"))
 
 
+def valid_sales(sales_feed: DataFrame, medicines: DataFrame) -> DataFrame:
+    """The sales messages that keep the rules of the log, with their season, repeats included."""
+    return with_season(in_catalog(well_formed_sales(sales_feed), medicines))
+
+
 def accepted_sales(sales_feed: DataFrame, medicines: DataFrame) -> DataFrame:
     """One sale per transaction, with its season: the valid message with the lowest id."""
-    valid = in_catalog(well_formed_sales(sales_feed), medicines)
+    valid = valid_sales(sales_feed, medicines).drop("season")
     return with_season(first_per_key(valid, ["transaction_id"], ["message_id"]))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rxshelf.functions.amounts import is_finite
 from rxshelf.functions.dates import SEASONS, parse_iso_date
-from rxshelf.operators.joins import lookup
+from rxshelf.operators.joins import broadcast_if_small, lookup
 from rxshelf.schemas import STORE_SCHEMAS
 
 # Columns that must be finite and at least 0, with the reason given to a row where they aren't.
@@ -19,7 +19,7 @@ _NON_NEGATIVE = {
     "unit_cost": "bad_cost",
 }
 
-_IN_CATALOG = "_in_catalog"
+_IS_UNKNOWN = "_is_unknown"
 
 
 class Rule(NamedTuple):
@@ -56,12 +56,20 @@ def row_rules(table_name: str, rows: DataFrame) -> list[Rule]:
     return rules
 
 
+def unknown_medicines(rows: DataFrame, medicines: DataFrame) -> DataFrame:
+    """Each `medicine_id` that rows refer to but the catalog lacks, with their `count`."""
+    return rows.groupBy("medicine_id").count().dropna().join(medicines, "medicine_id", "left_anti")
+
+
 def with_catalog_check(rows: DataFrame, medicines: DataFrame) -> tuple[DataFrame, Rule]:
-    """The rows matched against the catalog, and the foreign key rule that can judge them."""
-    known = medicines.select("medicine_id", F.lit(True).alias(_IN_CATALOG))
-    unknown = F.isnotnull("medicine_id") & F.isnull(_IN_CATALOG)
-    rule = Rule("foreign_key", "medicine_id", "unknown_medicine", unknown)
-    return lookup(rows, known, "medicine_id", "left"), rule
+    """The rows matched against the catalog, and the foreign key rule that can judge them.
+
+    The unknown ids are found now. There are usually few, so the rows meet them in a broadcast.
+    """
+    flag = F.lit(True).alias(_IS_UNKNOWN)
+    unknown = unknown_medicines(rows, medicines).select("medicine_id", flag)
+    rule = Rule("foreign_key", "medicine_id", "unknown_medicine", F.col(_IS_UNKNOWN))
+    return lookup(rows, broadcast_if_small(unknown), "medicine_id", "left"), rule
 
 
 def first_reason(rules: Iterable[Rule]) -> Column:
@@ -83,4 +91,5 @@ def well_formed(table_name: str, rows: DataFrame) -> DataFrame:
 
 def in_catalog(rows: DataFrame, medicines: DataFrame) -> DataFrame:
     """The rows whose medicine is in the catalog."""
-    return lookup(rows, medicines.select("medicine_id"), "medicine_id", "left_semi")
+    checked, foreign_key = with_catalog_check(rows.dropna(subset="medicine_id"), medicines)
+    return checked.where(foreign_key.broken.isNull()).select(rows.columns)

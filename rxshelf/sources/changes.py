@@ -1,4 +1,4 @@
-"""Row-level changes to stored tables. Each rewrites only the files that hold a changed key.
+"""Row-level changes to stored tables, each one anti-join into a new folder.
 
 The changes are read more than once, so callers pass rows that are already computed.
 """
@@ -17,18 +17,20 @@ from rxshelf.sources.store import Transaction
 def replace_keys(tx: Transaction, name: str, keys: DataFrame, rows: DataFrame) -> None:
     """Store `rows` in place of all that the table holds for the `keys`."""
     tx.ensure(name, rows.schema)
-    tx.rewrite(name, keys, lambda held: union_all([_without(held, keys), rows]))
+    tx.replace(name, union_all([without_keys(tx.read(name), keys), rows]))
 
 
-def upsert(tx: Transaction, name: str, rows: DataFrame, key: str) -> None:
-    """Store the rows in place of those with the same key."""
+def upsert(tx: Transaction, name: str, rows: DataFrame, key: str) -> bool:
+    """Store the rows in place of those with the same key. Returns whether there were any."""
     keys = rows.select(key)
-    replace_keys(tx, name, broadcast_if_fits(keys, measure_bytes(keys)), rows)
+    if size := measure_bytes(keys):
+        replace_keys(tx, name, broadcast_if_fits(keys, size), rows)
+    return size > 0
 
 
 def delete(tx: Transaction, name: str, keys: DataFrame) -> None:
     """Take out every row that agrees with a row of `keys` in all its columns."""
-    tx.rewrite(name, keys, lambda held: _without(held, keys))
+    tx.replace(name, without_keys(tx.read(name), keys))
 
 
 def append_new(tx: Transaction, name: str, rows: DataFrame, key: str) -> DataFrame:
@@ -40,16 +42,25 @@ def append_new(tx: Transaction, name: str, rows: DataFrame, key: str) -> DataFra
 
 def upsert_newer(
     tx: Transaction, name: str, rows: DataFrame, key: str, version: Sequence[str]
-) -> None:
+) -> bool:
     """Upsert the rows that are new, or later in the `version` columns than the stored row.
 
     The version is stored with the row, so a change that turns up late in another run loses too.
+    Returns whether any row won.
     """
     tx.ensure(name, rows.schema)
     held = tx.read(name).dropna(subset=version).select(key, F.struct(*version).alias("_held"))
     is_newer = F.isnull("_held") | (F.struct(*version) > F.col("_held"))
-    upsert(tx, name, materialize(rows.join(held, key, "left").where(is_newer).drop("_held")), key)
+    newer = rows.join(held, key, "left").where(is_newer).drop("_held")
+    return upsert(tx, name, materialize(newer), key)
 
 
-def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def store_sorted(tx: Transaction, name: str, rows: DataFrame) -> None:
+    """Store rows in the order of their first column, so that `having_keys` skips most of them."""
+    key = rows.columns[0]
+    tx.replace(name, rows.repartitionByRange(key).sortWithinPartitions(key))
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with no row of `keys`."""
     return lookup(rows, keys, keys.columns, "left_anti")

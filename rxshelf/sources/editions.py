@@ -1,4 +1,4 @@
-"""Exports that a rerun replaces without deleting anything.
+"""Exports of many files, which a rerun supersedes without deleting anything.
 
 Each run writes the next numbered edition inside the export's folder, and finishes it by adding
 its schema. The highest finished edition is the export. So readers never meet a half-written one,

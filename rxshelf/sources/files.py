@@ -59,3 +59,27 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if system.exists(target) or not system.rename(draft, target):
         raise FileExistsError(f"{path} was written by someone else first")
+
+
+def join_parts(spark: SparkSession, folder: str, path: str, head: str = "") -> None:
+    """Make `head` and the part files that Spark wrote to a folder, in order, a file's contents.
+
+    The bytes are streamed, so the file may be of any size.
+    """
+    parts = matching(spark, f"{folder}/part-*")
+    system, target = _locate(spark, path)
+    if system.getUri().getScheme() == "file":
+        # Hadoop would put a hidden checksum file beside it, which goes stale on any edit.
+        system = system.getRawFileSystem()
+    stream = system.create(target, True)
+    try:
+        stream.write(head.encode())
+        for part in sorted(parts, key=lambda part: int(posixpath.basename(part).split("-")[1])):
+            source_system, located = _locate(spark, part)
+            source = source_system.open(located)
+            try:
+                source.transferTo(stream)
+            finally:
+                source.close()
+    finally:
+        stream.close()

@@ -5,11 +5,13 @@ Spark's defaults would trim text, escape quotes with a backslash and write 2.7E7
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from rxshelf.scratch import scratch_dir
+from rxshelf.sources import files
 from rxshelf.sources.editions import current_edition, new_edition
 
 _DIALECT = {
-    "header": True,
     "encoding": "UTF-8",
     "lineSep": "\n",
     "escape": '"',
@@ -21,42 +23,59 @@ _DIALECT = {
 _PLAIN_NUMBER = "0.0" + "#" * 339
 
 _FOLDER_COLUMN = "for"
-_LONGEST_FOLDER_NAME = 80
+_READABLE_CHARACTERS = 60
 
 
-def write_report_csv(
-    report: DataFrame, out_dir: str, name: str, folder_per: str | None = None
-) -> DataFrame:
-    """Write the next edition of `<out_dir>/<name>`, which replaces the last, and read it back.
+def write_report_csv(report: DataFrame, out_dir: str, name: str) -> DataFrame:
+    """Write `<out_dir>/<name>.csv`, one file in the report's order at any size, and read it back.
 
-    A sorted report stays sorted: it is one file while it is small, and consecutive part files
-    once it is large. `folder_per` names a column whose values each get a subfolder; the files
-    still hold that column, so each is complete when it is sent on alone.
+    Tasks write their parts to the shared working space first, so a report that fails to compute
+    leaves the earlier file as it was.
     """
-    doubles = [column for column, kind in report.dtypes if kind == "double"]
-    text = report.withColumns({column: _without_exponent(column) for column in doubles})
-    if folder_per is None:
-        writer = text.write
-    else:
-        routed = text.withColumn(_FOLDER_COLUMN, _folder_name(folder_per))
-        writer = routed.write.partitionBy(_FOLDER_COLUMN)
-    with new_edition(report.sparkSession, f"{out_dir}/{name}", report.schema) as path:
-        writer.options(**_DIALECT, emptyValue="").csv(path)
-    return read_report_csv(report.sparkSession, out_dir, name)
-
-
-def read_report_csv(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """A report as last written, under its declared schema. Empty fields come back as null."""
-    path, schema = current_edition(spark, f"{out_dir}/{name}")
+    spark = report.sparkSession
+    parts = scratch_dir(spark, "report")
+    _as_text(report).write.options(**_DIALECT, emptyValue="").csv(parts)
+    files.join_parts(spark, parts, f"{out_dir}/{name}.csv", head=",".join(report.columns) + "\n")
+    return read_report_csv(spark, out_dir, name, report.schema)
+
+
+def read_report_csv(spark: SparkSession, out_dir: str, name: str, schema: StructType) -> DataFrame:
+    """A report as last written, under a declared schema. Empty fields come back as null."""
+    return _read(spark, files.require(spark, f"{out_dir}/{name}.csv", f"report {name}"), schema)
+
+
+def write_csv_folders(rows: DataFrame, folder: str, per: str) -> DataFrame:
+    """Write the next edition of a large export, a subfolder `per` value, and read it back.
+
+    The files still hold that column, so each is complete when it is sent on alone.
+    """
+    routed = _as_text(rows).withColumn(_FOLDER_COLUMN, _folder_name(per))
+    writer = routed.write.partitionBy(_FOLDER_COLUMN).options(**_DIALECT, emptyValue="")
+    with new_edition(rows.sparkSession, folder, rows.schema) as path:
+        writer.csv(path, header=True)
+    return read_csv_folders(rows.sparkSession, folder)
+
+
+def read_csv_folders(spark: SparkSession, folder: str) -> DataFrame:
+    """The edition in force of what `write_csv_folders` wrote."""
+    return _read(spark, *current_edition(spark, folder))
+
+
+def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST")
-    return reader.csv(path, recursiveFileLookup=True)
+    return reader.csv(path, header=True, recursiveFileLookup=True)
 
 
 def _folder_name(column: str) -> Column:
-    """A value in short, plain ASCII, as executors in the C locale can create no other path."""
+    """A value's beginning in plain ASCII, as the C locale allows no other path, and its digest."""
     escaped = F.translate(F.url_encode(column), "%", "~")
-    return F.when(F.length(escaped) <= _LONGEST_FOLDER_NAME, escaped).otherwise(F.md5(column))
+    return F.concat_ws("-", escaped.substr(1, _READABLE_CHARACTERS), F.md5(column).substr(1, 16))
 
 
-def _without_exponent(column: str) -> Column:
-    return F.call_function("format_number", F.col(column), F.lit(_PLAIN_NUMBER))
+def _as_text(rows: DataFrame) -> DataFrame:
+    """The rows with their doubles spelled out without an exponent."""
+    plain = F.lit(_PLAIN_NUMBER)
+    doubles = [name for name, kind in rows.dtypes if kind == "double"]
+    return rows.withColumns(
+        {name: F.call_function("format_number", F.col(name), plain) for name in doubles}
+    )

@@ -1,7 +1,7 @@
 """The store: named Parquet tables that change together or not at all.
 
 Parquet alone cannot replace a table that is being read, nor change two tables at once. So every
-write goes to a new folder, and a numbered JSON manifest lists the paths that make up each table.
+write goes to a new folder, and a numbered JSON manifest lists the folders that make up each table.
 Publishing the next manifest is the commit: a job that stops earlier has changed nothing. Nothing
 is ever deleted or changed in place. A store takes one writer at a time; of two that overlap, the
 later commit fails.
@@ -9,14 +9,12 @@ later commit fails.
 
 import json
 import logging
-import posixpath
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterator
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from rxshelf.schemas import STORE_SCHEMAS, Tables
@@ -24,6 +22,9 @@ from rxshelf.sources import files
 
 _log = logging.getLogger(__name__)
 
+# The column whose values name the subfolders of a partitioned write. It is not stored.
+PART = "part"
+
 
 class Snapshot:
     """The store as one commit left it.
@@ -57,13 +58,18 @@ class Snapshot:
         return StructType.fromJson(self._tables[name]["schema"])
 
     def paths(self, name: str) -> list[str]:
-        """The Parquet folders and files that hold a table's rows."""
+        """The Parquet folders that hold a table's rows."""
         self.require(name)
         return list(self._tables[name]["paths"])
 
-    def read(self, name: str) -> DataFrame:
-        """A table with all its columns, those that merges added included."""
-        return self._scan(name, self.paths(name))
+    def parts(self, name: str) -> list[str]:
+        """The part that each folder of a partitioned table belongs to."""
+        return list(map(_part_of, self.paths(name)))
+
+    def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
+        """A table, or some `parts` of it, with all its columns, those of merges included."""
+        paths = [path for path in self.paths(name) if parts is None or _part_of(path) in parts]
+        return self._scan(name, paths)
 
     def tables(self) -> Tables:
         """The four core tables, with their core columns."""
@@ -72,7 +78,7 @@ class Snapshot:
     def _scan(self, name: str, paths: list[str]) -> DataFrame:
         schema = self.schema(name)
         if paths:
-            return self.spark.read.schema(schema).parquet(*paths)
+            return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
         # The optimizer drops joins against a relation that it knows to be empty.
         nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema]
         return self.spark.range(0).selectExpr(nulls).limit(0)
@@ -96,11 +102,10 @@ class Transaction(Snapshot):
         """
         self.create(name, schema)
         path = files.qualified(self.spark, path)
-        rows = self._scan(name, [path])
-        if all(path in (file, posixpath.dirname(file)) for file in _input_files(rows)):
-            self._tables[name]["paths"].append(path)
+        if files.matching(self.spark, f"{path}/*=*"):
+            self.append(name, self.spark.read.schema(schema).parquet(path))
         else:
-            self.append(name, rows)
+            self._tables[name]["paths"].append(path)
 
     def drop(self, name: str) -> None:
         """Take a table out of the store, if it is there."""
@@ -122,7 +127,7 @@ class Transaction(Snapshot):
         clashes = [column for column, kind in rows.dtypes if kind != held[column]]
         if clashes:
             raise TypeError(f"table {name} has other types for {', '.join(clashes)}")
-        folder = f"{self.root}/{name}/{uuid.uuid4().hex}"
+        folder = self._new_folder(name)
         rows.write.parquet(folder)
         self._tables[name]["paths"].append(folder)
         return self._scan(name, [folder])
@@ -133,28 +138,29 @@ class Transaction(Snapshot):
         self._tables[name]["paths"] = []
         return self.append(name, rows)
 
-    def rewrite(self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows of the files that hold any of `keys` with `change(those rows)`.
-
-        All other files stay as they are, so a small change to a large table writes little.
-        """
-        table, paths = self.read(name), self.paths(name)
-        touched = _files_holding(table, keys) if paths else set()
-        if touched:
-            # A folder that loses a file is listed by its other files from now on.
-            opened = (touched | set(map(posixpath.dirname, touched))) & set(paths)
-            untouched = sorted(_input_files(table) - touched)
-            spared = [file for file in untouched if posixpath.dirname(file) in opened]
-            self._tables[name]["paths"] = [path for path in paths if path not in opened] + spared
-        self.append(name, change(self._scan(name, sorted(touched))))
-
-    def rewrite_newest(
-        self, name: str, appends: int, change: Callable[[DataFrame], DataFrame]
+    def write_parts(
+        self, name: str, rows: DataFrame, part: Column, replacing: Collection[str] = ()
     ) -> None:
-        """Replace the rows of a table's last few `appends` with `change(those rows)`."""
-        paths = self.paths(name)
-        self._tables[name]["paths"] = paths[:-appends]
-        self.append(name, change(self._scan(name, paths[-appends:])))
+        """Add rows to a table in a folder per `part`, in place of the parts named `replacing`."""
+        routed = rows.select(*self.schema(name).names, part.cast("string").alias(PART))
+        written = self._write_partitioned(name, routed.hint("rebalance", PART))
+        kept = [path for path in self.paths(name) if _part_of(path) not in replacing]
+        self._tables[name]["paths"] = kept + written
+
+    def replace_several(self, schemas: Mapping[str, StructType], rows: DataFrame) -> None:
+        """Replace several tables in one pass over rows whose PART column names their table."""
+        written = self._write_partitioned(next(iter(schemas)), rows)
+        for name, schema in schemas.items():
+            self.create(name, schema)
+            self._tables[name]["paths"] = [path for path in written if _part_of(path) == name]
+
+    def _write_partitioned(self, name: str, rows: DataFrame) -> list[str]:
+        folder = self._new_folder(name)
+        rows.write.partitionBy(PART).parquet(folder)
+        return files.matching(self.spark, f"{folder}/{PART}=*")
+
+    def _new_folder(self, name: str) -> str:
+        return f"{self.root}/{name}/{uuid.uuid4().hex}"
 
 
 class Store:
@@ -194,9 +200,10 @@ class Store:
         Readers of an older snapshot, such as a stream, and an open transaction may be using them.
         """
         latest = self.snapshot()
-        paths = {path for name in latest.names for path in latest.paths(name)}
+        paths = [path for name in latest.names for path in latest.paths(name)]
+        used = {path.rsplit(f"/{PART}=", 1)[0] for path in paths}
         written = files.matching(self.spark, f"{self.root}/*/{'[0-9a-f]' * 32}")
-        return sorted(set(written) - paths - set(map(posixpath.dirname, paths)))
+        return sorted(set(written) - used)
 
     def commits(self) -> int:
         """The number of commits so far, found by bisection as a stream makes very many."""
@@ -218,16 +225,5 @@ class Store:
         return f"{self.root}/_commits/{number:012d}.json"
 
 
-def _files_holding(table: DataFrame, keys: DataFrame) -> set[str]:
-    located = table.select(*keys.columns, "_metadata.file_path")
-    holding = located.join(keys, keys.columns, "left_semi").select("file_path").distinct()
-    return {_plain_path(row.file_path) for row in holding.collect()}
-
-
-def _input_files(table: DataFrame) -> set[str]:
-    return set(map(_plain_path, table.inputFiles()))
-
-
-def _plain_path(uri: str) -> str:
-    """A file's URI as Spark reports it, in the spelling that manifests use."""
-    return unquote(uri).replace(":///", ":/", 1)
+def _part_of(path: str) -> str:
+    return path.rpartition(f"/{PART}=")[2]

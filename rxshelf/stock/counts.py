@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 
 from rxshelf.clock import today
 from rxshelf.demand.revenue import abc_classes
-from rxshelf.functions.amounts import or_zero, rupees, value_of
+from rxshelf.functions.amounts import or_zero
 from rxshelf.functions.dates import utc_date
+from rxshelf.functions.money import Money, value_of
 from rxshelf.functions.shelf import is_low
 from rxshelf.operators.joins import lookup
 from rxshelf.operators.ordered import highest, in_order
-from rxshelf.operators.selection import last_per_key, sum_by, union_all
+from rxshelf.operators.selection import last_per_key, union_all
 from rxshelf.quality.feeds import accepted_sales, valid_counts
-from rxshelf.stock.value import valued_stock
+from rxshelf.scratch import materialize
+from rxshelf.stock.value import stock_value
 
 # The days between two counts of a stock row, by its medicine's ABC class.
 COUNT_INTERVAL_DAYS = {"A": 7, "B": 30, "C": 90}
@@ -35,7 +37,8 @@ def daily_stock_position(
     closing = last_per_key(counts, ["inventory_id", "since"], _ARRIVAL)
     # A stored row has no date, and so comes before all counts.
     until = F.lead("since").over(Window.partitionBy("inventory_id").orderBy("since"))
-    states = valued_stock(union_all([closing, inventory]), medicines).withColumn("until", until)
+    states = union_all([closing, inventory]).join(medicines, "medicine_id")
+    states = states.withColumn("until", until)
 
     sign = F.col("sign")
     signs = F.when(F.isnull("until"), F.lit([1])).otherwise(F.lit([1, -1]))
@@ -44,7 +47,8 @@ def daily_stock_position(
         "stock_rows": F.lit(1),
         "low_rows": is_low().cast("int"),
         "stock_units": F.col("stock_quantity"),
-        "stock_value_inr": or_zero("value").cast("decimal(27,4)"),
+        "exact": or_zero(stock_value().exact),
+        "excess": or_zero(stock_value().excess),
     }
     changes = (
         states.withColumn("sign", F.explode(signs))
@@ -54,7 +58,8 @@ def daily_stock_position(
     so_far = Window.partitionBy("warehouse_location").orderBy("stock_date")
     return (
         changes.withColumns({name: F.sum(name).over(so_far) for name in figures})
-        .withColumn("stock_value_inr", rupees("stock_value_inr"))
+        .withColumn("stock_value_inr", Money(F.col("exact"), F.col("excess")).rupees())
+        .drop("exact", "excess")
         .dropna(subset="stock_date")
     )
 
@@ -66,36 +71,52 @@ def stock_reconciliation(
     medicines: DataFrame,
     as_of: datetime,
 ) -> DataFrame:
-    """For each counted medicine, the units that left the shelves against those sold since today.
+    """For each counted medicine, the units that left the shelves against those sold meanwhile.
 
     Every count is compared with the one before it of the same stock row and medicine, or with
     the stored row. A rise is `units_received` and a fall `units_gone`. Positive
     `unexplained_units` point to loss or unbooked sales, negative ones to a missed delivery.
+
+    Sales count from tomorrow until the medicine's last count, and on that count's own day if they
+    were received by then. They name no warehouse, so where a medicine has `uncounted_rows`, some
+    may have come from those, and hide a loss.
     """
     lot, quantity = ["inventory_id", "medicine_id"], F.col("stock_quantity")
     counts = valid_counts(stock_feed, medicines).select(*lot, *_ARRIVAL, quantity).distinct()
-    stored = inventory.select(*lot, quantity).join(counts.select(lot).distinct(), lot, "left_semi")
     # A stored row has no time, and so comes before all counts.
-    history = in_order(union_all([counts, stored]), lot, _ARRIVAL)
+    history = in_order(union_all([counts, inventory.select(*lot, quantity)]), lot, _ARRIVAL)
     compared = history.before(previous=highest(F.struct(*_ARRIVAL, quantity))).rows
-    change = quantity - or_zero("previous.stock_quantity")
-    moves = compared.dropna(subset="counted_at").select(
-        "medicine_id",
-        F.lit(1).alias("counts"),
-        F.greatest(change, F.lit(0)).alias("units_received"),
-        F.greatest(-change, F.lit(0)).alias("units_gone"),
+    is_stored = F.isnull("counted_at")
+    follows_stored = F.isnotnull("previous") & F.isnull("previous.counted_at")
+    change = F.when(~is_stored, quantity - or_zero("previous.stock_quantity"))
+    moves = compared.groupBy("medicine_id").agg(
+        F.count("counted_at").alias("counts"),
+        F.max("counted_at").alias("last_counted_at"),
+        F.sum(F.greatest(change, F.lit(0))).alias("units_received"),
+        F.sum(F.greatest(-change, F.lit(0))).alias("units_gone"),
+        (F.count_if(is_stored) - F.count_if(follows_stored)).alias("uncounted_rows"),
     )
+    moves = materialize(moves.where(F.col("counts") > 0))
+
+    sales = accepted_sales(sales_feed, medicines).where(F.col("sale_date") > today(as_of))
+    sold_on, last_day = F.col("sale_date"), utc_date("last_counted_at")
+    is_in_time = F.col("received_at") <= F.col("last_counted_at")
     sold = (
-        accepted_sales(sales_feed, medicines)
-        .where(F.col("sale_date") > today(as_of))
-        .select("medicine_id", F.col("quantity_sold").alias("units_sold"))
+        lookup(sales, moves.select("medicine_id", "last_counted_at"), "medicine_id")
+        .where((sold_on < last_day) | ((sold_on == last_day) & is_in_time))
+        .groupBy("medicine_id")
+        .agg(F.sum("quantity_sold").alias("sold"))
     )
-    totals = sum_by(union_all([moves, sold]), "medicine_id").where(F.col("counts") > 0).fillna(0)
-    unexplained = F.col("units_gone") - F.col("units_sold")
-    return totals.join(medicines, "medicine_id").select(
-        *totals.columns,
-        unexplained.alias("unexplained_units"),
-        rupees(value_of(unexplained, "price_inr")).alias("unexplained_value_inr"),
+    unexplained = F.col("units_gone") - or_zero("sold")
+    return (
+        moves.join(sold, "medicine_id", "left")
+        .join(medicines, "medicine_id")
+        .select(
+            *moves.columns,
+            or_zero("sold").alias("units_sold"),
+            unexplained.alias("unexplained_units"),
+            value_of(unexplained, "price_inr").rupees().alias("unexplained_value_inr"),
+        )
     )
 
 

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from rxshelf.clock import EXPIRY_HORIZON_DAYS, HISTORY_DAYS, today
 from rxshelf.demand.totals import units_sold
 from rxshelf.functions import shelf
-from rxshelf.functions.amounts import or_zero, quotient, rupees, sum_if, value_of
+from rxshelf.functions.amounts import or_zero, quotient, sum_if
+from rxshelf.functions.money import value_of
 from rxshelf.operators.joins import lookup
 from rxshelf.operators.ordered import OrderedGroups, in_order, lowest, total
 from rxshelf.operators.selection import top, top_joined
-from rxshelf.stock.value import valued_stock
+from rxshelf.stock.value import stock_value
 
 # The levels of the expired stock rollup, in the order of their grouping ids.
 _ROLLUP_LEVELS = ["both", "warehouse", "manufacturer", "total"]
@@ -30,7 +31,8 @@ def expiring_soon(
     limit: int | None = 100,
 ) -> DataFrame:
     """The stock rows that expire soonest within the horizon, empty rows included."""
-    expiring = inventory.where(shelf.expires_within(as_of, horizon_days))
+    stock = inventory.drop("reorder_level", "last_restocked_date")
+    expiring = stock.where(shelf.expires_within(as_of, horizon_days))
     order = ["expiry_date", "medicine_id", "inventory_id"]
     days_left = shelf.days_until("expiry_date", as_of)
     return top_joined(expiring, medicines, "medicine_id", limit, *order).select(
@@ -52,10 +54,11 @@ def overstock_near_expiry(
     limit: int | None = 50,
 ) -> DataFrame:
     """The priced, overstocked rows expiring within the horizon that put most money at risk."""
-    at_risk = valued_stock(
-        inventory.where(shelf.expires_within(as_of, horizon_days) & shelf.is_overstocked(factor)),
-        medicines.where(F.col("price_inr").isNotNull()),
-    ).withColumn("value_at_risk_inr", rupees("value"))
+    at_risk = (
+        inventory.where(shelf.expires_within(as_of, horizon_days) & shelf.is_overstocked(factor))
+        .join(medicines.where(F.col("price_inr").isNotNull()), "medicine_id")
+        .withColumn("value_at_risk_inr", stock_value().rupees())
+    )
     return top(at_risk, limit, F.desc("value_at_risk_inr"), "medicine_id", "inventory_id").select(
         "name",
         "warehouse_location",
@@ -85,14 +88,14 @@ def expired_stock_rollup(inventory: DataFrame, medicines: DataFrame, as_of: date
     """Expired stock by warehouse and manufacturer, with subtotals for each and a total."""
     expired = inventory.where((F.col("stock_quantity") > 0) & ~shelf.is_usable(as_of))
     rollup = (
-        valued_stock(expired, medicines)
+        expired.join(medicines, "medicine_id")
         .cube("warehouse_location", "manufacturer_name")
         .agg(
             F.lit(_ROLLUP_LEVELS)[F.grouping_id()].alias("grouped_by"),
             F.count_distinct("medicine_id").alias("distinct_skus"),
             F.sum("stock_quantity").alias("expired_units"),
             sum_if(F.col("price_inr").isNull(), "stock_quantity").alias("unpriced_units"),
-            rupees(or_zero(F.sum("value"))).alias("expired_value_inr"),
+            stock_value().total().rupees().alias("expired_value_inr"),
         )
     )
     return rollup.select("grouped_by", *rollup.drop("grouped_by").columns)
@@ -139,5 +142,5 @@ def expiry_waste_projection(
         "expiry_date",
         "projected_sold",
         waste.alias("projected_waste"),
-        rupees(value_of(waste, "price_inr")).alias("waste_value_inr"),
+        value_of(waste, "price_inr").rupees().alias("waste_value_inr"),
     )

@@ -21,7 +21,8 @@ def low_stock_alert(
     """The stock rows of active medicines that are furthest below their reorder level."""
     active = medicines.where(~F.col("is_discontinued"))
     order = [F.desc("units_short"), "medicine_id", "inventory_id"]
-    return top_joined(_low_rows(inventory), active, "medicine_id", limit, *order).select(
+    low = _low_rows(inventory).drop("last_restocked_date", "expiry_date")
+    return top_joined(low, active, "medicine_id", limit, *order).select(
         "medicine_id",
         "name",
         "manufacturer_name",

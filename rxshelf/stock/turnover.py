@@ -2,15 +2,15 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxshelf import clock
 from rxshelf.demand.totals import in_history, units_sold
-from rxshelf.functions.amounts import exact_money, or_zero, rupees, value_of
+from rxshelf.functions.money import Money, value_of
 from rxshelf.procurement.offers import lowest_cost
 from rxshelf.schemas import Tables
-from rxshelf.stock.value import stock_units, valued_stock
+from rxshelf.stock.value import stock_units, stock_value
 
 # The bands of days since the last restock, each with the most days that it holds.
 AGE_BAND_LIMITS = {"0-30 days": 30, "31-60 days": 60, "61-90 days": 90}
@@ -26,17 +26,19 @@ def stock_ageing(inventory: DataFrame, medicines: DataFrame, as_of: datetime) ->
     band = F.when(age.isNull(), "unknown")
     for label, limit in AGE_BAND_LIMITS.items():
         band = band.when(age <= limit, label)
-    warehouse_value = F.sum("value").over(Window.partitionBy("warehouse_location"))
+    value, warehouse = Money.held_in("value"), Window.partitionBy("warehouse_location")
+    warehouse_value = value.each(lambda part: F.sum(part).over(warehouse))
     return (
-        valued_stock(inventory.where(F.col("stock_quantity") > 0), medicines)
+        inventory.where(F.col("stock_quantity") > 0)
+        .join(medicines, "medicine_id")
         .groupBy("warehouse_location", band.otherwise(OLDEST_BAND).alias("age_band"))
         .agg(
             F.count("*").alias("stock_rows"),
             F.sum("stock_quantity").alias("stock_units"),
-            or_zero(F.sum("value")).alias("value"),
+            stock_value().total().as_column().alias("value"),
         )
-        .withColumn("stock_value_inr", rupees("value"))
-        .withColumn("value_share", _ratio(F.col("value"), warehouse_value))
+        .withColumn("stock_value_inr", value.rupees())
+        .withColumn("value_share", value.share_of(warehouse_value))
         .drop("value")
     )
 
@@ -52,10 +54,9 @@ def inventory_turnover(
     without stock.
     """
     sold = units_sold(in_history(tables.sales, as_of, history_days))
-    stock_cost = or_zero(F.sum(value_of("stock_units", "unit_cost")))
-    sold_cost = or_zero(F.sum(value_of("quantity_sold", "unit_cost")))
-    unit_margin = exact_money("price_inr") - exact_money("unit_cost")
-    margin = or_zero(F.sum(F.col("quantity_sold") * unit_margin))
+    stock_cost = value_of("stock_units", "unit_cost").total()
+    sold_cost = value_of("quantity_sold", "unit_cost").total()
+    margin = ((Money.of("price_inr") - Money.of("unit_cost")) * "quantity_sold").total()
     return (
         tables.medicines.join(lowest_cost(tables.suppliers), "medicine_id")
         .join(stock_units(tables.inventory), "medicine_id", "left")
@@ -63,13 +64,9 @@ def inventory_turnover(
         .groupBy("manufacturer_name")
         .agg(
             F.count("*").alias("medicines"),
-            rupees(stock_cost).alias("stock_cost_inr"),
-            rupees(sold_cost).alias("sold_cost_inr"),
-            _ratio(sold_cost, stock_cost).alias("turns"),
-            _ratio(margin, stock_cost).alias("margin_return"),
+            stock_cost.rupees().alias("stock_cost_inr"),
+            sold_cost.rupees().alias("sold_cost_inr"),
+            sold_cost.share_of(stock_cost).alias("turns"),
+            margin.share_of(stock_cost).alias("margin_return"),
         )
     )
-
-
-def _ratio(amount: Column, base: Column) -> Column:
-    return F.try_divide(amount.cast("double"), base.cast("double"))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxshelf import clock
-from rxshelf.functions.amounts import or_zero, rupees, sum_if, value_of
+from rxshelf.functions.amounts import or_zero, sum_if
+from rxshelf.functions.money import Money, value_of
 from rxshelf.functions.shelf import expires_within, is_low, is_overstocked, is_usable, units_short
 from rxshelf.operators.selection import top
 
@@ -16,10 +17,9 @@ def stock_units(inventory: DataFrame) -> DataFrame:
     return inventory.groupBy("medicine_id").agg(F.sum("stock_quantity").alias("stock_units"))
 
 
-def valued_stock(inventory: DataFrame, medicines: DataFrame) -> DataFrame:
-    """Stock rows with their catalog columns and exact `value`, which is null without a price."""
-    joined = inventory.join(medicines, "medicine_id")
-    return joined.withColumn("value", value_of("stock_quantity", "price_inr"))
+def stock_value() -> Money:
+    """The value at list price of a stock row that is joined to its medicine."""
+    return value_of("stock_quantity", "price_inr")
 
 
 def inventory_value_by_manufacturer(
@@ -34,7 +34,7 @@ def inventory_value_by_manufacturer(
         .agg(
             F.count("*").alias("distinct_skus"),
             F.sum("stock_units").alias("total_units"),
-            rupees(F.sum(value_of("stock_units", "price_inr"))).alias("inventory_value_inr"),
+            value_of("stock_units", "price_inr").total().rupees().alias("inventory_value_inr"),
         )
     )
     return top(by_manufacturer, limit, F.desc("inventory_value_inr"), "manufacturer_name")
@@ -44,9 +44,11 @@ def discontinued_in_stock(
     inventory: DataFrame, medicines: DataFrame, limit: int | None = 30
 ) -> DataFrame:
     """The most valuable stock rows of discontinued medicines. A missing price counts as 0."""
-    dead = valued_stock(
-        inventory.where(F.col("stock_quantity") > 0), medicines.where("is_discontinued")
-    ).withColumn("deadstock_value_inr", rupees(or_zero("value")))
+    dead = (
+        inventory.where(F.col("stock_quantity") > 0)
+        .join(medicines.where("is_discontinued"), "medicine_id")
+        .withColumn("deadstock_value_inr", or_zero(stock_value().rupees()))
+    )
     return top(dead, limit, F.desc("deadstock_value_inr"), "medicine_id", "inventory_id").select(
         "name", "manufacturer_name", "warehouse_location", "stock_quantity", "deadstock_value_inr"
     )
@@ -54,14 +56,14 @@ def discontinued_in_stock(
 
 def stock_valuation(inventory: DataFrame, medicines: DataFrame) -> DataFrame:
     """Every stock row with its value."""
-    return valued_stock(inventory, medicines).select(
+    return inventory.join(medicines, "medicine_id").select(
         "inventory_id",
         "warehouse_location",
         "name",
         "manufacturer_name",
         "stock_quantity",
         "expiry_date",
-        rupees("value").alias("stock_value_inr"),
+        stock_value().rupees().alias("stock_value_inr"),
     )
 
 
@@ -76,16 +78,16 @@ def warehouse_stock_health(
     short = is_low() & ~discontinued
     at_risk = expires_within(as_of, horizon_days) & is_overstocked()
     return (
-        valued_stock(inventory, medicines)
+        inventory.join(medicines, "medicine_id")
         .groupBy("warehouse_location")
         .agg(
             F.count("*").alias("stock_rows"),
-            rupees(or_zero(F.sum("value"))).alias("stock_value_inr"),
+            stock_value().total().rupees().alias("stock_value_inr"),
             F.count_if(short).alias("low_rows"),
             sum_if(short, units_short()).alias("units_short"),
-            rupees(sum_if(~is_usable(as_of), "value")).alias("expired_value_inr"),
-            rupees(sum_if(at_risk, "value")).alias("value_at_risk_inr"),
-            rupees(sum_if(discontinued, "value")).alias("deadstock_value_inr"),
+            stock_value().where(~is_usable(as_of)).total().rupees().alias("expired_value_inr"),
+            stock_value().where(at_risk).total().rupees().alias("value_at_risk_inr"),
+            stock_value().where(discontinued).total().rupees().alias("deadstock_value_inr"),
         )
     )
 
@@ -112,6 +114,6 @@ def idle_stock(
             "stock_units",
             last_sale,
             F.datediff(F.lit(clock.today(as_of)), last_sale).cast("long").alias("days_idle"),
-            rupees(value_of("stock_units", "price_inr")).alias("stock_value_inr"),
+            value_of("stock_units", "price_inr").rupees().alias("stock_value_inr"),
         )
     )

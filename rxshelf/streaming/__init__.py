@@ -1,5 +1,6 @@
 """Structured Streaming jobs over the feeds.
 
-None drops a row for being late, and neither batch boundaries nor restarts change a result. Each
-keeps its tables in a store of its own and commits a micro-batch together with its batch number.
+None drops a row for being late, and neither batch boundaries nor restarts change a result. Spark's
+state store decides which message of each key counts. Each job keeps its output tables in a store
+of its own, and commits a micro-batch there together with its batch number.
 """

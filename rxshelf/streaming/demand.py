@@ -9,14 +9,19 @@ from pyspark.sql import functions as F
 from rxshelf import clock
 from rxshelf.demand.spikes import is_spike
 from rxshelf.demand.totals import with_selling_days
-from rxshelf.functions.dates import month_key, month_start, utc_date
-from rxshelf.operators.joins import not_yet_stored
+from rxshelf.functions.dates import month_key, month_start
+from rxshelf.operators.joins import having_keys
 from rxshelf.operators.selection import sum_by, top, union_all
+from rxshelf.scratch import materialize
+from rxshelf.sources.changes import store_sorted
+from rxshelf.sources.partitioned import PartitionedTable, added_up, id_block
 from rxshelf.sources.store import Snapshot, Transaction
-from rxshelf.streaming.ledger import Ledger, weighted
-from rxshelf.streaming.sales import SalesBatch, net_sales
+from rxshelf.streaming.sales import SalesBatch, beyond_stored, net_sales, note_stored_sales
+from rxshelf.streaming.winners import weighted
 
-_DAY_TOTALS = "sale_date date, medicine_id long, units long"
+_DAY = ["sale_date", "medicine_id"]
+_FIGURES = "units long, transactions long"
+_DAY_TOTALS = f"sale_date date, medicine_id long, {_FIGURES}"
 
 
 @dataclass(frozen=True)
@@ -25,24 +30,25 @@ class MonthlySales:
 
     sales: DataFrame
 
-    _TOTALS = Ledger("monthly_sales", "month date, season string, units long")
+    _TOTALS = "monthly_sales"
 
     def seed(self, tx: Transaction) -> None:
         """Total the stored log."""
-        self._TOTALS.create(tx)
-        self._post(tx, weighted(self.sales, 1))
+        note_stored_sales(tx, self.sales)
+        tx.replace(self._TOTALS, self._per_month(weighted(self.sales, 1)))
 
     def update(self, tx: Transaction, batch: SalesBatch) -> None:
         """Add the changes that are not about a stored transaction."""
-        self._post(tx, not_yet_stored(batch.changes, self.sales, "transaction_id"))
+        added = self._per_month(beyond_stored(tx, batch.changes))
+        tx.replace(self._TOTALS, added_up(tx.read(self._TOTALS), added, ["month", "season"]))
 
     def read(self, store: Snapshot) -> DataFrame:
         """One row per month and season with sales."""
-        totals = self._TOTALS.read(store).withColumn("month", month_key("month"))
-        return totals.toDF("month", "season", "units_sold", "transactions")
+        totals = store.read(self._TOTALS).withColumn("month", month_key("month"))
+        return totals.withColumnRenamed("units", "units_sold")
 
-    def _post(self, tx: Transaction, sales: DataFrame) -> None:
-        self._TOTALS.post(tx, net_sales(sales, month_start("sale_date").alias("month"), "season"))
+    def _per_month(self, sales: DataFrame) -> DataFrame:
+        return net_sales(sales, month_start("sale_date").alias("month"), "season")
 
 
 @dataclass(frozen=True)
@@ -50,7 +56,7 @@ class FastMovers:
     """The best sellers of the last `days`, where today is the date of the latest message.
 
     Totals are kept per medicine. When today moves on, only the dates that leave the period are
-    read again, and subtracted.
+    read again, and subtracted. All totals are ranked anew only if a listed medicine lost units.
     """
 
     sales: DataFrame
@@ -59,30 +65,37 @@ class FastMovers:
     days: int = clock.RECENT_DAYS
     limit: int = 20
 
-    _NEW_DAYS = Ledger("fast_mover_new_days", _DAY_TOTALS)
-    _TOTALS = Ledger("fast_mover_totals", "medicine_id long, units long")
+    _NEW_DAYS = PartitionedTable("fast_mover_new_days", _DAY_TOTALS, part="sale_date")
+    _TOTALS = PartitionedTable(
+        "fast_mover_totals", f"medicine_id long, {_FIGURES}", part=id_block("medicine_id")
+    )
     _LIST = "fast_movers"
     _TODAY = "fast_movers_today"
 
     def seed(self, tx: Transaction) -> None:
         """Total the stored log's last days before `as_of`."""
+        note_stored_sales(tx, self.sales)
         self._NEW_DAYS.create(tx)
-        self._TOTALS.create(tx)
-        self._post(tx, self._stored_totals(F.col("sale_date") >= self._start(tx)))
+        self._TOTALS.create(tx, self._stored_totals(F.col("sale_date") >= self._start(tx)))
+        self._rank(tx, self._TOTALS.read(tx))
 
     def update(self, tx: Transaction, batch: SalesBatch) -> None:
-        """Add the batch's new sales, then move the period on."""
-        day, old_start = F.col("sale_date"), self._start(tx)
-        new_sales = not_yet_stored(batch.changes, self.sales, "transaction_id")
-        added = self._NEW_DAYS.post(tx, net_sales(new_sales, day, "medicine_id"))
-        entries = [added.where(day >= old_start)]
-
-        latest = batch.messages.agg(utc_date(F.max("received_at"))).first()[0]
-        if latest is not None:
-            tx.marks[self._TODAY] = max(latest.isoformat(), tx.marks.get(self._TODAY, ""))
-        if self._start(tx) != old_start:
-            entries.append(self._crossing(tx, old_start, self._start(tx)))
-        self._post(tx, union_all(entries))
+        """Move the period on, then add the batch's new sales."""
+        old_start = self._start(tx)
+        if today := batch.arrivals.agg(F.max("received_on")).first()[0]:
+            tx.marks[self._TODAY] = today.isoformat()
+        start = self._start(tx)
+        crossing = [self._crossing(tx, old_start, start)] if start != old_start else []
+        new_sales = beyond_stored(tx, batch.changes.where(F.col("sale_date") >= start))
+        added = self._NEW_DAYS.add(tx, net_sales(new_sales, *_DAY), _DAY)
+        amounts = sum_by(union_all([added, *crossing]).drop("sale_date"), "medicine_id")
+        moved = self._TOTALS.add(tx, amounts, ["medicine_id"])
+
+        listed = tx.read(self._LIST).select("medicine_id")
+        if moved.where(F.col("units") < 0).join(F.broadcast(listed), "medicine_id").isEmpty():
+            self._rank(tx, self._TOTALS.read(tx, listed.union(moved.select("medicine_id"))))
+        else:
+            self._rank(tx, self._TOTALS.read(tx))
 
     def read(self, store: Snapshot) -> DataFrame:
         """The list, best seller first."""
@@ -97,23 +110,23 @@ class FastMovers:
         return totals.join(self.medicines, "medicine_id", "left_semi")
 
     def _crossing(self, store: Snapshot, old_start: date, start: date) -> DataFrame:
-        """Entries for the sales that leave the period, or enter it if the feed predates `as_of`."""
-        day = F.col("sale_date")
-        between = (day >= min(start, old_start)) & (day < max(start, old_start))
-        streamed = store.read(self._NEW_DAYS.name).where(between)
+        """Amounts for the sales that leave the period, or enter it if the feed predates `as_of`."""
+        first, end = sorted([start, old_start])
+        dates = [part for part in store.parts(self._NEW_DAYS.name) if str(first) <= part < str(end)]
+        stored = self._stored_totals((F.col("sale_date") >= first) & (F.col("sale_date") < end))
         sign = -1 if start > old_start else 1
-        return union_all([self._stored_totals(between), streamed]).withColumns(
-            {name: F.col(name) * sign for name in ("units", "weight")}
+        return union_all([stored, store.read(self._NEW_DAYS.name, dates)]).withColumns(
+            {name: F.col(name) * sign for name in ("units", "transactions")}
         )
 
-    def _post(self, tx: Transaction, entries: DataFrame) -> None:
-        self._TOTALS.post(tx, sum_by(entries.drop("sale_date"), "medicine_id"))
-        leaders = top(self._TOTALS.read(tx), self.limit, F.desc("units"), "medicine_id")
-        named = self.medicines.join(F.broadcast(leaders), "medicine_id").select(
+    def _rank(self, tx: Transaction, totals: DataFrame) -> None:
+        leaders = materialize(top(totals, self.limit, F.desc("units"), "medicine_id"))
+        names = having_keys(self.medicines, leaders.select("medicine_id"))
+        named = names.join(F.broadcast(leaders), "medicine_id").select(
             "medicine_id",
             "name",
             F.col("units").alias("total_sold"),
-            F.col("weight").alias("n_transactions"),
+            F.col("transactions").alias("n_transactions"),
         )
         tx.replace(self._LIST, named)
 
@@ -127,30 +140,31 @@ class SpikeAlerts:
     factor: float = 2
 
     _USUAL = "spike_baselines"
-    _DAYS = Ledger("spike_days", _DAY_TOTALS)
-    _ALERTS = Ledger(
+    _DAYS = PartitionedTable("spike_days", _DAY_TOTALS, part="sale_date")
+    _ALERTS = PartitionedTable(
         "spike_alerts",
         "medicine_id long, sale_date date, day_qty long, daily_avg double, spike_multiplier double",
+        part="sale_date",
     )
 
     def seed(self, tx: Transaction) -> None:
         """Fix each medicine's usual selling day from the stored log."""
         self._DAYS.create(tx)
         self._ALERTS.create(tx)
-        tx.replace(self._USUAL, with_selling_days(self.sales, usual_units=F.sum("quantity_sold")))
+        usual = with_selling_days(self.sales, usual_units=F.sum("quantity_sold"))
+        store_sorted(tx, self._USUAL, usual)
 
     def update(self, tx: Transaction, batch: SalesBatch) -> None:
         """Open, update or withdraw the alerts of the medicines and days that changed."""
-        day = ["sale_date", "medicine_id"]
         ahead = batch.changes.where(F.col("sale_date") > clock.today(self.as_of))
-        changed = self._DAYS.post(tx, net_sales(ahead, *day)).select(day)
+        changed = self._DAYS.add(tx, net_sales(ahead, *_DAY), _DAY).select(_DAY)
         units, usual_units, days = F.col("units"), F.col("usual_units"), F.col("selling_days")
         alerts = (
             self._DAYS.read(tx, changed)
-            .join(tx.read(self._USUAL), "medicine_id")
+            .join(having_keys(tx.read(self._USUAL), changed.select("medicine_id")), "medicine_id")
             .where(is_spike(units, usual_units, days, self.factor))
             .select(
-                *day,
+                *_DAY,
                 units.alias("day_qty"),
                 (usual_units / days).alias("daily_avg"),
                 (units * days / usual_units).alias("spike_multiplier"),
@@ -160,4 +174,4 @@ class SpikeAlerts:
 
     def read(self, store: Snapshot) -> DataFrame:
         """The open alerts."""
-        return self._ALERTS.read(store).drop("weight")
+        return self._ALERTS.read(store)

@@ -7,20 +7,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxshelf.clock import today
-from rxshelf.operators.joins import lookup
+from rxshelf.functions.dates import utc_date
+from rxshelf.operators.joins import having_keys, lookup
 from rxshelf.operators.ordered import in_order, total
 from rxshelf.scratch import materialize
+from rxshelf.sources.partitioned import PartitionedTable, id_block
 from rxshelf.sources.store import Snapshot, Transaction
-from rxshelf.streaming.ledger import Ledger, weighted
 from rxshelf.streaming.sales import ACCEPTED_SALES, SalesBatch
+from rxshelf.streaming.winners import in_force
 
 _ARRIVAL = ["received_at", "message_id"]
 _MARK_TYPE = "struct<received_at: timestamp, message_id: long>"
 
-_STOCK = Ledger(
+_STOCK = PartitionedTable(
     "stock_depletion",
-    "medicine_id long, opening long, reorder_level long, stock_left long, sales long,"
+    "medicine_id long, reorder_level long, stock_left long, sales long,"
     f" low_at {_MARK_TYPE}, out_at {_MARK_TYPE}",
+    part=id_block("medicine_id"),
 )
 
 
@@ -30,7 +33,7 @@ class StockDepletion:
 
     Pass it to `follow_sales`. The stock is carried from batch to batch as a total. A medicine's
     single sales are put in order only when it crosses a threshold, or when a late change falls
-    before a sale that was marked.
+    before a sale that was marked, and only back to the batch's earliest change.
     """
 
     inventory: DataFrame
@@ -39,14 +42,12 @@ class StockDepletion:
     def seed(self, tx: Transaction) -> None:
         """Open every stocked medicine at its total stock."""
         opening = self.inventory.groupBy("medicine_id").agg(
-            F.sum("stock_quantity").alias("opening"),
             F.sum("reorder_level").alias("reorder_level"),
             F.sum("stock_quantity").alias("stock_left"),
             F.lit(0).cast("long").alias("sales"),
             *(F.lit(None).cast(_MARK_TYPE).alias(mark) for mark in ("low_at", "out_at")),
         )
-        _STOCK.create(tx)
-        _STOCK.post(tx, weighted(opening, 1))
+        _STOCK.create(tx, opening)
 
     def update(self, tx: Transaction, batch: SalesBatch) -> None:
         """Subtract the batch's sales, and find the marks that are new or may have moved."""
@@ -57,7 +58,7 @@ class StockDepletion:
             F.min(F.struct(*_ARRIVAL)).alias("first_change"),
         )
         keys = changes.select("medicine_id")
-        held = _STOCK.read(tx, keys).drop("weight")
+        held = _STOCK.read(tx, keys)
         reached = _thresholds(F.col("stock_left"))
         first_change = F.col("first_change")
         standing = {mark: F.when(F.col(mark) < first_change, F.col(mark)) for mark in reached}
@@ -72,7 +73,7 @@ class StockDepletion:
         marked = stock.join(found, "medicine_id", "left").withColumns(
             {mark: F.coalesce(mark, F.col("found")[mark]) for mark in reached}
         )
-        _STOCK.put(tx, keys, marked.select(held.columns))
+        _STOCK.put(tx, stock.select("medicine_id"), marked)
 
     def read(self, store: Snapshot) -> DataFrame:
         """One row per stocked medicine that has sold since the snapshot."""
@@ -91,15 +92,18 @@ class StockDepletion:
         return sales.where(F.col("sale_date") > today(self.as_of))
 
     def _find_marks(self, store: Snapshot, stock: DataFrame) -> DataFrame:
-        """Go through these medicines' sales as they arrived, for the first at each threshold."""
-        sales = self._after_snapshot(ACCEPTED_SALES.read(store, stock.select("medicine_id")))
+        """Work back from these medicines' stock, for the first sale at each threshold."""
+        since = stock.agg(utc_date(F.min("first_change.received_at"))).first()[0]
+        dates = [part for part in store.parts(ACCEPTED_SALES.name) if since and part >= str(since)]
+        changes = self._after_snapshot(store.read(ACCEPTED_SALES.name, dates))
+        changes = having_keys(changes, stock.select("medicine_id"))
         sales = lookup(
-            sales.select("medicine_id", "quantity_sold", *_ARRIVAL),
-            stock.select("medicine_id", "opening", "reorder_level"),
+            in_force(changes.select("medicine_id", "quantity_sold", *_ARRIVAL, "weight")),
+            stock.select("medicine_id", "stock_left", "reorder_level", "first_change"),
             "medicine_id",
-        )
-        queue = in_order(sales, ["medicine_id"], _ARRIVAL).before(sold=total("quantity_sold"))
-        left = F.col("opening") - F.col("sold") - F.col("quantity_sold")
+        ).where(F.struct(*_ARRIVAL) >= F.col("first_change"))
+        queue = in_order(sales, ["medicine_id"], _ARRIVAL).after(later=total("quantity_sold"))
+        left = F.col("stock_left") + F.col("later")
         firsts = [
             F.min(F.when(is_reached, F.struct(*_ARRIVAL))).alias(mark)
             for mark, is_reached in _thresholds(left).items()

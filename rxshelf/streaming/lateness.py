@@ -7,16 +7,16 @@ from pyspark.sql.streaming import StreamingQuery
 from rxshelf.functions.amounts import or_zero
 from rxshelf.functions.bitsets import distinct_in_word, word_of
 from rxshelf.functions.dates import parse_iso_date, utc_date, utc_hour
-from rxshelf.scratch import materialize
+from rxshelf.sources.partitioned import PartitionedTable
 from rxshelf.sources.store import Snapshot, Store, Transaction
-from rxshelf.streaming.ledger import Ledger
-from rxshelf.streaming.runner import follow
+from rxshelf.streaming.runner import follow, open_job
 
 _COUNTS = ("messages", "undated", "late", "dated_ahead")
-_TALLIES = Ledger(
+_TALLIES = PartitionedTable(
     "lateness_tallies",
     "word long, hour_start timestamp, messages int, undated int, late int, dated_ahead int,"
     " max_days_late int",
+    part="unix_seconds(hour_start) div 86400",
 )
 
 
@@ -42,10 +42,10 @@ def follow_lateness(
     )
 
     def apply(tx: Transaction, updated: DataFrame) -> None:
-        updated = materialize(updated)
         _TALLIES.put(tx, updated.select("word", "hour_start"), updated)
 
-    return follow(tallies, store, "lateness", _TALLIES.create, apply, every, output_mode="update")
+    open_job(store, "lateness", _TALLIES.create)
+    return follow(tallies, store, apply, every, output_mode="update")
 
 
 def hourly_lateness(store: Snapshot) -> DataFrame:

@@ -1,23 +1,27 @@
 """Following the suppliers' quotes, to warn of costs that rise."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rxshelf.functions.amounts import exact_money, exceeds
+from rxshelf.functions.money import Money
 from rxshelf.operators.joins import having_keys
 from rxshelf.operators.selection import last_per_key
 from rxshelf.procurement.offers import OFFER_PAIR
 from rxshelf.quality.rules import well_formed
-from rxshelf.scratch import materialize
+from rxshelf.sources.changes import store_sorted
+from rxshelf.sources.partitioned import PartitionedTable, id_block
 from rxshelf.sources.store import Snapshot, Store, Transaction
-from rxshelf.streaming.ledger import Ledger
-from rxshelf.streaming.runner import follow
+from rxshelf.streaming.runner import follow, open_job
 
-_ALERTS = Ledger(
+_STORED_COSTS = "stored_costs"
+_ALERTS = PartitionedTable(
     "cost_rise_alerts",
     "medicine_id long, supplier_name string, stored_cost double, quoted_cost double,"
     " quoted_at timestamp",
+    part=id_block("medicine_id"),
 )
 
 
@@ -36,21 +40,24 @@ def follow_cost_rises(
     quotes = well_formed("suppliers", offer_feed).drop("batch_id", "lead_time_days")
     latest = last_per_key(quotes, OFFER_PAIR, ["quoted_at", "message_id"])
 
+    def seed(tx: Transaction) -> None:
+        pairs = suppliers.groupBy("medicine_id", "supplier_name")
+        store_sorted(tx, _STORED_COSTS, pairs.agg(F.min("unit_cost").alias("stored_cost")))
+        _ALERTS.create(tx)
+
     def apply(tx: Transaction, requoted: DataFrame) -> None:
-        requoted = materialize(requoted.withColumnRenamed("unit_cost", "quoted_cost"))
         pairs = requoted.select("medicine_id", "supplier_name")
         rises = (
-            having_keys(suppliers, pairs)
-            .groupBy(OFFER_PAIR)
-            .agg(F.min("unit_cost").alias("stored_cost"))
-            .join(requoted, OFFER_PAIR)
-            .where(exceeds(exact_money("quoted_cost"), factor, exact_money("stored_cost")))
+            having_keys(tx.read(_STORED_COSTS), pairs)
+            .join(requoted.withColumnRenamed("unit_cost", "quoted_cost"), OFFER_PAIR)
+            .where(Money.of("stored_cost") * Decimal(str(factor)) < Money.of("quoted_cost"))
         )
         _ALERTS.put(tx, pairs, rises)
 
-    return follow(latest, store, "cost_rises", _ALERTS.create, apply, every, output_mode="update")
+    open_job(store, "cost_rises", seed)
+    return follow(latest, store, apply, every, output_mode="update")
 
 
 def cost_rise_alerts(store: Snapshot) -> DataFrame:
     """The open alerts, one per supplier and medicine."""
-    return _ALERTS.read(store).drop("weight")
+    return _ALERTS.read(store)

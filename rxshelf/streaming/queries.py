@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rxshelf.clock import SNAPSHOT_TIME
 from rxshelf.sources.dataset import Dataset
 from rxshelf.sources.store import Snapshot
-from rxshelf.streaming import lateness, offers, stock
+from rxshelf.streaming import lateness, offers, stock, stockouts
 from rxshelf.streaming.demand import FastMovers, MonthlySales, SpikeAlerts
 from rxshelf.streaming.depletion import StockDepletion
 from rxshelf.streaming.sales import LiveReport, follow_sales, ingested_sales
@@ -87,8 +87,8 @@ def stream_sales_after_stockout(spark: SparkSession, data_dir: str) -> DataFrame
     """The sales that arrive within a day after a warehouse counted their medicine as gone."""
     data = Dataset(spark, data_dir)
     store, counts, sales = data.working_copy(), data.stream("stock_feed"), data.stream("sales_feed")
-    stock.follow_stockouts(counts, sales, data.medicines, store).awaitTermination()
-    return stock.sales_after_stockout(store.snapshot())
+    stockouts.follow_stockouts(counts, sales, data.medicines, store).awaitTermination()
+    return stockouts.sales_after_stockout(store.snapshot())
 
 
 def stream_cost_rise_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,54 +1,83 @@
 """Applying each micro-batch of a stream to a store exactly once."""
 
+import json
 import logging
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rxshelf.operators.joins import having_keys
 from rxshelf.scratch import materialize
+from rxshelf.sources import files
 from rxshelf.sources.store import Store, Transaction
 
 _log = logging.getLogger(__name__)
 
 
+class StreamMismatchError(ValueError):
+    """A store was filled by another job, or by a stream whose checkpoint is gone."""
+
+
+def open_job(store: Store, job: str, seed: Callable[[Transaction], None]) -> None:
+    """Make sure that the store is this job's to go on with. `seed` runs once, on a new store."""
+    with store.transaction() as tx:
+        if "stream" not in tx.marks:
+            seed(tx)
+            tx.marks |= {"stream": job, "last_batch": -1}
+        if tx.marks["stream"] != job:
+            raise StreamMismatchError(f"{store.root} belongs to the job {tx.marks['stream']}")
+        # A new checkpoint would count from 0 again, and its batches would pass for applied ones.
+        if tx.marks["last_batch"] >= 0 and tx.marks.get("stream_id") != _stream_id(store):
+            raise StreamMismatchError(f"the checkpoint of {store.root} is lost; start a new store")
+
+
 def follow(
     stream: DataFrame,
     store: Store,
-    job: str,
-    seed: Callable[[Transaction], None],
     apply: Callable[[Transaction, DataFrame], None],
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start or resume a streaming job: `seed` runs once per store, `apply` once per micro-batch.
+    """Start or resume the stream of a store that `open_job` has cleared.
 
-    With `every`, such as "10 minutes", it runs until it is stopped. Without, it works off what
-    has arrived and ends. Spark replays the last batch after a failure; if that batch had been
-    committed to the store, it is not applied again.
+    Spark replays the last batch after a failure; if that batch had been committed to the store, it
+    is not applied again.
     """
-    with store.transaction() as tx:
-        if "stream" not in tx.marks:
-            seed(tx)
-            tx.marks |= {"stream": job, "last_batch": -1}
-        if tx.marks["stream"] != job:
-            raise ValueError(f"the store at {store.root} belongs to the job {tx.marks['stream']}")
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         with store.transaction() as tx:
             if batch_id > tx.marks["last_batch"]:
-                _log.info("applying batch %d of the job %s", batch_id, job)
+                _log.info("applying batch %d of the job %s", batch_id, tx.marks["stream"])
                 apply(tx, batch)
-                tx.marks["last_batch"] = batch_id
+                tx.marks |= {"last_batch": batch_id, "stream_id": _stream_id(store)}
             else:
-                _log.info("batch %d of the job %s was applied before", batch_id, job)
-                # Spark's own operator state only advances when the batch is computed.
-                batch.write.format("noop").mode("append").save()
+                _log.info("batch %d of the job %s was applied before", batch_id, tx.marks["stream"])
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit)
+    return for_each_batch(stream, commit, f"{store.root}/_stream", every, output_mode)
+
+
+def for_each_batch(
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    every: str | None,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Hand each micro-batch, computed once, to `handle`.
+
+    With `every`, such as "10 minutes", the stream runs until it is stopped. Without, it works off
+    what has arrived and ends.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        # Operator state only advances when a batch is computed, so even a skipped one must be.
+        handle(_computed(batch, stream.sparkSession), batch_id)
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(run)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", f"{store.root}/_stream").start()
+    return writer.option("checkpointLocation", checkpoint).start()
 
 
 def catalog_for(messages: DataFrame, medicines: DataFrame) -> DataFrame:
@@ -58,3 +87,20 @@ def catalog_for(messages: DataFrame, medicines: DataFrame) -> DataFrame:
     """
     flags = medicines.select("medicine_id", "is_discontinued")
     return materialize(having_keys(flags, messages.select("medicine_id")))
+
+
+def _computed(batch: DataFrame, spark: SparkSession) -> DataFrame:
+    """The batch, computed, in the caller's session: a stateful stream's own splits no hot key."""
+    view = f"batch_{uuid.uuid4().hex}"
+    batch.createGlobalTempView(view)
+    try:
+        return materialize(spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}"))
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+def _stream_id(store: Store) -> str | None:
+    path = f"{store.root}/_stream/metadata"
+    if not files.exists(store.spark, path):
+        return None
+    return json.loads(files.read_text(store.spark, path))["id"]

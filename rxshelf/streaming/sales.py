@@ -9,36 +9,43 @@ from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from rxshelf.functions import ColumnOrName
 from rxshelf.functions.dates import utc_date
-from rxshelf.operators.joins import broadcast_if_small
-from rxshelf.operators.parallel import for_each
-from rxshelf.quality.feeds import accepted_sales, invalid_messages
+from rxshelf.operators.joins import broadcast_if_small, not_yet_stored
+from rxshelf.operators.parallel import for_each, together
+from rxshelf.quality.feeds import invalid_messages, valid_sales
 from rxshelf.schemas import SALES
+from rxshelf.scratch import materialize
+from rxshelf.sources.changes import store_sorted
+from rxshelf.sources.partitioned import PartitionedTable
 from rxshelf.sources.store import Snapshot, Store, Transaction
-from rxshelf.streaming.ledger import Ledger
-from rxshelf.streaming.runner import catalog_for, follow
+from rxshelf.streaming.runner import catalog_for, open_job
+from rxshelf.streaming.winners import Contest, Streams, follow_winners
 
-ACCEPTED_SALES = Ledger(
-    "accepted_sales",
+_SALE = (
     "transaction_id long, medicine_id long, quantity_sold long, sale_date date, season string,"
-    " message_id long, received_at timestamp, received_on date",
+    " message_id long, received_at timestamp, received_on date"
 )
-
-INVALID_SALES = Ledger(
-    "sales_quarantine",
+_INVALID = (
     "message_id long, transaction_id long, medicine_id long, quantity_sold long,"
-    " sale_date string, received_at timestamp, reason string",
+    " sale_date string, received_at timestamp, reason string, received_on date"
 )
 
+ACCEPTED_SALES = PartitionedTable("accepted_sales", f"{_SALE}, weight long", part="received_on")
+INVALID_SALES = PartitionedTable("sales_quarantine", _INVALID, part="received_on")
+_STORED_IDS = "stored_transaction_ids"
+
+FIRST_SALE = Contest("sale", _SALE, key="transaction_id", rank="message_id")
+_FIRST_DELIVERY = Contest("invalid_sale", _INVALID, key="message_id")
+_LATEST_ARRIVAL = Contest("arrival", "received_on date", key="0", rank="-unix_date(received_on)")
+
 
 class SalesBatch(NamedTuple):
-    """A micro-batch as sent, and its signed changes to the accepted sales."""
+    """Signed `changes` to the accepted sales, and the feed's latest `received_on` if it moved."""
 
-    messages: DataFrame
     changes: DataFrame
+    arrivals: DataFrame
 
 
 class LiveReport(Protocol):
@@ -60,51 +67,69 @@ def follow_sales(
     store: Store,
     reports: Sequence[LiveReport] = (),
     every: str | None = None,
-) -> StreamingQuery:
+) -> Streams:
     """Store accepted sales, quarantine invalid messages, and update the reports in one commit."""
 
     def seed(tx: Transaction) -> None:
         ACCEPTED_SALES.create(tx)
         INVALID_SALES.create(tx)
-        for_each(tx.spark, reports, lambda report: report.seed(tx))
-
-    def quarantine(tx: Transaction, messages: DataFrame, known: DataFrame) -> None:
-        invalid = invalid_messages("sales_transactions", messages, known)
-        INVALID_SALES.add_new(tx, messages.select("message_id"), invalid)
-
-    def accept(tx: Transaction, messages: DataFrame, known: DataFrame) -> None:
-        batch = SalesBatch(messages, accept_sales(tx, messages, known))
-        for_each(tx.spark, reports, lambda report: report.update(tx, batch))
+        for report in reports:
+            report.seed(tx)
 
-    def apply(tx: Transaction, messages: DataFrame) -> None:
+    def enter(messages: DataFrame) -> list[DataFrame]:
         known = catalog_for(messages, medicines)
-        for_each(tx.spark, [accept, quarantine], lambda step: step(tx, messages, known))
+        dated = messages.withColumn("received_on", utc_date("received_at"))
+        return together(
+            store.spark,
+            lambda: sale_entries(messages, known),
+            lambda: _FIRST_DELIVERY.entries(invalid_messages("sales_transactions", dated, known)),
+            lambda: _LATEST_ARRIVAL.entries(dated.select("received_on").distinct()),
+        )
+
+    def accept(tx: Transaction, batch: DataFrame) -> None:
+        sales = SalesBatch(materialize(FIRST_SALE.changes(batch)), _LATEST_ARRIVAL.changes(batch))
+        ACCEPTED_SALES.append(tx, sales.changes)
+        for_each(tx.spark, reports, lambda report: report.update(tx, sales))
+
+    def apply(tx: Transaction, batch: DataFrame) -> None:
+        invalid = _FIRST_DELIVERY.changes(batch)
+        together(tx.spark, lambda: accept(tx, batch), lambda: INVALID_SALES.append(tx, invalid))
 
     job = "+".join(["sales", *sorted(type(report).__name__ for report in reports)])
-    return follow(sales_feed, store, job, seed, apply, every)
+    open_job(store, job, seed)
+    return follow_winners(sales_feed, store, enter, apply, every)
 
 
-def accept_sales(tx: Transaction, messages: DataFrame, medicines: DataFrame) -> DataFrame:
-    """Post a batch of messages to the accepted sales, and return the signed changes."""
-    received_on = utc_date("received_at")
-    candidates = accepted_sales(messages, medicines).withColumn("received_on", received_on)
-    is_earlier = F.col("message_id") < F.col("held.message_id")
-    return ACCEPTED_SALES.supersede(tx, messages.select("transaction_id"), candidates, is_earlier)
+def sale_entries(messages: DataFrame, medicines: DataFrame) -> DataFrame:
+    """A batch's valid sales as entries to FIRST_SALE."""
+    valid = valid_sales(messages, medicines)
+    return FIRST_SALE.entries(valid.withColumn("received_on", utc_date("received_at")))
 
 
 def ingested_sales(store: Snapshot) -> DataFrame:
     """The sales accepted so far, each with the id of the message it came in.
 
     A message that was taken back never wins again, so leaving those few out spares the whole log
-    the shuffle of summing its entries.
+    the shuffle of summing its changes.
     """
-    entries, weight = store.read(ACCEPTED_SALES.name), F.col("weight")
-    taken_back = broadcast_if_small(entries.where(weight < 0).select("message_id"))
-    standing = entries.where(weight > 0).join(taken_back, "message_id", "left_anti")
+    changes, weight = ACCEPTED_SALES.read(store), F.col("weight")
+    taken_back = broadcast_if_small(changes.where(weight < 0).select("message_id"))
+    standing = changes.where(weight > 0).join(taken_back, "message_id", "left_anti")
     return standing.select(*SALES.names, "message_id")
 
 
+def note_stored_sales(tx: Transaction, sales: DataFrame) -> None:
+    """Keep the ids of the log before the stream in order, once, for `beyond_stored`."""
+    if _STORED_IDS not in tx:
+        store_sorted(tx, _STORED_IDS, sales.select("transaction_id"))
+
+
+def beyond_stored(store: Snapshot, changes: DataFrame) -> DataFrame:
+    """The changes that are not about a transaction of the log before the stream."""
+    return not_yet_stored(changes, store.read(_STORED_IDS), "transaction_id")
+
+
 def net_sales(changes: DataFrame, *keys: ColumnOrName) -> DataFrame:
-    """Signed sales summed per key: their `units`, and their number as the `weight`."""
+    """Signed sales summed per key: their `units`, and their number of `transactions`."""
     units = F.sum(F.col("quantity_sold") * F.col("weight"))
-    return changes.groupBy(*keys).agg(units.alias("units"), F.sum("weight").alias("weight"))
+    return changes.groupBy(*keys).agg(units.alias("units"), F.sum("weight").alias("transactions"))

@@ -1,44 +1,48 @@
-"""Following the stock counts: low stock, the expiry heat map, and sales after a stockout."""
+"""Following the stock counts: the list of low stock, and the expiry heat map."""
 
-from datetime import datetime
+from collections.abc import Callable
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from rxshelf.clock import in_utc
-from rxshelf.functions.dates import MICROS_PER_DAY, utc_date
 from rxshelf.functions.shelf import days_until, risk_bucket
 from rxshelf.operators.joins import having_keys
-from rxshelf.operators.selection import last_per_key, sum_by, union_all
+from rxshelf.operators.selection import sum_by, union_all
 from rxshelf.quality.feeds import valid_counts
+from rxshelf.scratch import materialize
+from rxshelf.sources.changes import store_sorted
+from rxshelf.sources.partitioned import PartitionedTable, added_up, id_block
 from rxshelf.sources.store import Snapshot, Store, Transaction
 from rxshelf.stock.levels import active_low_stock
-from rxshelf.streaming.ledger import Ledger, weighted
-from rxshelf.streaming.runner import catalog_for, follow
-from rxshelf.streaming.sales import ACCEPTED_SALES, accept_sales
+from rxshelf.streaming.runner import catalog_for, open_job
+from rxshelf.streaming.winners import Contest, Streams, follow_winners, weighted
 
 _STOCK_ROW = (
     "inventory_id long, medicine_id long, warehouse_location string, stock_quantity long,"
     " reorder_level long"
 )
-_LATEST_COUNTS = Ledger(
-    "latest_counts", f"{_STOCK_ROW}, expiry_date date, counted_at timestamp, message_id long"
+_LATEST_COUNT = Contest(
+    "count",
+    f"{_STOCK_ROW}, expiry_date date, counted_at timestamp",
+    key="inventory_id",
+    rank="~unix_micros(counted_at)",
+    tie="~message_id",
 )
-_ALERTS = Ledger("low_stock_alerts", f"{_STOCK_ROW}, units_short long, counted_at timestamp")
-_HEAT_MAP = Ledger("expiry_risk", "warehouse_location string, bucket string, units long")
-
-_STOCKOUT_DAYS = Ledger(
-    "stockout_days",
-    "count_message_id long, medicine_id long, warehouse_location string, counted_at timestamp,"
-    " received_on date",
-)
-_MATCHES = Ledger(
-    "sales_after_stockout",
-    "count_message_id long, transaction_id long, medicine_id long, warehouse_location string,"
-    " quantity_sold long, received_at timestamp",
+_ALERTS = PartitionedTable(
+    "low_stock_alerts",
+    f"{_STOCK_ROW}, units_short long, counted_at timestamp",
+    part=id_block("inventory_id"),
 )
 
+# Rows and units per warehouse and expiry date, which are put in buckets only when they are read.
+EXPIRY_RISK = "expiry_risk"
+_SHELF = ["warehouse_location", "expiry_date"]
+_OPENING_STOCK = "opening_stock"
+_NOW = "latest_count_at"
+_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+
 
 def follow_low_stock(
     stock_feed: DataFrame,
@@ -46,29 +50,28 @@ def follow_low_stock(
     medicines: DataFrame,
     store: Store,
     every: str | None = None,
-) -> StreamingQuery:
+) -> Streams:
     """Keep an alert open for each stock row of an active medicine whose latest count is low.
 
     Until a row is counted, its state is the one in `inventory`.
     """
 
     def seed(tx: Transaction) -> None:
-        _LATEST_COUNTS.create(tx)
-        _ALERTS.create(tx)
         uncounted = inventory.withColumn("counted_at", F.lit(None).cast("timestamp"))
-        _ALERTS.post(tx, weighted(active_low_stock(uncounted, medicines), 1))
+        _ALERTS.create(tx, active_low_stock(uncounted, medicines))
 
-    def apply(tx: Transaction, messages: DataFrame) -> None:
-        known = catalog_for(messages, medicines)
-        recounted = _recount(tx, messages, known).where(F.col("weight") > 0)
-        _ALERTS.put(tx, recounted.select("inventory_id"), active_low_stock(recounted, known))
+    def apply(tx: Transaction, changes: DataFrame) -> None:
+        recounted = changes.where(F.col("weight") > 0)
+        low = active_low_stock(recounted, catalog_for(recounted, medicines))
+        _ALERTS.put(tx, recounted.select("inventory_id"), low)
 
-    return follow(stock_feed, store, "low_stock", seed, apply, every)
+    open_job(store, "low_stock", seed)
+    return _follow_counts(stock_feed, medicines, store, apply, every)
 
 
 def low_stock_alerts(store: Snapshot) -> DataFrame:
     """The open alerts. `counted_at` is null for a row that has not been counted yet."""
-    return _ALERTS.read(store).drop("weight")
+    return _ALERTS.read(store)
 
 
 def follow_expiry_risk(
@@ -78,99 +81,62 @@ def follow_expiry_risk(
     store: Store,
     as_of: datetime,
     every: str | None = None,
-) -> StreamingQuery:
-    """Keep the expiry heat map, as seen from `as_of`, current as counts replace the stock rows."""
-    bucket = risk_bucket(days_until("expiry_date", as_of)).alias("bucket")
-    units = F.sum(F.col("stock_quantity") * F.col("weight")).alias("units")
+) -> Streams:
+    """Keep the expiry heat map current as counts replace the stock rows, and as time passes.
 
-    def post(tx: Transaction, signed_rows: DataFrame) -> None:
-        cells = signed_rows.groupBy("warehouse_location", bucket)
-        _HEAT_MAP.post(tx, cells.agg(units, F.sum("weight").alias("weight")))
+    Its clock starts at `as_of` and moves on to the latest valid count, so uncounted stock ages too.
+    """
+
+    def per_shelf(signed_rows: DataFrame) -> DataFrame:
+        return signed_rows.groupBy(_SHELF).agg(
+            F.sum("weight").alias("n_skus"),
+            F.sum(F.col("stock_quantity") * F.col("weight")).alias("stock_units"),
+        )
 
     def seed(tx: Transaction) -> None:
-        _LATEST_COUNTS.create(tx)
-        _HEAT_MAP.create(tx)
-        post(tx, weighted(inventory, 1))
+        opening = inventory.select("inventory_id", *_SHELF, "stock_quantity")
+        store_sorted(tx, _OPENING_STOCK, opening)
+        tx.replace(EXPIRY_RISK, per_shelf(weighted(inventory, 1)))
+        tx.marks[_NOW] = in_utc(as_of).isoformat()
 
-    def apply(tx: Transaction, messages: DataFrame) -> None:
-        changes = _recount(tx, messages, catalog_for(messages, medicines))
+    def apply(tx: Transaction, changes: DataFrame) -> None:
         # A count that displaced no other count replaces the stored row, if there is one.
         per_row = sum_by(changes.select("inventory_id", "weight"), "inventory_id")
-        replaced = having_keys(inventory, per_row.where(F.col("weight") > 0).drop("weight"))
-        post(tx, union_all([changes, weighted(replaced, -1)]))
+        first_counted = per_row.where(F.col("weight") > 0).drop("weight")
+        replaced = having_keys(tx.read(_OPENING_STOCK), first_counted)
+        moved = per_shelf(union_all([changes, weighted(replaced, -1)]))
+        tx.replace(EXPIRY_RISK, added_up(tx.read(EXPIRY_RISK), moved, _SHELF))
+        latest = changes.agg(F.unix_micros(F.max("counted_at"))).first()[0] or 0
+        tx.marks[_NOW] = max(_now(tx), _EPOCH + timedelta(microseconds=latest)).isoformat()
 
-    return follow(stock_feed, store, f"expiry_risk at {in_utc(as_of)}", seed, apply, every)
+    open_job(store, "expiry_risk", seed)
+    return _follow_counts(stock_feed, medicines, store, apply, every)
 
 
 def live_expiry_risk(store: Snapshot) -> DataFrame:
     """The stock rows (`n_skus`) and `stock_units` per warehouse and expiry bucket that has any."""
-    cells = _HEAT_MAP.read(store).select("warehouse_location", "bucket", "weight", "units")
-    return cells.withColumnsRenamed({"weight": "n_skus", "units": "stock_units"})
+    shelves = store.read(EXPIRY_RISK)
+    bucketed = shelves.withColumn("bucket", risk_bucket(days_until("expiry_date", _now(store))))
+    return sum_by(bucketed.drop("expiry_date"), "warehouse_location", "bucket")
+
 
+def _now(store: Snapshot) -> datetime:
+    return datetime.fromisoformat(store.marks[_NOW])
 
-def follow_stockouts(
+
+def _follow_counts(
     stock_feed: DataFrame,
-    sales_feed: DataFrame,
     medicines: DataFrame,
     store: Store,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Match each count of zero with the medicine's sales received in the 24 hours after it.
+    apply: Callable[[Transaction, DataFrame], None],
+    every: str | None,
+) -> Streams:
+    """Hand `apply` the signed changes to each stock row's latest valid count."""
 
-    Either side may arrive first, by any delay: a batch's sales meet the earlier stockouts, and
-    its stockouts meet all sales so far.
-    """
-    feeds = {"count": stock_feed, "sale": sales_feed}
+    def enter(messages: DataFrame) -> list[DataFrame]:
+        return [_LATEST_COUNT.entries(valid_counts(messages, catalog_for(messages, medicines)))]
 
-    def seed(tx: Transaction) -> None:
-        for ledger in (ACCEPTED_SALES, _STOCKOUT_DAYS, _MATCHES):
-            ledger.create(tx)
-
-    def apply(tx: Transaction, batch: DataFrame) -> None:
-        counts, sales = (batch.dropna(subset=side).select(f"{side}.*") for side in feeds)
-        known = catalog_for(union_all([counts, sales]), medicines)
-        stockouts = _stockout_days(counts, known)
-        earlier_stockouts = tx.read(_STOCKOUT_DAYS.name).drop("weight")
-        keys = stockouts.select("count_message_id", "received_on")
-        new_stockouts = _STOCKOUT_DAYS.add_new(tx, keys, stockouts).drop("weight")
-        new_sales = accept_sales(tx, sales, known)
-        all_sales = tx.read(ACCEPTED_SALES.name)
-        matches = [_match(new_sales, earlier_stockouts), _match(new_stockouts, all_sales)]
-        _MATCHES.post(tx, union_all(matches))
-
-    both = union_all(feed.select(F.struct("*").alias(name)) for name, feed in feeds.items())
-    return follow(both, store, "stockouts", seed, apply, every)
-
-
-def sales_after_stockout(store: Snapshot) -> DataFrame:
-    """One row per stockout and sale matched so far."""
-    return _MATCHES.read(store).drop("weight")
-
-
-def _recount(tx: Transaction, messages: DataFrame, medicines: DataFrame) -> DataFrame:
-    """Post a batch of messages to the latest counts, and return the signed changes."""
-    version = ["counted_at", "message_id"]
-    counts = last_per_key(valid_counts(messages, medicines), ["inventory_id"], version)
-    is_later = F.struct(*version) > F.struct("held.counted_at", "held.message_id")
-    return _LATEST_COUNTS.supersede(tx, messages.select("inventory_id"), counts, is_later)
-
-
-def _stockout_days(counts: DataFrame, medicines: DataFrame) -> DataFrame:
-    """Each stockout under both dates that its 24 hours touch."""
-    counted_on = utc_date("counted_at")
-    stockouts = valid_counts(counts.where(F.col("stock_quantity") == 0).distinct(), medicines)
-    return stockouts.select(
-        F.col("message_id").alias("count_message_id"),
-        "medicine_id",
-        "warehouse_location",
-        "counted_at",
-        F.explode(F.array(counted_on, counted_on + 1)).alias("received_on"),
-    )
-
-
-def _match(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """Join one side's news to the other side. The date in the key spreads out a best seller."""
-    delay = F.unix_micros("received_at") - F.unix_micros("counted_at")
-    key = ["received_on", "medicine_id"]
-    pairs = arrived.join(having_keys(stored, arrived.select(key)), key)
-    return pairs.where((delay >= 0) & (delay < MICROS_PER_DAY))
+    def apply_changes(tx: Transaction, batch: DataFrame) -> None:
+        apply(tx, materialize(_LATEST_COUNT.changes(batch)))
+
+    return follow_winners(stock_feed, store, enter, apply_changes, every)

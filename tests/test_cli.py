@@ -29,7 +29,7 @@ def test_a_working_day(rxshelf, given, tmp_path):
     assert f"{store}/medicines/" in rxshelf("compact", "medicines", store=store)
     assert "|Beta|" in rxshelf("sql", "SELECT max(name) FROM medicines", store=store)
     rxshelf("report", "A1_low_stock_alert", store=store, out=tmp_path)
-    [report] = (tmp_path / "A1_low_stock_alert").glob("*/*.csv")
+    report = tmp_path / "A1_low_stock_alert.csv"
     assert "2,Beta,,North,3,10,7\n" in report.read_text()
     rxshelf("follow", "low-stock", input=arrivals, store=store, state=state)
     assert "|77|2|North|3|10|7|2026" in rxshelf("show", "low_stock_alerts", store=state)

@@ -9,12 +9,13 @@ import pytest
 from pyspark.errors import ArithmeticException
 
 from rxshelf.definitions import statement
-from rxshelf.plans import exports, queries
+from rxshelf.plans import exports, queries, update
 from rxshelf.plans.rebuild import Rebuild, StageOrderError
+from rxshelf.schemas import STORE_SCHEMAS
 from rxshelf.sources.dataset import Dataset
 from rxshelf.sources.report_csv import read_report_csv, write_report_csv
 from rxshelf.sources.store import Store
-from tests.support import NOW, assert_as_defined, day, duck, values
+from tests.support import NOW, assert_as_defined, day, duck, settings, values
 
 
 def only_file(folder):
@@ -35,7 +36,7 @@ def test_the_csv_dialect(spark, tmp_path):
     rows = [(' a, "b"\\ ', 27175500.0, day(0)), ("NA", 0.00001234, None), (None, None, None)]
     report = spark.createDataFrame(rows, "text string, amount double, due date").coalesce(1)
     write_report_csv(report, str(tmp_path), "report")
-    assert only_file(latest(tmp_path / "report")).read_text() == (
+    assert (tmp_path / "report.csv").read_text() == (
         'text,amount,due\n" a, ""b""\\ ",27175500.0,2026-05-24\nNA,0.00001234,\n,,\n'
     )
 
@@ -52,7 +53,7 @@ def test_any_text_and_number_survives_a_round_trip(spark, tmp_path):
     ]
     report = spark.createDataFrame(rows, "id long, text string, amount double").coalesce(1)
     assert sorted(values(write_report_csv(report, str(tmp_path), "report"))) == rows
-    by_others = records(only_file(latest(tmp_path / "report")))[1:]
+    by_others = records(tmp_path / "report.csv")[1:]
     assert [(int(number), text, float(amount)) for number, text, amount in by_others] == rows
 
 
@@ -61,28 +62,37 @@ def test_reports_are_single_ordered_files_and_a_rerun_replaces_them(
 ):
     reports = {
         "A3_inventory_value_by_manufacturer": statement("stock", "inventory_value_by_manufacturer"),
+        "B2_sales_velocity": statement("demand", "sales_velocity"),
         "E2_supplier_cost_ranking": statement("procurement", "supplier_cost_ranking"),
     }
     (tmp_path / "notes.txt").write_text("not ours")
     for folder in (awkward_dir, empty_dir):
-        exports.run_reports(Dataset(spark, folder).tables(), NOW, str(tmp_path), list(reports))
+        with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            exports.run_reports(Dataset(spark, folder).tables(), NOW, str(tmp_path), list(reports))
         for name, sql in reports.items():
             expected = duck(folder, sql)
             texts = [
                 ["" if cell is None else str(cell) for cell in row] for row in values(expected)
             ]
-            assert records(only_file(latest(tmp_path / name))) == [expected.column_names, *texts]
-    assert {path.name for path in tmp_path.iterdir()} == {*reports, "notes.txt"}
+            assert records(tmp_path / f"{name}.csv") == [expected.column_names, *texts]
+    assert {path.stem for path in tmp_path.iterdir()} == {*reports, "notes"}
+
+
+def test_a_plain_reader_sees_only_the_latest_charts(spark, given, tmp_path):
+    for warehouses in (["Closed", "North"], ["North"]):
+        data = given(inventory=[{"warehouse_location": name} for name in warehouses])
+        exports.export_chart_data(data.medicines, data.inventory, data.sales, NOW, str(tmp_path))
+    assert values(spark.read.parquet(str(tmp_path)), "label") == ["North"] * 6
 
 
 def test_a_failed_rerun_leaves_the_earlier_report_in_force(spark, tmp_path):
     where = str(tmp_path), "report"
-    with pytest.raises(FileNotFoundError, match="nothing has been exported"):
-        read_report_csv(spark, *where)
+    with pytest.raises(FileNotFoundError, match="report report not found"):
+        read_report_csv(spark, *where, spark.range(0).schema)
     write_report_csv(spark.range(3), *where)
     with pytest.raises(ArithmeticException):
         write_report_csv(spark.range(3).selectExpr("1 div id AS id"), *where)
-    assert read_report_csv(spark, *where).count() == 3
+    assert read_report_csv(spark, *where, spark.range(0).schema).count() == 3
     assert values(write_report_csv(spark.range(7, 8), *where)) == [(7,)]
 
 
@@ -126,3 +136,37 @@ def test_a_rebuild_keeps_its_order_and_resumes_where_it_stopped(
 
     next_day = replace(rebuild, as_of=NOW + timedelta(days=1))
     assert next_day.run(until="create") == ["create"]
+
+
+def test_an_update_commits_whole_publishes_in_place_and_is_not_applied_twice(
+    given, tmp_path, monkeypatch
+):
+    data = given(
+        medicines=[{}, {}],
+        inventory=[{"stock_quantity": 1}],
+        catalog_feed=[{"id": 3, "name": "New"}, {}],
+        stock_feed=[{"inventory_id": 9, "medicine_id": 3, "stock_quantity": 4}],
+        sales_feed=[{"transaction_id": 5}, {"transaction_id": 5, "medicine_id": 2}],
+        offer_feed=[{"medicine_id": 3}, {"unit_cost": -1.0}],
+        medicine_removals=[{}],
+    )
+    store, out = data.working_copy(*STORE_SCHEMAS), str(tmp_path)
+    alerts = tmp_path / "A1_low_stock_alert.csv"
+    exports.run_reports(store.tables(), NOW, out, [alerts.stem])
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setitem(update._JOBS, "sales_feed", stop)
+        update.update_and_publish(data, store, out, NOW)
+    assert store.commits() == 1
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(exports, "run_reports", stop)
+        update.update_and_publish(data, store, out, NOW)
+    update.update_and_publish(data, store, out, NOW)
+
+    assert store.commits() == 2 and [rows.count() for rows in store.tables()] == [2, 1, 0, 1]
+    assert [store.read(f"{feed}_quarantine").count() for feed in ("catalog", "offer")] == [1, 1]
+    assert records(alerts)[1:] == [["3", "New", "", "North", "4", "10", "6"]]
+    assert {path.name for path in tmp_path.iterdir()} == {f"{name}.csv" for name in exports.REPORTS}

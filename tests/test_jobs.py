@@ -126,6 +126,66 @@ def test_a_refused_price_list_is_taken_once_its_medicine_is_known(given):
     assert store.read(feeds.REFUSED_OFFER_BATCHES).isEmpty()
 
 
+def test_a_line_that_comes_after_its_list_was_appended_is_recorded(given):
+    store = given(medicines=[{}]).working_copy("medicines", "suppliers")
+    for lines in (1, 2, 2):
+        run(store, feeds.append_offer_batches, given(offer_feed=[{}] * lines).read("offer_feed"))
+    assert store.read("suppliers").count() == 1
+    late = values(store.read(feeds.OFFER_QUARANTINE), "message_id", "reason")
+    assert late == [(2, "list_already_appended")]
+
+
+@pytest.mark.parametrize(
+    ("job", "feed", "message", "still_true"),
+    [
+        (feeds.merge_catalog, "catalog_feed", {"id": 1}, []),
+        (feeds.merge_stock, "stock_feed", {}, [derived.MEDICINE_INGREDIENTS]),
+        (feeds.merge_offers, "offer_feed", {}, [derived.MEDICINE_INGREDIENTS]),
+        (feeds.append_offer_batches, "offer_feed", {}, [derived.MEDICINE_INGREDIENTS]),
+        (feeds.append_sales, "sales_feed", {"transaction_id": 1}, [derived.MEDICINE_INGREDIENTS]),
+    ],
+)
+def test_a_feed_leaves_no_stale_derived_table(spark, given, job, feed, message, still_true):
+    data = given(medicines=[{}], **{feed: [message]})
+    with data.working_copy(*STORE_SCHEMAS).transaction() as tx:
+        kept_current = {derived.DAILY_SALES, derived.ASSORTMENT_SKETCHES}
+        for name in derived.DERIVED_TABLES.keys() - kept_current:
+            tx.create(name, spark.range(0).schema)
+        job(tx, data.read(feed))
+        assert [name for name in tx.names if name in derived.DERIVED_TABLES] == still_true
+
+
+def test_a_late_sale_rewrites_only_its_month_of_the_daily_totals(given):
+    late = {"transaction_id": 9, "sale_date": day(-40).isoformat()}
+    log = [{}, {"sale_date": day(-40)}]
+    data = given(medicines=[{}], sales_transactions=log, sales_feed=[late])
+    store = data.working_copy("medicines", "sales_transactions")
+    run(store, derived.write_daily_sales)
+    before = set(store.snapshot().paths(derived.DAILY_SALES))
+    run(store, feeds.append_sales, data.read("sales_feed"))
+    [untouched] = before & set(store.snapshot().paths(derived.DAILY_SALES))
+    assert untouched.endswith("2026-05-01")
+    assert_same_rows(store.read(derived.DAILY_SALES), [(1, day(0), 1, 1), (1, day(-40), 2, 2)])
+
+
+def test_rows_without_an_id_are_numbered_above_every_id_ever_held(given):
+    data = given(
+        medicines=[{}, {}],
+        inventory=[{"inventory_id": 50}],
+        stock_feed=[{"inventory_id": key, "medicine_id": 2} for key in (None, 7, 7, None)],
+        medicine_removals=[{}],
+    )
+    store, feed = data.working_copy(*STORE_SCHEMAS), data.read("stock_feed")
+    run(store, tables.cascade_delete, data.read("medicine_removals"))
+    for _ in range(2):
+        run(store, feeds.append_messages, "inventory", feed)
+    receipts = store.read(feeds.receipts_of("inventory"))
+    assert sorted(values(receipts)) == [(1, 51, True), (2, 7, False), (4, 52, True)]
+    run(store, feeds.append_messages, "inventory", feed.drop("inventory_id"))
+    run(store, tables.append_table, "inventory", feed.where("message_id < 3").drop("inventory_id"))
+    assert sorted(values(store.read("inventory"), "inventory_id")) == [7, 51, 52, 53, 54, 55]
+
+
 def test_a_deletion_stopped_midway_leaves_no_orphans(given, monkeypatch):
     data = given(medicines=[{}], inventory=[{}], suppliers=[{}], medicine_removals=[{}])
     store, delete = data.working_copy(*STORE_SCHEMAS), tables.delete
@@ -243,6 +303,8 @@ def test_a_reload_sets_faulty_rows_aside(faulty, store, export, either_way):
         "suppliers": ["bad_cost", "unknown_medicine"],
     }
     assert [rows.count() for rows in store.tables()] == [2, 1, 1, 1]
+    written = [store.snapshot().paths(name)[0] for name in ("inventory", "rejected_inventory")]
+    assert Path(written[0]).parent == Path(written[1]).parent
     once = contents(store)
     run(store, loading.reload_store, export, *children)
     assert contents(store) == once

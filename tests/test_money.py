@@ -4,10 +4,20 @@ import pytest
 
 from rxshelf.catalog.repricing import list_price_history, stock_revaluation
 from rxshelf.demand.revenue import revenue_bridge
+from rxshelf.operators.parallel import for_each
 from rxshelf.procurement.costs import generic_savings, supplier_cost_inflation
+from rxshelf.registry import all_queries
 from rxshelf.stock.counts import cycle_count_plan
 from tests.support import NOW, assert_same_rows, day, hour, values
 
+MONEY_QUERIES = """
+    abc_classes budgeted_purchase_orders daily_stock_position expired_stock_rollup
+    expiry_waste_projection export_stock_valuation inventory_turnover
+    inventory_value_by_manufacturer joint_replenishment_plan manufacturer_monthly_revenue
+    revenue_at_listed_price revenue_bridge stock_ageing stock_reconciliation stock_revaluation
+    supplier_cost_inflation supplier_loss_impact warehouse_stock_health
+""".split()
+
 
 def test_only_a_readable_new_price_starts_a_version(given, either_way):
     sent = [(1, "10"), (2, "99"), (2, "12"), (3, "12d"), (4, "12.0"), (5, "10")]
@@ -92,3 +102,23 @@ def test_what_earns_most_or_was_seen_low_is_counted_soonest(given):
     plan = cycle_count_plan(counts, data.inventory, data.sales, data.medicines, NOW)
     due = sorted(values(plan, "inventory_id", "abc_class", "next_count_on"))
     assert due == [(1, "A", day(7)), (2, "C", day(90)), (3, "C", day(8))]
+
+
+@pytest.mark.parametrize("absurd", [1e21, 1e300])
+def test_an_absurd_price_is_valued_and_leaves_other_amounts_exact(spark, given, absurd):
+    data = given(
+        medicines=[{"price_inr": absurd}, {"price_inr": 1.005, "manufacturer_name": "Sane"}],
+        inventory=[{"stock_quantity": 2}, {"medicine_id": 2, "stock_quantity": 1}],
+        sales_transactions=[{"quantity_sold": 365}],
+        suppliers=[{"unit_cost": absurd}],
+        catalog_feed=[{"id": 2, "price": repr(absurd)}],
+        sales_feed=[{"transaction_id": 9, "medicine_id": 2, "quantity_sold": 4}],
+        stock_feed=[{}],
+        offer_feed=[{"unit_cost": absurd}],
+    )
+    queries = all_queries()
+    found = for_each(spark, MONEY_QUERIES, lambda name: queries[name](spark, data.folder).toArrow())
+    assert values(found["revenue_at_listed_price"], "revenue_inr") == [4 * absurd]
+    assert values(found["stock_revaluation"], "price_gain_inr") == [absurd]
+    by_maker = values(found["inventory_value_by_manufacturer"], "inventory_value_inr")
+    assert by_maker == [2 * absurd, 1.01]

@@ -161,6 +161,14 @@ def test_checking_new_ids_reads_only_their_range_of_the_log(spark, given):
     assert sorted(values(new, "transaction_id")) == [10, 11]
 
 
+def test_one_old_id_does_not_widen_the_range_read(spark, given):
+    log = given(sales_transactions=[{}] * 9).sales
+    ids = spark.createDataFrame([(3,), (9_000_000,), (9_000_005,)], "transaction_id long")
+    new = not_yet_stored(ids, log, "transaction_id")
+    assert "LessThanOrEqual(transaction_id,3)" in physical_plan(new)
+    assert sorted(values(new, "transaction_id")) == [9_000_000, 9_000_005]
+
+
 def test_ratios_round_exact_halves_up(spark):
     pairs = spark.createDataFrame([(41, 40), (1, 8), (2, 3), (0, 5), (201, 200)], "a long, b long")
     ratios = pairs.select(rounded_ratio("a", "b", places=2).alias("ratio"))
@@ -206,6 +214,20 @@ def test_neighbours_are_found_through_several_levels(spark):
     assert np.mean([given >= fourth[point] - 1e-12 for point, given, _ in found]) > 0.97
 
 
+@pytest.mark.parametrize("n_points", [4000, 6000])
+def test_the_default_search_goes_through_cells_at_every_size(spark, n_points):
+    vectors = np.random.default_rng(6).normal(size=(n_points, 12))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    points = spark.createDataFrame(enumerate(vectors.tolist()), "id long, vector array<double>")
+    sixth = np.partition(vectors @ vectors.T, -6, axis=1)[:, -6]
+
+    def recall(**options):
+        found = values(nearest_neighbours(points, k=6, **options))
+        return sum(given >= sixth[point] - 1e-12 for point, given, _ in found) / (6 * n_points)
+
+    assert recall(probes=1) < recall() and recall() > 0.98
+
+
 def test_a_failure_among_concurrent_jobs_is_raised_after_all_have_ended(spark):
     ended = []
 

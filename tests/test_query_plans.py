@@ -4,13 +4,32 @@ import re
 
 import pytest
 
+from rxshelf.operators.joins import MAX_BROADCAST_BYTES_SETTING
+from rxshelf.quality.feeds import valid_counts
 from rxshelf.registry import all_queries
-from tests.support import physical_plan
+from rxshelf.sources.dataset import Dataset
+from tests.support import physical_plan, settings
 
 
 @pytest.fixture
-def plan_of(spark, strained, awkward_dir):
-    return lambda name: physical_plan(all_queries()[name](spark, awkward_dir))
+def plan_of(spark, strained, awkward_dir, monkeypatch):
+    """The plans of a query's result and of all that it computes beforehand."""
+    frame_type, plans = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+
+    def recorded(rows):
+        plans.append(physical_plan(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame_type, "checkpoint", recorded)
+    return lambda name: "\n".join([physical_plan(all_queries()[name](spark, awkward_dir)), *plans])
+
+
+@pytest.fixture
+def shuffled_by(spark, plan_of):
+    """The columns of each shuffle of a query, when what is measured as small may be broadcast."""
+    with settings(spark, {MAX_BROADCAST_BYTES_SETTING: "1000000"}):
+        yield lambda name: re.findall(r"\) Exchange\nInput (.*)\nArguments: hash", plan_of(name))
 
 
 @pytest.mark.parametrize(
@@ -68,3 +87,23 @@ def test_single_sales_are_aggregated_before_any_shuffle(plan_of, name):
     shuffled = re.findall(r"\) Exchange\nInput (.*)", plan)
     assert scanned and shuffled
     assert not any(column in columns for column in scanned for columns in shuffled)
+
+
+@pytest.mark.parametrize("name", ["top_fast_movers", "top_per_season"])
+def test_leaders_are_named_without_shuffling_the_catalog(shuffled_by, name):
+    shuffles = shuffled_by(name)
+    assert shuffles and not any("name#" in columns for columns in shuffles)
+
+
+def test_a_feed_is_not_shuffled_to_check_its_medicines(spark, awkward_dir):
+    data = Dataset(spark, awkward_dir)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(valid_counts(data.read("stock_feed"), data.medicines))
+    assert "BroadcastHashJoin" in plan and not re.search(r"\) Exchange", plan)
+
+
+def test_a_search_totals_only_the_rows_of_its_matches(spark, awkward_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(all_queries()["catalog_search_sql"](spark, awkward_dir))
+    below_the_totals = r"HashAggregate .*\n.*Union .*\n(.*Project .*\n)?.*"
+    assert re.search(below_the_totals + "BroadcastHashJoin LeftSemi", plan)

@@ -1,4 +1,4 @@
-"""Commits, partial rewrites and the shared working space."""
+"""Commits, partitioned tables and the shared working space."""
 
 from types import SimpleNamespace
 
@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from rxshelf.scratch import checkpoint_dir
+from rxshelf.sources import partitioned
 from rxshelf.sources.changes import delete, upsert
 from rxshelf.sources.dataset import Dataset
+from rxshelf.sources.partitioned import PartitionedTable
 from tests.support import values
 
 
@@ -53,17 +55,43 @@ def test_every_commit_is_found_and_an_idle_transaction_makes_none(store):
     assert store.snapshot(7).marks == {"number": 7}
 
 
-def test_changes_rewrite_only_the_files_that_hold_their_keys(spark, store):
+@pytest.mark.parametrize("n_files", [2, 40])
+def test_the_manifest_does_not_grow_with_the_number_of_files(spark, store, n_files):
     with store.transaction() as tx:
-        tx.append("a", spark.range(0, 40, 1, 4).withColumn("text", F.lit("old")))
-    before = set(store.read("a").inputFiles())
+        tx.append("a", spark.range(0, 40, 1, n_files).withColumn("text", F.lit("old")))
     with store.transaction() as tx:
         upsert(tx, "a", numbers(spark, 38, 42, "new"), "id")
         delete(tx, "a", spark.range(2))
-    assert len(before & set(store.read("a").inputFiles())) == 2
+        assert not upsert(tx, "a", numbers(spark, 0, 0), "id")
     expected = [(n, "new" if n >= 38 else "old") for n in range(2, 42)]
     assert sorted(values(store.read("a"))) == expected
-    assert store.unused_folders() == []
+    assert len(store.snapshot().paths("a")) == 1 and len(store.unused_folders()) == 2
+
+
+def test_a_partitioned_table_reads_and_rewrites_only_the_parts_named(spark, store):
+    table = PartitionedTable("totals", "id long, units long", part="id div 10")
+    with store.transaction() as tx:
+        table.create(tx, spark.range(40).selectExpr("id", "1L units"))
+        before = set(tx.paths("totals"))
+        table.add(tx, spark.range(9, 20).selectExpr("id", "-1L units"), ["id"])
+        table.put(tx, spark.range(2), spark.range(1).selectExpr("id", "7L units"))
+    final = store.snapshot()
+    assert len(before & set(final.paths("totals"))) == 2
+    assert sorted(final.parts("totals")) == ["0", "2", "3"]
+    assert sorted(values(table.read(final, spark.range(3)))) == [(0, 7), (2, 1)]
+    assert all("/part=0/" in file for file in table.read(final, spark.range(3)).inputFiles())
+    assert len(store.unused_folders()) == 1
+
+
+def test_a_part_that_is_appended_to_stays_in_few_folders(spark, store, monkeypatch):
+    monkeypatch.setattr(partitioned, "MAX_FOLDERS_PER_PART", 2)
+    table, folders = PartitionedTable("log", "id long", part="id div 10"), []
+    with store.transaction() as tx:
+        table.create(tx)
+        for number in range(5):
+            table.append(tx, spark.range(number, number + 1))
+            folders.append(len(tx.paths("log")))
+    assert folders == [1, 2, 1, 2, 1] and sorted(values(store.read("log"), "id")) == [*range(5)]
 
 
 def test_new_columns_are_added_but_other_types_refused(spark, store):

@@ -5,14 +5,16 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from rxshelf.quality.feeds import invalid_messages
-from rxshelf.sources import files
+from rxshelf.sources import files, partitioned
 from rxshelf.sources.dataset import Dataset
-from rxshelf.streaming import lateness, ledger, offers, queries, stock
+from rxshelf.sources.store import Snapshot, Store
+from rxshelf.streaming import lateness, offers, queries, stock, stockouts
 from rxshelf.streaming.demand import FastMovers, MonthlySales, SpikeAlerts
 from rxshelf.streaming.depletion import StockDepletion
-from rxshelf.streaming.runner import follow
+from rxshelf.streaming.runner import StreamMismatchError, follow, open_job
 from rxshelf.streaming.sales import INVALID_SALES, follow_sales, ingested_sales
 from tests.support import (
     NOW,
@@ -44,8 +46,7 @@ class Inbox(Dataset):
 
 
 @pytest.fixture
-def inbox(spark, tmp_path_factory, monkeypatch):
-    monkeypatch.setattr(ledger, "NETTING_FAN_IN", 2)
+def inbox(spark, tmp_path_factory):
     return Inbox(spark, str(tmp_path_factory.mktemp("inbox")))
 
 
@@ -55,6 +56,7 @@ def run_roughly(inbox, awkward_dir, monkeypatch):
 
     The second piece fails once just before its commit to the store, and the third just after.
     """
+    monkeypatch.setattr(partitioned, "MAX_FOLDERS_PER_PART", 2)
     publish = files.publish_text
 
     def fail_before(*_):
@@ -94,7 +96,7 @@ def test_sales_and_all_their_reports(spark, awkward_dir, store, run_roughly):
     for query, report in reports.items():
         assert_as_defined(report.read(final), query, awkward_dir)
     invalid = invalid_messages("sales_transactions", data.read("sales_feed"), data.medicines)
-    assert_same_rows(INVALID_SALES.read(final), ledger.weighted(invalid, 1))
+    assert_same_rows(INVALID_SALES.read(final).drop("received_on"), invalid)
 
 
 def test_low_stock_alerts(spark, awkward_dir, store, run_roughly):
@@ -118,9 +120,11 @@ def test_the_expiry_heat_map(spark, awkward_dir, store, run_roughly):
 def test_sales_after_stockouts(spark, awkward_dir, store, run_roughly):
     medicines = Dataset(spark, awkward_dir).medicines
     run_roughly(
-        lambda *feeds: stock.follow_stockouts(*feeds, medicines, store), "stock_feed", "sales_feed"
+        lambda *feeds: stockouts.follow_stockouts(*feeds, medicines, store),
+        "stock_feed",
+        "sales_feed",
     )
-    matches = stock.sales_after_stockout(store.snapshot())
+    matches = stockouts.sales_after_stockout(store.snapshot())
     assert_as_defined(matches, queries.stream_sales_after_stockout, awkward_dir)
 
 
@@ -185,7 +189,8 @@ def test_a_running_stream_takes_up_new_files_with_adaptive_plans(store, inbox):
         tx.append("messages", batch)
 
     inbox.deliver("sales_feed", [{}])
-    running = follow(inbox.stream("sales_feed"), store, "copy", lambda tx: None, apply, "0 seconds")
+    open_job(store, "copy", lambda tx: None)
+    running = follow(inbox.stream("sales_feed").distinct(), store, apply, "0 seconds")
     try:
         running.processAllAvailable()
         inbox.deliver("sales_feed", [{"message_id": 2}])
@@ -204,14 +209,68 @@ def test_a_store_serves_one_streaming_job(given, store):
         follow_sales(data.stream("sales_feed"), data.medicines, store)
 
 
-def test_a_ledger_stays_in_few_folders_and_keeps_its_sums(spark, store, monkeypatch):
-    monkeypatch.setattr(ledger, "NETTING_FAN_IN", 3)
-    totals = ledger.Ledger("totals", "id long, units long")
-    weights, folders = [1, 1, 1, 0, 1, -1, -1, -1, 0, 1], []
-    with store.transaction() as tx:
-        totals.create(tx)
-        for weight in weights:
-            totals.post(tx, ledger.weighted(spark.range(1).selectExpr("id", "5L AS units"), weight))
-            folders.append(len(tx.paths("totals")))
-    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
-    assert values(totals.read(store.snapshot())) == [(0, 50, 2)]
+def test_a_store_whose_checkpoint_is_lost_is_refused(spark, store, inbox, tmp_path):
+    inbox.deliver("sales_feed", [{}])
+    lateness.follow_lateness(inbox.stream("sales_feed"), store).awaitTermination()
+    bereft = Store(spark, str(tmp_path / "restored without its checkpoint"))
+    with bereft.transaction() as tx:
+        tx.marks |= store.snapshot().marks
+    with pytest.raises(StreamMismatchError, match="checkpoint"):
+        lateness.follow_lateness(inbox.stream("sales_feed"), bereft)
+
+
+def test_uncounted_stock_expires_as_a_running_feed_passes_its_date(given, store, inbox):
+    data = given(medicines=[{}], inventory=[{}, {"expiry_date": day(3), "stock_quantity": 7}])
+    inbox.deliver("stock_feed", [{}])
+    inputs = inbox.stream("stock_feed"), data.inventory, data.medicines
+    running = stock.follow_expiry_risk(*inputs, store, NOW, "0 seconds")
+    try:
+        for at, bucket in [(48, "1_<=30d"), (49, "0_expired")]:
+            inbox.deliver("stock_feed", [{"message_id": at, "counted_at": hour(at)}])
+            running.processAllAvailable()
+            cells = sorted(values(stock.live_expiry_risk(store.snapshot())))
+            assert cells == [("North", bucket, 1, 7), ("North", "5_>180d", 1, 100)]
+    finally:
+        running.stop()
+
+
+def test_a_batch_with_an_old_id_reads_no_more_after_the_history_has_grown_tenfold(
+    given, store, inbox, monkeypatch
+):
+    data = given(medicines=[{}], inventory=[{"stock_quantity": 10**6}], sales_transactions=[{}])
+    reports = [
+        MonthlySales(data.sales),
+        FastMovers(data.sales, data.medicines, NOW),
+        SpikeAlerts(data.sales, NOW),
+        StockDepletion(data.inventory, NOW),
+    ]
+    opened, scan = set(), Snapshot._scan
+    monkeypatch.setattr(Snapshot, "_scan", lambda *call: opened.update(call[2]) or scan(*call))
+
+    def sale(number, message_id):
+        when = {"sale_date": day(1 + number // 100).isoformat(), "received_at": hour(number * 0.24)}
+        return when | {"message_id": message_id, "transaction_id": 10 + number}
+
+    def rows_read(messages):
+        inbox.deliver("sales_feed", messages)
+        opened.clear()
+        follow_sales(inbox.stream("sales_feed"), data.medicines, store, reports).awaitTermination()
+        folders = [Path(folder.removeprefix("file:")) for folder in opened]
+        parts = [part for folder in folders for part in folder.glob("part-*")]
+        return sum(pq.read_metadata(part).num_rows for part in parts)
+
+    rows_read([sale(number, 10 + number) for number in range(100)])
+    early = rows_read([sale(5, 1) | {"quantity_sold": 2}])
+    rows_read([sale(number, 10 + number) for number in range(100, 1000)])
+    assert rows_read([sale(6, 2) | {"quantity_sold": 2}]) <= early + 1 < 20
+    assert ingested_sales(store.snapshot()).agg(F.sum("quantity_sold")).first()[0] == 1002
+
+
+def test_the_matches_of_one_medicine_and_hour_come_from_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(stockouts, "PAIRS_PER_TASK", 1000)
+    medicine, at = F.lit(1).alias("medicine_id"), F.lit(hour(1))
+    sales = spark.range(2000).toDF("transaction_id").select("*", medicine, at.alias("received_at"))
+    counts = stockouts.in_slots(spark.range(30).select("id", medicine, at.alias("counted_at")))
+    matches = stockouts.match(sales, counts)
+    per_task = values(matches.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 60_000 and max(per_task) < 20_000

@@ -50,7 +50,7 @@ class ChatTemplate:
         before, _, after = self.other_turn.opening.partition(ROLE_PLACEHOLDER)
         marks = [*known, before, after, self.other_turn.closing]
         if not all(mark.startswith(tuple(self.controls)) for mark in marks):
-            raise ValueError("every mark, and what follows {role}, must begin with a control string")
+            raise ValueError("marks, and what follows {role}, must begin with a control string")
         openings = [before, *(turn.opening for turn in self.turns.values())]
         if sum(a.startswith(b) for a, b in product(openings, repeat=2)) > len(openings):
             raise ValueError("no opening mark may begin with another")
@@ -135,5 +135,7 @@ INSTRUCT_TEMPLATE = ChatTemplate(
         "tool": ["assistant", "tool"],
     },
     final_states=["assistant"],
-    controls="<s> </s> <<SYS>> <</SYS>> [INST] [/INST] [TOOL] [/TOOL] [ROLE] [TEXT] [/ROLE]".split(),
+    controls=(
+        "<s> </s> <<SYS>> <</SYS>> [INST] [/INST] [TOOL] [/TOOL] [ROLE] [TEXT] [/ROLE]".split()
+    ),
 )

@@ -123,7 +123,8 @@ def _search(documents: DataFrame, items: DataFrame, window: int) -> DataFrame:
     id_type = dict(items.dtypes)["item_id"]
     result_type = f"n_words bigint, spans {_SPANS}, item_ids array<{id_type}>"
     found = per_text(_WindowSearch(items.toArrow(), window), result_type, "text")
-    searched = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), found.alias("hits"))
+    text_hash = F.xxhash64("text").alias("text_hash")
+    searched = documents.select("doc_id", text_hash, found.alias("hits"))
     item_ids = F.sort_array("hits.item_ids").alias("item_ids")
     return searched.select("doc_id", "text_hash", "hits.n_words", "hits.spans", item_ids)
 

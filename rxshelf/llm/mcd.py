@@ -59,7 +59,7 @@ def with_robust_distances(
         return materialize(these.coalesce(1 + size // _ESTIMATE_BYTES_PER_TASK))
 
     runs = [*keys, "start"]
-    # The first step keeps only half, as a rough start may count a tight cluster of outliers as near.
+    # The first step keeps only half, as a rough start may take clustered outliers for near.
     for share in [0.5] + [support] * (steps - 1):
         nearest = _nearest_moments(measured(points, estimates), runs, share, algebra)
         estimates = saved(algebra.from_moments(nearest, runs, share))
@@ -74,8 +74,8 @@ def with_robust_distances(
 def chi_square_cdf(value: float, degrees: int) -> float:
     """The chi-square distribution function, by the series of the incomplete gamma function."""
     half, shape = value / 2, degrees / 2
-    terms = range(int(2 * half) + 60)
-    return sum(math.exp((shape + n) * math.log(half) - half - math.lgamma(shape + n + 1)) for n in terms)
+    powers = [shape + term for term in range(int(2 * half) + 60)]
+    return sum(math.exp(power * math.log(half) - half - math.lgamma(power + 1)) for power in powers)
 
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
@@ -83,12 +83,13 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     low, high = 0.0, 100.0 + 10 * degrees
     for _ in range(50):
         middle = (low + high) / 2
-        low, high = (middle, high) if chi_square_cdf(middle, degrees) < probability else (low, middle)
+        is_short = chi_square_cdf(middle, degrees) < probability
+        low, high = (middle, high) if is_short else (low, middle)
     return high
 
 
 class _Algebra:
-    """Small matrices as flat columns: sums `s`, means `m`, covariances `c`, Cholesky factors `l`."""
+    """Matrices as flat columns: sums `s`, means `m`, covariances `c`, Cholesky factors `l`."""
 
     def __init__(self, tolerances: Mapping[str, float]):
         self.features = [f"`{name}`" for name in tolerances]
@@ -102,7 +103,7 @@ class _Algebra:
         self.moments = [F.expr(f"sum({term}) AS {name}") for name, term in terms.items()]
 
     def from_moments(self, moments: DataFrame, keys: Sequence[str], share: float) -> DataFrame:
-        """Estimates from the sums over the innermost `share` of the rows, widened to stand for all."""
+        """Estimates from the sums over the innermost `share` of rows, widened to stand for all."""
         degrees = len(self.axes)
         widening = share / chi_square_cdf(chi_square_quantile(share, degrees), degrees + 2)
         means = [f"s_{i} / n AS m_{i}" for i in self.axes]
@@ -137,7 +138,7 @@ class _Algebra:
 
 def _starts(points: DataFrame, keys: Sequence[str], algebra: _Algebra) -> DataFrame:
     """Two estimates per group: `start` 0 from all its rows, 1 from its quartiles."""
-    # Rounded to a grid, a feature has few different values, which bounds the exact quartiles' state.
+    # Rounded to a grid, a feature has few different values, which bounds the quartiles' state.
     quartiles = [
         F.expr(f"percentile(rint({x} / {step}D) * {step}D, array(0.25, 0.5, 0.75)) AS q_{i}")
         for i, (x, step) in enumerate(zip(algebra.features, (t / 4 for t in algebra.tolerances)))

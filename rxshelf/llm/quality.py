@@ -107,7 +107,7 @@ def _repeated_words(words: Column) -> Column:
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
-            return entry.window.isin(F.get(ordered, place - 1).window, F.get(ordered, place + 1).window)
+            return entry.window.isin(*(F.get(ordered, place + step).window for step in (-1, 1)))
 
         return F.sort_array(F.filter(ordered, has_twin).start)
 

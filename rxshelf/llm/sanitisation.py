@@ -70,7 +70,8 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     clean = per_text(_rewrite, result_type, "row.text", "revealing").alias("clean")
     rewritten = marked.select("row", clean)
     row = F.col("row").withField("text", F.coalesce("clean.text", "row.text"))
-    return rewritten.select(row.withField("spans", F.col("clean.spans")).alias("row")).select("row.*")
+    row = row.withField("spans", F.col("clean.spans"))
+    return rewritten.select(row.alias("row")).select("row.*")
 
 
 def _verdicts(documents: DataFrame, policy: Policy) -> DataFrame:
@@ -177,7 +178,7 @@ def _contexts(texts: pa.Array, window: int) -> pa.Array:
             places.setdefault(f"{mention.kind}:{mention.value}", []).append(mention.start)
         for entity, mention_starts in places.items():
             following = np.searchsorted(starts, mention_starts)
-            first, last = np.maximum(following - window, 0), np.minimum(following + window, len(starts))
+            first, last = np.clip([following - window, following + window], 0, len(starts))
             entities.append(entity)
             nearby.append(np.unique(hashes[ranges(first, last - first)]))
         counts[row] = len(places)

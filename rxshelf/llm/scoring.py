@@ -84,8 +84,8 @@ def train_language_model(
 def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Per (`doc_id`, `text`): its log10 probability under the model, and by frequencies alone.
 
-    Returns `doc_id`, `n_tokens` (words and the end), `n_known` (those seen in training), the add-one
-    `unigram_score`, and the model's `score`. Texts are never shuffled, only their rare tokens.
+    Returns `doc_id`, `n_tokens` (words and the end), `n_known` (those seen in training), the
+    add-one `unigram_score`, and the model's `score`. Of a text, only rare tokens are shuffled.
 
     Every row gets a row, whether its id is null or repeated. A null or empty text is scored as its
     end alone, texts of any length are scored whole, and other columns are ignored.

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxshelf.llm.arrays import as_lists, mix, offsets_of, rows_of, run_starts
+from rxshelf.llm.arrays import as_lists, mix, offsets_of, run_starts
 from rxshelf.llm.segments import Partitioning, allocate
 from rxshelf.llm.texts import in_parcels, per_task
 from rxshelf.operators.ordered import task_count

@@ -13,17 +13,23 @@ windows AS (
     WHERE doc_id IS NULL AND len(words) > 0
 ),
 passages AS (
-    SELECT doc_id, unnest(range(1, len(words) - width + 2)) AS first_word,
-           unnest([array_to_string(words[i:i + width - 1], ' ')
-                   FOR i IN range(1, len(words) - width + 2)]) AS passage
-    FROM texts JOIN (SELECT DISTINCT width FROM windows) ON width <= len(words)
-    WHERE doc_id IS NOT NULL
+    SELECT doc_id, width, first_word, string_agg(word, ' ') OVER onwards AS passage
+    FROM (
+        SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS first_word
+        FROM texts
+        WHERE doc_id IS NOT NULL
+    ), (SELECT DISTINCT width FROM windows)
+    WINDOW onwards AS (
+        PARTITION BY doc_id, width ORDER BY first_word
+        ROWS BETWEEN CURRENT ROW AND width - 1 FOLLOWING
+    )
 ),
 hits AS (
     SELECT doc_id, count(DISTINCT word) AS hit_words, list_sort(list(DISTINCT item)) AS items
     FROM (
-        SELECT doc_id, item_id::VARCHAR AS item, unnest(range(first_word, first_word + width)) AS word
-        FROM passages JOIN windows USING (passage)
+        SELECT doc_id, item_id::VARCHAR AS item,
+               unnest(range(first_word, first_word + width)) AS word
+        FROM passages JOIN windows USING (width, passage)
     )
     GROUP BY ALL
 )

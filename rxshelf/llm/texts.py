@@ -83,7 +83,7 @@ def per_task(
 
 
 def in_parcels(slices: Iterable[pa.RecordBatch], limit: int) -> Iterator[Iterator[pa.RecordBatch]]:
-    """Slices in runs of about `limit` bytes, for counting over more than a slice before a shuffle."""
+    """Slices in runs of about `limit` bytes, to count over more than a slice before a shuffle."""
     passed = 0
 
     def parcel_of(rows: pa.RecordBatch) -> int:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rxshelf.functions import ColumnOrName
-from rxshelf.llm.arrays import as_lists, as_structs, distinct, offsets_of, row_sums, rows_of
+from rxshelf.llm.arrays import as_lists, as_structs, distinct, row_sums, rows_of
 from rxshelf.llm.texts import code_points, per_task, per_text, whole_text
 from rxshelf.operators.joins import broadcast_if_small, lookup
 from rxshelf.scratch import scratch_dir
@@ -204,5 +204,5 @@ def _training_table(examples: DataFrame, features: NgramFeatures) -> DataFrame:
     label = F.col("toxic").cast("double").alias("label")
     folder = scratch_dir(spark, "toxicity")
     examples.select(label, "weight", vectors.alias("features")).write.parquet(folder)
-    schema = StructType().add("label", "double").add("weight", "double").add("features", VectorUDT())
+    schema = StructType.fromDDL("label double, weight double").add("features", VectorUDT())
     return spark.read.schema(schema).parquet(folder)

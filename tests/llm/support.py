@@ -43,7 +43,7 @@ _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 def document_table(rows) -> pa.Table:
     """Documents from (doc_id, text), optionally followed by language and source."""
-    filled = [(*row, *("en", "web")[len(row) - 2 :], row[1] and len(row[1]) or None) for row in rows]
+    filled = [(*row, *("en", "web")[len(row) - 2 :], len(row[1] or "") or None) for row in rows]
     named = [dict(zip(DOCUMENT_SCHEMA.names, row)) for row in filled]
     return pa.Table.from_pylist(named, DOCUMENT_SCHEMA)
 

@@ -64,7 +64,7 @@ def test_hostile_texts_survive_a_round_trip(spark, either_way, template):
         ]
         for conv_id in range(150)
     ]
-    rows = [(n, at, *turn) for n, turns in enumerate(conversations) for at, turn in enumerate(turns)]
+    rows = [(n, at, *turn) for n, chat in enumerate(conversations) for at, turn in enumerate(chat)]
     rng.shuffle(rows)
     expected = [digests(*numbered) for numbered in enumerate(conversations)]
     assert_same_rows(audited(turns_of(spark, rows), template), expected)

@@ -17,10 +17,12 @@ def write_corpus(folder, documents, labels, benchmark):
     tables = {
         "documents": table,
         "labels": pa.table(
-            [list(labels), list(labels.values())], schema=pa.schema({"doc_id": "int64", "toxic": "int32"})
+            [list(labels), list(labels.values())],
+            schema=pa.schema({"doc_id": "int64", "toxic": "int32"}),
         ),
         "benchmark": pa.table(
-            [range(len(benchmark)), benchmark], schema=pa.schema({"item_id": "int64", "text": "string"})
+            [range(len(benchmark)), benchmark],
+            schema=pa.schema({"item_id": "int64", "text": "string"}),
         ),
     }
     for name, rows in tables.items():

@@ -53,7 +53,7 @@ def test_against_brute_force(spark, shard_bytes):
 
 
 def test_a_twentieth_of_the_words_is_just_enough(spark):
-    rows = [(1, "the answer " + "x " * 38), (2, "the answer " + "x " * 39), (3, "x the"), (4, "answer")]
+    rows = enumerate(["the answer " + "x " * 38, "the answer " + "x " * 39, "x the", "answer"], 1)
     documents, benchmark = documents_of(spark, rows, 1), benchmark_of(spark, [(1, "The answer?")])
     assert sorted(values(drop_contaminated(documents, benchmark), "doc_id")) == [2, 3, 4]
 
@@ -62,11 +62,11 @@ def test_the_shift_table_skips_most_words(monkeypatch):
     rng, looked_at, keys = random.Random(2), [], wu_manber._block_keys
     patterns = pa.array([prose(rng, 13) for _ in range(50)])
     matcher = wu_manber.Matcher(split_words(patterns, AT_PUNCTUATION))
-    monkeypatch.setattr(wu_manber, "_block_keys", lambda *a: looked_at.append(len(a[1])) or keys(*a))
+    monkeypatch.setattr(wu_manber, "_block_keys", lambda *a: looked_at.extend(a[1]) or keys(*a))
     text = f"{prose(rng, 10_000)} {patterns[7]} {prose(rng, 10_000)}"
     [(starts, numbers)] = matcher.find(split_words(pa.array([text]), AT_PUNCTUATION))
     assert (list(starts), list(numbers)) == ([10_000], [7])
-    assert sum(looked_at) < 20_000 / 8
+    assert len(looked_at) < 20_000 / 8
 
 
 def test_spelling_decides_even_if_all_hashes_clash(monkeypatch):

@@ -21,7 +21,7 @@ from tests.llm.support import (
     with_clashes,
     words_of,
 )
-from tests.support import assert_same_rows, values
+from tests.support import assert_same_rows
 
 
 def edited(rng, text, edits):
@@ -84,7 +84,8 @@ def test_either_text_of_a_link_probes_a_list_that_the_other_is_on(width, thresho
 
 def test_allocation_takes_two_cheap_steps_rather_than_a_long_list():
     visit = Visits(*map(np.array, ([0], [False], [0], [4], [2])))
-    assert list(allocate(visit, np.array([900, 0, 5, 900]), np.array([0, 1, 70, 0]))) == [0, 2, 1, 0]
+    steps = allocate(visit, np.array([900, 0, 5, 900]), np.array([0, 1, 70, 0]))
+    assert list(steps) == [0, 2, 1, 0]
 
 
 def test_groups_against_all_pairs(spark):

@@ -43,9 +43,8 @@ def test_held_out_texts_get_their_language_however_rows_are_split(spark):
 
 def test_the_order_of_letters_counts_and_ties_go_to_the_first_language(spark):
     examples = documents_of(spark, [(1, "abc abc", "z"), (2, "cba", "y"), (3, "ABC", "x")])
-    assert_same_rows(
-        predictions(examples, learn_languages(examples)), [(1, "x", 1.0), (2, "y", 1.0), (3, "x", 1.0)]
-    )
+    found = predictions(examples, learn_languages(examples))
+    assert_same_rows(found, [(1, "x", 1.0), (2, "y", 1.0), (3, "x", 1.0)])
     with pytest.raises(ValueError, match="more than 2 languages"):
         learn_languages(examples, max_languages=2)
 

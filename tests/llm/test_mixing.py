@@ -36,7 +36,8 @@ def test_an_entropy_out_of_reach_gives_the_nearer_end():
 def test_draws_fill_the_quotas_in_whole_epochs_however_rows_are_split(spark):
     options = {"target_entropy": 1.9, "max_epochs": 3, "block_documents": 16}
     mixture = plan_mixture(documents_of(spark, skewed_rows()), **options)
-    draws, sources = mixture.draws.toPandas().fillna("none"), mixture.sources.fillna("none").collect()
+    draws = mixture.draws.fillna("none").toPandas()
+    sources = mixture.sources.fillna("none").collect()
     raised = {row.source: row.source_tokens**mixture.exponent for row in sources}
     assert max(row.quota / row.source_tokens for row in sources) == pytest.approx(3)
     for row in sources:

@@ -11,7 +11,7 @@ import pytest
 from rxshelf.llm.mcd import chi_square_cdf, chi_square_quantile, with_robust_distances
 from rxshelf.llm.quality import assess_quality, text_statistics
 from tests.llm.support import documents_of, prose
-from tests.support import assert_same_rows, physical_plan, values
+from tests.support import assert_same_rows, physical_plan
 
 
 def plain_statistics(text):
@@ -36,7 +36,7 @@ def test_statistics_against_plain_python(spark):
     rng = random.Random(1)
     pieces = ["a ", "a\n", "A ", "é#\t", "😀\xa0<\r\n", " \n"]
     texts = ["".join(rng.choices(pieces, [20, 4, 2, 1, 1, 1], k=n % 60)) for n in range(300)]
-    found = documents_of(spark, enumerate(texts)).select("doc_id", text_statistics("text").alias("s"))
+    found = documents_of(spark, enumerate(texts)).withColumn("s", text_statistics("text"))
     expected = [(n, *plain_statistics(text)) for n, text in enumerate(texts)]
     assert_same_rows(found.select("doc_id", "s.*"), expected)
     assert "Python" not in physical_plan(found)
@@ -91,7 +91,8 @@ def test_each_source_sets_its_own_norm(spark):
     strays = [(code(), "prose"), (prose(rng, 80).upper(), "prose"), (prose(rng, 80), "code")]
     rows += [(200 + n, text, "en", source) for n, (text, source) in enumerate(strays)]
     refrain = prose(rng, 15)
-    edges = [prose(rng, 20), prose(rng, 19), *(f"{refrain} {prose(rng, n)} {refrain}" for n in (70, 69))]
+    edges = [prose(rng, 20), prose(rng, 19)]
+    edges += [f"{refrain} {prose(rng, between)} {refrain}" for between in (70, 69)]
     rows += [(300 + n, text, "en", f"alone {n}") for n, text in enumerate(edges)]
     assert_same_rows(
         assess_quality(documents_of(spark, rows)).where("NOT kept").select("doc_id", "base_failed"),

@@ -8,18 +8,30 @@ import pytest
 
 from rxshelf.llm import queries
 from rxshelf.llm.identifiers import find_identifiers
+from rxshelf.operators.parallel import for_each
 from tests.support import assert_as_defined
 
 
+@pytest.fixture(scope="module")
+def results(spark, sample_dir):
+    """Every query's rows, computed side by side to save time."""
+    every_query = [
+        query
+        for name, query in vars(queries).items()
+        if getattr(query, "__module__", None) == queries.__name__ and name[0] != "_"
+    ]
+    return for_each(spark, every_query, lambda query: query(spark, sample_dir).toArrow())
+
+
 @pytest.fixture
-def beside_input(spark, sample_dir):
-    """Run a query, and put each document's own columns and labels beside its row."""
+def beside_input(results, sample_dir):
+    """A query's rows, with each document's own columns and labels beside them."""
     documents, labels = (
         pd.read_parquet(f"{sample_dir}/{name}.parquet") for name in ("documents", "labels")
     )
 
     def run(query):
-        rows = query(spark, sample_dir).toPandas()
+        rows = results[query].to_pandas()
         assert sorted(rows.doc_id) == sorted(documents.doc_id)
         return rows.merge(documents).merge(labels, how="left")
 
@@ -27,12 +39,12 @@ def beside_input(spark, sample_dir):
 
 
 @pytest.mark.parametrize("query", [queries.benchmark_contamination, queries.similar_documents])
-def test_against_the_sql(spark, sample_dir, query):
-    assert_as_defined(query(spark, sample_dir), query, sample_dir)
+def test_against_the_sql(results, sample_dir, query):
+    assert_as_defined(results[query], query, sample_dir)
 
 
-def test_the_mixture_gives_each_source_its_weight(spark, sample_dir):
-    draws = queries.source_mixture(spark, sample_dir).toPandas()
+def test_the_mixture_gives_each_source_its_weight(results):
+    draws = results[queries.source_mixture].to_pandas()
     sources = draws.groupby("source").agg({"n_tokens": "sum", "weight": "first"})
     assert 0 < draws.exponent[0] < 1
     assert list(sources.n_tokens / draws.n_tokens.sum()) == pytest.approx(list(sources.weight), 0.1)
@@ -42,7 +54,7 @@ def test_personal_data_lists_identifiers_before_terms(beside_input):
     rows = beside_input(queries.personal_data)
     assert rows.n_term.sum() > 0
     for row in rows.itertuples():
-        base = ",".join(f"{kind}:{start}:{end}" for kind, start, end, _ in find_identifiers(row.text))
+        base = ",".join("{}:{}:{}".format(*mention) for mention in find_identifiers(row.text))
         assert row.base_sha256 == sha256(base.encode()).hexdigest()
         assert re.fullmatch(rf"{base}(,term:\d+:\d+){{{row.n_term}}}", row.spans)
 
@@ -59,7 +71,8 @@ def test_languages_are_recognised(beside_input):
 
 
 def test_junk_is_rejected_and_good_documents_are_kept(beside_input):
-    kept = beside_input(queries.quality_verdicts).query("~base_failed").groupby("quality").kept.mean()
+    rows = beside_input(queries.quality_verdicts).query("~base_failed")
+    kept = rows.groupby("quality").kept.mean()
     assert kept[1] > 0.97 and kept[0] < 0.3
 
 

@@ -87,7 +87,7 @@ def test_validators(spark):
 
 def test_only_permitted_headers_are_merged(spark):
     stored = ["Content-Length: 4", "Vary: a", "Vary: b", "Server: one", "Keep-Alive: 5"]
-    sent = ["content-length: 0", "VARY: c,\r\n d", "Connection: close, X-Hop", "X-Hop: 1", "Age: 0:1"]
+    sent = ["content-length: 0", "VARY: c,\r\n d", "Connection: close, Hop", "Hop: 1", "Age: 0:1"]
     found = resolved(spark, [response("r", URL, 1, *stored), revisit("v", URL, 2, *sent)])
     assert [tuple(field) for field in found.first().headers] == [
         ("content-length", "4"),

@@ -58,7 +58,7 @@ def test_long_runs_take_no_quadratic_time(piece):
 
 def test_revealing_terms_against_counting_by_hand(spark, either_way):
     rng = random.Random(2)
-    vocabulary = [stem + "x" * length for stem in ("ab", "abc", "dé字", "ghi") for length in range(40)]
+    vocabulary = [stem + "x" * n for stem in ("ab", "abc", "dé字", "ghi") for n in range(40)]
     entities = [f"p{number}@example.com" for number in range(40)]
     frequencies = [1 / (1 + place % 40) ** 2 for place in range(len(vocabulary))]
     documents = [rng.choices(vocabulary, frequencies, k=12) for _ in range(150)]

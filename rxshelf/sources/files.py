@@ -70,7 +70,7 @@ def join_parts(spark: SparkSession, folder: str, path: str, head: str = "") -> N
     system, target = _locate(spark, path)
     if system.getUri().getScheme() == "file":
         # Hadoop would put a hidden checksum file beside it, which goes stale on any edit.
-        system = system.getRawFileSystem()
+        system = (system.getChildFileSystems() or [system])[0]
     stream = system.create(target, True)
     try:
         stream.write(head.encode())

@@ -29,7 +29,7 @@ _JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"
 
 @dataclass(frozen=True)
 class Contest:
-    """Rows of which one per `key` counts: the lowest by `rank` and then `tie`, all SQL for longs."""
+    """Rows of which one per `key` counts: the lowest by `rank`, then `tie`, all SQL for longs."""
 
     name: str
     columns: str

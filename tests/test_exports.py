@@ -2,9 +2,11 @@
 
 import csv
 import random
+import shutil
 from dataclasses import replace
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import ArithmeticException
 
@@ -15,7 +17,7 @@ from rxshelf.schemas import STORE_SCHEMAS
 from rxshelf.sources.dataset import Dataset
 from rxshelf.sources.report_csv import read_report_csv, write_report_csv
 from rxshelf.sources.store import Store
-from tests.support import NOW, assert_as_defined, day, duck, settings, values
+from tests.support import NOW, assert_as_defined, assert_same_rows, day, duck, settings, values
 
 
 def only_file(folder):
@@ -170,3 +172,22 @@ def test_an_update_commits_whole_publishes_in_place_and_is_not_applied_twice(
     assert [store.read(f"{feed}_quarantine").count() for feed in ("catalog", "offer")] == [1, 1]
     assert records(alerts)[1:] == [["3", "New", "", "North", "4", "10", "6"]]
     assert {path.name for path in tmp_path.iterdir()} == {f"{name}.csv" for name in exports.REPORTS}
+
+
+def test_an_update_equals_the_definitions_of_its_jobs_one_after_another(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    expected = shutil.copytree(awkward_dir, tmp_path / "expected")
+    jobs = ["merge_catalog", "merge_stock", "append_sales", "merge_offers"]
+    for job, (name, schema) in zip(jobs, STORE_SCHEMAS.items()):
+        rows = duck(expected, statement("plans", job))
+        kept = [column for column in schema.names if column in rows.column_names]
+        pq.write_table(rows.select(kept), expected / f"{name}.parquet")
+
+    data = Dataset(spark, awkward_dir)
+    store = data.working_copy(*STORE_SCHEMAS)
+    monkeypatch.setattr(exports, "run_reports", lambda *_: {})
+    update.update_and_publish(data, store, str(tmp_path / "out"), NOW)
+    for name in STORE_SCHEMAS:
+        left = duck(expected, f"FROM {name} ANTI JOIN medicine_removals USING (medicine_id)")
+        assert_same_rows(store.read(name).select(left.column_names), left)

@@ -178,7 +178,7 @@ def test_a_delivery_does_not_hide_stock_that_went_missing(given, either_way):
     )
     feeds = data.read("stock_feed"), data.read("sales_feed")
     found = counts.stock_reconciliation(*feeds, data.inventory, data.medicines, NOW)
-    assert values(found) == [(1, 3, 50, 25, 18, 7, 70)]
+    assert values(found) == [(1, 3, hour(0), 50, 25, 0, 18, 7, 70)]
 
 
 def test_age_bands_include_their_last_day(given):

@@ -79,15 +79,13 @@ def _verdicts(documents: DataFrame, policy: Policy) -> DataFrame:
     texts = documents.select(whole_text())
     in_scope = texts if policy.everywhere else texts.where(F.col("text").rlike(TELLTALE))
     found = per_text(
-        lambda batch: _contexts(batch, policy.window),
+        lambda batch: _contexts(batch, policy),
         "terms array<bigint>, contexts array<struct<entity: string, terms: array<bigint>>>",
         "text",
     )
     read = in_scope.select(F.xxhash64("text").alias("text_hash"), found.alias("found"))
     read = materialize(read.select("text_hash", "found.*"))
     revealing = broadcast_if_small(_revealing_terms(texts, read, policy))
-    if not policy.everywhere:
-        read = read.where(F.size("contexts") > 0)
     held = lookup(read.select("text_hash", F.explode("terms").alias("term")), revealing, "term")
     listed = F.concat_ws(",", F.collect_set(F.col("term").cast("string")))
     return held.groupBy("text_hash").agg(listed.alias("revealing"))
@@ -167,11 +165,13 @@ def _mentions(texts: pa.Array) -> dict[int, list[Mention]]:
     return {row: found for row in rows if (found := find_identifiers(texts[row].as_py()))}
 
 
-def _contexts(texts: pa.Array, window: int) -> pa.Array:
-    """Each text's terms, and for each entity that it mentions the terms around those mentions."""
-    terms, entities, nearby = _Terms(texts), [], []
+def _contexts(texts: pa.Array, policy: Policy) -> pa.Array:
+    """The terms of each text that may be masked, and for each of its entities the terms nearby."""
+    mentioned, window = _mentions(texts), policy.window
+    in_scope = [policy.everywhere or row in mentioned for row in range(len(texts))]
+    terms, entities, nearby = _Terms(pc.if_else(in_scope, texts, "")), [], []
     counts = np.zeros(len(texts), np.int64)
-    for row, mentions in _mentions(texts).items():
+    for row, mentions in mentioned.items():
         starts, _, hashes = terms.of_text(row, mentions)
         places = {}
         for mention in mentions:

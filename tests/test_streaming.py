@@ -248,7 +248,7 @@ def test_a_batch_with_an_old_id_reads_no_more_after_the_history_has_grown_tenfol
     monkeypatch.setattr(Snapshot, "_scan", lambda *call: opened.update(call[2]) or scan(*call))
 
     def sale(number, message_id):
-        when = {"sale_date": day(1 + number // 100).isoformat(), "received_at": hour(number * 0.24)}
+        when = {"sale_date": day(8 + number // 100).isoformat(), "received_at": hour(number * 0.24)}
         return when | {"message_id": message_id, "transaction_id": 10 + number}
 
     def rows_read(messages):
@@ -262,7 +262,7 @@ def test_a_batch_with_an_old_id_reads_no_more_after_the_history_has_grown_tenfol
     rows_read([sale(number, 10 + number) for number in range(100)])
     early = rows_read([sale(5, 1) | {"quantity_sold": 2}])
     rows_read([sale(number, 10 + number) for number in range(100, 1000)])
-    assert rows_read([sale(6, 2) | {"quantity_sold": 2}]) <= early + 1 < 20
+    assert rows_read([sale(6, 2) | {"quantity_sold": 2}]) == early < 20
     assert ingested_sales(store.snapshot()).agg(F.sum("quantity_sold")).first()[0] == 1002
 
 

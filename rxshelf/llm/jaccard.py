@@ -30,7 +30,7 @@ from rxshelf.scratch import materialize
 
 # In shingles: what is indexed together, what a text is compared with at once, and how many of the
 # texts that ask for a block one task takes.
-_CHUNK = 2**18
+_CHUNK = 2**17
 _BLOCK = 2**15
 _REQUESTS = 2**17
 
@@ -99,17 +99,21 @@ class _Join:
         rows = documents.select(F.col("doc_id").cast("long"), whole_text(), _digest())
         rows = rows.where(F.col("doc_id").isNotNull())
         measured = materialize(rows.select("doc_id", "digest", self._measures().alias("measures")))
-        self.members = materialize(_with_representatives(measured))
+        # All that follows is smaller than the texts, and needs no more files than they have.
+        cores = documents.sparkSession.sparkContext.defaultParallelism
+        self._files = max(measured.rdd.getNumPartitions(), cores)
+        self.members = self._saved(_with_representatives(measured))
         originals = self.members.where(F.col("doc_id") == F.col("representative"))
         key = ["doc_id", "digest"]
-        copies = broadcast_if_small(measured.select(key).join(originals, key, "left_anti"))
+        copies = measured.select(key).join(originals, key, "left_anti")
+        copies = broadcast_if_small(copies.coalesce(self._files))
         contested = self._contested(lookup(rows, copies, key, "left_anti"), originals)
-        self._texts = materialize(lookup(rows, contested, key).drop("digest").distinct())
-        self.plans = materialize(plan_probes(self._texts, scheme))
+        self._texts = self._saved(lookup(rows, contested, key).drop("digest").distinct())
+        self.plans = self._saved(plan_probes(self._texts, scheme))
 
     def groups(self) -> DataFrame:
         """The members with their `component_id`."""
-        followers = materialize(self._follow_leaders())
+        followers = self._saved(self._follow_leaders())
         links = followers.dropna().union(self.probe(followers).select("doc_id", "partner"))
         components = connected_components(links).toDF("representative", "component")
         placed = lookup(self.members, components, "representative", "left")
@@ -126,7 +130,7 @@ class _Join:
         leader = F.col("leader")
         team = {"linked": leader.isNotNull(), "centre": F.coalesce(leader, "usual_leader")}
         texts = _in_parts(self.plans.join(followers, "doc_id").withColumns(team), [*team], _BLOCK)
-        texts = materialize(
+        texts = self._saved(
             texts.select(
                 "doc_id",
                 "n_shingles",
@@ -146,9 +150,12 @@ class _Join:
         is_wanted = (F.col("team") > own) | ((F.col("team") == own) & ~own.linked)
         reached = lookup(lookup(asking, teams, "key").where(is_wanted), index, ["key", "team"])
         block = F.xxhash64("team", "part").alias("block")
-        requests = materialize(reached.select(block, "doc_id", "n_shingles").distinct())
+        requests = self._saved(reached.select(block, "doc_id", "n_shingles").distinct())
         return self._verify(requests, texts.select(block, "doc_id", "stands_for"))
 
+    def _saved(self, rows: DataFrame) -> DataFrame:
+        return materialize(rows.coalesce(self._files))
+
     def _measures(self) -> Column:
         scheme = self._scheme
 
@@ -172,19 +179,21 @@ class _Join:
         """The texts that share more subsets than they can spare, each with a `chunk` and `rank`.
 
         The fewer subsets a text has to itself, the nearer it lies to the middle of its group, and
-        the lower its rank. Near copies mostly have the same least shingle, and share a chunk by it.
+        the lower its rank. Near copies mostly have the same least shingle, and share a chunk by it,
+        in parts of a quarter of a chunk, so that a large group is spread evenly.
         """
         n_subsets = originals.agg(F.sum("n_subsets")).first()[0] or 0
         shared = originals.join(count_shared_subsets(texts, n_subsets, self._scheme), "doc_id")
         at_home, as_guest = F.col("at_home"), F.col("as_guest")
         is_short = (at_home > F.col("spare_at_home")) | (as_guest > F.col("spare_as_guest"))
         rank = F.round(1e6 * (1 - (at_home + as_guest) / F.col("n_subsets"))).cast("long")
-        contested = materialize(shared.where(is_short).withColumn("rank", rank))
+        contested = self._saved(shared.where(is_short).withColumn("rank", rank))
         n_shingles = contested.agg(F.sum("n_shingles")).first()[0] or 0
         n_chunks = max(task_count(texts), math.ceil(n_shingles / _CHUNK))
         chunk = F.pmod(F.xxhash64("least_shingle", "part"), F.lit(n_chunks)).alias("chunk")
-        placed = _in_parts(contested, ["least_shingle"], _BLOCK)
-        return broadcast_if_small(placed.select("doc_id", "digest", "rank", chunk))
+        placed = _in_parts(contested, ["least_shingle"], n_shingles // n_chunks // 4 + 1)
+        placed = placed.select("doc_id", "digest", "rank", chunk)
+        return broadcast_if_small(placed.coalesce(self._files))
 
     def _follow_leaders(self) -> DataFrame:
         """Each text's `leader`: the first of its two that it links with, or null."""

@@ -1,7 +1,6 @@
 """Finding benchmark passages in training documents, so that a model is not tested on its input."""
 
 import math
-from collections import defaultdict
 from fractions import Fraction
 
 import numpy as np
@@ -9,22 +8,28 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxshelf.llm.arrays import as_lists, as_structs, bounded_slices, distinct, offsets_of, ranges
-from rxshelf.llm.texts import AT_PUNCTUATION, per_text, split_words, whole_text
+from rxshelf.llm.arrays import as_lists, as_structs, bounded_slices, distinct, ranges, rows_of
+from rxshelf.llm.texts import AT_PUNCTUATION, Words, per_text, split_words, text_digest, whole_text
 from rxshelf.llm.wu_manber import Matcher
 from rxshelf.operators.joins import broadcast_if_small, lookup, measure_bytes
 from rxshelf.operators.selection import union_all
 from rxshelf.scratch import materialize
 
+WINDOW = 13
+MIN_SHARE = 0.05
+
+# The benchmark text that is searched for at once. Its tables take about nine times as much.
+SHARD_BYTES = 2**23
+
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 
 
 def find_contamination(
     documents: DataFrame,
     benchmark: DataFrame,
-    window: int = 13,
-    min_share: float = 0.05,
-    shard_bytes: int = 2**20,
+    window: int = WINDOW,
+    min_share: float = MIN_SHARE,
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """Which words of each (`doc_id`, `text`) repeat a benchmark's (`item_id`, `text`).
 
@@ -42,49 +47,53 @@ def find_contamination(
     listed once however often it is given; one without an id hits words but is not listed. Texts of
     any length are searched whole, and other columns are ignored.
     """
-    if window < 1:
-        raise ValueError("a window has at least one word")
-    items = benchmark.select("item_id", whole_text())
-    shards = math.ceil(measure_bytes(items) / shard_bytes)
-    if shards <= 1:
-        found = _search(documents, items, window).drop("text_hash")
-    else:
-        shard = F.pmod(F.xxhash64("item_id", "text"), F.lit(shards))
-        parts = [items.where(shard == number) for number in range(shards)]
-        found = _combined([materialize(_search(documents, part, window)) for part in parts])
-    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
-    share = Fraction(min_share).limit_denominator()
-    enough = F.col("n_hit") * share.denominator >= F.col("n_words") * share.numerator
-    found = found.withColumn("n_hit", n_hit)
-    return found.withColumn("contaminated", (F.col("n_hit") > 0) & enough)
+    found = _search_all(documents, _shards(benchmark, shard_bytes), window).drop("digest")
+    n_hit = _words_in(F.col("spans"))
+    contaminated = _is_too_much(n_hit, F.col("n_words"), min_share)
+    return found.withColumns({"n_hit": n_hit, "contaminated": contaminated})
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The documents that `find_contamination` clears, with all their columns.
+def drop_contaminated(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    window: int = WINDOW,
+    min_share: float = MIN_SHARE,
+    shard_bytes: int = SHARD_BYTES,
+) -> DataFrame:
+    """The rows that `find_contamination` clears, with all their columns.
 
-    Rows that share a `doc_id`, null included, all go if one of them is contaminated.
+    Each row is judged by its own text, whether its id is null or repeated. With a benchmark of one
+    shard this is a filter on the scan; with more, the contaminated texts are listed first.
     """
-    found = find_contamination(documents, benchmark, **options)
-    flagged = broadcast_if_small(found.where("contaminated").select("doc_id").distinct())
-    return lookup(documents, flagged, "doc_id", "left_anti")
+    shards = _shards(benchmark, shard_bytes)
+    if len(shards) == 1:
+        hits = _hits(shards[0], window)
+        return documents.where(~_is_too_much(_words_in(hits.spans), hits.n_words, min_share))
+    found = _search_all(documents, shards, window)
+    flagged = found.where(_is_too_much(_words_in(found.spans), found.n_words, min_share))
+    digests = broadcast_if_small(flagged.select("digest").distinct())
+    whole_rows = documents.select(text_digest(), F.struct("*").alias("row"))
+    return lookup(whole_rows, digests, "digest", "left_anti").select("row.*")
 
 
 class _WindowSearch:
     """The search for one shard's windows. Equal windows are one pattern with several items."""
 
     def __init__(self, items: pa.Table, window: int):
+        words = split_words(items["text"].combine_chunks(), AT_PUNCTUATION)
+        widths = np.minimum(words.counts, window)
+        n_windows = np.where(widths > 0, words.counts - widths + 1, 0)
+        rows, starts = rows_of(n_windows), ranges(words.offsets[:-1], n_windows)
+        patterns = _number_windows(words, starts, widths[rows])
+        firsts = np.unique(patterns, return_index=True)[1]
+        self._matcher = Matcher(words, starts[firsts], widths[rows[firsts]])
+
         numbered = items["item_id"].combine_chunks().dictionary_encode()
-        owners = defaultdict(set)
-        for number, text in zip(numbered.indices.to_pylist(), items["text"].to_pylist()):
-            words = text.encode().translate(AT_PUNCTUATION).split()
-            for start in range(max(len(words) - window + 1, 1) if words else 0):
-                owners[b" ".join(words[start : start + window])].add(number)
-        listed = [numbers - {None} for numbers in owners.values()]
+        owners = numbered.indices.fill_null(-1).to_numpy()[rows]
+        pairs = distinct((patterns << 32 | owners)[owners >= 0])
+        offsets = np.searchsorted(pairs >> 32, np.arange(len(firsts) + 1))
         self._item_ids = numbered.dictionary
-        self._items = np.array([number for numbers in listed for number in numbers], np.int64)
-        self._item_counts = np.array([len(numbers) for numbers in listed], np.int64)
-        self._item_starts = offsets_of(self._item_counts)
-        self._matcher = Matcher(split_words(pa.array(list(owners), pa.binary()), AT_PUNCTUATION))
+        self._items, self._item_offsets = pairs.astype(np.int32), offsets.astype(np.int32)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         words = split_words(texts, AT_PUNCTUATION)
@@ -104,14 +113,25 @@ class _WindowSearch:
         )
 
     def _items_behind(self, rows: np.ndarray, patterns: np.ndarray, n_rows: int) -> pa.Array:
-        counts, pairs = self._item_counts[patterns], np.empty(0, np.int64)
+        firsts, pairs = self._item_offsets[patterns], np.empty(0, np.int64)
+        counts = self._item_offsets[patterns + 1] - firsts
         for part in bounded_slices(counts, 2**20):
-            items = self._items[ranges(self._item_starts[patterns[part]], counts[part])]
+            items = self._items[ranges(firsts[part], counts[part])]
             pairs = distinct(np.append(pairs, np.repeat(rows[part], counts[part]) << 32 | items))
         offsets = np.searchsorted(pairs >> 32, np.arange(n_rows + 1))
         return as_lists(self._item_ids.take(pairs & 0xFFFFFFFF), offsets)
 
 
+def _number_windows(words: Words, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A number from 0 for each window, shared by exactly those that are spelled alike."""
+    word_numbers = words.spellings().dictionary_encode().indices.to_numpy()
+    numbers = lengths.astype(np.int64)
+    for place in range(lengths.max(initial=0)):
+        extended = numbers << 32 | word_numbers[starts + np.minimum(place, lengths - 1)]
+        numbers = pa.array(extended).dictionary_encode().indices.to_numpy().astype(np.int64)
+    return numbers
+
+
 def _covered_runs(depth_changes: np.ndarray, places: np.ndarray) -> pa.Array:
     edges = np.flatnonzero(np.diff(np.cumsum(depth_changes) > 0, prepend=False))
     offsets = np.searchsorted(edges[::2], places)
@@ -119,26 +139,47 @@ def _covered_runs(depth_changes: np.ndarray, places: np.ndarray) -> pa.Array:
     return as_lists(as_structs(start=edges[::2] - origins, end=edges[1::2] - origins), offsets)
 
 
-def _search(documents: DataFrame, items: DataFrame, window: int) -> DataFrame:
+def _shards(benchmark: DataFrame, shard_bytes: int) -> list[DataFrame]:
+    items = benchmark.select("item_id", whole_text()).distinct()
+    n_shards = max(math.ceil(measure_bytes(items) / shard_bytes), 1)
+    shard = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards))
+    return [items.where(shard == number) for number in range(n_shards)]
+
+
+def _hits(items: DataFrame, window: int) -> Column:
+    """A struct of a text's `n_words`, and the `spans` and `item_ids` that one shard hits."""
+    if window < 1:
+        raise ValueError("a window has at least one word")
     id_type = dict(items.dtypes)["item_id"]
     result_type = f"n_words bigint, spans {_SPANS}, item_ids array<{id_type}>"
-    found = per_text(_WindowSearch(items.toArrow(), window), result_type, "text")
-    text_hash = F.xxhash64("text").alias("text_hash")
-    searched = documents.select("doc_id", text_hash, found.alias("hits"))
-    item_ids = F.sort_array("hits.item_ids").alias("item_ids")
-    return searched.select("doc_id", "text_hash", "hits.n_words", "hits.spans", item_ids)
-
-
-def _combined(shards: list[DataFrame]) -> DataFrame:
-    """Each document's findings over all shards, in as many rows as the document had."""
-    per_document = union_all(shards).groupBy("doc_id", "text_hash", "n_words")
-    merged = per_document.agg(
-        _joined_spans(F.flatten(F.collect_set("spans"))).alias("spans"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
-        (F.count("*") / len(shards)).cast("long").alias("rows"),
-    )
-    repeated = merged.withColumn("rows", F.explode(F.sequence(F.lit(1), "rows")))
-    return repeated.drop("text_hash", "rows")
+    return per_text(_WindowSearch(items.toArrow(), window), result_type, "text")
+
+
+def _search_all(documents: DataFrame, shards: list[DataFrame], window: int) -> DataFrame:
+    """Each row's hits over all shards. For all but the first, only the texts hit are written."""
+
+    def search(items: DataFrame) -> DataFrame:
+        searched = documents.select("doc_id", text_digest(), _hits(items, window).alias("hits"))
+        return searched.select("doc_id", "digest", "hits.*")
+
+    found, spans, item_ids = search(shards[0]), F.col("spans"), F.col("item_ids")
+    if len(shards) > 1:
+        hit = [materialize(search(items).where(F.size("spans") > 0)) for items in shards[1:]]
+        more = F.collect_set(F.struct("spans", "item_ids")).alias("more")
+        found = lookup(found, union_all(hit).groupBy("digest").agg(more), "digest", "left")
+        all_spans = F.concat(spans, F.flatten("more.spans"))
+        spans = F.coalesce(_joined_spans(all_spans), spans)
+        item_ids = F.coalesce(F.array_union(item_ids, F.flatten("more.item_ids")), item_ids)
+    return found.withColumns({"spans": spans, "item_ids": F.sort_array(item_ids)}).drop("more")
+
+
+def _words_in(spans: Column) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
+
+
+def _is_too_much(n_hit: Column, n_words: Column, min_share: float) -> Column:
+    share = Fraction(min_share).limit_denominator()
+    return (n_hit > 0) & (n_hit * share.denominator >= n_words * share.numerator)
 
 
 def _joined_spans(spans: Column) -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from rxshelf.llm.arrays import as_structs, offsets_of, row_sums
 from rxshelf.llm.segment_index import count_shared_subsets, plan_probes
 from rxshelf.llm.segments import Partitioning
-from rxshelf.llm.texts import per_text, whole_text
+from rxshelf.llm.texts import per_text, text_digest, whole_text
 from rxshelf.operators.components import connected_components
 from rxshelf.operators.joins import broadcast_if_small, lookup
 from rxshelf.operators.ordered import task_count
@@ -85,7 +85,7 @@ def drop_similar(documents: DataFrame, shingle_words: int = 5, threshold: float
     is_first, is_repeated = F.col("doc_id") == F.col("component_id"), F.col("n_rows") > 1
     not_simply_kept = broadcast_if_small(groups.where(~is_first | is_repeated).select("doc_id"))
     repeated = broadcast_if_small(groups.where(is_first & is_repeated).select("doc_id", "digest"))
-    whole_rows = documents.select("doc_id", _digest(), F.struct("*").alias("row"))
+    whole_rows = documents.select("doc_id", text_digest(), F.struct("*").alias("row"))
     one_each = lookup(whole_rows, repeated, ["doc_id", "digest"], "left_semi").groupBy("doc_id")
     chosen = one_each.agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*")
     return lookup(documents, not_simply_kept, "doc_id", "left_anti").union(chosen)
@@ -96,7 +96,7 @@ class _Join:
 
     def __init__(self, documents: DataFrame, scheme: Partitioning):
         self._scheme = scheme
-        rows = documents.select(F.col("doc_id").cast("long"), whole_text(), _digest())
+        rows = documents.select(F.col("doc_id").cast("long"), whole_text(), text_digest())
         rows = rows.where(F.col("doc_id").isNotNull())
         measured = materialize(rows.select("doc_id", "digest", self._measures().alias("measures")))
         # All that follows is smaller than the texts, and needs no more files than they have.
@@ -249,10 +249,6 @@ def _links(rows: pa.Table, scheme: Partitioning) -> pa.Table:
     return pa.table(list(np.hstack(found)), ["doc_id", "partner", "intersection", "union"])
 
 
-def _digest() -> Column:
-    return F.unhex(F.sha2(whole_text(), 256)).alias("digest")
-
-
 def _with_representatives(measured: DataFrame) -> DataFrame:
     """One row per id, with the smallest id that has the same text, if that text has words."""
     text = F.max(F.struct("measures.n_shingles", "digest", "measures")).alias("text")

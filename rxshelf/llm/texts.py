@@ -48,6 +48,11 @@ def whole_text(text: ColumnOrName = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit("")).alias("text")
 
 
+def text_digest() -> Column:
+    """The SHA-256 of a row's whole `text`, to stand for it in joins."""
+    return F.unhex(F.sha2(whole_text(), 256)).alias("digest")
+
+
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Runs of rows with about SLICE_BYTES of text. No text is ever cut."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES

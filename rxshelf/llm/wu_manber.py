@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from rxshelf.llm.arrays import bounded_slices, mix, offsets_of, ranges
+from rxshelf.llm.arrays import bounded_slices, mix, ranges
 from rxshelf.llm.texts import Words
 
 # One cursor per so many words, all stepping together, makes the skipping loop a numpy loop.
@@ -28,26 +28,26 @@ class Sequence(NamedTuple):
 
 
 class _Tables(NamedTuple):
-    """Shifts and buckets for the patterns whose last `span` words they were built from."""
+    """Shifts from the last `span` words of some patterns, which are sorted into suffix buckets."""
 
     span: int
     block: int
     shifts: np.ndarray
-    bucket_offsets: np.ndarray
-    bucket_patterns: np.ndarray
+    suffixes: np.ndarray
+    patterns: np.ndarray
 
 
 class Matcher:
-    """Finds every occurrence of some patterns, each of one or more words.
+    """Finds every occurrence of some patterns, given as `starts` and `lengths` among `words`.
 
+    Patterns may overlap, so the sliding windows of a text take no more words than the text.
     The shortest pattern limits every jump, so patterns get tables by the power of two of their
     length: a one-word pattern does not slow the search for the long ones.
     """
 
-    def __init__(self, patterns: Words):
-        self.lengths = patterns.counts
-        self._starts = patterns.offsets[:-1]
-        self._words = Sequence(patterns.hashes(), patterns.spellings())
+    def __init__(self, words: Words, starts: np.ndarray, lengths: np.ndarray):
+        self.lengths, self._starts = lengths.astype(np.int32), starts.astype(np.int32)
+        self._words = Sequence(words.hashes(), words.spellings())
         scales = np.frexp(self.lengths)[1]
         self._tables = [self._build(np.flatnonzero(scales == scale)) for scale in np.unique(scales)]
 
@@ -57,11 +57,11 @@ class Matcher:
         for tables in self._tables:
             stops = _stops(words.hashes, tables)
             buckets = _block_keys(words.hashes, stops, tables.block, len(tables.shifts))
-            firsts = tables.bucket_offsets[buckets]
-            sizes = tables.bucket_offsets[buckets + 1] - firsts
+            firsts = np.searchsorted(tables.suffixes, buckets)
+            sizes = np.searchsorted(tables.suffixes, buckets, "right") - firsts
             text_starts = texts.offsets[np.searchsorted(texts.offsets, stops, "right") - 1]
             for part in bounded_slices(sizes, _COMPARISONS_AT_ONCE):
-                patterns = tables.bucket_patterns[ranges(firsts[part], sizes[part])]
+                patterns = tables.patterns[ranges(firsts[part], sizes[part])]
                 starts = np.repeat(stops[part] + 1, sizes[part]) - self.lengths[patterns]
                 in_one_text = starts >= np.repeat(text_starts[part], sizes[part])
                 yield self._confirm(words, starts[in_one_text], patterns[in_one_text])
@@ -70,14 +70,14 @@ class Matcher:
         span = int(self.lengths[patterns].min())
         block = min(3, (span + 1) // 2)
         longest_jump = min(span - block + 1, 255)
-        size = 2 ** int(np.clip((8 * len(patterns)).bit_length(), 12, 22))
+        size = 2 ** int(np.clip((8 * len(patterns)).bit_length(), 12, 28))
         last_words = self._starts[patterns] + self.lengths[patterns] - 1
         shifts = np.full(size, longest_jump, np.uint8)
         for shift in reversed(range(longest_jump)):
             shifts[_block_keys(self._words.hashes, last_words - shift, block, size)] = shift
         suffixes = _block_keys(self._words.hashes, last_words, block, size)
-        offsets = offsets_of(np.bincount(suffixes, minlength=size)).astype(np.int32)
-        return _Tables(span, block, shifts, offsets, patterns[np.argsort(suffixes)])
+        order = np.argsort(suffixes)
+        return _Tables(span, block, shifts, suffixes[order], patterns[order].astype(np.int32))
 
     def _confirm(
         self, words: Sequence, starts: np.ndarray, patterns: np.ndarray

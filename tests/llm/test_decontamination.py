@@ -1,11 +1,12 @@
 """The multi-pattern search against trying every window at every word."""
 
+import pickle
 import random
 
 import pyarrow as pa
 import pytest
 
-from rxshelf.llm import wu_manber
+from rxshelf.llm import decontamination, wu_manber
 from rxshelf.llm.decontamination import drop_contaminated, find_contamination
 from rxshelf.llm.texts import AT_PUNCTUATION, Words, split_words
 from tests.llm.support import documents_of, prose, with_clashes, words_of
@@ -18,6 +19,11 @@ def benchmark_of(spark, items):
     return spark.createDataFrame(items, "item_id long, text string").coalesce(2)
 
 
+def matcher_of(patterns):
+    words = split_words(pa.array(patterns), AT_PUNCTUATION)
+    return wu_manber.Matcher(words, words.offsets[:-1], words.counts)
+
+
 def brute_force(text, items, window):
     words, hit, found = words_of(text, WORD), set(), set()
     for item_id, item in items:
@@ -58,10 +64,40 @@ def test_a_twentieth_of_the_words_is_just_enough(spark):
     assert sorted(values(drop_contaminated(documents, benchmark), "doc_id")) == [2, 3, 4]
 
 
+@pytest.mark.parametrize("shard_bytes", [2**20, 40], ids=["one shard", "several shards"])
+def test_rows_that_share_an_id_are_judged_apart(spark, shard_bytes):
+    clean = [(1, "clean"), (None, "clean"), (2, None), (3, "one " + "x " * 39)]
+    contaminated = [(1, "one"), (None, "two"), (4, "one two three " + "x " * 57)]
+    documents = with_clashes(documents_of(spark, clean + contaminated))
+    benchmark = benchmark_of(spark, [(1, "one"), (2, "two"), (3, "three")])
+    kept = drop_contaminated(documents, benchmark, shard_bytes=shard_bytes)
+    assert kept.dtypes == documents.dtypes
+    assert_same_rows(kept.select("doc_id", "text"), clean)
+
+
+def test_dropping_searches_each_text_once_and_moves_none(spark):
+    documents = spark.range(3).selectExpr("id AS doc_id", "string(id) AS text")
+    kept = drop_contaminated(documents, benchmark_of(spark, [(1, "1")]))
+    plan = physical_plan(kept)
+    assert plan.count("over_slices(") == 1 and "Exchange" not in plan
+    assert sorted(values(kept, "doc_id")) == [0, 2]
+
+
+def test_the_tables_of_a_large_benchmark_stay_near_its_size():
+    rng = random.Random(3)
+    instruction = prose(rng, 13)
+    texts = [f"{instruction} {prose(rng, 200)}" for _ in range(2000)]
+    items = pa.table({"item_id": range(len(texts)), "text": texts})
+    search = decontamination._WindowSearch(items, 13)
+    assert len(pickle.dumps(search)) < 10 * items.nbytes
+    shared, own = search(pa.array([instruction, texts[1234][-400:]])).field("item_ids").to_pylist()
+    assert (shared, own) == (list(range(2000)), [1234])
+
+
 def test_the_shift_table_skips_most_words(monkeypatch):
     rng, looked_at, keys = random.Random(2), [], wu_manber._block_keys
-    patterns = pa.array([prose(rng, 13) for _ in range(50)])
-    matcher = wu_manber.Matcher(split_words(patterns, AT_PUNCTUATION))
+    patterns = [prose(rng, 13) for _ in range(50)]
+    matcher = matcher_of(patterns)
     monkeypatch.setattr(wu_manber, "_block_keys", lambda *a: looked_at.extend(a[1]) or keys(*a))
     text = f"{prose(rng, 10_000)} {patterns[7]} {prose(rng, 10_000)}"
     [(starts, numbers)] = matcher.find(split_words(pa.array([text]), AT_PUNCTUATION))
@@ -72,7 +108,7 @@ def test_the_shift_table_skips_most_words(monkeypatch):
 def test_spelling_decides_even_if_all_hashes_clash(monkeypatch):
     hashes = Words.hashes
     monkeypatch.setattr(Words, "hashes", lambda words: hashes(words) * 0)
-    matcher = wu_manber.Matcher(split_words(pa.array(["a b", "b c"]), AT_PUNCTUATION))
+    matcher = matcher_of(["a b", "b c"])
     [(starts, numbers)] = matcher.find(split_words(pa.array(["a c b c"]), AT_PUNCTUATION))
     assert (list(starts), list(numbers)) == ([2], [1])
 

@@ -45,7 +45,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more repeats the benchmark.
 
-    Null and empty texts stay. Rows that share an id, null included, go together.
+    Each row is judged by its own whole text, whatever its id. Null and empty texts stay.
     """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rxshelf.functions import ColumnOrName
-from rxshelf.llm.arrays import as_lists, as_structs, distinct, row_sums, rows_of
+from rxshelf.llm.arrays import as_lists, as_structs, distinct, row_sums
 from rxshelf.llm.texts import code_points, per_task, per_text, whole_text
 from rxshelf.operators.joins import broadcast_if_small, lookup
 from rxshelf.scratch import scratch_dir
@@ -28,6 +29,9 @@ _HASH_BITS = 22
 _BUCKETS = 2**_HASH_BITS
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 
+# The leading bits of a bucket that rule most n-grams out, in a table that fits the CPU's cache.
+_SIEVE_BITS = 18
+
 # White space and sentence punctuation end a word. Other symbols may be standing in for letters.
 _IN_WORD = np.array([chr(code) not in string.whitespace + '.,;:?!"()' for code in range(129)])
 
@@ -50,11 +54,12 @@ class NgramFeatures:
 
     def held_by(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of the features that each text has, and their offsets."""
-        wanted = np.zeros(_BUCKETS, bool)
-        wanted[self.buckets] = True
-        rows, buckets = _held_ngrams(texts, self.sizes, wanted)
-        offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
-        return np.searchsorted(self.buckets, buckets), offsets
+        sieve = np.zeros(2**_SIEVE_BITS, bool)
+        sieve[self.buckets >> (_HASH_BITS - _SIEVE_BITS)] = True
+        rows, buckets = _held_ngrams(texts, self.sizes, sieve)
+        features = pc.index_in(buckets, pa.array(self.buckets))
+        offsets = np.searchsorted(rows[np.asarray(features.is_valid())], np.arange(len(texts) + 1))
+        return features.drop_null().to_numpy(), offsets
 
     def as_vectors(self, texts: pa.Array) -> pa.Array:
         """The scaled features, laid out as Spark ML stores a sparse vector."""
@@ -62,7 +67,7 @@ class NgramFeatures:
         return as_structs(
             type=np.zeros(len(texts), np.int8),
             size=np.full(len(texts), len(self.buckets), np.int32),
-            indices=as_lists(features.astype(np.int32), offsets),
+            indices=as_lists(features, offsets),
             values=as_lists(self.ratios[features], offsets),
         )
 
@@ -143,12 +148,15 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
 
 
 def _held_ngrams(
-    texts: pa.Array, sizes: Sequence[int], wanted: np.ndarray | None = None
+    texts: pa.Array, sizes: Sequence[int], sieve: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The different (row, bucket) pairs of the texts' n-grams, of all buckets or `wanted` ones."""
+    """The different (row, bucket) pairs of the texts' n-grams, or of those a `sieve` passes."""
     characters, lengths = code_points(texts)
     in_word = _IN_WORD.take(characters, mode="clip")
-    characters, rows = characters * in_word + np.uint32(1), rows_of(lengths)
+    characters = characters * in_word + np.uint32(1)
+    # The pairs of up to 1,023 texts fit 32 bits, which sort twice as fast.
+    pair_type = np.min_scalar_type(len(texts) * _BUCKETS + _BUCKETS - 1)
+    rows = np.repeat(np.arange(len(texts), dtype=pair_type) << _HASH_BITS, lengths)
     rolling, unbroken = np.zeros(len(rows) + 1, np.uint32), np.ones(len(rows) - 1, bool)
     pairs = []
     for size in range(1, max(sizes) + 1):
@@ -157,9 +165,9 @@ def _held_ngrams(
         if size > 2:
             unbroken = unbroken[:-1] & in_word[size - 2 : -1]
         if size in sizes:
-            buckets = rolling >> np.uint32(32 - _HASH_BITS)
-            kept = np.flatnonzero(unbroken if wanted is None else unbroken & wanted.take(buckets))
-            pairs.append(rows[kept] << _HASH_BITS | buckets[kept])
+            passes = True if sieve is None else sieve.take(rolling >> (32 - _SIEVE_BITS))
+            kept = np.flatnonzero(unbroken & passes)
+            pairs.append(rows.take(kept) | rolling.take(kept) >> (32 - _HASH_BITS))
     pairs = distinct(np.concatenate(pairs))
     return pairs >> _HASH_BITS, pairs & (_BUCKETS - 1)
 
@@ -180,6 +188,8 @@ def _telling_ngrams(
         yield pa.record_batch({"bucket": seen, "clean": clean[seen], "toxic": toxic[seen]})
 
     partial = per_task(examples, count, "bucket bigint, clean float, toxic float")
+    # A task names each bucket once, so aggregating before the shuffle would only fill its memory.
+    partial = partial.repartition("bucket")
     toxic, clean = F.round(F.sum("toxic")), F.round(F.sum("clean"))
     n_texts = n_toxic + n_clean
 

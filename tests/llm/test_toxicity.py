@@ -3,6 +3,7 @@
 import math
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -53,6 +54,19 @@ def test_ngrams_lie_within_one_word_of_one_text():
     assert list(rows) == [0] * 4 + [2] * 9
 
 
+@pytest.mark.parametrize("n_texts", [1023, 1024, 1025])
+def test_exactly_the_features_among_a_texts_ngrams_are_found(n_texts):
+    rng, sizes = random.Random(2), [3, 5]
+    texts = [prose(rng, 5) for _ in range(n_texts)]
+    held = [set(toxicity._held_ngrams(pa.array([text]), sizes)[1].tolist()) for text in texts]
+    # A feature next to a text's own bucket lets that one through the sieve too.
+    buckets = np.unique([bucket | 1 for ngrams in held for bucket in ngrams])
+    features = toxicity.NgramFeatures(sizes, buckets, np.ones(len(buckets)))
+    numbers, offsets = features.held_by(pa.array(texts))
+    found = [set(own) for own in np.split(buckets[numbers], offsets[1:-1])]
+    assert found == [{bucket for bucket in ngrams if bucket % 2} for ngrams in held]
+
+
 def test_odd_rows_are_scored_whole(spark, odd_documents, model):
     new_form = with_clashes(documents_of(spark, [(7, f"{LONG_TEXT} ZORGWITS!")]))
     assert_same_rows(drop_toxic(odd_documents.union(new_form), model), odd_documents)

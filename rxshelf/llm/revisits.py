@@ -45,21 +45,27 @@ PAYLOAD_FIELDS = (
 _TRACKING = r"(?i)^(utm_[^=]*|fbclid|gclid)(=|$)|^$"
 _URL = r"(?s)^([A-Za-z][A-Za-z0-9+.-]*://)(?:[^/?#]*@)?([^/?#]*)([^?#]*)\??([^#]*)"
 
+# An escaped byte, characters that a URL cannot hold, and those that never need escaping.
+_ESCAPE = "%[0-9A-Fa-f]{2}"
+_UNSAFE = r"[^\x21-\x7E]+"
+_UNRESERVED = "[A-Za-z0-9._~-]"
+
 
 def canonical_url(url: ColumnOrName) -> Column:
     """One spelling for addresses of the same resource; null for what is no absolute URL.
 
     Scheme and host are lower-cased. Enclosing angle brackets, credentials, a default port, the
-    fragment and tracking parameters go. An empty path is `/`, and the parameters are sorted.
+    fragment and tracking parameters go. An empty path is `/`, and the parameters are sorted. As in
+    RFC 3986, section 6.2.2, escapes get one form and the segments `.` and `..` are resolved.
     """
 
     def spelled(bare: Column) -> Column:
         scheme, host, path, query = (F.regexp_extract(bare, _URL, group) for group in range(1, 5))
         origin = F.lower(F.concat(scheme, host))
         origin = F.regexp_replace(origin, r"^(http://.*):80$|^(https://.*):443$", "$1$2")
-        kept = F.filter(F.split(query, "&"), lambda parameter: ~parameter.rlike(_TRACKING))
+        kept = F.filter(F.split(let(query, _evenly_escaped), "&"), lambda it: ~it.rlike(_TRACKING))
         query = F.nullif(F.array_join(F.sort_array(kept), "&"), F.lit(""))
-        located = F.concat(origin, F.when(path == "", "/").otherwise(path))
+        located = F.concat(origin, let(let(path, _evenly_escaped), _without_dot_segments))
         return F.when(host != "", F.concat_ws("?", located, query))
 
     return let(F.btrim(url, F.lit("<> ")), spelled)
@@ -145,6 +151,38 @@ def header_fields(head: ColumnOrName) -> Column:
     )
 
 
+def _evenly_escaped(part: Column) -> Column:
+    """Needless escapes undone, the others in capitals, and unsafe characters escaped as UTF-8."""
+
+    def respelled(piece: Column) -> Column:
+        meant = F.char(F.conv(piece.substr(2, 2), 16, 10).cast("int"))
+        escape = F.when(meant.rlike(_UNRESERVED), meant).otherwise(F.upper(piece))
+        return (
+            F.when(piece.rlike(_ESCAPE), escape)
+            .when(piece.rlike(_UNSAFE), F.regexp_replace(F.hex(piece), "..", "%$0"))
+            .otherwise(piece)
+        )
+
+    pieces = F.regexp_extract_all(part, F.lit(f"{_ESCAPE}|{_UNSAFE}|{_UNRESERVED}+|."), 0)
+    evened = F.array_join(F.transform(pieces, respelled), "")
+    return F.when(part.rlike(f"{_ESCAPE}|{_UNSAFE}"), evened).otherwise(part)
+
+
+def _without_dot_segments(path: Column) -> Column:
+    """The path from the root, above which `..` cannot lead."""
+
+    def step(kept: Column, segment: Column) -> Column:
+        return (
+            F.when(segment == ".", kept)
+            .when(segment == "..", F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1))))
+            .otherwise(F.array_append(kept, segment))
+        )
+
+    segments = F.split(F.regexp_replace(path, r"/\.\.?$", "$0/"), "/")
+    resolved = F.array_join(F.aggregate(segments, F.array().cast("array<string>"), step), "/")
+    return F.when(path == "", "/").when(path.contains("/."), resolved).otherwise(path)
+
+
 def _referred_to(stored: DataFrame, matched: DataFrame) -> DataFrame:
     """Leave most other responses behind before the shuffle. Hashes make the keys small."""
     hashed = F.xxhash64("response").alias("hashed")

@@ -1,6 +1,8 @@
 """Revisit resolution on records that are made up for the tests."""
 
 import random
+from itertools import product
+from urllib.parse import urljoin
 
 from pyspark.sql import functions as F
 
@@ -35,6 +37,9 @@ def test_canonical_urls(spark):
         "<HTTP://User@Example.COM:80#top>": "http://example.com/",
         "https://example.com:443/A?b=2&utm_source=x&a=1": "https://example.com/A?a=1&b=2",
         "https://example.com:80/a/?utm_medium=y": "https://example.com:80/a/",
+        "http://example.com/%7e%41/a%2fb/100%?%62=%3d": "http://example.com/~A/a%2Fb/100%?b=%3D",
+        "http://example.com/é 😀/%c3%a9": "http://example.com/%C3%A9%20%F0%9F%98%80/%C3%A9",
+        "http://example.com/a//b/%2E%2e/%2541?up=/../": "http://example.com/a//%2541?up=/../",
         "example.com/a": None,
         None: None,
     }
@@ -42,6 +47,13 @@ def test_canonical_urls(spark):
     assert dict(values(urls.select("url", canonical_url("url")))) == spellings
 
 
+def test_dot_segments_resolve_as_in_the_standard_library(spark):
+    paths = ["/" + "/".join(parts) for parts in product(["a", ".", "..", ".b", "..."], repeat=3)]
+    urls = spark.createDataFrame([(URL[:-1] + path,) for path in paths], "url string")
+    found = values(urls.select(canonical_url("url").alias("url")), "url")
+    assert found == [urljoin(URL, path) for path in paths]
+
+
 def test_the_as_of_join_against_a_plain_search(spark, either_way):
     rng = random.Random(1)
     crawls = [

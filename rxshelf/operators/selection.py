@@ -67,6 +67,16 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _one_per_key(rows, keys, order, F.max)
 
 
+def unbeaten(cheapest: DataFrame, keys: Sequence[str], days: str, cost: str) -> DataFrame:
+    """Of each key's cheapest row per number of `days`, those that `cost` less than all faster ones.
+
+    Reduced like that, a key has one row per day, however many it had before.
+    """
+    faster = Window.partitionBy(*keys).orderBy(days).rowsBetween(Window.unboundedPreceding, -1)
+    is_unbeaten = F.coalesce(F.col(cost) < F.min(cost).over(faster), F.lit(True))
+    return cheapest.withColumn("_unbeaten", is_unbeaten).where("_unbeaten").drop("_unbeaten")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that one lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -7,7 +7,7 @@ from rxshelf.demand.totals import named_top_sellers
 from rxshelf.operators.history import version_history
 from rxshelf.operators.joins import lookup
 from rxshelf.operators.ordered import with_ranks
-from rxshelf.operators.selection import last_per_key
+from rxshelf.operators.selection import last_per_key, unbeaten
 from rxshelf.quality.feeds import valid_quotes
 
 OFFER_PAIR = ["supplier_name", "medicine_id"]
@@ -41,24 +41,13 @@ def supplier_cost_ranking(
     )
 
 
-def unbeaten(cheapest: DataFrame) -> DataFrame:
-    """Of each medicine's cheapest offer per lead time, those that cost less than all faster ones.
-
-    Reduced like that, a medicine has one row per day of lead time, however many offers it has.
-    """
-    by_speed = Window.partitionBy("medicine_id").orderBy("lead_time_days")
-    faster_cost = F.min("unit_cost").over(by_speed.rowsBetween(Window.unboundedPreceding, -1))
-    is_unbeaten = F.coalesce(F.col("unit_cost") < faster_cost, F.lit(True))
-    return cheapest.withColumn("is_unbeaten", is_unbeaten).where("is_unbeaten").drop("is_unbeaten")
-
-
 def supplier_tradeoff_offers(suppliers: DataFrame) -> DataFrame:
     """The offers that none beats on both cost and speed, each set against the cheapest."""
     cheapest = suppliers.groupBy("medicine_id", "lead_time_days").agg(
         F.min("unit_cost").alias("unit_cost")
     )
     medicine = Window.partitionBy("medicine_id")
-    priced = unbeaten(cheapest).withColumns(
+    priced = unbeaten(cheapest, ["medicine_id"], *OFFER_TERMS).withColumns(
         {
             "extra_cost": F.col("unit_cost") - F.min("unit_cost").over(medicine),
             "days_saved": F.max("lead_time_days").over(medicine) - F.col("lead_time_days"),

@@ -10,6 +10,7 @@ _PACKAGES = (
     "stock",
     "demand",
     "procurement",
+    "logistics",
     "catalog",
     "quality",
     "models",

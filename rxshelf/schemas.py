@@ -117,6 +117,21 @@ MEDICINE_REMOVALS = (
     StructType().add("medicine_id", LongType()).add("requested_at", TimestampType(), nullable=False)
 )
 
+SALE_WAREHOUSES = (
+    StructType()
+    .add("transaction_id", LongType(), nullable=False)
+    .add("warehouse_location", StringType(), nullable=False)
+)
+
+FREIGHT_RATES = (
+    StructType()
+    .add("rate_id", LongType(), nullable=False)
+    .add("from_warehouse", StringType(), nullable=False)
+    .add("to_warehouse", StringType(), nullable=False)
+    .add("transit_days", LongType(), nullable=False)
+    .add("freight_per_unit", DoubleType(), nullable=False)
+)
+
 STORE_SCHEMAS = {
     "medicines": MEDICINES,
     "inventory": INVENTORY,
@@ -131,6 +146,8 @@ INPUT_SCHEMAS = {
     "stock_feed": STOCK_FEED,
     "offer_feed": OFFER_FEED,
     "medicine_removals": MEDICINE_REMOVALS,
+    "sale_warehouses": SALE_WAREHOUSES,
+    "freight_rates": FREIGHT_RATES,
 }
 
 # The tables whose rows each refer to a catalog medicine.

@@ -74,7 +74,7 @@ _BULK_ORDERS = [
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
-    """The rows of all ten tables."""
+    """The rows of all twelve tables."""
     maker = _Maker(seed)
     removed = [None, 999, *maker.medicine_ids[:9:3]]
     return {
@@ -91,6 +91,11 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "stock_feed": maker.feed(maker.count, "counted_at", 400),
         "offer_feed": maker.feed(maker.quote, "quoted_at", 240),
         "medicine_removals": [{"medicine_id": key} for key in removed * 2],
+        "sale_warehouses": [
+            {"transaction_id": _wide(n), "warehouse_location": maker.hot_or_any(_WAREHOUSES)}
+            for n in range(50, 2450)
+        ],
+        "freight_rates": [maker.rate() | {"rate_id": _wide(n)} for n in range(70)],
     }
 
 
@@ -148,6 +153,14 @@ class _Maker(random.Random):
             "unit_cost": self.choice([0.0, 0.125, 1.005, 4.0, 4.0, 6.5, 20.0, 3e7]),
         }
 
+    def rate(self) -> dict:
+        return {
+            "from_warehouse": self.hot_or_any(_WAREHOUSES[:-1]),
+            "to_warehouse": self.choice(_WAREHOUSES),
+            "transit_days": self.choice([0, 1, 2, 3, 3, 14, 400]),
+            "freight_per_unit": self.choice([0.0, 0.1, 0.125, 0.7, 0.8, 2.0, 4.0, 3e7]),
+        }
+
     def catalog_change(self) -> dict:
         fields = self.medicine() | {"is_discontinued": self.choice(_FLAG_TEXTS)}
         del fields["price_inr"]

@@ -81,7 +81,7 @@ def arrow_table(name: str, rows: list[dict]) -> pa.Table:
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
-    """Write an input folder with all ten tables."""
+    """Write an input folder with all twelve tables."""
     assert set(tables) <= set(SCHEMAS)
     for name in SCHEMAS:
         pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")

@@ -28,7 +28,8 @@ def top_fast_movers(
         .agg(F.sum("quantity_sold").alias("total_sold"), F.count("*").alias("n_transactions"))
     )
     order = [F.desc("total_sold"), "medicine_id"]
-    return top_joined(recent, medicines, "medicine_id", limit, *order).select(
+    names = medicines.select("medicine_id", "name", "manufacturer_name")
+    return top_joined(recent, names, "medicine_id", limit, *order).select(
         "medicine_id", "name", "manufacturer_name", "total_sold", "n_transactions"
     )
 

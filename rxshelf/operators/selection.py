@@ -24,14 +24,15 @@ def top_joined(
 ) -> DataFrame:
     """`top` of the rows joined to their `facts`, in an order of the rows' own that has no ties.
 
-    The few best rows are tried first, in a broadcast, so that neither table is shuffled. All rows
-    are joined only if too few of those find their facts. Computes those few now.
+    The few best rows are tried first, in a broadcast, so that each table is read once and neither
+    is shuffled. All rows are joined only if too few of those find their facts. Computes those now,
+    with every column, so pass only the columns that are needed.
     """
     if limit is not None:
-        candidates = materialize(top(rows, limit * _CANDIDATES_PER_ROW, *order))
-        matched = facts.join(F.broadcast(candidates), key)
-        if matched.count() >= limit:
-            return top(matched, limit, *order)
+        candidates = F.broadcast(top(rows, limit * _CANDIDATES_PER_ROW, *order))
+        best = materialize(top(facts.join(candidates, key), limit, *order)).coalesce(1)
+        if best.count() == limit:
+            return top(best, limit, *order)
     return top(rows.join(facts, key), limit, *order)
 
 

@@ -35,7 +35,8 @@ def expiring_soon(
     expiring = stock.where(shelf.expires_within(as_of, horizon_days))
     order = ["expiry_date", "medicine_id", "inventory_id"]
     days_left = shelf.days_until("expiry_date", as_of)
-    return top_joined(expiring, medicines, "medicine_id", limit, *order).select(
+    names = medicines.select("medicine_id", "name")
+    return top_joined(expiring, names, "medicine_id", limit, *order).select(
         "name",
         "warehouse_location",
         "stock_quantity",

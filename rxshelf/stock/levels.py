@@ -20,6 +20,7 @@ def low_stock_alert(
 ) -> DataFrame:
     """The stock rows of active medicines that are furthest below their reorder level."""
     active = medicines.where(~F.col("is_discontinued"))
+    active = active.select("medicine_id", "name", "manufacturer_name")
     order = [F.desc("units_short"), "medicine_id", "inventory_id"]
     low = _low_rows(inventory).drop("last_restocked_date", "expiry_date")
     return top_joined(low, active, "medicine_id", limit, *order).select(

@@ -6,8 +6,9 @@
 3. The others are indexed with their one-deletion forms, and choose their cheapest probes.
 4. Candidates are compared on their spelled-out shingles, a text against a block of texts at a time.
 
-To group documents, a text is first compared with the leaders of its lists. Texts that match the
-same leader are connected already and skip each other, so near copies do not meet pair by pair.
+To group documents, a text is first compared with the leaders of its lists, and failing that with
+some of a leader's followers. Texts that reach the same leader are connected already and skip each
+other, so near copies do not meet pair by pair. All other candidates are still compared.
 """
 
 import math
@@ -19,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxshelf.functions.amounts import sum_if
 from rxshelf.llm.arrays import as_structs, offsets_of, row_sums
 from rxshelf.llm.segment_index import count_shared_subsets, plan_probes
 from rxshelf.llm.segments import Partitioning
@@ -29,11 +31,20 @@ from rxshelf.operators.ordered import task_count
 from rxshelf.scratch import materialize
 
 # In shingles: what is indexed together, what a text is compared with at once, and how many of the
-# texts that ask for a block one task takes.
+# texts that ask for a block one task takes at most.
 _CHUNK = 2**17
 _BLOCK = 2**15
 _REQUESTS = 2**17
 
+# In shingles: the followers that a text tries if it misses their leader.
+_DEPUTIES = 2**13
+
+# Hashing deals pieces out evenly only if each task gets several.
+_PIECES_PER_TASK = 4
+
+# A copy of a block serves so many times its own size, which bounds the work that copying adds.
+_LEAST_USE = 2
+
 
 class SimilarPairs(NamedTuple):
     """Links between different texts, and which documents each text stands for."""
@@ -113,7 +124,7 @@ class _Join:
 
     def groups(self) -> DataFrame:
         """The members with their `component_id`."""
-        followers = self._saved(self._follow_leaders())
+        followers = self._saved(self._follow_deputies(self._saved(self._follow_leaders())))
         links = followers.dropna().union(self.probe(followers).select("doc_id", "partner"))
         components = connected_components(links).toDF("representative", "component")
         placed = lookup(self.members, components, "representative", "left")
@@ -151,7 +162,7 @@ class _Join:
         reached = lookup(lookup(asking, teams, "key").where(is_wanted), index, ["key", "team"])
         block = F.xxhash64("team", "part").alias("block")
         requests = self._saved(reached.select(block, "doc_id", "n_shingles").distinct())
-        return self._verify(requests, texts.select(block, "doc_id", "stands_for"))
+        return self._verify(requests, texts.select(block, "doc_id", "n_shingles", "stands_for"))
 
     def _saved(self, rows: DataFrame) -> DataFrame:
         return materialize(rows.coalesce(self._files))
@@ -191,7 +202,8 @@ class _Join:
         n_shingles = contested.agg(F.sum("n_shingles")).first()[0] or 0
         n_chunks = max(task_count(texts), math.ceil(n_shingles / _CHUNK))
         chunk = F.pmod(F.xxhash64("least_shingle", "part"), F.lit(n_chunks)).alias("chunk")
-        placed = _in_parts(contested, ["least_shingle"], n_shingles // n_chunks // 4 + 1)
+        piece = n_shingles // (n_chunks * _PIECES_PER_TASK) + 1
+        placed = _in_parts(contested, ["least_shingle"], piece)
         placed = placed.select("doc_id", "digest", "rank", chunk)
         return broadcast_if_small(placed.coalesce(self._files))
 
@@ -200,29 +212,59 @@ class _Join:
         likely = F.array_distinct(F.array("best_leader", "usual_leader"))
         requests = self.plans.select(F.explode(likely).alias("block"), "doc_id", "n_shingles")
         requests = requests.where(F.col("block") != F.col("doc_id"))
-        leaders = requests.select("block").distinct()
+        # Only texts of like size share a list, so those who ask for a leader tell about its size.
+        leaders = requests.groupBy("block").agg(F.max("n_shingles").alias("n_shingles"))
         blocks = leaders.withColumns(dict.fromkeys(["doc_id", "stands_for"], F.col("block")))
         found = self._verify(requests, blocks).groupBy("doc_id")
         matches = self.plans.join(found.agg(F.collect_set("partner").alias("by")), "doc_id", "left")
         linked = F.filter(likely, lambda it: (it == F.col("doc_id")) | F.array_contains("by", it))
         return matches.select("doc_id", F.get(linked, 0).alias("leader"))
 
+    def _follow_deputies(self, followers: DataFrame) -> DataFrame:
+        """Give a text that missed a much followed leader that leader, if it links with a deputy.
+
+        A leader has edits of its own, so a share of any large group falls just short of it. One
+        link connects such a text, where `probe` would compare it with all of the group's blocks.
+        """
+        texts, leader = self.plans.join(followers, "doc_id"), F.col("leader")
+        strays = texts.where(leader.isNull()).withColumn("block", F.col("usual_leader"))
+        teams = _in_parts(texts.where(leader.isNotNull()), ["leader"], _DEPUTIES)
+        deputies = teams.where((F.col("part") == 0) & (F.col("weight") > _BLOCK))
+        deputies = deputies.withColumns(dict.fromkeys(["block", "stands_for"], leader))
+        columns = "block", "doc_id", "n_shingles"
+        found = self._verify(strays.select(*columns), deputies.select(*columns, "stands_for"))
+        both = followers.join(found, "doc_id", "left")
+        return both.select("doc_id", F.coalesce(leader, "partner").alias("leader"))
+
     def _verify(self, requests: DataFrame, blocks: DataFrame) -> DataFrame:
-        """Compare each request with its block. A much requested block is copied to many tasks."""
+        """Compare each request with the texts of its block."""
         scheme = self._scheme
-        demand = requests.groupBy("block").agg(F.ceil(F.sum("n_shingles") / _REQUESTS).alias("n"))
-        both = blocks.unionByName(requests.drop("n_shingles"), allowMissingColumns=True)
-        every_copy = F.sequence(F.lit(0), F.col("n") - 1)
-        one_copy = F.array(F.pmod(F.hash("doc_id"), "n"))
-        copies = F.when(F.col("stands_for").isNull(), one_copy).otherwise(every_copy)
-        dealt = lookup(both, demand, "block").withColumn("n", F.explode(copies))
-        with_texts = lookup(dealt, self._texts.select("doc_id", "text"), "doc_id")
-        return with_texts.groupBy("block", "n").applyInArrow(
+        dealt = lookup(_deal(requests, blocks), self._texts.select("doc_id", "text"), "doc_id")
+        return dealt.groupBy("block", "copy").applyInArrow(
             lambda rows: _links(rows, scheme),
             "doc_id bigint, partner bigint, intersection bigint, union bigint",
         )
 
 
+def _deal(requests: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Every `copy` of each requested block, and each request with the one copy that it goes to.
+
+    A block gets copies by its share of all requests, so one that a third of the texts ask for is
+    spread over the tasks, however many there are. A request for a block without texts goes nowhere.
+    """
+    in_all = requests.agg(F.sum("n_shingles")).first()[0] or 0
+    piece = in_all / (task_count(requests) * _PIECES_PER_TASK)
+    both, asks = blocks.unionByName(requests, allowMissingColumns=True), F.isnull("stands_for")
+    asked, held = sum_if(asks, "n_shingles"), sum_if(~asks, "n_shingles")
+    per_copy = F.least(F.greatest(held * _LEAST_USE, F.lit(piece)), F.lit(_REQUESTS))
+    n_copies = F.when(held > 0, F.ceil(asked / per_copy)).alias("n")
+    demand = both.groupBy("block").agg(n_copies).where(F.col("n") > 0)
+    one_copy = F.array(F.pmod(F.hash("doc_id"), "n"))
+    every_copy = F.sequence(F.lit(0), F.col("n") - 1)
+    copy = F.explode(F.when(asks, one_copy).otherwise(every_copy)).alias("copy")
+    return lookup(both, demand, "block").select("block", copy, "doc_id", "stands_for")
+
+
 def _links(rows: pa.Table, scheme: Partitioning) -> pa.Table:
     """For each asking row, one link to each text or leader that the block's rows stand for."""
     in_block = np.asarray(rows["stands_for"].is_valid())

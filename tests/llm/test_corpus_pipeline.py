@@ -30,7 +30,7 @@ def write_corpus(folder, documents, labels, benchmark):
     return str(folder)
 
 
-def test_each_stage_acts_on_its_case_and_leaves_the_rest(spark, tmp_path, monkeypatch):
+def test_each_stage_acts_on_its_case_and_leaves_the_rest(spark, either_way, tmp_path, monkeypatch):
     rng = random.Random(1)
     question = prose(rng, 20)
     clean = {doc_id: prose(rng, 80) for doc_id in range(100, 200)}

@@ -21,7 +21,7 @@ from tests.llm.support import (
     with_clashes,
     words_of,
 )
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings
 
 
 def edited(rng, text, edits):
@@ -103,10 +103,10 @@ def test_pairs_lose_no_link_between_different_texts(spark):
     assert_same_rows(pairs, [link for link in links if {*link[:2]} <= {*firsts}])
 
 
-def test_a_large_group_is_split_up_and_not_compared_pair_by_pair(spark, strained, monkeypatch):
-    rng, requested, verify = random.Random(9), [], jaccard._Join._verify
-    original = prose(rng, 150)
-    texts = [edited(rng, original, rng.choice([1, 1, 1, 2, 3, 4])) for _ in range(500)]
+@pytest.fixture
+def requested(monkeypatch):
+    """The number of requests in each pass of comparisons, with blocks of about fifty texts."""
+    requested, verify = [], jaccard._Join._verify
 
     def counting(join, requests, blocks):
         requested.append(requests.count())
@@ -115,11 +115,48 @@ def test_a_large_group_is_split_up_and_not_compared_pair_by_pair(spark, strained
     monkeypatch.setattr(jaccard._Join, "_verify", counting)
     for size in ("_CHUNK", "_BLOCK", "_REQUESTS"):
         monkeypatch.setattr(jaccard, size, 8_000)
+    return requested
+
+
+def test_a_large_group_is_split_up_and_not_compared_pair_by_pair(spark, strained, requested):
+    rng = random.Random(9)
+    original = prose(rng, 150)
+    texts = [edited(rng, original, rng.choice([1, 1, 1, 2, 3, 4])) for _ in range(500)]
     groups = similar_groups(documents_of(spark, enumerate(texts)), 4, 0.85)
     assert_same_rows(groups, expected_groups(texts, 4, 0.85))
     assert sum(requested) < 4 * len(texts)
 
 
+def test_texts_that_just_miss_the_leader_do_not_meet_the_whole_group(spark, requested):
+    rng = random.Random(10)
+    words = prose(rng, 150).split()
+
+    def replaced(n_words):
+        places = rng.sample(range(5, 145), n_words)
+        return " ".join("other" if at in places else word for at, word in enumerate(words))
+
+    # Three replacements between two texts leave them linked, and four do not.
+    texts = [replaced(2) for _ in range(400)] + [replaced(1) for _ in range(200)]
+    groups = similar_groups(documents_of(spark, enumerate(texts)))
+    assert_same_rows(groups, expected_groups(texts, 5, 0.8))
+    _, of_deputies, of_all_blocks = requested
+    assert of_all_blocks < of_deputies
+
+
+@pytest.mark.parametrize(("tasks", "copies"), [(3, 4), (12, 16)])
+def test_a_block_is_copied_by_its_share_of_the_tasks_if_that_pays(spark, tasks, copies):
+    schema = "block long, doc_id long, n_shingles long"
+    # Block 0 is small, block 1 as large as all that ask for it, and block 2 is not asked for.
+    blocks = [(0, -1, 10, -1), (1, -2, 2000, -2), (2, -3, 10, -3)]
+    blocks = spark.createDataFrame(blocks, f"{schema}, stands_for long")
+    requests = spark.createDataFrame([(min(n // 100, 1), n, 10) for n in range(300)], schema)
+    with settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+        dealt = jaccard._deal(requests, blocks).toPandas()
+    asking, held = dealt[dealt.doc_id >= 0], dealt[dealt.doc_id < 0]
+    assert held.block.value_counts().to_dict() == {0: copies, 1: 1}
+    assert sorted(asking.merge(held[["block", "copy"]]).doc_id) == list(range(300))
+
+
 def test_odd_rows_and_a_tie_with_the_threshold(spark):
     more = [(7, f"{LONG_TEXT} end"), (6, "shorter"), (8, REPEATED_TEXT), (9, None)]
     tie = [(10, "a b c d e f g h"), (11, "a b c d e f g h i"), (12, "b c d e f g h")]

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxshelf.llm.arrays import as_lists, as_structs, distinct_per_row, mix, offsets_of, ranges
+from rxshelf.llm.arrays import as_lists, as_structs, distinct_per_row, mix, offsets_of
 from rxshelf.llm.identifiers import TELLTALE, Mention, find_identifiers
 from rxshelf.llm.texts import (
     AT_PUNCTUATION,
@@ -39,7 +39,7 @@ _ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "en
 class Policy(NamedTuple):
     """When a term counts as revealing, and where it is then masked.
 
-    A term meets an entity in a document if it stands within `window` words of it. It reveals the
+    A term meets an entity in every document that holds both, however far apart. It reveals the
     entity if it supplies at least `max_disclosure` of the entity's information. One meeting is
     enough, since a name that occurs once is the worst case; raising `min_texts`, the different
     texts in which they must meet, spares rare words that stand there by chance. Revealing terms are
@@ -47,7 +47,6 @@ class Policy(NamedTuple):
     """
 
     max_disclosure: float = 0.9
-    window: int = 10
     min_texts: int = 1
     everywhere: bool = False
 
@@ -79,8 +78,8 @@ def _verdicts(documents: DataFrame, policy: Policy) -> DataFrame:
     texts = documents.select(whole_text())
     in_scope = texts if policy.everywhere else texts.where(F.col("text").rlike(TELLTALE))
     found = per_text(
-        lambda batch: _contexts(batch, policy),
-        "terms array<bigint>, contexts array<struct<entity: string, terms: array<bigint>>>",
+        lambda batch: _contents(batch, policy),
+        "terms array<bigint>, entities array<string>",
         "text",
     )
     read = in_scope.select(F.xxhash64("text").alias("text_hash"), found.alias("found"))
@@ -93,15 +92,36 @@ def _verdicts(documents: DataFrame, policy: Policy) -> DataFrame:
 
 def _revealing_terms(texts: DataFrame, read: DataFrame, policy: Policy) -> DataFrame:
     """The terms and stems that disclose too much of some entity."""
-    mentions = read.select("text_hash", F.inline("contexts"))
-    per_text_and_entity = mentions.groupBy("text_hash", "entity", "terms").count()
-    entities = per_text_and_entity.groupBy("entity").agg(F.sum("count").alias("with_entity"))
-    meetings = per_text_and_entity.withColumn("term", F.explode("terms")).groupBy("entity", "term")
-    meetings = meetings.agg(F.sum("count").alias("with_both"), F.count("*").alias("n_texts"))
-    supported = lookup(meetings.where(F.col("n_texts") >= policy.min_texts), entities, "entity")
-    pairs = lookup(supported, _document_frequencies(texts), "term")
-    share = disclosure(F.col("with_both"), F.col("with_term"), F.col("with_entity"), texts.count())
-    return pairs.where(share >= policy.max_disclosure).select("term").distinct()
+    n, mentions = texts.count(), materialize(_entities(read))
+    with_term, with_entity = F.col("with_term"), F.col("with_entity")
+    # A term in more documents than this falls short even if it is in all those of the entity.
+    reach = F.ceil(with_entity * F.pow(n / with_entity, 1 - policy.max_disclosure))
+    reaches = mentions.groupBy("text_hash").agg(F.max(reach).alias("widest_reach"))
+    private = read.where(F.size("entities") > 0).drop("entities").dropDuplicates(["text_hash"])
+    held = private.join(reaches, "text_hash").withColumn("term", F.explode("terms")).drop("terms")
+    counted = lookup(held, _document_frequencies(texts), "term")
+    rare = counted.where(with_term <= F.col("widest_reach"))
+    meetings = lookup(rare, mentions, "text_hash").where(with_term <= reach)
+    pairs = meetings.groupBy("entity_group", "with_entity", "term", "with_term").agg(
+        F.sum("copies").alias("with_both"), F.count("*").alias("n_texts")
+    )
+    share = disclosure(F.col("with_both"), with_term, with_entity, n)
+    supported = pairs.where(F.col("n_texts") >= policy.min_texts)
+    return supported.where(share >= policy.max_disclosure).select("term").distinct()
+
+
+def _entities(read: DataFrame) -> DataFrame:
+    """Per `text_hash` and `entity_group`: the text's `copies`, and the documents `with_entity`.
+
+    Entities found in just the same texts are revealed by the same terms, so they form one group.
+    That keeps a directory from pairing each of its addresses with each of its names.
+    """
+    named = read.select("text_hash", F.explode("entities").alias("entity"))
+    mentions = named.groupBy("text_hash", "entity").agg(F.count("*").alias("copies"))
+    entities = mentions.groupBy("entity").agg(
+        F.sum("copies").alias("with_entity"), F.bit_xor("text_hash").alias("entity_group")
+    )
+    return lookup(mentions, entities, "entity").drop("entity").distinct()
 
 
 def disclosure(with_both: Column, with_term: Column, with_entity: Column, n: int) -> Column:
@@ -165,28 +185,17 @@ def _mentions(texts: pa.Array) -> dict[int, list[Mention]]:
     return {row: found for row in rows if (found := find_identifiers(texts[row].as_py()))}
 
 
-def _contexts(texts: pa.Array, policy: Policy) -> pa.Array:
-    """The terms of each text that may be masked, and for each of its entities the terms nearby."""
-    mentioned, window = _mentions(texts), policy.window
-    in_scope = [policy.everywhere or row in mentioned for row in range(len(texts))]
-    terms, entities, nearby = _Terms(pc.if_else(in_scope, texts, "")), [], []
-    counts = np.zeros(len(texts), np.int64)
-    for row, mentions in mentioned.items():
-        starts, _, hashes = terms.of_text(row, mentions)
-        places = {}
-        for mention in mentions:
-            places.setdefault(f"{mention.kind}:{mention.value}", []).append(mention.start)
-        for entity, mention_starts in places.items():
-            following = np.searchsorted(starts, mention_starts)
-            first, last = np.clip([following - window, following + window], 0, len(starts))
-            entities.append(entity)
-            nearby.append(np.unique(hashes[ranges(first, last - first)]))
-        counts[row] = len(places)
-    contexts = as_structs(
-        entity=pa.array(entities, pa.string()), terms=pa.array(nearby, pa.list_(pa.int64()))
-    )
+def _contents(texts: pa.Array, policy: Policy) -> pa.Array:
+    """The different terms and entities of each text in which terms may be masked."""
+    mentioned, rows = _mentions(texts), range(len(texts))
+    in_scope = [policy.everywhere or row in mentioned for row in rows]
+    entities = [
+        sorted({f"{mention.kind}:{mention.value}" for mention in mentioned.get(row, [])})
+        for row in rows
+    ]
     return as_structs(
-        terms=as_lists(*terms.per_text()), contexts=as_lists(contexts, offsets_of(counts))
+        terms=as_lists(*_Terms(pc.if_else(in_scope, texts, "")).per_text()),
+        entities=pa.array(entities, pa.list_(pa.string())),
     )
 
 

@@ -68,11 +68,10 @@ def test_revealing_terms_against_counting_by_hand(spark, either_way):
     with_term, with_entity, with_both = Counter(), Counter(), Counter()
     for words in documents:
         with_term.update(set(words))
-        for at, entity in enumerate(words):
+        for entity in words:
             if "@" in entity:
                 with_entity[entity] += 1
-                near = words[max(at - 3, 0) : at] + words[at + 1 : at + 4]
-                with_both.update((entity, term) for term in set(near))
+                with_both.update((entity, term) for term in set(words) - {entity})
     revealing = {
         term
         for (entity, term), both in with_both.items()
@@ -80,7 +79,7 @@ def test_revealing_terms_against_counting_by_hand(spark, either_way):
         >= 0.8 * math.log(150 / with_entity[entity])
     }
     texts = [" ".join(words) for words in documents]
-    found = sanitised(spark, texts, max_disclosure=0.8, window=3, everywhere=True).collect()
+    found = sanitised(spark, texts, max_disclosure=0.8, everywhere=True).collect()
     assert len(revealing) > 5
     for row, text, words in zip(found, texts, documents, strict=True):
         masked = [text[start:end] for kind, start, end in row.spans if kind == "term"]
@@ -90,7 +89,7 @@ def test_revealing_terms_against_counting_by_hand(spark, either_way):
 def test_a_term_is_generalised_if_its_stem_is_common_and_else_removed(spark):
     common = ["écrire à those who write to us"] * 30
     private = "Écrire: write to Thorvald Zwick, tz@example.com, to us, ZWICK"
-    rows = sanitised(spark, [private, "Écrire to 10.0.0.1", "Écrire", *common], window=3)
+    rows = sanitised(spark, [private, "Écrire to 10.0.0.1", "Écrire", *common])
     assert values(rows, "text") == [
         "Écrire: write to Tho* [REDACTED], [EMAIL], to us, [REDACTED]",
         "Écrire to [IP]",
@@ -99,6 +98,29 @@ def test_a_term_is_generalised_if_its_stem_is_common_and_else_removed(spark):
     ]
 
 
+def test_a_name_far_from_its_identifier_is_masked(spark):
+    body = "thanks for the order " * 50
+    texts = [f"Dear Zwick, {body}tz@example.com", *[f"Dear all, {body}"] * 30]
+    found = values(sanitised(spark, texts), "text")
+    assert found == [f"Dear [REDACTED], {body}[EMAIL]", *texts[1:]]
+
+
+def test_meetings_count_at_any_distance_and_inside_the_identifier(spark):
+    body = "thanks for the order " * 10
+    letters = [f"{body}Zwick ", f"Zwick {body}", body]
+    texts = [*(f"{letter}zwick@example.com" for letter in letters), *[body] * 30]
+    assert values(sanitised(spark, texts), "text")[:3] == [
+        letter.replace("Zwick", "[REDACTED]") + "[EMAIL]" for letter in letters
+    ]
+
+
+def test_every_name_of_a_long_directory_is_masked(spark):
+    names = " ".join(f"name{number}" for number in range(5000))
+    addresses = " ".join(f"p{number}@example.com" for number in range(5000))
+    found = values(sanitised(spark, [f"{names} {addresses}", *["filler"] * 30]), "text")
+    assert found[0].split() == ["[REDACTED]"] * 5000 + ["[EMAIL]"] * 5000
+
+
 def test_copies_are_one_text_and_documents_without_identifiers_stay(spark):
     texts = [*["once a@example.com"] * 3, *(f"often b@example.com {'.' * n}" for n in range(9))]
     found = values(sanitised(spark, [*texts, "often", *["filler"] * 200], min_texts=2), "text")

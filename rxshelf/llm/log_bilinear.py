@@ -2,7 +2,9 @@
 
 The vectors of the last few symbols, each times a matrix for its place, add up to a prediction. A
 symbol's score is its own vector times that prediction, plus a bias and its log frequency. Training
-only tells the true symbol from a few drawn by frequency; scoring normalises over all symbols.
+only tells the true symbol from a few drawn by frequency, and likewise its class, which has a vector
+too. Scoring normalises over the classes, and then over the symbols of one class, so its cost grows
+with the square root of their number.
 """
 
 import math
@@ -10,12 +12,11 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from rxshelf.llm.arrays import ranges
+from rxshelf.llm.arrays import offsets_of, ranges, rows_of, run_starts
 
 _NOISE_SAMPLES = 12
 _TOKENS_PER_NOISE_DRAW = 64
 _TRAINING_BATCH = 2048
-_SCORING_BATCH = 4096
 _LEARNING_RATE = 0.1
 
 # So many tokens' scores for all symbols stay in the CPU's cache until they are summed.
@@ -29,9 +30,14 @@ class LogBilinear:
         self, frequencies: np.ndarray, context: int, width: int, state: np.ndarray | None = None
     ):
         self.frequencies, self.context, self.width = frequencies, context, width
-        # One more input symbol than there are outputs stands for "before the text".
         n = len(frequencies)
-        self._shapes = [(n + 1, width), (context, width, width), (n, width), (n,)]
+        self._class_offsets = _class_offsets(frequencies)
+        self._classes = rows_of(np.diff(self._class_offsets))
+        self._class_frequencies = np.bincount(self._classes, frequencies)
+        self._noise_bounds = np.cumsum(frequencies)[:-1]
+        # One more input stands for "before the text". The classes' outputs follow the symbols'.
+        n_outputs = n + len(self._class_frequencies)
+        self._shapes = [(n + 1, width), (context, width, width), (n_outputs, width), (n_outputs,)]
         self.state = self._initial_state() if state is None else state
 
     def with_state(self, state: np.ndarray) -> "LogBilinear":
@@ -42,54 +48,72 @@ class LogBilinear:
     def log_probabilities(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural log probability of each symbol, given those before it in its text."""
         inputs, places, outputs, biases = self._parts(self.state[0])
-        tables = inputs @ places
-        scorer = np.column_stack([outputs, biases + np.log(self.frequencies)]).astype(np.float32)
-        histories, result = self._histories(symbols, offsets), np.empty(len(symbols))
-        for start in range(0, len(symbols), _SCORING_BATCH):
-            batch = slice(start, start + _SCORING_BATCH)
-            predictions = _predict(tables, histories[:, batch])
-            own = np.einsum("ij,ij->i", predictions, scorer.take(symbols[batch], axis=0))
-            result[batch] = own - np.log(_normalisers(predictions, scorer))
+        histories, classes = self._histories(symbols, offsets), self._classes[symbols]
+        # Each prediction is followed by a 1 that picks up the bias.
+        predictions = np.ones((len(symbols), self.width + 1), np.float32)
+        before = (inputs.take(history, axis=0) for history in histories)
+        predictions[:, :-1] = sum(map(np.matmul, before, places))
+
+        def scorer(rows: slice, frequencies: np.ndarray) -> np.ndarray:
+            base = (biases[rows] + np.log(frequencies)).astype(np.float32)
+            return np.column_stack([outputs[rows], base])
+
+        of_classes = scorer(slice(len(self.frequencies), None), self._class_frequencies)
+        result = _log_shares(predictions, of_classes, classes)
+        order = np.argsort(classes)
+        for tokens in np.split(order, np.flatnonzero(run_starts(classes[order])))[1:]:
+            first, end = self._class_offsets[classes[tokens[0]] :][:2]
+            members = scorer(slice(first, end), self.frequencies[first:end])
+            own = predictions.take(tokens, axis=0)
+            result[tokens] += _log_shares(own, members, symbols[tokens] - first)
         return result
 
     def train(self, symbols: np.ndarray, offsets: np.ndarray, random: np.random.Generator) -> None:
         """Take AdaGrad steps over all the symbols once."""
         histories = self._histories(symbols, offsets)
-        bounds = np.cumsum(self.frequencies)[:-1]
+        parts = list(zip(*map(self._parts, self.state)))
         for batch in _interleaved(len(symbols)):
             n_draws = math.ceil(len(symbols[batch]) / _TOKENS_PER_NOISE_DRAW)
-            noise = np.searchsorted(bounds, random.random((n_draws, _NOISE_SAMPLES)))
-            gradient = self.gradient(histories[:, batch], symbols[batch], noise)
-            self.state[1] += gradient * gradient
-            self.state[0] += _LEARNING_RATE * gradient / np.sqrt(self.state[1])
-
-    def gradient(self, histories: np.ndarray, targets: np.ndarray, noise: np.ndarray) -> np.ndarray:
-        """The gradient of the log likelihood of telling targets from noise, flat like the state.
-
-        Each row of `noise` serves an equal run of the targets, which makes matrix products of it.
+            drawn = np.searchsorted(self._noise_bounds, random.random((n_draws, _NOISE_SAMPLES)))
+            targets, noise = self._with_classes(symbols[batch]), self._with_classes(drawn)
+            gradient = self.gradient(histories[:, batch], targets, noise)
+            for (values, squares), (rows, slopes) in zip(parts, gradient):
+                squares[rows] = summed = squares.take(rows, axis=0) + slopes * slopes
+                values[rows] = values.take(rows, axis=0) + _LEARNING_RATE * slopes / np.sqrt(summed)
+
+    def gradient(
+        self, histories: np.ndarray, targets: np.ndarray, noise: np.ndarray
+    ) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The gradient of the log likelihood of telling targets from noise.
+
+        For each part of the state, it names the rows involved and gives their slopes. `targets` and
+        `noise` have an entry per level. Each row of a level's noise serves an equal run of its
+        targets, which makes matrix products of it.
         """
         inputs, places, outputs, biases = self._parts(self.state[0])
-        n_draws, n_samples = noise.shape
-        histories, targets = histories.astype(np.intp), targets.astype(np.intp)
+        (n_levels, n_draws, n_samples), n, width = noise.shape, targets.shape[1], self.width
+        before = inputs.take(histories, axis=0)
+        predictions = (before @ places).sum(axis=0)
+        true, false = outputs.take(targets, axis=0), outputs.take(noise, axis=0)
         # The log frequency in a score cancels against that of the noise.
-        candidates = np.column_stack([outputs, biases - math.log(n_samples)])
-        predictions = _predict(inputs @ places, histories)
-        true = candidates.take(targets, axis=0)
-        pull = _sigmoid(-np.einsum("ij,ij->i", predictions, true))[:, None]
-
-        missing = -len(targets) % n_draws
-        runs = np.concatenate([predictions, np.zeros_like(true[:missing])])
-        runs, false = runs.reshape(n_draws, -1, self.width + 1), candidates[noise]
-        push = _sigmoid(runs @ false.transpose(0, 2, 1))
-        for_predictions = pull * true - (push @ false).reshape(-1, self.width + 1)[: len(targets)]
-        for_noise = (push.transpose(0, 2, 1) @ runs).reshape(-1, self.width + 1)
-        (for_true,) = _sums_by(targets[None], pull * predictions, len(outputs))
-        (for_false,) = _sums_by(noise.reshape(1, -1), for_noise, len(outputs))
-        for_tables = _sums_by(histories, for_predictions[:, :-1], len(inputs))
-        for_inputs = (for_tables @ places.transpose(0, 2, 1)).sum(axis=0)
-        for_candidates = for_true - for_false
-        parts = for_inputs, inputs.T @ for_tables, for_candidates[:, :-1], for_candidates[:, -1]
-        return np.concatenate([part.ravel() for part in parts])
+        true_biases, false_biases = (biases[of] - math.log(n_samples) for of in (targets, noise))
+        pull = _sigmoid(-np.einsum("ij,lij->li", predictions, true) - true_biases)[..., None]
+
+        runs = np.pad(predictions, ((0, -n % n_draws), (0, 0))).reshape(n_draws, -1, width)
+        push = _sigmoid(runs @ false.swapaxes(2, 3) + false_biases[:, :, None])
+        push.reshape(n_levels, -1, n_samples)[:, n:] = 0
+        pushed = (push @ false).reshape(n_levels, -1, width)[:, :n]
+        for_predictions = (pull * true - pushed).sum(axis=0)
+        for_true = np.concatenate([pull * predictions, pull], axis=2)
+        by_sample = push.swapaxes(2, 3)
+        for_false = np.concatenate([by_sample @ runs, by_sample.sum(axis=3, keepdims=True)], axis=3)
+        candidates, sums = _sums_by(np.append(targets, noise), np.append(for_true, -for_false))
+        return [
+            _sums_by(histories.ravel(), for_predictions @ places.swapaxes(1, 2)),
+            (np.arange(self.context), before.swapaxes(1, 2) @ for_predictions),
+            (candidates, sums[:, :-1]),
+            (candidates, sums[:, -1]),
+        ]
 
     def _initial_state(self) -> np.ndarray:
         """Output vectors and biases of 0, so that the untrained model goes by frequency."""
@@ -104,6 +128,10 @@ class LogBilinear:
         ends = np.cumsum([math.prod(shape) for shape in self._shapes])
         return [part.reshape(shape) for part, shape in zip(np.split(flat, ends), self._shapes)]
 
+    def _with_classes(self, symbols: np.ndarray) -> np.ndarray:
+        """The output rows of both levels: those of the symbols, and those of their classes."""
+        return np.stack([symbols, len(self.frequencies) + self._classes[symbols]])
+
     def _histories(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Row i holds the symbol i + 1 places before each symbol."""
         histories = np.empty((self.context, len(symbols)), symbols.dtype)
@@ -114,11 +142,18 @@ class LogBilinear:
         return histories
 
 
-def _predict(tables: np.ndarray, histories: np.ndarray) -> np.ndarray:
-    """The predicted vectors, each followed by a 1 that picks up the bias."""
-    predictions = np.ones((histories.shape[1], tables.shape[2] + 1), tables.dtype)
-    predictions[:, :-1] = sum(table.take(row, axis=0) for table, row in zip(tables, histories))
-    return predictions
+def _class_offsets(frequencies: np.ndarray) -> np.ndarray:
+    """Cut n symbols into about sqrt(n) runs, which are shorter where the symbols are common."""
+    weights = np.sqrt(frequencies)
+    shares_before = (np.cumsum(weights) - weights) / weights.sum()
+    classes = np.floor(shares_before * math.sqrt(len(frequencies)))
+    return offsets_of(np.unique(classes, return_counts=True)[1])
+
+
+def _log_shares(predictions: np.ndarray, scorer: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """For each prediction, the log probability of its chosen row among those of the scorer."""
+    own = np.einsum("ij,ij->i", predictions, scorer.take(chosen, axis=0))
+    return own - np.log(_normalisers(predictions, scorer), dtype=np.float64)
 
 
 def _normalisers(predictions: np.ndarray, scorer: np.ndarray) -> np.ndarray:
@@ -132,11 +167,12 @@ def _normalisers(predictions: np.ndarray, scorer: np.ndarray) -> np.ndarray:
     return sums
 
 
-def _sums_by(groupings: np.ndarray, rows: np.ndarray, n_groups: int) -> np.ndarray:
-    """For each way to group the rows, the sum of each group."""
-    columns = np.ascontiguousarray(rows.T, np.float64)
-    sums = [[np.bincount(groups, column, n_groups) for column in columns] for groups in groupings]
-    return np.array(sums, rows.dtype).transpose(0, 2, 1)
+def _sums_by(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys, and the sum of the rows of each."""
+    different, groups = np.unique(keys, return_inverse=True)
+    columns = np.ascontiguousarray(rows.reshape(len(keys), -1).T, np.float64)
+    sums = np.array([np.bincount(groups, column) for column in columns])
+    return different, np.ascontiguousarray(sums.T, rows.dtype)
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

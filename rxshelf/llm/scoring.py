@@ -1,9 +1,9 @@
 """Scoring documents by a neural language model that is learned from the corpus itself.
 
-A corpus has too many different words to normalise over. So the network predicts symbols: each of
-the most common words is one, and the others share symbols by their ending. Within such a symbol a
-word's probability is its share of the counts, each raised by one, with one more for unseen words.
-That leaves a proper distribution over all words, and the vocabulary can stay in Spark.
+The network predicts symbols. Every word seen often enough to learn a vector for is one, however
+many there are, and rarer words share symbols by their ending. Within such a symbol a word's
+probability is its share of the counts, each raised by one, with one more for unseen words. That
+leaves a proper distribution over all words, and the rare ones can stay in Spark.
 """
 
 from collections.abc import Iterator
@@ -12,6 +12,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,14 @@ from pyspark.sql import functions as F
 from rxshelf.llm.arrays import as_lists, as_structs, offsets_of, row_sums
 from rxshelf.llm.log_bilinear import LogBilinear
 from rxshelf.llm.texts import in_parcels, per_task, per_text, whole_text
-from rxshelf.llm.vocabulary import N_ENDINGS, CommonCounts, endings, symbols_of, tokenise
+from rxshelf.llm.vocabulary import (
+    N_ENDINGS,
+    CommonCounts,
+    Shortlist,
+    endings,
+    symbols_of,
+    tokenise,
+)
 from rxshelf.operators.joins import lookup
 from rxshelf.scratch import materialize
 
@@ -29,6 +37,7 @@ _STRETCHES = (0, 2, 16, 64)
 
 _LONGEST_COMMON_WORD = 64
 _TEXT_BYTES_PER_COUNT = 2**24
+_PARAMETERS_PER_BLOCK = 2**12
 
 
 @dataclass(frozen=True)
@@ -36,7 +45,7 @@ class LanguageModel:
     """The network, the tokens that are symbols, the symbols' smoothed counts, and all counts."""
 
     network: LogBilinear
-    shortlist: pa.Array
+    shortlist: Shortlist
     masses: np.ndarray
     common: CommonCounts
     counts: DataFrame
@@ -50,12 +59,16 @@ def train_language_model(
     context: int = 3,
     width: int = 16,
     common_tokens: int = 2**18,
+    min_count: int = 100,
 ) -> LanguageModel:
     """Count every token of every `text`, and train the network on each of them once.
 
+    Every token seen `min_count` times gets its own vectors. So do the `shortlist` most common ones,
+    even in a corpus too small for that.
+
     Tasks train side by side and their parameters are averaged, so the network varies slightly with
-    the input's partitioning; the counts do not. The counts of at most `common_tokens` tokens go to
-    every task, and the rest are joined.
+    the input's partitioning; the counts do not. The counts of tokens with vectors go to every task,
+    with others up to `common_tokens` in all, and the rest are joined.
 
     A null text is empty, and has only its end. Repeated rows count again, ties in count go by
     spelling, and other columns are ignored. No rows give a model that knows no token.
@@ -64,11 +77,15 @@ def train_language_model(
     counts = materialize(_count_tokens(texts))
     totals = counts.groupBy("ending").agg(F.sum("count"), F.count("*")).toArrow()
     ending, n_tokens, n_different = (column.to_numpy() for column in totals.columns)
-    tokens, token_counts = _most_common(counts, max(common_tokens, shortlist))
+    is_frequent = F.col("count") >= min_count
+    n_listed = max(counts.where(is_frequent).count(), shortlist)
+    eligible = counts.where(is_frequent | (F.length("token") <= _LONGEST_COMMON_WORD))
+    tokens, token_counts = _most_common(eligible, max(common_tokens, n_listed))
 
-    listed, listed_masses = pa.concat_arrays([tokens[:shortlist]]), token_counts[:shortlist] + 1.0
+    listed = Shortlist(pa.concat_arrays([tokens[:n_listed]]))
+    listed_masses = token_counts[:n_listed] + 1.0
     shared_masses = 1.0 + np.bincount(ending, n_tokens + n_different, N_ENDINGS)
-    shared_masses -= np.bincount(endings(listed), listed_masses, N_ENDINGS)
+    shared_masses -= np.bincount(endings(listed.tokens), listed_masses, N_ENDINGS)
     masses = np.concatenate([listed_masses, shared_masses])
 
     network = LogBilinear(masses / masses.sum(), context, width)
@@ -142,17 +159,18 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
 
 
 def _most_common(counts: DataFrame, most: int) -> tuple[pa.Array, np.ndarray]:
-    short = counts.where(F.length("token") <= _LONGEST_COMMON_WORD)
     # N tokens have under sqrt(2N) different counts. Their tally tells which are worth sorting.
-    tally = short.groupBy("count").agg(F.count("*")).toArrow().sort_by([("count", "descending")])
+    tally = counts.groupBy("count").agg(F.count("*")).toArrow().sort_by([("count", "descending")])
     levels, sizes = (column.to_numpy() for column in tally.columns)
     least = int(levels[np.cumsum(sizes) >= most].max(initial=0))
-    common = short.where(F.col("count") >= least).orderBy(F.desc("count"), "token").limit(most)
+    common = counts.where(F.col("count") >= least).orderBy(F.desc("count"), "token").limit(most)
     table = common.toArrow()
     return table["token"].cast(pa.large_binary()).combine_chunks(), table["count"].to_numpy()
 
 
-def _trained(network: LogBilinear, shortlist: pa.Array, texts: DataFrame, seed: int) -> LogBilinear:
+def _trained(
+    network: LogBilinear, shortlist: Shortlist, texts: DataFrame, seed: int
+) -> LogBilinear:
     """Train a copy of the network in each task, and average the copies by the tokens they saw."""
 
     def train(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,10 +181,19 @@ def _trained(network: LogBilinear, shortlist: pa.Array, texts: DataFrame, seed:
             own.train(symbols_of(tokens, shortlist), offsets, random)
             seen += len(tokens)
         if seen:
-            yield pa.record_batch({"seen": [seen], "state": [own.state.ravel()]})
-
-    copies = per_task(texts, train, "seen bigint, state array<float>")
-    values = copies.select("seen", F.posexplode("state").alias("place", "value"))
-    mean = F.sum(F.col("value").cast("double") * F.col("seen")) / F.sum("seen")
-    state = values.groupBy("place").agg(mean.alias("value")).toArrow().sort_by("place")["value"]
+            flat = own.state.ravel()
+            for start in range(0, len(flat), _PARAMETERS_PER_BLOCK):
+                block = flat[start : start + _PARAMETERS_PER_BLOCK]
+                yield pa.record_batch({"start": [start], "seen": [seen], "block": [block]})
+
+    def average(copies: pa.Table) -> pa.Table:
+        blocks = pc.list_flatten(copies["block"]).to_numpy().reshape(len(copies), -1)
+        mean = np.average(blocks, axis=0, weights=copies["seen"].to_numpy())
+        return pa.table({"start": copies["start"][:1], "block": [mean.astype(np.float32)]})
+
+    # A copy is as large as the vocabulary, so there is one per core rather than per input split.
+    shares = texts.coalesce(texts.sparkSession.sparkContext.defaultParallelism)
+    copies = per_task(shares, train, "start bigint, seen bigint, block array<float>")
+    means = copies.groupBy("start").applyInArrow(average, "start bigint, block array<float>")
+    state = pc.list_flatten(means.toArrow().sort_by("start")["block"])
     return network.with_state(state.to_numpy()) if len(state) else network

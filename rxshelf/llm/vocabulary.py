@@ -27,9 +27,39 @@ def endings(tokens: pa.Array) -> np.ndarray:
     return _ENDING_OF_BYTES[before, last]
 
 
-def symbols_of(tokens: pa.Array, shortlist: pa.Array) -> np.ndarray:
+class Shortlist:
+    """Different tokens in a table that is built once. One whose slot is taken tries the next."""
+
+    def __init__(self, tokens: pa.Array):
+        self.tokens = tokens
+        self._places = table = np.full(2 ** (6 * len(tokens)).bit_length(), -1, np.int32)
+        waiting, slots = np.arange(len(tokens)), _slots(tokens, table)
+        while len(waiting):
+            is_free = table[slots] < 0
+            table[slots[is_free]] = waiting[is_free]
+            lost = table[slots] != waiting
+            waiting, slots = waiting[lost], (slots[lost] + 1) % len(table)
+
+    def __len__(self) -> int:
+        return len(self.tokens)
+
+    def places(self, tokens: pa.Array) -> np.ndarray:
+        """Each token's place in the list, or -1 if it has none."""
+        slots = _slots(tokens, self._places)
+        places = self._places[slots]
+        unsure = np.flatnonzero(places >= 0)
+        while len(unsure):
+            differs = pc.not_equal(self.tokens.take(places[unsure]), tokens.take(unsure))
+            unsure = unsure[np.asarray(differs)]
+            slots[unsure] = (slots[unsure] + 1) % len(self._places)
+            places[unsure] = self._places[slots[unsure]]
+            unsure = unsure[places[unsure] >= 0]
+        return places
+
+
+def symbols_of(tokens: pa.Array, shortlist: Shortlist) -> np.ndarray:
     """Each token's place in the shortlist, or else a later number for its ending."""
-    places = pc.index_in(tokens, value_set=shortlist).fill_null(-1).to_numpy()
+    places = shortlist.places(tokens)
     return np.where(places >= 0, places, len(shortlist) + endings(tokens))
 
 
@@ -44,15 +74,17 @@ class CommonCounts:
         self._tokens = pa.concat_arrays([tokens, pa.array([b""], tokens.type)])
         self._counts = np.append(counts, 0)
         self._places = np.full(2 ** (6 * len(tokens)).bit_length(), len(tokens), np.int32)
-        np.minimum.at(self._places, self._slots(tokens), np.arange(len(tokens), dtype=np.int32))
+        slots = _slots(tokens, self._places)
+        np.minimum.at(self._places, slots, np.arange(len(tokens), dtype=np.int32))
 
     def of(self, tokens: pa.Array) -> np.ndarray:
         """Each token's count, or 0 if it is not in the table."""
-        places = self._places[self._slots(tokens)]
+        places = self._places[_slots(tokens, self._places)]
         return self._counts[places] * np.asarray(pc.equal(self._tokens.take(places), tokens))
 
-    def _slots(self, tokens: pa.Array) -> np.ndarray:
-        return _as_words(tokens).hashes().view(np.int64) & (len(self._places) - 1)
+
+def _slots(tokens: pa.Array, table: np.ndarray) -> np.ndarray:
+    return _as_words(tokens).hashes().view(np.int64) & (len(table) - 1)
 
 
 def _as_words(tokens: pa.Array) -> Words:

@@ -10,7 +10,7 @@ import pytest
 
 from rxshelf.llm.log_bilinear import LogBilinear
 from rxshelf.llm.scoring import score_documents, train_language_model
-from rxshelf.llm.vocabulary import N_ENDINGS, symbols_of, tokenise
+from rxshelf.llm.vocabulary import N_ENDINGS, Shortlist, symbols_of, tokenise
 from tests.llm.support import ODD_ROWS, documents_of, prose, words_of
 from tests.support import assert_same_rows, values
 
@@ -42,20 +42,42 @@ def test_the_gradient_is_that_of_the_contrastive_objective():
     rng = np.random.default_rng(2)
     network = random_network(rng)
     histories, targets, noise = (rng.integers(0, 7, shape) for shape in ((2, 5), 5, (2, 4)))
+    targets, noise = network._with_classes(targets), network._with_classes(noise)
 
     def objective(flat):
         inputs, places, outputs, biases = network._parts(flat)
         predictions = sum(inputs[history] @ place for history, place in zip(histories, places))
         log_odds = predictions @ outputs.T + biases - math.log(4)
         return -sum(
-            np.logaddexp(0, -row[target]) + np.logaddexp(0, row[noise[at // 3]]).sum()
-            for at, (row, target) in enumerate(zip(log_odds, targets))
+            np.logaddexp(0, -row[target]) + np.logaddexp(0, row[drawn[at // 3]]).sum()
+            for level, drawn in zip(targets, noise)
+            for at, (row, target) in enumerate(zip(log_odds, level))
         )
 
     here = network.state[0].astype(np.float64)
     steps = 1e-5 * np.eye(len(here))
     slopes = [(objective(here + step) - objective(here - step)) / 2e-5 for step in steps]
-    assert list(network.gradient(histories, targets, noise)) == pytest.approx(slopes, abs=1e-4)
+    found, gradient = np.zeros_like(here), network.gradient(histories, targets, noise)
+    for part, (rows, own) in zip(network._parts(found), gradient):
+        part[rows] = own
+    assert list(found) == pytest.approx(slopes, abs=1e-4)
+
+
+def test_a_long_shortlist_loses_no_token():
+    tokens = pa.array([f"w{number}" for number in range(30_000)], pa.large_binary())
+    assert list(Shortlist(tokens[:20_000]).places(tokens)) == [*range(20_000), *[-1] * 10_000]
+
+
+def test_the_order_of_frequent_words_with_one_ending_counts_however_many_there_are(spark):
+    rng = random.Random(4)
+    pairs = [(f"a{number:03d}ing", f"b{number:03d}ing") for number in range(500)]
+    texts = [" ".join(" ".join(pair) for pair in rng.sample(pairs, 500)) for _ in range(600)]
+    model = train_language_model(documents_of(spark, enumerate(texts)))
+    probes = [" ".join(order) for pair in pairs[400:] for order in (pair, pair[::-1])]
+    scored = score_documents(documents_of(spark, enumerate(probes)), model).orderBy("doc_id")
+    usual, swapped = np.reshape(values(scored, "score"), (-1, 2)).T
+    assert (usual > swapped + 0.1).all()
+    assert len(model.shortlist) == 1001
 
 
 @pytest.fixture(scope="module")
@@ -90,8 +112,9 @@ def test_held_out_texts_beat_their_word_frequencies_and_their_own_reversal(spark
 def test_a_score_is_the_symbols_probability_times_the_words_share_of_it(spark, corpus, model):
     counts = Counter(tokenise(pa.array(corpus[:800]))[0].to_pylist())
     symbols = symbols_of(pa.array(counts, pa.large_binary()), model.shortlist)
-    masses = np.bincount(symbols, [n + 1 for n in counts.values()], 15 + N_ENDINGS)
-    masses[15:] += 1
+    n_listed = len(model.shortlist)
+    masses = np.bincount(symbols, [n + 1 for n in counts.values()], n_listed + N_ENDINGS)
+    masses[n_listed:] += 1
     tokens, offsets = tokenise(pa.array(corpus[-1:]))
     symbols = symbols_of(tokens, model.shortlist)
     shares = np.array([counts[token] + 1 for token in tokens.to_pylist()]) / masses[symbols]

@@ -1,7 +1,7 @@
 """The files that people read: report CSVs, chart data and the stock valuation.
 
-A report or chart is one file at a fixed path, which a rerun rewrites. The valuation has any number
-of files, and a rerun writes its next edition.
+A report or chart is one file at a fixed path, which a rerun rewrites. The valuation and the
+reports without a bound on their rows have any number of files, and a rerun writes the next edition.
 """
 
 import logging
@@ -11,7 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructType
 
 from rxshelf.demand import movers, seasons, spikes
 from rxshelf.demand.totals import units_sold
@@ -24,7 +24,13 @@ from rxshelf.procurement import offers, reorder
 from rxshelf.schemas import Tables
 from rxshelf.scratch import materialize, scratch_dir
 from rxshelf.sources import files
-from rxshelf.sources.report_csv import write_csv_folders, write_report_csv
+from rxshelf.sources.report_csv import (
+    read_csv_parts,
+    read_report_csv,
+    write_csv_folders,
+    write_csv_parts,
+    write_report_csv,
+)
 from rxshelf.stock import expiry, levels, value
 
 _log = logging.getLogger(__name__)
@@ -82,23 +88,40 @@ REPORTS: dict[str, Callable[[ReportInputs], DataFrame]] = {
     ),
 }
 
+# The reports that grow with the data. This one lists every offer of the best sellers.
+UNBOUNDED_REPORTS = {"E2_supplier_cost_ranking"}
+
 
 def run_reports(
     tables: Tables, as_of: datetime, out_dir: str, names: list[str] | None = None
 ) -> dict[str, DataFrame]:
-    """Save the named `REPORTS`, or all, as `<out_dir>/<name>.csv`, and return them read back."""
+    """Save the named `REPORTS`, or all, as `<out_dir>/<name>.csv`, and return them read back.
+
+    The `UNBOUNDED_REPORTS` are saved as ordered part files, in editions under `<out_dir>/<name>`.
+    """
     wanted, inputs = dict.fromkeys(names or REPORTS), ReportInputs(tables, as_of)
     if unknown := wanted.keys() - REPORTS.keys():
         raise UnknownReportError(f"no report named {min(unknown)}; there are {', '.join(REPORTS)}")
 
     def export(name: str) -> DataFrame:
-        saved = write_report_csv(REPORTS[name](inputs), out_dir, name)
+        report = REPORTS[name](inputs)
+        if name in UNBOUNDED_REPORTS:
+            saved = write_csv_parts(report, f"{out_dir}/{name}")
+        else:
+            saved = write_report_csv(report, out_dir, name)
         _log.info("exported %s", name)
         return saved
 
     return for_each(tables.medicines.sparkSession, wanted, export)
 
 
+def read_report(spark: SparkSession, out_dir: str, name: str, schema: StructType) -> DataFrame:
+    """One of the `REPORTS` as last saved."""
+    if name in UNBOUNDED_REPORTS:
+        return read_csv_parts(spark, f"{out_dir}/{name}")
+    return read_report_csv(spark, out_dir, name, schema)
+
+
 def export_chart_data(
     medicines: DataFrame, inventory: DataFrame, sales: DataFrame, as_of: datetime, out_dir: str
 ) -> dict[str, DataFrame]:

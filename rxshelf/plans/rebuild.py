@@ -16,7 +16,6 @@ from rxshelf.plans.loading import reload_store
 from rxshelf.plans.tables import create_tables
 from rxshelf.sources.catalog_csv import unpack_lines
 from rxshelf.sources.dataset import Dataset
-from rxshelf.sources.report_csv import read_report_csv
 from rxshelf.sources.store import Snapshot, Store, Transaction
 
 _log = logging.getLogger(__name__)
@@ -69,7 +68,7 @@ class Rebuild:
         outputs = {
             "table": store.tables().by_name(),
             "report": {
-                name: read_report_csv(*where, name, StructType.fromDDL(columns))
+                name: exports.read_report(*where, name, StructType.fromDDL(columns))
                 for name, columns in store.marks["report_columns"].items()
             },
             "chart": {name: exports.read_chart(*where, name) for name in exports.CHARTS},

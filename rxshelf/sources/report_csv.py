@@ -27,7 +27,7 @@ _READABLE_CHARACTERS = 60
 
 
 def write_report_csv(report: DataFrame, out_dir: str, name: str) -> DataFrame:
-    """Write `<out_dir>/<name>.csv`, one file in the report's order at any size, and read it back.
+    """Write a bounded report as one ordered file, `<out_dir>/<name>.csv`, and read it back.
 
     Tasks write their parts to the shared working space first, so a report that fails to compute
     leaves the earlier file as it was.
@@ -44,6 +44,24 @@ def read_report_csv(spark: SparkSession, out_dir: str, name: str, schema: Struct
     return _read(spark, files.require(spark, f"{out_dir}/{name}.csv", f"report {name}"), schema)
 
 
+def write_csv_parts(report: DataFrame, folder: str) -> DataFrame:
+    """Write the next edition of a report of any size, and read it back.
+
+    Each task writes its own file, with a header. The files' numbers follow the report's order.
+    """
+    with new_edition(report.sparkSession, folder, report.schema) as path:
+        _as_text(report).write.options(**_DIALECT, emptyValue="").csv(path, header=True)
+    return read_csv_parts(report.sparkSession, folder)
+
+
+def read_csv_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """The edition in force of what `write_csv_parts` wrote, in the report's order."""
+    rows, file = _read(spark, *current_edition(spark, folder)), F.col("_metadata.file_name")
+    part = F.regexp_extract(file, "^part-([0-9]+)", 1).cast("long")
+    placed = rows.withColumn("_place", F.struct(part, file, F.monotonically_increasing_id()))
+    return placed.orderBy("_place").drop("_place")
+
+
 def write_csv_folders(rows: DataFrame, folder: str, per: str) -> DataFrame:
     """Write the next edition of a large export, a subfolder `per` value, and read it back.
 

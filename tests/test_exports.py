@@ -34,6 +34,14 @@ def records(path):
         return list(csv.reader(file))
 
 
+def report_records(out, name):
+    if name not in exports.UNBOUNDED_REPORTS:
+        return records(out / f"{name}.csv")
+    parts = [records(path) for path in sorted(latest(out / name).glob("part-*.csv"))]
+    [header] = {tuple(part[0]) for part in parts}
+    return [list(header), *(row for part in parts for row in part[1:])]
+
+
 def test_the_csv_dialect(spark, tmp_path):
     rows = [(' a, "b"\\ ', 27175500.0, day(0)), ("NA", 0.00001234, None), (None, None, None)]
     report = spark.createDataFrame(rows, "text string, amount double, due date").coalesce(1)
@@ -59,7 +67,7 @@ def test_any_text_and_number_survives_a_round_trip(spark, tmp_path):
     assert [(int(number), text, float(amount)) for number, text, amount in by_others] == rows
 
 
-def test_reports_are_single_ordered_files_and_a_rerun_replaces_them(
+def test_reports_are_ordered_files_and_a_rerun_replaces_them(
     spark, awkward_dir, empty_dir, tmp_path
 ):
     reports = {
@@ -76,10 +84,22 @@ def test_reports_are_single_ordered_files_and_a_rerun_replaces_them(
             texts = [
                 ["" if cell is None else str(cell) for cell in row] for row in values(expected)
             ]
-            assert records(tmp_path / f"{name}.csv") == [expected.column_names, *texts]
+            assert report_records(tmp_path, name) == [expected.column_names, *texts]
     assert {path.stem for path in tmp_path.iterdir()} == {*reports, "notes"}
 
 
+def test_the_ranking_of_a_much_offered_medicine_stays_in_ordered_parts(spark, given, tmp_path):
+    costs = random.Random(7).sample(range(1, 401), 400)
+    offers = [{"unit_cost": cost} for cost in costs]
+    data = given(medicines=[{}], sales_transactions=[{}], suppliers=offers)
+    [name] = [name for name in exports.REPORTS if name.endswith("supplier_cost_ranking")]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        saved = exports.run_reports(data.tables(), NOW, str(tmp_path), [name])[name]
+    assert len(saved.inputFiles()) > 1
+    assert values(saved, "unit_cost") == sorted(costs)
+    assert [float(row[3]) for row in report_records(tmp_path, name)[1:]] == sorted(costs)
+
+
 def test_a_plain_reader_sees_only_the_latest_charts(spark, given, tmp_path):
     for warehouses in (["Closed", "North"], ["North"]):
         data = given(inventory=[{"warehouse_location": name} for name in warehouses])
@@ -171,7 +191,9 @@ def test_an_update_commits_whole_publishes_in_place_and_is_not_applied_twice(
     assert store.commits() == 2 and [rows.count() for rows in store.tables()] == [2, 1, 0, 1]
     assert [store.read(f"{feed}_quarantine").count() for feed in ("catalog", "offer")] == [1, 1]
     assert records(alerts)[1:] == [["3", "New", "", "North", "4", "10", "6"]]
-    assert {path.name for path in tmp_path.iterdir()} == {f"{name}.csv" for name in exports.REPORTS}
+    assert {path.name for path in tmp_path.iterdir()} == {
+        name if name in exports.UNBOUNDED_REPORTS else f"{name}.csv" for name in exports.REPORTS
+    }
 
 
 def test_an_update_equals_the_definitions_of_its_jobs_one_after_another(

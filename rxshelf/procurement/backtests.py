@@ -2,13 +2,14 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxshelf import clock
 from rxshelf.clock import HISTORY_DAYS
 from rxshelf.demand.totals import daily_history, daily_moments, daily_sales
-from rxshelf.functions.amounts import sum_if
+from rxshelf.functions.amounts import or_zero
+from rxshelf.operators.ordered import task_count
 from rxshelf.procurement.offers import fastest_lead_time
 from rxshelf.procurement.reorder import (
     SAFETY_DAYS,
@@ -28,41 +29,35 @@ def reorder_rule_backtest(
 ) -> DataFrame:
     """How often the recommended quantity would not have covered a lead time's demand.
 
-    Every run of lead-time days in the history is a period. As a period slides forward its demand
-    changes only when a selling day enters or leaves it, so only those steps are written out.
+    Every run of lead-time days in the history is a period. A medicine's selling days in the
+    history, at most `history_days`, are gathered into an array, and the periods slide within that
+    one row. Sales of other dates count only towards the daily rate.
     """
     lead_time, periods = F.col("lead_time_days"), F.col("periods")
-    # Bringing a medicine's days together now saves shuffling two steps for each of them.
-    days = (
-        daily_sales(sales)
-        .repartition("medicine_id")
-        .join(fastest_lead_time(suppliers).where(lead_time.between(1, history_days)), "medicine_id")
-        .withColumn("periods", history_days + 1 - lead_time)
-    )
-
-    # Both steps of a day outside the history are clipped to the same period, and cancel.
-    def step(period: Column, change: Column) -> Column:
-        clipped = F.least(F.greatest(period, F.lit(0)), periods)
-        return F.struct(clipped.alias("period"), change.alias("change"))
-
     day = F.datediff("sale_date", F.lit(clock.days_ago(as_of, history_days - 1)))
-    steps = F.array(step(day - lead_time + 1, F.col("day_qty")), step(day + 1, -F.col("day_qty")))
-    sliding = Window.partitionBy("medicine_id").orderBy("period")
-    whole = sliding.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    stretches = days.select("medicine_id", lead_time, periods, F.inline(steps)).withColumns(
-        {
-            "daily_rate": F.sum(F.greatest("change", F.lit(0))).over(whole) / history_days,
-            "demand": F.sum("change").over(sliding),
-            "length": F.lead("period").over(sliding) - F.col("period"),
-        }
-    )
-    quantity = recommended_quantity(F.col("daily_rate"), safety_days)
+    units = or_zero("day_qty")
+    selling_day = F.when(day.between(0, history_days - 1), _longs(day=day, day_qty=units))
     return (
-        stretches.withColumn("recommended_qty", quantity)
-        .groupBy("medicine_id", lead_time, "recommended_qty", periods)
+        daily_sales(sales)
+        # Without a count, Spark would merge these partitions by their far smaller compressed size.
+        .repartition(task_count(sales), "medicine_id")
+        .withColumn("selling_day", selling_day)
+        .groupBy("medicine_id")
         .agg(
-            sum_if(F.col("demand") > F.col("recommended_qty"), "length").alias("short_periods"),
-            F.max("demand").alias("worst_demand"),
+            F.collect_list("selling_day").alias("selling_days"),
+            (F.sum(units) / history_days).alias("daily_rate"),
+        )
+        .join(fastest_lead_time(suppliers).where(lead_time.between(1, history_days)), "medicine_id")
+        .withColumn("recommended_qty", recommended_quantity(F.col("daily_rate"), safety_days))
+        .withColumn("periods", history_days + 1 - lead_time)
+        .withColumn("outcome", _slide_through(lead_time, periods, F.col("recommended_qty")))
+        .select(
+            "medicine_id",
+            lead_time,
+            "recommended_qty",
+            periods,
+            "outcome.short_periods",
+            "outcome.worst_demand",
         )
         .withColumn("service_level", (periods - F.col("short_periods")) / periods)
     )
@@ -102,19 +97,52 @@ def reorder_level_backtest(
     )
 
 
+def _longs(**fields: Column | int | None) -> Column:
+    return F.struct(*(F.lit(value).cast("long").alias(name) for name, value in fields.items()))
+
+
+def _slide_through(lead_time: Column, periods: Column, quantity: Column) -> Column:
+    """A medicine's `short_periods` and `worst_demand`, given its `selling_days`.
+
+    As a period slides forward its demand changes only when a selling day enters or leaves it, so
+    only those steps are folded. Each step settles the periods since the one before.
+    """
+
+    def enters(sold: Column) -> Column:
+        period = F.greatest(sold["day"] - lead_time + 1, F.lit(0))
+        return _longs(period=period, change=sold["day_qty"])
+
+    def leaves(sold: Column) -> Column:
+        return _longs(period=F.least(sold["day"] + 1, periods), change=-sold["day_qty"])
+
+    def after_step(before: Column, step: Column) -> Column:
+        length, demand = step["period"] - before["period"], before["demand"]
+        return _longs(
+            period=step["period"],
+            demand=demand + step["change"],
+            short_periods=before["short_periods"] + F.when(demand > quantity, length).otherwise(0),
+            worst_demand=F.greatest(before["worst_demand"], F.when(length > 0, demand)),
+        )
+
+    steps = F.concat(
+        F.transform("selling_days", enters),
+        F.transform("selling_days", leaves),
+        F.array(_longs(period=periods, change=0)),
+    )
+    opening = _longs(period=0, demand=0, short_periods=0, worst_demand=None)
+    return F.aggregate(F.sort_array(steps), opening, after_step)
+
+
 def _play_through(level: Column, target: Column) -> Column:
     """The state of a medicine's stock after all its `selling_days`."""
 
-    def state(**fields: Column | int) -> Column:
-        return F.struct(*(F.lit(value).cast("long").alias(name) for name, value in fields.items()))
-
     def after_day(before: Column, sold: Column) -> Column:
         awaited = F.when(before["due_day"] > sold["day"], before["on_order"]).otherwise(0)
         balance = before["on_hand"] + before["on_order"] - awaited - sold["day_qty"]
         left = F.greatest(balance, F.lit(0))
         reorders = (awaited == 0) & (left < level)
         due_day = sold["day"] + F.col("lead_time_days")
-        return state(
+        return _longs(
             on_hand=left,
             on_order=F.when(reorders, target - left).otherwise(awaited),
             due_day=F.when(awaited == 0, due_day).otherwise(before["due_day"]),
@@ -122,5 +150,5 @@ def _play_through(level: Column, target: Column) -> Column:
             lost_units=before["lost_units"] + F.greatest(-balance, F.lit(0)),
         )
 
-    opening = state(on_hand=target, on_order=0, due_day=0, orders=0, lost_units=0)
+    opening = _longs(on_hand=target, on_order=0, due_day=0, orders=0, lost_units=0)
     return F.aggregate("selling_days", opening, after_day)

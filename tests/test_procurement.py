@@ -69,6 +69,28 @@ def test_the_backtest_counts_periods_at_the_edge_and_none_beyond(given):
     assert sorted(values(outcome)) == [(1, 5, 12, 361, 2, 365, 359 / 361), (2, 5, 12, 361, 0, 0, 1)]
 
 
+@pytest.mark.parametrize("lead_time", [1, 2, 30, 364, 365])
+def test_the_backtest_agrees_with_summing_every_period(given, lead_time):
+    # Made up for the test: daily sales beyond both ends, the ends alone, old sales and returns.
+    units_by_day = {
+        1: {n: 1 + n * n % 11 + 400 * (n % 90 == 0) for n in range(-370, 5)},
+        2: {-365: 7, -364: 300, 0: 200, 1: 9},
+        3: {-800: 50},
+        4: {-100: 900, -99: -400, -3: 30},
+        5: {-200: -730},
+    }
+    data = given(
+        sales_transactions=[
+            {"medicine_id": medicine, "sale_date": day(n), "quantity_sold": units}
+            for medicine, days in units_by_day.items()
+            for n, units in days.items()
+        ],
+        suppliers=[{"medicine_id": n, "lead_time_days": lead_time} for n in units_by_day],
+    )
+    outcome = backtests.reorder_rule_backtest(data.sales, data.suppliers, NOW)
+    assert_as_defined(outcome, queries.reorder_rule_backtest, data.folder)
+
+
 @pytest.mark.parametrize("contenders", [1, 3])
 def test_the_shortlist_does_not_depend_on_the_contenders_per_pass(spark, awkward_dir, contenders):
     data = Dataset(spark, awkward_dir)

@@ -89,6 +89,19 @@ def test_single_sales_are_aggregated_before_any_shuffle(plan_of, name):
     assert not any(column in columns for column in scanned for columns in shuffled)
 
 
+def test_the_rule_backtest_joins_and_slides_one_row_per_medicine(plan_of):
+    plan = plan_of("reorder_rule_backtest")
+    sorts = re.findall(r"\) Sort\nInput (.*)", plan)
+    assert sorts and not any("day_qty#" in columns for columns in sorts)
+    assert not re.search(r"\) (Generate|Window)", plan)
+
+
+def test_the_rule_backtest_spreads_medicines_over_all_shuffle_partitions(spark, awkward_dir):
+    with settings(spark, {"spark.sql.shuffle.partitions": "23"}):
+        outcome = all_queries()["reorder_rule_backtest"](spark, awkward_dir)
+        assert outcome.rdd.getNumPartitions() == 23
+
+
 @pytest.mark.parametrize("name", ["top_fast_movers", "top_per_season"])
 def test_leaders_are_named_without_shuffling_the_catalog(shuffled_by, name):
     shuffles = shuffled_by(name)

@@ -20,39 +20,58 @@ def is_spike(
     return exceeds(units * periods, factor, usual_units) & exceeds(usual_units, min_avg, periods)
 
 
-def sales_spikes(
+def spiking_medicines(
     sales: DataFrame,
     medicines: DataFrame,
     factor: float = 2,
     min_avg: float = 1,
     limit: int | None = 25,
 ) -> DataFrame:
-    """The sharpest days on which a medicine sold over `factor` times its mean selling day.
+    """The `limit` medicines whose best day is the sharpest spike, or all that have one.
 
-    They all belong to the `limit` medicines with the sharpest best day. Those are found by
-    aggregation, so the daily totals are neither sorted nor shuffled a second time.
+    Each comes with its `name`, its total `units` and its number of selling `days`.
     """
     day_qty, units, days = F.col("day_qty"), F.col("units"), F.col("days")
-    spikes = is_spike(day_qty, units, days, factor, min_avg)
-    multiplier = rounded_ratio(day_qty * days, units, places=2)
     daily = daily_sales(sales)
     best_days = daily.groupBy("medicine_id").agg(
         F.sum(day_qty).alias("units"), F.count("*").alias("days"), F.max(day_qty).alias("day_qty")
     )
+    spikes = is_spike(day_qty, units, days, factor, min_avg)
     spiking = best_days.where(spikes).join(medicines, "medicine_id")
     if limit is not None:
-        rated = spiking.withColumn("peak", multiplier)
-        spiking = F.broadcast(top(rated, limit, F.desc("peak"), "medicine_id"))
+        rated = spiking.withColumn("peak", rounded_ratio(day_qty * days, units, places=2))
+        spiking = top(rated, limit, F.desc("peak"), "medicine_id")
+    return spiking.select("medicine_id", "name", "units", "days")
+
+
+def sales_spikes(
+    sales: DataFrame,
+    medicines: DataFrame,
+    factor: float = 2,
+    min_avg: float = 1,
+    limit: int | None = 25,
+    spiking: DataFrame | None = None,
+) -> DataFrame:
+    """The sharpest days on which a medicine sold over `factor` times its mean selling day.
+
+    They all belong to the `limit` medicines with the sharpest best day. Those are found by
+    aggregation, so the daily totals are neither sorted nor shuffled a second time. If these
+    `spiking_medicines` are at hand, pass them as `spiking`: then only their sales are needed.
+    """
+    day_qty, units, days = F.col("day_qty"), F.col("units"), F.col("days")
+    if spiking is None:
+        spiking = spiking_medicines(sales, medicines, factor, min_avg, limit)
     found = (
-        daily.join(spiking.drop("day_qty"), "medicine_id")
-        .where(spikes)
+        daily_sales(sales)
+        .join(spiking if limit is None else F.broadcast(spiking), "medicine_id")
+        .where(is_spike(day_qty, units, days, factor, min_avg))
         .select(
             "medicine_id",
             "name",
             "sale_date",
             day_qty,
             rounded_ratio(units, days, places=2).alias("daily_avg"),
-            multiplier.alias("spike_multiplier"),
+            rounded_ratio(day_qty * days, units, places=2).alias("spike_multiplier"),
         )
     )
     return top(found, limit, F.desc("spike_multiplier"), "medicine_id", "sale_date")

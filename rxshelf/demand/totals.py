@@ -30,6 +30,20 @@ def daily_sales(sales: DataFrame) -> DataFrame:
     )
 
 
+def calendar_sales(sales: DataFrame, followed: DataFrame) -> DataFrame:
+    """`quantity_sold` and `transactions` per date and season, a few `followed` medicines apart.
+
+    All other medicines share a null `medicine_id`, so the result grows only with the calendar. It
+    can stand in for the log in any job that sums by date, over all medicines or followed ones.
+    """
+    ids = F.broadcast(followed.select(F.col("medicine_id").alias("_followed")).distinct())
+    return (
+        sales.join(ids, F.col("medicine_id") == F.col("_followed"), "left")
+        .groupBy(F.col("_followed").alias("medicine_id"), "sale_date", "season")
+        .agg(F.sum("quantity_sold").alias("quantity_sold"), F.count("*").alias("transactions"))
+    )
+
+
 def in_history(sales: DataFrame, as_of: datetime, history_days: int) -> DataFrame:
     """The sales of the `history_days` up to and including today."""
     first_day = clock.days_ago(as_of, history_days - 1)

@@ -6,7 +6,7 @@ reports without a bound on their rows have any number of files, and a rerun writ
 
 import logging
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
 from rxshelf.demand import movers, seasons, spikes
-from rxshelf.demand.totals import units_sold
+from rxshelf.demand.totals import calendar_sales, top_sellers, units_sold
 from rxshelf.functions import ColumnOrName
 from rxshelf.functions.amounts import or_zero
 from rxshelf.functions.shelf import RISK_BUCKETS
 from rxshelf.operators.parallel import for_each
-from rxshelf.operators.selection import stacked, sum_by
+from rxshelf.operators.selection import stacked, sum_by, union_all
 from rxshelf.procurement import offers, reorder
 from rxshelf.schemas import Tables
 from rxshelf.scratch import materialize, scratch_dir
@@ -38,27 +38,64 @@ _log = logging.getLogger(__name__)
 CHARTS = ("top10_fast_movers", "monthly_trend", "expiry_heatmap")
 _POINTS = "ordinal long, label string, bucket string, amount long"
 
+# The most best sellers that any report lists.
+_BEST_SELLERS = 10
+
 
 class UnknownReportError(ValueError):
     """A report was asked for by a name that none has."""
 
 
 class ReportInputs:
-    """The tables and the one clock that a run's reports share."""
+    """The tables, the one clock and the intermediate results that a run's reports share.
+
+    Each result is computed when a report first asks for it.
+    """
 
-    def __init__(self, tables: Tables, as_of: datetime):
+    def __init__(self, tables: Tables, as_of: datetime, reports: Collection[str]):
         self.medicines, self.inventory, self.sales, self.suppliers = tables
         self.as_of = as_of
-        self._totals: DataFrame | None = None
-        self._totals_lock = threading.Lock()
+        self._reports = reports
+        self._results: dict[str, DataFrame] = {}
+        self._locks: dict[str, threading.Lock] = {}
 
     @property
     def totals(self) -> DataFrame:
         """Units per medicine and season: one pass over the log that serves five reports."""
-        with self._totals_lock:
-            if self._totals is None:
-                self._totals = materialize(units_sold(self.sales, "season"))
-            return self._totals
+        return self._once("totals", lambda: materialize(units_sold(self.sales, "season")))
+
+    @property
+    def best_sellers(self) -> DataFrame:
+        """The units of the best sellers."""
+        return self._once("best_sellers", lambda: _few(top_sellers(self.totals, _BEST_SELLERS)))
+
+    @property
+    def spiking(self) -> DataFrame:
+        """The medicines with the sharpest spikes."""
+        return self._once(
+            "spiking", lambda: _few(spikes.spiking_medicines(self.sales, self.medicines))
+        )
+
+    @property
+    def calendar(self) -> DataFrame:
+        """Sales per date: one pass over the log for all the reports that list days or months."""
+        return self._once("calendar", lambda: _few(calendar_sales(self.sales, self._followed())))
+
+    def _followed(self) -> DataFrame:
+        following = [name for name in self._reports if name in _FOLLOWED]
+        lists = for_each(self.sales.sparkSession, following, lambda name: _FOLLOWED[name](self))
+        return union_all(lists.values()).coalesce(1) if lists else self.medicines.limit(0)
+
+    def _once(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        with self._locks.setdefault(name, threading.Lock()):
+            if name not in self._results:
+                self._results[name] = compute()
+            return self._results[name]
+
+
+def _few(rows: DataFrame) -> DataFrame:
+    """Compute rows that a limit or the calendar bounds. In one partition they need no shuffle."""
+    return materialize(rows).coalesce(1)
 
 
 # The standard reports, under the names that their files get.
@@ -69,13 +106,17 @@ REPORTS: dict[str, Callable[[ReportInputs], DataFrame]] = {
         t.inventory, t.medicines
     ),
     "B1_top_fast_movers_90d": lambda t: movers.top_fast_movers(t.sales, t.medicines, t.as_of),
-    "B2_sales_velocity": lambda t: movers.sales_velocity(t.sales, t.medicines, totals=t.totals),
-    "B3_sales_spikes": lambda t: spikes.sales_spikes(t.sales, t.medicines),
+    "B2_sales_velocity": lambda t: movers.sales_velocity(
+        t.calendar, t.medicines, totals=t.best_sellers
+    ),
+    "B3_sales_spikes": lambda t: spikes.sales_spikes(t.calendar, t.medicines, spiking=t.spiking),
     "C1_overstock_near_expiry": lambda t: expiry.overstock_near_expiry(
         t.inventory, t.medicines, t.as_of
     ),
     "C2_discontinued_in_stock": lambda t: value.discontinued_in_stock(t.inventory, t.medicines),
-    "D1_monthly_sales_by_season": lambda t: seasons.monthly_sales_by_season(t.sales),
+    "D1_monthly_sales_by_season": lambda t: seasons.monthly_sales_by_season(
+        t.calendar, counted_in="transactions"
+    ),
     "D2_top_per_season": lambda t: seasons.top_per_season(t.totals, t.medicines),
     "D3_seasonal_restocking_recs": lambda t: seasons.seasonal_restocking_recs(
         t.totals, t.medicines, t.inventory, t.as_of
@@ -84,10 +125,16 @@ REPORTS: dict[str, Callable[[ReportInputs], DataFrame]] = {
         t.totals, t.medicines, t.inventory, t.suppliers
     ),
     "E2_supplier_cost_ranking": lambda t: offers.supplier_cost_ranking(
-        t.totals, t.medicines, t.suppliers
+        t.best_sellers, t.medicines, t.suppliers
     ),
 }
 
+# The reports that follow a few medicines day by day, with those medicines.
+_FOLLOWED: dict[str, Callable[[ReportInputs], DataFrame]] = {
+    "B2_sales_velocity": lambda t: t.best_sellers,
+    "B3_sales_spikes": lambda t: t.spiking,
+}
+
 # The reports that grow with the data. This one lists every offer of the best sellers.
 UNBOUNDED_REPORTS = {"E2_supplier_cost_ranking"}
 
@@ -99,7 +146,8 @@ def run_reports(
 
     The `UNBOUNDED_REPORTS` are saved as ordered part files, in editions under `<out_dir>/<name>`.
     """
-    wanted, inputs = dict.fromkeys(names or REPORTS), ReportInputs(tables, as_of)
+    wanted = dict.fromkeys(names or REPORTS)
+    inputs = ReportInputs(tables, as_of, wanted)
     if unknown := wanted.keys() - REPORTS.keys():
         raise UnknownReportError(f"no report named {min(unknown)}; there are {', '.join(REPORTS)}")
 

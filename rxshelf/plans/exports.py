@@ -18,8 +18,8 @@ from rxshelf.demand.totals import calendar_sales, top_sellers, units_sold
 from rxshelf.functions import ColumnOrName
 from rxshelf.functions.amounts import or_zero
 from rxshelf.functions.shelf import RISK_BUCKETS
-from rxshelf.operators.parallel import for_each
-from rxshelf.operators.selection import stacked, sum_by, union_all
+from rxshelf.operators.parallel import for_each, together
+from rxshelf.operators.selection import stacked, sum_by, top, union_all
 from rxshelf.procurement import offers, reorder
 from rxshelf.schemas import Tables
 from rxshelf.scratch import materialize, scratch_dir
@@ -37,6 +37,7 @@ _log = logging.getLogger(__name__)
 
 CHARTS = ("top10_fast_movers", "monthly_trend", "expiry_heatmap")
 _POINTS = "ordinal long, label string, bucket string, amount long"
+_BARS = 10
 
 # The most best sellers that any report lists.
 _BEST_SELLERS = 10
@@ -47,9 +48,9 @@ class UnknownReportError(ValueError):
 
 
 class ReportInputs:
-    """The tables, the one clock and the intermediate results that a run's reports share.
+    """The tables, the one clock and the intermediate results that a run's reports and charts share.
 
-    Each result is computed when a report first asks for it.
+    Each result is computed when it is first asked for.
     """
 
     def __init__(self, tables: Tables, as_of: datetime, reports: Collection[str]):
@@ -69,6 +70,13 @@ class ReportInputs:
         """The units of the best sellers."""
         return self._once("best_sellers", lambda: _few(top_sellers(self.totals, _BEST_SELLERS)))
 
+    @property
+    def fast_movers(self) -> DataFrame:
+        """The fast mover report, whose first rows are also the bars of its chart."""
+        return self._once(
+            "fast_movers", lambda: movers.top_fast_movers(self.sales, self.medicines, self.as_of)
+        )
+
     @property
     def spiking(self) -> DataFrame:
         """The medicines with the sharpest spikes."""
@@ -78,7 +86,7 @@ class ReportInputs:
 
     @property
     def calendar(self) -> DataFrame:
-        """Sales per date: one pass over the log for all the reports that list days or months."""
+        """Sales per date: one pass over the log for all the outputs that list days or months."""
         return self._once("calendar", lambda: _few(calendar_sales(self.sales, self._followed())))
 
     def _followed(self) -> DataFrame:
@@ -105,7 +113,7 @@ REPORTS: dict[str, Callable[[ReportInputs], DataFrame]] = {
     "A3_inventory_value_by_manufacturer": lambda t: value.inventory_value_by_manufacturer(
         t.inventory, t.medicines
     ),
-    "B1_top_fast_movers_90d": lambda t: movers.top_fast_movers(t.sales, t.medicines, t.as_of),
+    "B1_top_fast_movers_90d": lambda t: t.fast_movers,
     "B2_sales_velocity": lambda t: movers.sales_velocity(
         t.calendar, t.medicines, totals=t.best_sellers
     ),
@@ -139,15 +147,33 @@ _FOLLOWED: dict[str, Callable[[ReportInputs], DataFrame]] = {
 UNBOUNDED_REPORTS = {"E2_supplier_cost_ranking"}
 
 
+def export_reports_and_charts(
+    tables: Tables, as_of: datetime, out_dir: str
+) -> list[dict[str, DataFrame]]:
+    """The results of `run_reports` and `export_chart_data`, which share their passes over sales."""
+    medicines, inventory, sales, _ = tables
+    shared = ReportInputs(tables, as_of, REPORTS)
+    return together(
+        sales.sparkSession,
+        lambda: run_reports(tables, as_of, out_dir, list(REPORTS), shared),
+        lambda: export_chart_data(medicines, inventory, sales, as_of, out_dir, shared),
+    )
+
+
 def run_reports(
-    tables: Tables, as_of: datetime, out_dir: str, names: list[str] | None = None
+    tables: Tables,
+    as_of: datetime,
+    out_dir: str,
+    names: list[str] | None = None,
+    shared: ReportInputs | None = None,
 ) -> dict[str, DataFrame]:
     """Save the named `REPORTS`, or all, as `<out_dir>/<name>.csv`, and return them read back.
 
     The `UNBOUNDED_REPORTS` are saved as ordered part files, in editions under `<out_dir>/<name>`.
+    Inputs that are `shared` with other exports must be for the same tables, clock and reports.
     """
     wanted = dict.fromkeys(names or REPORTS)
-    inputs = ReportInputs(tables, as_of, wanted)
+    inputs = shared or ReportInputs(tables, as_of, wanted)
     if unknown := wanted.keys() - REPORTS.keys():
         raise UnknownReportError(f"no report named {min(unknown)}; there are {', '.join(REPORTS)}")
 
@@ -171,15 +197,24 @@ def read_report(spark: SparkSession, out_dir: str, name: str, schema: StructType
 
 
 def export_chart_data(
-    medicines: DataFrame, inventory: DataFrame, sales: DataFrame, as_of: datetime, out_dir: str
+    medicines: DataFrame,
+    inventory: DataFrame,
+    sales: DataFrame,
+    as_of: datetime,
+    out_dir: str,
+    shared: ReportInputs | None = None,
 ) -> dict[str, DataFrame]:
     """Save each dashboard chart's points as `<out_dir>/chart_<name>.parquet`, and read them back.
 
     A point has an `ordinal` from 1, a `label`, an `amount` and, in the heat map, a `bucket`.
+    Inputs `shared` with reports on the same tables and clock save both passes over the sales.
     """
     spark = sales.sparkSession
-    bars = movers.top_fast_movers(sales, medicines, as_of, limit=10)
-    months = seasons.monthly_trend(sales)
+    if shared:
+        bars = top(shared.fast_movers, _BARS, F.desc("total_sold"), "medicine_id")
+    else:
+        bars = movers.top_fast_movers(sales, medicines, as_of, limit=_BARS)
+    months = seasons.monthly_trend(shared.calendar if shared else sales)
     matrix = expiry.expiry_risk_matrix(inventory, as_of)
     cells = matrix.unpivot("warehouse_location", list(RISK_BUCKETS), "bucket", "n_skus")
     most_first = [-F.col("total_sold"), "medicine_id"]

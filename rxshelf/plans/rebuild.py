@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rxshelf.clock import in_utc
-from rxshelf.operators.parallel import together
 from rxshelf.operators.selection import union_all
 from rxshelf.plans import exports
 from rxshelf.plans.loading import reload_store
@@ -84,13 +83,7 @@ class Rebuild:
         reload_store(tx, csv_path, data.inventory, data.sales, data.suppliers)
 
     def _report(self, tx: Transaction) -> None:
-        medicines, inventory, sales, _ = tables = tx.tables()
-        when_and_where = self.as_of, self.out_dir
-        reports, _ = together(
-            self.spark,
-            lambda: exports.run_reports(tables, *when_and_where),
-            lambda: exports.export_chart_data(medicines, inventory, sales, *when_and_where),
-        )
+        reports, _ = exports.export_reports_and_charts(tx.tables(), self.as_of, self.out_dir)
         tx.marks["report_columns"] = {name: rows.schema.toDDL() for name, rows in reports.items()}
 
     def _identity(self) -> list:

@@ -75,6 +75,28 @@ def test_a_report_pays_for_no_pass_that_only_others_need(untidy, tmp_path):
     assert_same_rows(saved[name], seasons.monthly_sales_by_season(untidy.sales), ordered=True)
 
 
+def test_charts_add_no_pass_to_the_reports_and_equal_those_made_alone(untidy, tmp_path):
+    tables, passes = metered(untidy)
+    _, charts = exports.export_reports_and_charts(tables, NOW, str(tmp_path / "both"))
+    assert passes() == 4
+    alone = exports.export_chart_data(*untidy[:3], NOW, str(tmp_path / "alone"))
+    for name in exports.CHARTS:
+        assert_same_rows(charts[name], alone[name], ordered=True)
+
+
+@pytest.mark.parametrize("quantities", [[], [None] * 4 + [5] * 8])
+def test_shared_charts_of_few_tied_or_unknown_sales(given, tmp_path, quantities):
+    sales = [{"medicine_id": n, "quantity_sold": sold} for n, sold in enumerate(quantities, 1)]
+    medicines = [{"name": f"Item {n}" if n else ""} for n in range(12)]
+    tables = given(medicines=medicines, sales_transactions=sales).tables()
+    shared = exports.ReportInputs(tables, NOW, [])
+    charts = exports.export_chart_data(*tables[:3], NOW, str(tmp_path / "shared"), shared)
+    alone = exports.export_chart_data(*tables[:3], NOW, str(tmp_path / "alone"))
+    assert charts["top10_fast_movers"].count() == min(len(sales), 10)
+    for name in exports.CHARTS:
+        assert_same_rows(charts[name], alone[name], ordered=True)
+
+
 def test_calendar_sales_do_not_grow_with_the_catalog(spark, given):
     sales = given(sales_transactions=[{"medicine_id": n} for n in [None, *range(100)]]).sales
     followed_twice = spark.range(2).select(F.lit(3).cast("long").alias("medicine_id"))

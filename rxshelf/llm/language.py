language_predictions: bundle trigrams with less arithmetic

Symptom: Identifying languages took 344 CPU seconds a GB, 314 of them in Python.
Evidence: In a profile, about 70% of a prediction went into a dense product of every text with every trigram of its slice, although nine counts in ten are zero. Most of the rest was counting on 64-bit keys.
Fix: Bundling now adds a rare trigram only to the texts that hold it, multiplies the common ones in blocks that fit the CPU's cache, and counts on 32-bit keys where the alphabet allows. The profiles are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 485 -> 311 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4043 -> 2649 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 63 -> 40 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 276 -> 207 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -7,7 +7,7 @@ the cosine of two profiles follows that of their trigram counts, in a size that
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +21,13 @@ from rxshelf.llm.texts import SPACE, code_points, per_task, per_text, whole_text
 
 UNDETERMINED = "und"
 
-_TRIGRAMS_AT_ONCE = 1024
+# So many vectors stay in the CPU's cache. At most 255, as rare ones are summed in bytes.
+_TRIGRAMS_AT_ONCE = 96
+
+# Adding a vector to one group costs about as much as a matrix product spends on so many groups.
+_GROUPS_PER_ADDITION = 8
+
+_Bind = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -90,24 +96,24 @@ def learn_languages(
 def bundle(texts: pa.Array, groups: np.ndarray, dimensions: int) -> np.ndarray:
     """The sum of the trigram vectors of each group's texts, for groups numbered from 0.
 
-    Each different trigram is bound once, and a matrix of counts times those vectors adds them up.
+    A matrix of counts times the vectors adds up the common trigrams. Most trigrams are rare, and
+    would fill that matrix with zeros, so their vectors are added only where they occur.
     """
     alphabet, owners, trigrams, counts = _count_trigrams(texts, groups)
     letters = letter_bits(alphabet, dimensions)
     rotated = [np.packbits(np.roll(letters, 2 - place, axis=1), axis=1) for place in range(3)]
-    is_new = run_starts(trigrams)
-    columns = np.cumsum(is_new) - 1
-    spelled = np.unravel_index(trigrams[is_new], (len(alphabet),) * 3)
-    minus_ones = np.zeros((groups.max() + 1, dimensions), np.float32)
-    for first in range(0, len(spelled[0]), _TRIGRAMS_AT_ONCE):
-        last = first + _TRIGRAMS_AT_ONCE
+
+    def bind(codes: np.ndarray) -> np.ndarray:
+        spelled = np.unravel_index(codes, (len(alphabet),) * 3)
         # With a set bit for -1, multiplying is exclusive or.
-        left, middle, right = (bits[at[first:last]] for bits, at in zip(rotated, spelled))
-        bound = np.unpackbits(left ^ middle ^ right, axis=1).astype(np.float32)
-        part = slice(*np.searchsorted(columns, [first, last]))
-        occurrences = np.zeros((len(minus_ones), len(bound)), np.float32)
-        occurrences[owners[part], columns[part] - first] = counts[part]
-        minus_ones += occurrences @ bound
+        left, middle, right = (bits.take(at, axis=0) for bits, at in zip(rotated, spelled))
+        return np.unpackbits(left ^ middle ^ right, axis=1)
+
+    minus_ones = np.zeros((groups.max() + 1, dimensions), np.float32)
+    columns = np.cumsum(run_starts(trigrams)) - 1
+    rare = np.bincount(columns, counts)[columns] * _GROUPS_PER_ADDITION < len(minus_ones)
+    _add_common(minus_ones, bind, owners[~rare], trigrams[~rare], counts[~rare])
+    _add_rare(minus_ones, bind, owners[rare], trigrams[rare], counts[rare])
     return np.bincount(owners, counts, len(minus_ones))[:, None] - 2 * minus_ones
 
 
@@ -117,19 +123,48 @@ def letter_bits(characters: np.ndarray, dimensions: int) -> np.ndarray:
     return np.unpackbits(mix(seeds).astype("<u8").view(np.uint8), axis=1)
 
 
+def _add_common(
+    sums: np.ndarray, bind: _Bind, owners: np.ndarray, trigrams: np.ndarray, counts: np.ndarray
+) -> None:
+    """Bind each different trigram once, and add it to all the groups in a matrix product."""
+    is_new = run_starts(trigrams)
+    different, columns = trigrams[is_new], np.cumsum(is_new) - 1
+    for first in range(0, len(different), _TRIGRAMS_AT_ONCE):
+        last = first + _TRIGRAMS_AT_ONCE
+        bound = bind(different[first:last]).astype(np.float32)
+        part = slice(*np.searchsorted(columns, [first, last]))
+        occurrences = np.zeros((len(sums), len(bound)), np.float32)
+        occurrences[owners[part], columns[part] - first] = counts[part]
+        sums += occurrences @ bound
+
+
+def _add_rare(
+    sums: np.ndarray, bind: _Bind, owners: np.ndarray, trigrams: np.ndarray, counts: np.ndarray
+) -> None:
+    """Bind each occurrence of a trigram, and add it to its own group alone."""
+    order = np.argsort(owners)
+    occurrences = np.repeat(trigrams[order], counts[order])
+    offsets = offsets_of(np.bincount(owners, counts, len(sums)))
+    for total, own in zip(sums, np.split(occurrences, offsets[1:-1])):
+        for first in range(0, len(own), _TRIGRAMS_AT_ONCE):
+            total += bind(own[first : first + _TRIGRAMS_AT_ONCE]).sum(axis=0, dtype=np.uint8)
+
+
 def _count_trigrams(texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, ...]:
     """The alphabet, and (group, trigram, count) by trigram. What is no letter reads as a space."""
     characters, lengths = code_points(texts)
     letters = [code for code in distinct(characters).tolist() if chr(code).isalpha()]
     alphabet = np.array([SPACE, *letters])
-    places = np.zeros(characters.max() + 1, np.int64)
-    places[alphabet] = np.arange(len(alphabet))
+    n_symbols, n_groups = len(alphabet), int(groups.max()) + 1
+    # Keys of 32 bits sort twice as fast, and only large alphabets need more.
+    key_type = np.uint32 if n_symbols**3 * n_groups < 2**32 else np.int64
+    places = np.zeros(characters.max() + 1, key_type)
+    places[alphabet] = np.arange(n_symbols)
     symbols = places[characters]
-    # Centring trigrams on letters keeps them within one text, thanks to the spaces around it.
-    centres = np.flatnonzero(symbols)
-    codes = (symbols[:-2] * len(alphabet) + symbols[1:-1]) * len(alphabet) + symbols[2:]
-    owners = np.repeat(groups, np.diff(np.searchsorted(centres, offsets_of(lengths))))
-    n_groups = int(groups.max()) + 1
-    keys, counts = np.unique(codes[centres - 1] * n_groups + owners, return_counts=True)
+    codes = (symbols[:-2] * n_symbols + symbols[1:-1]) * n_symbols + symbols[2:]
+    owners = np.repeat(groups.astype(key_type), lengths)[1:-1]
+    keys, counts = np.unique(codes * n_groups + owners, return_counts=True)
     trigrams, owners = np.divmod(keys, n_groups)
-    return alphabet, owners, trigrams, counts
+    # Centring trigrams on letters keeps them within one text, thanks to the spaces around it.
+    centred = trigrams // n_symbols % n_symbols > 0
+    return alphabet, owners[centred], trigrams[centred], counts[centred]

@@ -1,6 +1,8 @@
 """Profiles against their definition, and predictions on held-out texts."""
 
 import random
+import string
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -17,19 +19,40 @@ def predictions(documents, prototypes):
     return documents.select("doc_id", prototypes.identify().alias("it")).select("doc_id", "it.*")
 
 
-def test_a_bundle_is_the_sum_of_bound_rotated_letter_vectors():
-    texts = ["Ab, é3字", "", prose(random.Random(1), 400), "a"]
+def profile(text):
+    spaced = [ord(c) if c.isalpha() else ord(" ") for c in f" {text.lower()} "]
+    vectors = 1 - 2 * letter_bits(np.array(spaced), 128).astype(int)
+    bound = np.roll(vectors[:-2], 2, axis=1) * np.roll(vectors[1:-1], 1, axis=1) * vectors[2:]
+    return bound[np.array(spaced[1:-1]) != ord(" ")].sum(axis=0)
 
-    def profile(text):
-        spaced = [ord(c) if c.isalpha() else ord(" ") for c in f" {text.lower()} "]
-        vectors = 1 - 2 * letter_bits(np.array(spaced), 128).astype(int)
-        bound = np.roll(vectors[:-2], 2, axis=1) * np.roll(vectors[1:-1], 1, axis=1) * vectors[2:]
-        return bound[np.array(spaced[1:-1]) != ord(" ")].sum(axis=0)
 
+def test_a_bundle_is_the_sum_of_bound_rotated_letter_vectors():
+    texts = ["Ab, é3字", "", prose(random.Random(1), 400), "a"]
     expected = [profile(texts[0]) + profile(texts[3]), profile(texts[1]), profile(texts[2])]
     assert (bundle(pa.array(texts), np.array([0, 1, 2, 0]), 128) == expected).all()
 
 
+@pytest.mark.parametrize("n_letters", [0, 20, 2000])
+def test_common_and_rare_trigrams_add_up_exactly_in_any_alphabet(n_letters):
+    rng = random.Random(3)
+    alphabet = [*" 7.", *map(chr, range(ord("一"), ord("一") + n_letters))]
+    texts = ["".join(rng.choices(alphabet, k=rng.randrange(900))) for _ in range(60)]
+    texts += [texts[0], "", alphabet[-1] * 70_000, ""]
+    assert (bundle(pa.array(texts), np.arange(len(texts)), 128) == [*map(profile, texts)]).all()
+
+
+def test_bundling_rare_trigrams_needs_little_more_memory_than_the_profiles():
+    rng, dimensions = random.Random(4), 2048
+    texts = pa.array(["".join(rng.choices(string.ascii_lowercase, k=40)) for _ in range(32)])
+    tracemalloc.start()
+    try:
+        profiles = bundle(texts, np.arange(len(texts)), dimensions)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes < 4 * profiles.nbytes
+
+
 def test_held_out_texts_get_their_language_however_rows_are_split(spark):
     rng = random.Random(2)
     languages = rng.choices(list(ALPHABETS), [6, 2, 1, 1], k=400)

@@ -11,8 +11,13 @@ from rxshelf.sources.store import Transaction
 
 
 def remember_highest_id(tx: Transaction, name: str) -> None:
-    """Note a table's highest id. To be called before rows are deleted from it."""
-    tx.marks[_mark(name)] = _highest_id(tx, name, tx.read(name))
+    """Note a table's highest id. To be called before rows are deleted from it.
+
+    The newest rows usually have it. Once their highest is noted, the scan of the earlier ones skips
+    all that Parquet's statistics show to be no higher.
+    """
+    for rows in tx.read_newest_first(name):
+        tx.marks[_mark(name)] = _highest_id(tx, name, rows)
 
 
 def with_new_ids(
@@ -30,7 +35,8 @@ def with_new_ids(
 
 
 def _highest_id(tx: Transaction, name: str, rows: DataFrame) -> int:
-    return max(rows.agg(F.max(key_of(name))).first()[0] or 0, tx.marks.get(_mark(name), 0))
+    key, noted = F.col(key_of(name)), tx.marks.get(_mark(name), 0)
+    return rows.where(key > noted).agg(F.max(key)).first()[0] or noted
 
 
 def _mark(name: str) -> str:

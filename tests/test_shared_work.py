@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from rxshelf.demand import movers, seasons, spikes
 from rxshelf.demand.totals import calendar_sales
 from rxshelf.plans import exports
+from rxshelf.plans.numbering import remember_highest_id, with_new_ids
 from rxshelf.procurement.offers import supplier_cost_ranking
-from tests.support import NOW, assert_same_rows, day
+from tests.support import NOW, assert_same_rows, day, physical_plan, values
 
 
 @pytest.fixture
@@ -105,3 +106,36 @@ def test_calendar_sales_do_not_grow_with_the_catalog(spark, given):
         [(3, day(0), "Summer", 1, 1), (None, day(0), "Summer", 100, 100)],
     )
     assert calendar_sales(sales.limit(0), followed_twice).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("earlier", "newest", "skipped_up_to", "next_id"),
+    [
+        ([1, 2], [9, 9, None], 9, 10),
+        ([50, None], [3], 3, 51),
+        ([7], [], 0, 8),
+        ([-4], [None], 0, 1),
+    ],
+)
+def test_the_search_for_the_highest_id_skips_lower_ones_and_misses_none(
+    spark, given, monkeypatch, earlier, newest, skipped_up_to, next_id
+):
+    name, frame_type, plans = "sales_transactions", type(spark.range(0)), []
+    first = frame_type.first
+
+    def recorded(rows):
+        plans.append(physical_plan(rows))
+        return first(rows)
+
+    def log_of(ids):
+        return given(sales_transactions=[{"transaction_id": number} for number in ids])
+
+    monkeypatch.setattr(frame_type, "first", recorded)
+    with log_of(earlier).working_copy(name).transaction() as tx:
+        tx.append(name, log_of(newest).sales)
+        remember_highest_id(tx, name)
+        assert f"GreaterThan(transaction_id,{skipped_up_to})" in plans[-1]
+        tx.create(name, tx.schema(name))
+        remember_highest_id(tx, name)
+        numbered = with_new_ids(tx, name, spark.range(1), ["id"])
+    assert values(numbered, "transaction_id") == [next_id]

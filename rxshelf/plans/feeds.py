@@ -1,6 +1,6 @@
 """Applying the four feeds to the store. Applying a feed a second time changes nothing."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from rxshelf.plans.numbering import with_new_ids
 from rxshelf.plans.tables import laid_out, with_key_column
 from rxshelf.procurement.offers import OFFER_PAIR, OFFER_TERMS
 from rxshelf.quality import feeds
-from rxshelf.quality.rules import screen
+from rxshelf.quality.rules import find_unknown, screen
 from rxshelf.schemas import key_of
 from rxshelf.scratch import materialize
 from rxshelf.sources.changes import append_new, replace_keys, upsert, upsert_newer
@@ -41,11 +41,11 @@ def append_sales(tx: Transaction, sales_feed: DataFrame) -> None:
     name = "sales_transactions"
     tx.require(name)
 
-    def append() -> None:
-        accepted = laid_out(name, feeds.accepted_sales(sales_feed, tx.read("medicines")))
+    def append(medicines: DataFrame, unknown: DataFrame) -> None:
+        accepted = laid_out(name, feeds.accepted_sales(sales_feed, medicines, unknown))
         after_append(tx, name, append_new(tx, name, accepted, "transaction_id"))
 
-    together(tx.spark, append, lambda: _quarantine_invalid(tx, name, sales_feed))
+    _apply_and_quarantine(tx, name, sales_feed, append)
 
 
 def receipts_of(table_name: str) -> str:
@@ -115,11 +115,11 @@ def merge_stock(tx: Transaction, stock_feed: DataFrame) -> None:
     version = ["counted_at", "message_id"]
     tx.require("inventory")
 
-    def merge() -> None:
-        valid = feeds.valid_counts(stock_feed, tx.read("medicines"))
+    def merge(medicines: DataFrame, unknown: DataFrame) -> None:
+        valid = feeds.valid_counts(stock_feed, medicines, unknown)
         _merge(tx, "inventory", last_per_key(valid, ["inventory_id"], version), version)
 
-    together(tx.spark, merge, lambda: _quarantine_invalid(tx, "inventory", stock_feed))
+    _apply_and_quarantine(tx, "inventory", stock_feed, merge)
 
 
 def merge_offers(tx: Transaction, offer_feed: DataFrame) -> None:
@@ -128,11 +128,11 @@ def merge_offers(tx: Transaction, offer_feed: DataFrame) -> None:
     Invalid quotes are quarantined.
     """
     tx.require("suppliers")
-    together(
-        tx.spark,
-        lambda: _requote(tx, feeds.valid_quotes(offer_feed, tx.read("medicines"))),
-        lambda: _quarantine_invalid(tx, "suppliers", offer_feed),
-    )
+
+    def merge(medicines: DataFrame, unknown: DataFrame) -> None:
+        _requote(tx, feeds.valid_quotes(offer_feed, medicines, unknown))
+
+    _apply_and_quarantine(tx, "suppliers", offer_feed, merge)
 
 
 def append_offer_batches(tx: Transaction, offer_feed: DataFrame) -> None:
@@ -163,8 +163,21 @@ def append_offer_batches(tx: Transaction, offer_feed: DataFrame) -> None:
     after_append(tx, "suppliers", tx.append("suppliers", offers.drop("message_id")))
 
 
-def _quarantine_invalid(tx: Transaction, name: str, feed: DataFrame) -> None:
-    invalid = feeds.invalid_messages(name, feed, tx.read("medicines"))
+def _apply_and_quarantine(
+    tx: Transaction, name: str, feed: DataFrame, apply: Callable[[DataFrame, DataFrame], None]
+) -> None:
+    """Find the feed's unknown medicines once, for `apply(medicines, unknown)` and quarantine."""
+    medicines = tx.read("medicines")
+    unknown = find_unknown(feed, medicines)
+    together(
+        tx.spark,
+        lambda: apply(medicines, unknown),
+        lambda: _quarantine_invalid(tx, name, feed, unknown),
+    )
+
+
+def _quarantine_invalid(tx: Transaction, name: str, feed: DataFrame, unknown: DataFrame) -> None:
+    invalid = feeds.invalid_messages(name, feed, tx.read("medicines"), unknown)
     append_new(tx, _QUARANTINES[name], invalid, "message_id")
 
 

@@ -1,4 +1,7 @@
-"""Which messages of the feeds the store can take. A message may be delivered more than once."""
+"""Which messages of the feeds the store can take. A message may be delivered more than once.
+
+To match a feed against the catalog only once, pass its `find_unknown` to each check as `unknown`.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,30 +24,40 @@ def well_formed_sales(sales_feed: DataFrame) -> DataFrame:
     return messages.withColumn("sale_date", F.col("sale_date").try_cast("date"))
 
 
-def valid_sales(sales_feed: DataFrame, medicines: DataFrame) -> DataFrame:
+def valid_sales(
+    sales_feed: DataFrame, medicines: DataFrame, unknown: DataFrame | None = None
+) -> DataFrame:
     """The sales messages that keep the rules of the log, with their season, repeats included."""
-    return with_season(in_catalog(well_formed_sales(sales_feed), medicines))
+    return with_season(in_catalog(well_formed_sales(sales_feed), medicines, unknown))
 
 
-def accepted_sales(sales_feed: DataFrame, medicines: DataFrame) -> DataFrame:
+def accepted_sales(
+    sales_feed: DataFrame, medicines: DataFrame, unknown: DataFrame | None = None
+) -> DataFrame:
     """One sale per transaction, with its season: the valid message with the lowest id."""
-    valid = valid_sales(sales_feed, medicines).drop("season")
+    valid = valid_sales(sales_feed, medicines, unknown).drop("season")
     return with_season(first_per_key(valid, ["transaction_id"], ["message_id"]))
 
 
-def valid_counts(stock_feed: DataFrame, medicines: DataFrame) -> DataFrame:
+def valid_counts(
+    stock_feed: DataFrame, medicines: DataFrame, unknown: DataFrame | None = None
+) -> DataFrame:
     """The stock counts that keep the rules of the inventory, repeats included."""
-    return in_catalog(well_formed("inventory", stock_feed), medicines)
+    return in_catalog(well_formed("inventory", stock_feed), medicines, unknown)
 
 
-def valid_quotes(offer_feed: DataFrame, medicines: DataFrame) -> DataFrame:
+def valid_quotes(
+    offer_feed: DataFrame, medicines: DataFrame, unknown: DataFrame | None = None
+) -> DataFrame:
     """The quotes that keep the rules of the offers table, repeats included."""
-    return in_catalog(well_formed("suppliers", offer_feed), medicines)
+    return in_catalog(well_formed("suppliers", offer_feed), medicines, unknown)
 
 
-def invalid_messages(table_name: str, feed: DataFrame, medicines: DataFrame) -> DataFrame:
+def invalid_messages(
+    table_name: str, feed: DataFrame, medicines: DataFrame, unknown: DataFrame | None = None
+) -> DataFrame:
     """Each message that breaks a rule of the table it is meant for, once, with the `reason`."""
-    return screen(table_name, feed, medicines).where(F.isnotnull("reason")).distinct()
+    return screen(table_name, feed, medicines, unknown).where(F.isnotnull("reason")).distinct()
 
 
 def refused_sales(sales_feed: DataFrame, sales: DataFrame, medicines: DataFrame) -> DataFrame:

@@ -61,15 +61,26 @@ def unknown_medicines(rows: DataFrame, medicines: DataFrame) -> DataFrame:
     return rows.groupBy("medicine_id").count().dropna().join(medicines, "medicine_id", "left_anti")
 
 
-def with_catalog_check(rows: DataFrame, medicines: DataFrame) -> tuple[DataFrame, Rule]:
-    """The rows matched against the catalog, and the foreign key rule that can judge them.
+def find_unknown(rows: DataFrame, medicines: DataFrame) -> DataFrame:
+    """The `unknown_medicines`, computed now. There are usually few, which are then broadcast.
 
-    The unknown ids are found now. There are usually few, so the rows meet them in a broadcast.
+    Several checks of the same rows can take this as `unknown`, and need not each search for them.
     """
     flag = F.lit(True).alias(_IS_UNKNOWN)
-    unknown = unknown_medicines(rows, medicines).select("medicine_id", flag)
+    return broadcast_if_small(unknown_medicines(rows, medicines).select("medicine_id", flag))
+
+
+def with_catalog_check(
+    rows: DataFrame, medicines: DataFrame, unknown: DataFrame | None = None
+) -> tuple[DataFrame, Rule]:
+    """The rows matched against the catalog, and the foreign key rule that can judge them.
+
+    The `unknown` ids are found now, unless the result of `find_unknown` is given.
+    """
+    if unknown is None:
+        unknown = find_unknown(rows, medicines)
     rule = Rule("foreign_key", "medicine_id", "unknown_medicine", F.col(_IS_UNKNOWN))
-    return lookup(rows, broadcast_if_small(unknown), "medicine_id", "left"), rule
+    return lookup(rows, unknown, "medicine_id", "left"), rule
 
 
 def first_reason(rules: Iterable[Rule]) -> Column:
@@ -77,9 +88,11 @@ def first_reason(rules: Iterable[Rule]) -> Column:
     return F.coalesce(*(F.when(rule.broken, rule.reason) for rule in rules))
 
 
-def screen(table_name: str, rows: DataFrame, medicines: DataFrame) -> DataFrame:
+def screen(
+    table_name: str, rows: DataFrame, medicines: DataFrame, unknown: DataFrame | None = None
+) -> DataFrame:
     """Add the `reason` why a child table would not take each row, null if it would."""
-    checked, foreign_key = with_catalog_check(rows, medicines)
+    checked, foreign_key = with_catalog_check(rows, medicines, unknown)
     reason = first_reason([*row_rules(table_name, rows), foreign_key])
     return checked.select(*rows.columns, reason.alias("reason"))
 
@@ -89,7 +102,9 @@ def well_formed(table_name: str, rows: DataFrame) -> DataFrame:
     return rows.where(first_reason(row_rules(table_name, rows)).isNull())
 
 
-def in_catalog(rows: DataFrame, medicines: DataFrame) -> DataFrame:
+def in_catalog(
+    rows: DataFrame, medicines: DataFrame, unknown: DataFrame | None = None
+) -> DataFrame:
     """The rows whose medicine is in the catalog."""
-    checked, foreign_key = with_catalog_check(rows.dropna(subset="medicine_id"), medicines)
+    checked, foreign_key = with_catalog_check(rows.dropna(subset="medicine_id"), medicines, unknown)
     return checked.where(foreign_key.broken.isNull()).select(rows.columns)

@@ -1,15 +1,17 @@
 """Jobs that share their passes over a table: how often they read it, and that nothing changes."""
 
 import random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from rxshelf.demand import movers, seasons, spikes
 from rxshelf.demand.totals import calendar_sales
-from rxshelf.plans import exports
+from rxshelf.plans import exports, feeds
 from rxshelf.plans.numbering import remember_highest_id, with_new_ids
 from rxshelf.procurement.offers import supplier_cost_ranking
+from rxshelf.quality import rules
 from tests.support import NOW, assert_same_rows, day, physical_plan, values
 
 
@@ -139,3 +141,29 @@ def test_the_search_for_the_highest_id_skips_lower_ones_and_misses_none(
         remember_highest_id(tx, name)
         numbered = with_new_ids(tx, name, spark.range(1), ["id"])
     assert values(numbered, "transaction_id") == [next_id]
+
+
+@pytest.mark.parametrize(
+    ("job", "feed", "table", "quarantine"),
+    [
+        (feeds.append_sales, "sales_feed", "sales_transactions", feeds.SALES_QUARANTINE),
+        (feeds.merge_stock, "stock_feed", "inventory", feeds.STOCK_QUARANTINE),
+        (feeds.merge_offers, "offer_feed", "suppliers", feeds.OFFER_QUARANTINE),
+    ],
+)
+def test_a_feed_is_matched_against_the_catalog_once(
+    given, either_way, monkeypatch, job, feed, table, quarantine
+):
+    key = {"transaction_id": 1} if feed == "sales_feed" else {}
+    messages = [key | {"message_id": n, "medicine_id": of} for n, of in enumerate([9, 1, None, 9])]
+    data = given(medicines=[{"medicine_id": of} for of in (1, 1, None)], **{feed: messages * 2})
+    store, searches = data.working_copy("medicines", table), Mock(wraps=rules.unknown_medicines)
+    monkeypatch.setattr(rules, "unknown_medicines", searches)
+    with store.transaction() as tx:
+        job(tx, data.read(feed))
+    assert searches.call_count == 1
+    assert values(store.read(table), "medicine_id") == [1]
+    assert_same_rows(
+        store.read(quarantine).select("message_id", "reason"),
+        [(0, "unknown_medicine"), (2, "missing_field"), (3, "unknown_medicine")],
+    )
